@@ -77,8 +77,10 @@ def run_accounts(
     responder = responder or LoggedResponder(data)
     if rebuild:
         _rebuild(data.addresses, store, responder, city, run_time, rules)
-    else:
+    elif store.accounts.exists():
         _refresh(store, responder, city, run_time, rules)
+    else:
+        raise FileNotFoundError(f"{store.folder} holds no account table to refresh; rebuild it first.")
 
     accounts = store.accounts.read()
     run = {"run_time": stamp(run_time), "mode": F.lit("rebuild" if rebuild else "refresh")}

@@ -41,6 +41,8 @@ def run_address_status(
     responder = responder or LoggedResponder(data)
     if rebuild:
         store.seeds.overwrite(build_seeds(data.addresses, run_time))
+    elif not store.seeds.exists():
+        raise FileNotFoundError(f"{store.folder} holds no per-address table to resume; rebuild it first.")
 
     def resolved(seeds: DataFrame) -> DataFrame:
         chosen = resolve.pending(in_cities(seeds, cities), retry_errors)

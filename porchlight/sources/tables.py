@@ -58,6 +58,10 @@ class StoredTable:
     key: tuple[str, ...] = ()
     max_patches: int = 16
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return self._current().number > 0
+
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing this version when the table changes."""
         return self._rows(self._current())
