@@ -27,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--rebuild", action="store_true", help="start again from the master table")
     job.add_argument("--city", action="append", default=[], help="work on this city only; may be repeated")
     job.add_argument("--run-time", type=datetime.fromisoformat, help="the run's stamp; repeat it to restart a live run")
-    job.add_argument("--live", nargs=2, metavar=("PREMISE_URL", "STATUS_URL"), help="call these instead of reading logs")
+    job.add_argument("--live", nargs=2, metavar=("PREMISE_URL", "STATUS_URL"), help="call these; do not read the logs")
     job.add_argument("--workers", type=int, default=CallPolicy.workers, help="live calls in flight at once")
     job.add_argument("--max-attempts", type=int, default=CallPolicy.max_attempts, help="live calls per key")
     job.add_argument("--calls-per-second", type=float, help="ceiling on the rate of live calls")

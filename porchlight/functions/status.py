@@ -16,10 +16,12 @@ OK, EMPTY, PARTIAL, ERROR = "ok", "empty", "partial", "error"
 
 def outcome(messages: Column) -> Column:
     """The outcome of a list of messages, in which null stands for a missing list or message."""
+    # Nulls sort first. Unlike ``exists``, sorting does not take the stage out of generated code.
+    any_missing = F.get(F.sort_array(messages), 0).isNull()
     return (
         F.when(F.array_size(messages) == 0, EMPTY)
         .when(F.get(messages, 0).isNull(), ERROR)
-        .when(F.exists(messages, F.isnull), PARTIAL)
+        .when(any_missing, PARTIAL)
         .otherwise(OK)
     )
 
@@ -29,9 +31,9 @@ def last_message(messages: Column) -> Column:
     return F.try_element_at(messages, F.lit(-1)).cast("string")
 
 
-def status_text(result: Column, message: Column, no_update_text: str = NO_UPDATE) -> Column:
+def status_text(result: Column, message: Column) -> Column:
     """What an account stores for an outcome and its last message."""
-    return F.when(result == OK, clean_notice(message)).when(result == EMPTY, no_update_text).otherwise(RETRIEVAL_ERROR)
+    return F.when(result == OK, clean_notice(message)).when(result == EMPTY, NO_UPDATE).otherwise(RETRIEVAL_ERROR)
 
 
 def says_power_is_off(status: Column | str = "status") -> Column:

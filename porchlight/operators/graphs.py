@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(leaders)
         # Links run both ways, so renaming one end and swapping, twice, renames both ends with the same spread.
         for _ in range(2):
-            links = salted_join(links, leaders, ["node"], spread=spread).selectExpr("other AS node", "component AS other")
+            renamed = salted_join(links, leaders, ["node"], spread=spread)
+            links = renamed.selectExpr("other AS node", "component AS other")
         links = stage(links.where("node != other").distinct())
 
     labels = merges.pop() if merges else links.selectExpr("node", "other AS component")

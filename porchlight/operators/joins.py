@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.session import shuffle_partitions
+
 MIN_SLICE_ROWS = 5_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -44,7 +46,7 @@ def _bucket(keys: Sequence[str], buckets: int) -> Column:
 
 def measure_spread(rows: DataFrame, keys: Sequence[str]) -> KeySpread:
     """Count rows per hash bucket. The histogram's size follows the number of shuffle partitions, not the data."""
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     buckets = _BUCKETS_PER_SLICE * slices
     counts = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
     total = sum(counts.values())

@@ -36,7 +36,8 @@ def nearest_site(probes: DataFrame, sites: DataFrame, radius_m: float, capacity:
     findings = []
     while True:
         sites = sites.withColumn("cube", F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES)))
-        cubes = checkpoint(fill_buckets(sites.select("cube", "site_id", "north", "east"), "cube", ["site_id"], capacity))
+        members = sites.select("cube", "site_id", "north", "east")
+        cubes = checkpoint(fill_buckets(members, "cube", ["site_id"], capacity))
         seen = salted_join(visits, cubes, ["cube"]).withColumn("best", _closest("members")).drop("members")
         crowded = cubes.where("crowded").select("cube")
         if side < _TOLERANCE_M or crowded.isEmpty():

@@ -12,15 +12,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.groups import fill_buckets, first_per_group
+from porchlight.operators.groups import first_per_group
 from porchlight.operators.joins import salted_join
-from porchlight.sources.scratch import checkpoint
+from porchlight.session import shuffle_partitions
+from porchlight.sources.scratch import checkpoint, stage
 
 _GRAM = 3
 
 
 def most_similar(
-    probes: DataFrame, targets: DataFrame, threshold: float, trees: int = 20, depth: int = 6, capacity: int = 48
+    probes: DataFrame, targets: DataFrame, threshold: float, trees: int = 20, depth: int = 6, capacity: int = 128
 ) -> DataFrame:
     """For each distinct ``block`` and ``text`` of ``probes``: the best ``target_id`` found, and its ``similarity``.
 
@@ -31,57 +32,59 @@ def most_similar(
         trees, depth: A pair of similarity s meets with chance 1 - (1 - s**depth)**trees: 99.8% at 0.8 by default.
         capacity: How many targets a bucket may hold before it is split.
     """
-    long_enough = F.length("text") >= _GRAM
     # Texts with the same substrings are interchangeable, and no hash could ever part them.
-    targets = checkpoint(
-        first_per_group(targets.where(long_enough).withColumn("grams", _grams("text")), ["block", "grams"], ["target_id"])
-    )
-    probes = probes.where(long_enough).select("block", "text").distinct().withColumn("grams", _grams("text"))
-    probes = checkpoint(probes.join(targets.drop("text"), ["block", "grams"], "left"))
+    targets = checkpoint(first_per_group(_with_grams(targets), ["block", "grams"], ["target_id"]))
+    probes = checkpoint(_with_grams(probes.select("block", "text").distinct()))
+    probes = checkpoint(salted_join(probes, targets.drop("text"), ["block", "grams"], "left"))
     equal = probes.where("target_id IS NOT NULL").selectExpr("block", "text", "target_id", "1D AS similarity")
 
-    seekers = _plant(probes.where("target_id IS NULL").select("block", "text"), trees, depth)
-    members = _plant(targets.select("block", "text", "target_id", F.size("grams").alias("size")), trees, depth)
-    meetings = []
-    while True:
-        # Among targets that share only a crowd's common part with a text, the shortest are the most similar.
-        buckets = checkpoint(fill_buckets(members, "bucket", ["size", "target_id"], capacity))
-        seekers = salted_join(checkpoint(seekers), buckets, ["bucket"])
-        meetings.append(seekers.select("block", "text", F.explode("members").alias("target")))
-        crowded = buckets.where("crowded").select("bucket")
-        if crowded.isEmpty():
-            break
-        further = max(2, depth // 3)
-        seekers = _descend(seekers.where("crowded").select("block", "text", "bucket"), further)
-        members = _descend(salted_join(checkpoint(members), crowded, ["bucket"], "left_semi"), further)
-        depth += further
-
+    texts = targets.unionByName(probes.where("target_id IS NULL")).withColumn("size", F.size("grams")).drop("grams")
     pairs = (
-        reduce(DataFrame.unionByName, meetings)
-        .where("block = target.block")
-        .select("block", "text", "target.target_id", F.col("target.text").alias("other"))
+        _meetings(texts, trees, depth, capacity)
+        .where(F.least("size", "target.size") / F.greatest("size", "target.size") >= threshold)
+        .selectExpr("block", "text", "target.target_id", "target.text AS other", "size + target.size AS sizes")
         .distinct()
     )
-    scored = pairs.select("block", "text", "target_id", _jaccard("text", "other").alias("similarity"))
+    scored = pairs.withColumn("shared", F.size(F.array_intersect(_grams("text"), _grams("other")))).selectExpr(
+        "block", "text", "target_id", "shared / (sizes - shared) AS similarity"
+    )
     best = first_per_group(scored, ["block", "text"], [-F.col("similarity"), "target_id"])
     return equal.unionByName(best.where(F.col("similarity") >= threshold))
 
 
 def _grams(text: str) -> Column:
-    """The distinct substrings, sorted. The look-ahead lets matches overlap."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{_GRAM}}}))"), 1)))
+    """All substrings. The look-ahead lets matches overlap."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{_GRAM}}}))"), 1)
 
 
-def _jaccard(left: str, right: str) -> Column:
-    ours, theirs = _grams(left), _grams(right)
-    shared = F.size(F.array_intersect(ours, theirs))
-    return shared / (F.size(ours) + F.size(theirs) - shared)
+def _with_grams(texts: DataFrame) -> DataFrame:
+    return texts.where(F.length("text") >= _GRAM).withColumn("grams", F.sort_array(F.array_distinct(_grams("text"))))
 
 
-def _plant(texts: DataFrame, trees: int, depth: int) -> DataFrame:
-    """One row per text and tree, in its first bucket."""
-    rooted = texts.withColumn("bucket", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-    return _descend(rooted.withColumn("bucket", F.xxhash64("block", "bucket")), depth)
+def _meetings(texts: DataFrame, trees: int, depth: int, capacity: int) -> DataFrame:
+    """Pair each text without a ``target_id`` with every ``target`` in its final buckets."""
+    # Each text is about to become many rows, which Spark cannot foresee when it sizes the partitions.
+    texts = texts.repartition(shuffle_partitions(texts.sparkSession), "block", "text")
+    planted = texts.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+    level = _descend(planted.withColumn("bucket", F.xxhash64("block", "tree")).drop("tree"), depth)
+    settled = []
+    while True:
+        level = checkpoint(level)
+        sizes = level.groupBy("bucket").agg(F.count("target_id").alias("targets"), F.count("*").alias("texts"))
+        level = stage(salted_join(level, sizes.where("targets BETWEEN 1 AND texts - 1").drop("texts"), ["bucket"]))
+        crowds = level.where(F.col("targets") > capacity)
+        settled.append(level.where(F.isnull("target_id") | (F.col("targets") <= capacity)))
+        if crowds.isEmpty():
+            break
+        # Of the targets that share only a crowd's common part with a text, the shortest is the most similar.
+        settled.append(first_per_group(crowds.where("target_id IS NOT NULL"), ["bucket"], ["size", "target_id"]))
+        further = max(2, depth // 2)
+        level, depth = _descend(crowds.drop("targets"), further), depth + further
+
+    rows = reduce(DataFrame.unionByName, settled)
+    place = ["bucket", "block"]
+    targets = rows.where("target_id IS NOT NULL").selectExpr(*place, "struct(target_id, text, size) AS target")
+    return salted_join(rows.where("target_id IS NULL").select(*place, "text", "size"), targets, place)
 
 
 def _descend(texts: DataFrame, hashes: int) -> DataFrame:

@@ -18,6 +18,7 @@ from porchlight.plans.addresses.cities import in_cities, in_cities_of
 from porchlight.plans.addresses.seeds import build_seeds
 from porchlight.plans.lookups.dead_letters import Need, record_dead_letters
 from porchlight.plans.lookups.responders import LoggedResponder, Responder
+from porchlight.plans.responses.statuses import reword_empty
 from porchlight.session import together
 from porchlight.sources.dataset import Dataset
 from porchlight.sources.store import Store
@@ -96,11 +97,17 @@ def _rebuild(
     run_time: datetime,
     rules: AccountRules,
 ) -> None:
-    seeds = in_cities(store.seeds.overwrite(build_seeds(addresses, run_time, rules.null_aware_search)).read(), city)
-    answers = responder.answers(seeds)
+    together(
+        store.spark,
+        lambda: store.seeds.overwrite(build_seeds(addresses, run_time, rules.null_aware_search)),
+        lambda: responder.prepare(PREMISE),
+        lambda: responder.prepare(STATUS),
+    )
+    seeds = in_cities(store.seeds.read(), city)
+    answers = responder.latest(PREMISE, seeds)
     discover = table.discover_once if rules.one_row_per_premise else table.discover
     findings = number_rows(discover(seeds, answers), "object_id")
-    statuses = responder.statuses(findings, rules.no_update_text)
+    statuses = reword_empty(responder.latest(STATUS, findings), rules.no_update_text)
     needs = [Need(PREMISE, seeds, answers), Need(STATUS, findings, statuses)]
     together(
         store.spark,
@@ -115,7 +122,7 @@ def _refresh(
     def refreshed(accounts: DataFrame) -> DataFrame:
         by_seeds = rules.refresh_seed_cities and not city
         chosen = in_cities_of(accounts, store.seeds.read()) if by_seeds else in_cities(accounts, city)
-        statuses = responder.statuses(chosen, rules.no_update_text)
+        statuses = reword_empty(responder.latest(STATUS, chosen), rules.no_update_text)
         record_dead_letters(store.dead_letters, [Need(STATUS, chosen, statuses)], start_over=False)
         if rules.clear_before_refresh:
             accounts = table.clear_statuses(accounts, run_time)

@@ -4,7 +4,6 @@ Jobs store their tables in ``output``. Those that change existing accounts start
 table the first time, and from what they left in ``output`` after that.
 """
 
-from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from porchlight.plans.responses.premises import latest_answers
 from porchlight.plans.responses.statuses import latest_statuses, with_status
 from porchlight.schemas import ACCOUNTS, TEXT, record
 from porchlight.session import together
-from porchlight.sources.database import DatabaseTable, embedded_database
+from porchlight.sources.database import DatabaseTable, database
 from porchlight.sources.dataset import Dataset
 from porchlight.sources.scratch import checkpoint
 from porchlight.sources.store import Store
@@ -97,7 +96,7 @@ def account_build_then_refresh(
     build_time: datetime = datetime(2024, 1, 10),
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Build the table from what was known at ``build_time``, then refresh it. ``build_status`` is the earlier status."""
+    """Build the table from what was known at ``build_time`` and refresh it later, returning both statuses."""
     store = Store.open(spark, output)
     built = run_accounts(Dataset(spark, data_dir, fetched_before=build_time), store, rebuild=True, run_time=build_time)
     refreshed = run_accounts(Dataset(spark, data_dir), store, rebuild=False, run_time=run_time)
@@ -148,8 +147,8 @@ def database_table_io(spark: SparkSession, data_dir: str, url: str | None = None
     Without ``url``, the database lives inside the session's own process, which works in local mode only.
     """
     accounts = Dataset(spark, data_dir).account_cache
-    with nullcontext(url) if url else embedded_database(spark) as database:
-        published = DatabaseTable(spark, database, name, ACCOUNTS, split_by="object_id")
+    with database(spark, url) as connection:
+        published = DatabaseTable(spark, connection, name, ACCOUNTS, split_by="object_id")
         return checkpoint(published.overwrite(accounts).overwrite(accounts).read())
 
 

@@ -26,7 +26,7 @@ def summarize(accounts: DataFrame, elapsed_seconds: float) -> DataFrame:
 
 
 def describe_duplicates(accounts: DataFrame) -> DataFrame:
-    """For each premise with several rows, how many different values they hold, and whether they disagree on its place."""
+    """For each premise with several rows: how many different values they hold, and whether its place is disputed."""
     variants = (
         accounts.where("premise_id IS NOT NULL")
         .groupBy("premise_id", "address", fold("city").alias("city"), "zip", "status")
@@ -48,7 +48,8 @@ def describe_duplicates(accounts: DataFrame) -> DataFrame:
 def changed_notices(accounts: DataFrame, statuses: DataFrame) -> DataFrame:
     """The cached premises whose status a refresh would really change. A failed lookup is no change."""
     old = cached_premises(accounts, "address", "city", "status AS old_status")
-    new = statuses.where(F.col("outcome").isin(OK, EMPTY)).selectExpr("premise_id", "status AS new_status", "fetched_at")
+    answered = statuses.where(F.col("outcome").isin(OK, EMPTY))
+    new = answered.selectExpr("premise_id", "status AS new_status", "fetched_at")
     old_status, new_status = F.col("old_status"), F.col("new_status")
     no_notice = (NO_UPDATE, f"\t{NO_UPDATE}")
     same = (old_status == new_status) | (old_status.isin(*no_notice) & new_status.isin(*no_notice))

@@ -12,8 +12,10 @@ from porchlight.plans.addresses import deliveries, quality
 from porchlight.plans.addresses.cities import count_cities, in_cities, rank_cities, running_count, work_list
 from porchlight.plans.addresses.seeds import build_seeds, number_addresses, with_search
 from porchlight.plans.defaults import CITY_LIST, REBUILD_CITY, RUN_TIME
-from porchlight.schemas import ADDRESSES, FLAG, TEXT, record
+from porchlight.schemas import ADDRESSES, FLAG, SEEDS, TEXT, record
+from porchlight.sources.database import DatabaseTable, database
 from porchlight.sources.dataset import Dataset
+from porchlight.sources.scratch import checkpoint
 from porchlight.sources.store import Store
 
 
@@ -50,6 +52,20 @@ def seed_table_overwrite(
     return Store.open(spark, output).seeds.overwrite(seed_projection(spark, data_dir, run_time)).read()
 
 
+def jdbc_table_io(
+    spark: SparkSession, data_dir: str, url: str | None = None, name: str = "seeds", run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Replace the seed table in a relational database, where map software can read it, and read it back.
+
+    Without ``url``, the database lives inside the session's own process, which works in local mode only.
+    """
+    # Some databases allow only 31 digits, and Spark would make room by dropping decimals.
+    options = {"createTableColumnTypes": "latitude DECIMAL(31,8), longitude DECIMAL(31,8)"}
+    with database(spark, url) as connection:
+        published = DatabaseTable(spark, connection, name, SEEDS, split_by="object_id", options=options)
+        return checkpoint(published.overwrite(seed_projection(spark, data_dir, run_time)).read())
+
+
 def city_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's city beside the key under which it is grouped."""
     return Dataset(spark, data_dir).addresses.select("address_id", "city", fold("city").alias("city_key"))

@@ -6,7 +6,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.status import NO_UPDATE
 from porchlight.kinds import PREMISE, STATUS, LookupKind
 from porchlight.plans.lookups.harvest import harvest
 from porchlight.plans.responses.premises import latest_answers
@@ -16,34 +15,37 @@ from porchlight.sources.scratch import checkpoint
 from porchlight.sources.service import CallPolicy, Lookup
 from porchlight.sources.store import Store
 
+_LATEST = {PREMISE: latest_answers, STATUS: latest_statuses}
+
 
 class Responder(Protocol):
-    """Supplies at least the answers that some rows need, computed once so that a job can read them repeatedly."""
+    """Supplies the answers that a job needs."""
 
-    def log(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
-        """Calls of one kind, in the layout of a log, that cover the keys of ``rows``."""
+    def prepare(self, kind: LookupKind) -> None:
+        """Do the work that is possible before the keys are known, while the job is busy with something else."""
 
-    def answers(self, rows: DataFrame) -> DataFrame:
-        """The newest valid answer to each search."""
-        return checkpoint(latest_answers(self.log(PREMISE, rows)))
+    def latest(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
+        """The newest answer or status for at least the keys of ``rows``, computed once for repeated reading."""
 
-    def statuses(self, rows: DataFrame, no_update_text: str = NO_UPDATE) -> DataFrame:
-        """The current status of each premise."""
-        return checkpoint(latest_statuses(self.log(STATUS, rows), no_update_text))
 
+class LoggedResponder:
+    """Answers from the logs of a dataset, without any call. Each log is read once, when it is first needed."""
 
-@dataclass(frozen=True)
-class LoggedResponder(Responder):
-    """Answers from the logs of a dataset, without any call."""
+    def __init__(self, data: Dataset):
+        self._data = data
+        self._parsed: dict[LookupKind, DataFrame] = {}
 
-    data: Dataset
+    def prepare(self, kind: LookupKind) -> None:
+        if kind not in self._parsed:
+            self._parsed[kind] = checkpoint(_LATEST[kind](self._data.log(kind)))
 
-    def log(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
-        return self.data.log(kind)
+    def latest(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
+        self.prepare(kind)
+        return self._parsed[kind]
 
 
 @dataclass(frozen=True)
-class LiveResponder(Responder):
+class LiveResponder:
     """Calls the service for exactly the keys that are needed.
 
     Answers are kept in ``store`` and reused from there. So give a restarted run the same store, and a run that should
@@ -55,9 +57,13 @@ class LiveResponder(Responder):
     store: Store
     policy: CallPolicy = CallPolicy()
 
-    def log(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
+    def prepare(self, kind: LookupKind) -> None:
+        """Nothing can be asked before the keys are known."""
+
+    def latest(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
         lookup = self.premise_lookup if kind is PREMISE else self.status_lookup
         results = harvest(rows, kind, lookup, self.store, self.policy)
-        # One row per call, numbered per key. Only the last call of a key can have a body worth keeping.
+        # A log with one row per call, numbered per key. Only the last call of a key can have a body worth keeping.
         calls = results.withColumn("response_id", F.explode(F.sequence(F.lit(1), "attempts")))
-        return calls.withColumn("body", F.when(F.col("response_id") == F.col("attempts"), F.col("body")))
+        body = F.when(F.col("response_id") == F.col("attempts"), F.col("body"))
+        return checkpoint(_LATEST[kind](calls.withColumn("body", body)))

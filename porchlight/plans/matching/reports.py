@@ -1,15 +1,14 @@
 """What became of each address, and what the matches tell about buildings and premises."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.geo import has_usable_point
 from porchlight.functions.text import fold, is_blank, scrub_address
-from porchlight.operators.groups import first_per_group
 from porchlight.operators.joins import salted_join
 from porchlight.plans.addresses.cities import with_city_key
 from porchlight.plans.addresses.seeds import with_search
-from porchlight.plans.matching.candidates import CITY_RULE, expand_candidates, keyed_premises, searched_addresses
+from porchlight.plans.matching.candidates import CITY_RULE, CITY_ZIP_RULE, keyed_premises, searched_addresses
 from porchlight.sources.scratch import checkpoint
 
 _STAGES = ("searchable", "answered", "with_candidates", "city_matched", "zip_matched")
@@ -79,17 +78,33 @@ def find_extra_units(addresses: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def best_matches(addresses: DataFrame, answers: DataFrame) -> DataFrame:
-    """For each address, the match whose text is the fewest edits from its own; ties prefer its zip, then the first."""
-    searched = searched_addresses(addresses.where("full_address IS NOT NULL")).select(
-        "address_id", "search_address", "city", "zip_code", F.upper(scrub_address("full_address")).alias("own_text")
+    """For each address, the match whose text is the fewest edits from its own; ties prefer its zip, then the first.
+
+    Copies of an address are compared once, and only with the premises of a single answer.
+    """
+    question = [*CITY_ZIP_RULE, "own_text"]
+    own_text = F.upper(scrub_address("full_address"))
+    asking = searched_addresses(addresses.where("full_address IS NOT NULL")).withColumn("own_text", own_text)
+    offers = (
+        keyed_premises(answers)
+        .where("premise_id IS NOT NULL AND address IS NOT NULL")
+        .groupBy(CITY_RULE)
+        .agg(F.collect_list(F.struct("zip", F.struct("pos", "premise_id", "address").alias("premise"))).alias("offers"))
+    )
+
+    def rank(offer: Column) -> Column:
+        distance = F.levenshtein("own_text", F.upper(offer["premise"]["address"]))
+        other_zip = ~(offer["zip"] == F.col("zip_code")).eqNullSafe(True)
+        return F.struct(distance.alias("distance"), other_zip.alias("other_zip"), offer["premise"].alias("premise"))
+
+    # As one struct, the question joins even where the zip is null.
+    key = F.struct(*question).alias("question")
+    decided = salted_join(checkpoint(asking.select(question).distinct()), offers, CITY_RULE).select(
+        key, F.array_min(F.transform("offers", rank)).alias("best")
     )
-    scored = (
-        expand_candidates(searched, answers)
-        .where("city_match AND premise_id IS NOT NULL AND address IS NOT NULL")
-        .withColumn("distance", F.levenshtein("own_text", F.upper("address")))
-        .select("address_id", "pos", "premise_id", "address", "distance", "zip_match")
+    return salted_join(asking.select("address_id", key), decided, ["question"]).select(
+        "address_id", "best.premise.*", "best.distance"
     )
-    return first_per_group(scored, ["address_id"], ["distance", ~F.col("zip_match"), "pos"]).drop("zip_match")
 
 
 def geocode_premises(addresses: DataFrame, answers: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def overlap_groups(answers: DataFrame) -> DataFrame:
     pairs = _returned(answers)
     anchors = pairs.groupBy("premise_id").agg(F.min("search_address").alias("anchor"))
     # Linking each search to a premise's lowest search connects as much as linking all its searches pairwise.
-    links = checkpoint(salted_join(pairs, anchors, ["premise_id"]).selectExpr("search_address AS node", "anchor AS other"))
+    anchored = salted_join(pairs, anchors, ["premise_id"])
+    links = checkpoint(anchored.selectExpr("search_address AS node", "anchor AS other"))
     searches = checkpoint(
         links.groupBy("node")
         .agg(F.count_if(F.col("node") == F.col("other")).alias("anchored"))
@@ -79,5 +80,6 @@ def churn(log: DataFrame) -> DataFrame:
         .where("run > 1")
         .withColumns({"added": F.array_except("value", "previous"), "removed": F.array_except("previous", "value")})
         .unpivot(["search_address", "first"], ["added", "removed"], "change", "premises")
-        .selectExpr("first.response_id", "explode(premises) AS premise_id", "search_address", "first.fetched_at", "change")
+        .withColumn("premise_id", F.explode("premises"))
+        .select("first.response_id", "premise_id", "search_address", "first.fetched_at", "change")
     )

@@ -27,7 +27,8 @@ def predict_cities(examples: DataFrame, addresses: DataFrame) -> DataFrame:
     placed = addresses.select("*", spot)
     choices = salted_join(_in_cells(checkpoint(placed.select("spot").distinct())), winners, ["cell"])
     decided = first_per_group(choices, ["spot"], ["level", -F.col("votes"), "known_city"])
-    return salted_join(placed, decided.selectExpr("spot", "known_city AS predicted_city"), ["spot"], "left").drop("spot")
+    predictions = decided.selectExpr("spot", "known_city AS predicted_city")
+    return salted_join(placed, predictions, ["spot"], "left").drop("spot")
 
 
 def _in_cells(spots: DataFrame) -> DataFrame:

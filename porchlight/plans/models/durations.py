@@ -36,7 +36,8 @@ def predict_durations(examples: DataFrame, spells: DataFrame) -> DataFrame:
     def memberships(rows: DataFrame, column: str) -> DataFrame:
         return rows.select(column, groups.alias("level", "group")).where("group IS NOT NULL")
 
-    model = memberships(examples, "hours").groupBy("level", "group").agg(F.sum("hours").alias("total"), F.count("*").alias("size"))
+    by_group = memberships(examples, "hours").groupBy("level", "group")
+    model = by_group.agg(F.sum("hours").alias("total"), F.count("*").alias("size"))
     estimate = F.lit(overall)
     for level, weight in enumerate(_GROUPS.values()):
         total, size = (F.sum(F.when(F.col("level") == level, F.col(name)).otherwise(0)) for name in ("total", "size"))

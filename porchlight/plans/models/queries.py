@@ -30,7 +30,8 @@ def notice_phase_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         "'label' AS source", "string(label_id) AS item_id", "phase AS known_phase", "text"
     )
     current = latest_statuses(data.log(STATUS)).where(F.col("outcome") == OK)
-    notices = others.unionByName(current.selectExpr("'premise' AS source", "premise_id AS item_id", "status AS text"), True)
+    current = current.selectExpr("'premise' AS source", "premise_id AS item_id", "status AS text")
+    notices = others.unionByName(current, allowMissingColumns=True)
     return predict_phases(labels.where(trains), notices).drop("text")
 
 

@@ -1,4 +1,4 @@
--- The exact numbers of premises looked up per city, on each day and up to it.
+-- The numbers of premises looked up per city, on each day and up to it.
 WITH visits AS (
     SELECT city_key, premise_id, fetched_at::DATE AS day, min(day) OVER (PARTITION BY premise_id) AS first_day
     FROM status_responses JOIN cached_premises USING (premise_id)

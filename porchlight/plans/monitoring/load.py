@@ -10,8 +10,6 @@ from porchlight.sources.scratch import checkpoint
 
 # A quantile's rank is off by at most the number of calls divided by this.
 _QUANTILE_ACCURACY = 10_000
-# 2**15 HyperLogLog registers give a standard error of about 0.6%.
-_SKETCH_BITS = 15
 
 
 def peak_load(calls: DataFrame) -> DataFrame:
@@ -79,13 +77,17 @@ def hot_keys(calls: DataFrame, kind: LookupKind, min_share: float = 0.0015) -> D
 
 
 def daily_coverage(calls: DataFrame, premise_cities: DataFrame) -> DataFrame:
-    """Per city and day, estimates of the distinct premises looked up that day and up to that day."""
-    visits = calls.select("premise_id", F.to_date("fetched_at").alias("day")).distinct()
-    to_date = F.hll_union_agg("sketch").over(Window.partitionBy("city_key").orderBy("day"))
+    """Per city and day, the distinct premises looked up that day and up to that day.
+
+    Finding a premise's city brings its days together anyway. After that, exact counts shuffle less than sketches would.
+    """
+    to_date = F.sum("newcomers").over(Window.partitionBy("city_key").orderBy("day"))
     return (
-        visits.join(premise_cities, "premise_id")
+        calls.groupBy("premise_id")
+        .agg(F.sort_array(F.collect_set(F.to_date("fetched_at"))).alias("days"))
+        .join(premise_cities, "premise_id")
+        .select("city_key", F.posexplode("days").alias("earlier_days", "day"))
         .groupBy("city_key", "day")
-        .agg(F.hll_sketch_agg(F.xxhash64("premise_id"), _SKETCH_BITS).alias("sketch"))
-        .withColumns({"premises": F.hll_sketch_estimate("sketch"), "premises_to_date": F.hll_sketch_estimate(to_date)})
-        .drop("sketch")
+        .agg(F.count("*").alias("premises"), F.count_if(F.col("earlier_days") == 0).alias("newcomers"))
+        .select("city_key", "day", "premises", to_date.alias("premises_to_date"))
     )

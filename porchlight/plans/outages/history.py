@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.clock import HOUR, from_micros, stamp, to_micros
 from porchlight.functions.numbers import ceil_div
-from porchlight.functions.status import says_power_is_off
+from porchlight.functions.status import NO_UPDATE, says_power_is_off
 from porchlight.operators.runs import collapse_runs
 from porchlight.schemas import LONG, TEXT, TIME, record
 
@@ -49,6 +49,51 @@ def find_spells(readings: DataFrame) -> DataFrame:
     return spells.withColumn("hours", (to_micros("ended_at") - to_micros("started_at")) / HOUR)
 
 
+def advance_notice(readings: DataFrame) -> DataFrame:
+    """Per premise, how many of its outages were seen to begin, and whether other notices were posted up to then.
+
+    ``least_notice_hours`` is the shortest time for which that was so. An outage under way at the first reading does
+    not count, as nothing is known about the time before it.
+    """
+    state = F.when(says_power_is_off(), "off").when(F.col("status") == NO_UPDATE, "quiet").otherwise("notified")
+    # The state rides along in the order, so that ``following`` tells what each run led to.
+    distinct = readings.select("premise_id", *_IN_TIME, state.alias("state")).distinct()
+    lead_ins = collapse_runs(distinct, ["premise_id"], [*_IN_TIME, "state"], "state").where("following.state = 'off'")
+    notified = F.col("value") == "notified"
+    hours = (to_micros("following.fetched_at") - to_micros("first.fetched_at")) / HOUR
+    return lead_ins.groupBy("premise_id").agg(
+        F.count("*").alias("outages"),
+        F.count_if(~notified).alias("unannounced"),
+        F.min(F.when(notified, hours)).alias("least_notice_hours"),
+    )
+
+
+def reliability(spells: DataFrame, premise_cities: DataFrame, end: datetime) -> DataFrame:
+    """Per city, the usual indices of supply reliability up to ``end``, at which open spells are cut off.
+
+    They are interruptions per premise (SAIFI), hours without power per premise (SAIDI) and hours per interruption
+    (CAIDI).
+    """
+    micros = to_micros(F.least("ended_at", stamp(end))) - to_micros("started_at")
+    by_premise = (
+        spells.where(F.col("started_at") < stamp(end))
+        .groupBy("premise_id")
+        .agg(F.count("*").alias("spells"), (F.sum(micros) / HOUR).alias("hours"))
+    )
+    return (
+        premise_cities.join(by_premise, "premise_id", "left")
+        .fillna(0, ["spells", "hours"])
+        .groupBy("city_key")
+        .agg(
+            F.count("*").alias("premises"),
+            F.count_if(F.col("spells") > 0).alias("affected"),
+            F.avg("spells").alias("saifi"),
+            F.avg("hours").alias("saidi_hours"),
+            F.try_divide(F.sum("hours"), F.sum("spells")).alias("caidi_hours"),
+        )
+    )
+
+
 def hourly_counts(spells: DataFrame, premise_cities: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """For each city and whole hour from ``start`` to ``end``, how many of its premises were in a spell.
 

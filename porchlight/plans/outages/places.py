@@ -28,7 +28,7 @@ _FORWARD = ((0, 1), (1, -1), (1, 0), (1, 1))
 def export_map(worklist: DataFrame, store: Store) -> MapLayers:
     """Replace the store's map layers by the addresses that have a usable point, and set the others aside."""
     rows = worklist.withColumn("city_key", F.when(has_text("city"), fold("city")).otherwise("UNKNOWN"))
-    layers = MapLayers(store.spark, f"{store.folder}/status_map", FEATURES)
+    layers = MapLayers(store.spark, f"{store.folder}/status_map", FEATURES, key=("object_id",))
     together(
         store.spark,
         lambda: layers.overwrite(rows.where(has_usable_point())),

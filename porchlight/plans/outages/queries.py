@@ -33,6 +33,17 @@ def outage_hourly_by_city(
     return history.hourly_counts(outage_spells(spark, data_dir), cities, start, end)
 
 
+def outage_advance_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which premises lost power with no notice posted beforehand, and how little notice the others had."""
+    return history.advance_notice(readings(Dataset(spark, data_dir).log(STATUS)))
+
+
+def outage_reliability_by_city(spark: SparkSession, data_dir: str, end: datetime = INCIDENT_END) -> DataFrame:
+    """How often and how long each city's premises were without power, in the indices that regulators compare."""
+    cities = premise_cities(Dataset(spark, data_dir).account_cache)
+    return history.reliability(outage_spells(spark, data_dir), cities, end)
+
+
 def status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current situation of the cached premises by zip, city and county, with a grand total."""
     data = Dataset(spark, data_dir)

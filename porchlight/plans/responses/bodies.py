@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from porchlight.kinds import LookupKind
 
-# Spark stops reading after the first JSON value. Parsing a body as the first half of a pair, with this mark as the
-# second, exposes any text that trails it.
-_END_MARK = "porchlight:end-of-body"
+# Spark stops reading after the first JSON value. Parsing a body as the first half of a pair, with an object under this
+# key as the second, exposes any text that trails it.
+_END_MARK = "porchlight_end"
 
 
 def parse_bodies(log: DataFrame, kind: LookupKind, item_type: str | None = None) -> DataFrame:
@@ -24,8 +24,9 @@ def parse_bodies(log: DataFrame, kind: LookupKind, item_type: str | None = None)
     # JSON allows an object to repeat a key, and the last value counts. Spark takes that choice from the session only.
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
-    pair = F.when(~_plainly_not_json(body), F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))))
-    is_json = F.try_variant_get("_pair", "$[1]", "string").eqNullSafe(_END_MARK)
+    marked = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":0}}]'))
+    pair = F.when(~_plainly_not_json(body), F.try_parse_json(marked))
+    is_json = F.try_variant_get("_pair", f"$[1].{_END_MARK}", "variant").isNotNull()
     path = ".".join(("$[0]", *kind.items_path))
     items = F.when(is_json, F.try_variant_get("_pair", path, f"array<{item_type or kind.item_schema.simpleString()}>"))
     # Unlike a projection, a generator keeps later filters from being rewritten into further copies of the parser.

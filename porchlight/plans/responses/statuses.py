@@ -3,16 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.status import (
-    EMPTY,
-    ERROR,
-    NO_UPDATE,
-    OK,
-    RETRIEVAL_ERROR,
-    last_message,
-    outcome,
-    status_text,
-)
+from porchlight.functions.status import EMPTY, ERROR, OK, RETRIEVAL_ERROR, last_message, outcome, status_text
 from porchlight.functions.text import clean_notice
 from porchlight.kinds import STATUS
 from porchlight.operators.joins import salted_join
@@ -27,12 +18,16 @@ def classify(log: DataFrame) -> DataFrame:
     return parse_bodies(log, STATUS).withColumns({"outcome": outcome(messages), "message": last_message(messages)})
 
 
-def latest_statuses(log: DataFrame, no_update_text: str = NO_UPDATE) -> DataFrame:
+def latest_statuses(log: DataFrame) -> DataFrame:
     """One row per logged premise, with the ``outcome`` and ``status`` of its newest response that is JSON."""
     latest = latest_accepted(classify(log), STATUS, ["outcome", "message"])
     result = F.coalesce("outcome", F.lit(ERROR))
-    status = status_text(result, F.col("message"), no_update_text)
-    return latest.withColumns({"outcome": result, "status": status}).drop("message")
+    return latest.withColumns({"outcome": result, "status": status_text(result, F.col("message"))}).drop("message")
+
+
+def reword_empty(statuses: DataFrame, text: str) -> DataFrame:
+    """Use another status text for the premises that have no notices."""
+    return statuses.withColumn("status", F.when(F.col("outcome") == EMPTY, text).otherwise(F.col("status")))
 
 
 def with_status(rows: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from porchlight.plans.addresses.seeds import build_seeds
 from porchlight.plans.lookups.dead_letters import Need, record_dead_letters
 from porchlight.plans.lookups.responders import LoggedResponder, Responder
 from porchlight.plans.worklist import resolve
+from porchlight.session import together
 from porchlight.sources.dataset import Dataset
 from porchlight.sources.scratch import checkpoint
 from porchlight.sources.store import Store
@@ -39,16 +40,18 @@ def run_address_status(
     """
     run_time = run_time or datetime.now()
     responder = responder or LoggedResponder(data)
+    first_steps = [lambda: responder.prepare(PREMISE), lambda: responder.prepare(STATUS)]
     if rebuild:
-        store.seeds.overwrite(build_seeds(data.addresses, run_time))
+        first_steps.append(lambda: store.seeds.overwrite(build_seeds(data.addresses, run_time)))
     elif not store.seeds.exists():
         raise FileNotFoundError(f"{store.folder} holds no per-address table to resume; rebuild it first.")
+    together(store.spark, *first_steps)
 
     def resolved(seeds: DataFrame) -> DataFrame:
         chosen = resolve.pending(in_cities(seeds, cities), retry_errors)
-        answers = responder.answers(chosen)
+        answers = responder.latest(PREMISE, chosen)
         matches = checkpoint(resolve.matches_of(chosen, answers))
-        statuses = responder.statuses(matches)
+        statuses = responder.latest(STATUS, matches)
         needs = [Need(PREMISE, chosen, answers), Need(STATUS, matches, statuses, weight="seeds")]
         record_dead_letters(store.dead_letters, needs, start_over=rebuild)
         updates = resolve.seed_statuses(chosen, resolve.place_statuses(matches, statuses))

@@ -106,6 +106,12 @@ def match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve.audit(data.addresses, latest_answers(data.log(PREMISE)), latest_statuses(data.log(STATUS)))
 
 
+def hidden_address_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that the first-match rule does not show as cut off, although another of their premises is."""
+    data = Dataset(spark, data_dir)
+    return resolve.hidden_outages(data.addresses, latest_answers(data.log(PREMISE)), latest_statuses(data.log(STATUS)))
+
+
 def pending_seed_filter(spark: SparkSession, data_dir: str, retry_errors: bool = False) -> DataFrame:
     """The stored addresses that have yet to be given a status."""
     return resolve.pending(_worklist_seeds(Dataset(spark, data_dir)), retry_errors)

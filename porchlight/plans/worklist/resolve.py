@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from porchlight.functions.status import ADDRESS_ERROR, ERROR, OK, PARTIAL, is_error_text, is_pending
+from porchlight.functions.status import ADDRESS_ERROR, ERROR, OK, PARTIAL, is_error_text, is_pending, says_power_is_off
 from porchlight.operators.joins import salted_join
 from porchlight.plans.accounts.table import take_new_status
 from porchlight.plans.matching.candidates import CITY_ZIP_RULE, keyed_premises, searched_addresses, with_match_city
@@ -37,8 +37,8 @@ def _has_message() -> Column:
     return F.col("outcome").isin(OK, PARTIAL)
 
 
-def place_statuses(matches: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The ``new_status`` of each place that gets one.
+def place_statuses(matches: DataFrame, statuses: DataFrame, *measures: Column) -> DataFrame:
+    """The ``new_status`` of each place that gets one, and any further ``measures`` of its matches.
 
     The first match with a message decides, and gives the error text if its list is broken further on. Without such
     a match any failed one gives the error text. A place whose matches all have no notices gets nothing.
@@ -49,7 +49,7 @@ def place_statuses(matches: DataFrame, statuses: DataFrame) -> DataFrame:
     return (
         with_status(matches, statuses)
         .groupBy(CITY_ZIP_RULE)
-        .agg(F.coalesce(decided, F.when(F.bool_or(result == ERROR), ADDRESS_ERROR)).alias("new_status"))
+        .agg(F.coalesce(decided, F.when(F.bool_or(result == ERROR), ADDRESS_ERROR)).alias("new_status"), *measures)
         .where("new_status IS NOT NULL")
     )
 
@@ -65,6 +65,15 @@ def update_seeds(seeds: DataFrame, updates: DataFrame, run_time: datetime) -> Da
     return take_new_status(seeds.join(updates, "object_id", "left"), run_time)
 
 
+def hidden_outages(addresses: DataFrame, answers: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The addresses whose ``status`` does not say that power is off although that of a later match does."""
+    premises_off = F.count_distinct(F.when(says_power_is_off(), F.col("premise_id"))).alias("premises_off")
+    places = place_statuses(checkpoint(placed_candidates(answers)), statuses, premises_off)
+    hidden = places.where(~says_power_is_off("new_status") & (F.col("premises_off") > 0))
+    placed = searched_addresses(addresses).select("address_id", *CITY_ZIP_RULE)
+    return salted_join(placed, hidden, CITY_ZIP_RULE).selectExpr("address_id", "new_status AS status", "premises_off")
+
+
 def audit(addresses: DataFrame, answers: DataFrame, statuses: DataFrame) -> DataFrame:
     """Each candidate's ``decision``: ``no_match``, ``checked`` with its outcome, or ``previously_updated``."""
     rated = with_status(checkpoint(placed_candidates(answers)), statuses)

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     # A job compiles a few hundred stages, and loops and streams repeat theirs. The default cache holds only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -29,6 +30,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle before small ones are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that the last tasks of one do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,14 +1,14 @@
 """Append-only storage of responses in daily folders."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from porchlight.sources import files
+from porchlight.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
@@ -19,27 +19,29 @@ class DailyLog:
     day alone, and no stream has to keep every key it ever saw in its state.
 
     Attributes:
-        folders: The columns that make up the folder hierarchy; ``day`` is one of them.
+        group_by: Columns whose values make further folders, above those of the days.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    folders: Sequence[str] = ("day",)
+    group_by: Sequence[str] = ()
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """The stored rows, optionally only from a day on."""
-        files.make_folder(self.spark, self.path)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
-        return rows if since is None else rows.where(F.col("day") >= since)
+    def read(self, days: Callable[[date], bool] = lambda _: True) -> DataFrame:
+        """The stored rows of the days that pass a test. The files of other days are not even listed."""
+        folders = files.glob(self.spark, "/".join([self.path, *(f"{name}=*" for name in self.group_by), "day=*"]))
+        wanted = [folder for folder in folders if days(date.fromisoformat(folder.rpartition("=")[2]))]
+        if not wanted:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.load(wanted, "parquet", self.schema, basePath=self.path).select(self.schema.names)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One copy of each row that is not stored yet. ``rows`` is read twice, so it should be a checkpoint."""
-        days = [day for (day,) in rows.select("day").distinct().collect()]
-        stored = self.read().where(F.col("day").isin(days))
+        days = {day for (day,) in rows.select("day").distinct().collect()}
+        stored = self.read(lambda day: day in days)
         return rows.dropDuplicates(list(self.key)).join(stored, list(self.key), "left_anti")
 
     def append(self, unseen: DataFrame) -> None:
         """Store the result of ``unseen``. If this stops halfway, ``unseen`` next returns exactly the missing rows."""
-        unseen.select(self.schema.names).write.mode("append").partitionBy(*self.folders).parquet(self.path)
+        unseen.select(self.schema.names).write.mode("append").partitionBy(*self.group_by, "day").parquet(self.path)

@@ -15,12 +15,15 @@ from porchlight.schemas import INPUT_TABLES
 class Dataset:
     """A folder with one Parquet file or folder, ``NAME.parquet``, per table. Columns are read by name.
 
-    With ``fetched_before``, the logs show only the calls that had ended before that time.
+    Attributes:
+        fetched_before: If given, the logs show only the calls that had ended before this time.
+        master: The master address table, if it comes from elsewhere, such as a database or a store.
     """
 
     spark: SparkSession
     folder: str
     fetched_before: datetime | None = None
+    master: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         """Any input table, with its declared schema."""
@@ -28,7 +31,7 @@ class Dataset:
 
     @property
     def addresses(self) -> DataFrame:
-        return self.table("addresses")
+        return self.table("addresses") if self.master is None else self.master.to(INPUT_TABLES["addresses"])
 
     @property
     def account_cache(self) -> DataFrame:

@@ -22,6 +22,12 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(system.listStatus(location)) if system.exists(location) else 0
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _locate(spark, path)
@@ -32,12 +38,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder."""
     if not _rename(spark, source, target):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from porchlight.schemas import DEGREES, TEXT, record
+from porchlight.session import shuffle_partitions
 from porchlight.sources.tables import StoredTable
 
 _PLACE = ("city_key", "longitude", "latitude")
@@ -20,15 +21,15 @@ class MapLayers(StoredTable):
     """
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        features = rows.select(
+        # Ranges gather each small city into one file and still split a large one over many tasks.
+        features = rows.repartitionByRange(shuffle_partitions(self.spark), "city_key", *self.key).select(
             F.lit("Feature").alias("type"),
             F.expr("named_struct('type', 'Point', 'coordinates', array(longitude, latitude))").alias("geometry"),
             F.struct(*self._properties().names).alias("properties"),
             "city_key",
             _folder_name(F.col("city_key")).alias("city"),
         )
-        # Rebalancing gathers each small city into one file and still splits a large one over many tasks.
-        features.hint("rebalance", "city").write.partitionBy("city").json(path, ignoreNullFields=False)
+        features.write.partitionBy("city").json(path, ignoreNullFields=False)
 
     def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
         point = record(type=TEXT, coordinates=ArrayType(DEGREES))

@@ -24,6 +24,11 @@ _MANIFEST = "manifest.json"
 _COMMIT_ATTEMPTS = 10
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that Spark knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<{schema.simpleString()}>)) WHERE false")
+
+
 class Batch(NamedTuple):
     """Names a write, so that repeating it has no effect. Each source's numbers must rise."""
 
@@ -48,7 +53,7 @@ class StoredTable:
     """A table under ``path``. One that does not exist yet reads as empty.
 
     Attributes:
-        key: Non-null columns that identify a row; needed only for ``upsert``.
+        key: Non-null columns that identify a row, as ``upsert`` needs them.
         max_patches: How many upserts may pile up before they are folded into the table.
     """
 
@@ -123,8 +128,8 @@ class StoredTable:
                 return self
             batches = {**version.batches, batch.source: batch.number} if batch else version.batches
             version = replace(version, number=current.number + 1, batches=batches)
-            manifest = json.dumps(asdict(version))
-            if files.claim(self.spark, self._version_folder(version.number), _MANIFEST, manifest, f"{self.path}/drafts"):
+            folder, manifest = self._version_folder(version.number), json.dumps(asdict(version))
+            if files.claim(self.spark, folder, _MANIFEST, manifest, drafts=f"{self.path}/drafts"):
                 return self
         raise ConcurrentWriteError(f"{self.path} changed during each of {_COMMIT_ATTEMPTS} attempts to write it.")
 
@@ -146,7 +151,7 @@ class StoredTable:
 
     def _load(self, names: list[str], schema: StructType) -> DataFrame:
         if not names:
-            return self.spark.range(0).select(*(F.lit(None).cast(item.dataType).alias(item.name) for item in schema))
+            return no_rows(self.spark, schema)
         return self._read_files(self._paths(names), schema)
 
     def _write(self, rows: DataFrame) -> str:

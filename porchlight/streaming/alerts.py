@@ -47,11 +47,12 @@ def _revise(changes: StoredTable, history: DailyLog, arrivals: DataFrame) -> Non
         return
     affected = F.col("fetched_at") >= F.col("since")
     stored = checkpoint(salted_join(changes.read(), touched, ["premise_id"]))
-    columns = ["premise_id", *_IN_TIME, "status"]
-    recent = salted_join(history.read(since=first_day), touched, ["premise_id"]).where(affected).select(columns)
+    recent = salted_join(history.read(lambda day: day >= first_day), touched, ["premise_id"]).where(affected)
     # The last change before the affected time tells which status stood then.
-    standing = last_per_group(stored.where(~affected), ["premise_id"], _IN_TIME).withColumnRenamed("new_status", "status")
-    timeline = recent.withColumn("is_new", F.lit(True)).unionByName(standing.select(columns), allowMissingColumns=True)
+    standing = last_per_group(stored.where(~affected), ["premise_id"], _IN_TIME)
+    timeline = recent.selectExpr("premise_id", *_IN_TIME, "status", "true AS is_new").unionByName(
+        standing.selectExpr("premise_id", *_IN_TIME, "new_status AS status", "false AS is_new")
+    )
     current = (
         collapse_runs(timeline, ["premise_id"], [*_IN_TIME, "is_new"], "status")
         .selectExpr("first.*", "premise_id", "previous AS old_status", "value AS new_status")

@@ -1,11 +1,9 @@
 """Keeping raw answers, so that later runs need no new calls."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.kinds import LookupKind
+from porchlight.kinds import PREMISE, STATUS, LookupKind
 from porchlight.plans.monitoring.health import for_both_kinds
 from porchlight.plans.responses.bodies import parse_bodies
 from porchlight.schemas import DAY, LONG, TEXT, TIME, record
@@ -18,10 +16,11 @@ from porchlight.streaming.job import StreamJob, each_batch
 ARCHIVE = record(kind=TEXT, response_id=LONG, lookup_key=TEXT, day=DAY, fetched_at=TIME, body=TEXT, destination=TEXT)
 
 
-def archive_responses(streams: Mapping[LookupKind, DataFrame], store: Store) -> StreamJob:
+def archive_responses(premise_stream: DataFrame, status_stream: DataFrame, store: Store) -> StreamJob:
     """Land each response once, under ``destination=archive`` or ``quarantine``, in folders by kind and day."""
+    streams = {PREMISE: premise_stream, STATUS: status_stream}
     landed = DailyLog(
-        store.spark, f"{store.folder}/responses", ARCHIVE, ["kind", "response_id"], ["destination", "kind", "day"]
+        store.spark, f"{store.folder}/responses", ARCHIVE, key=["kind", "response_id"], group_by=["destination", "kind"]
     )
 
     def routed(kind: LookupKind) -> DataFrame:

@@ -33,7 +33,9 @@ class StreamJob:
                 query.stop()
 
 
-def each_batch(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Batch], object]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Batch], object]
+) -> DataStreamWriter:
     """Hand each batch of new or changed rows to ``apply``, keeping the checkpoint in the store.
 
     After a stop the last batch may come again, under the same ``Batch``. A stateful stream saves its state while a

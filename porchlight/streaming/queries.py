@@ -113,6 +113,5 @@ def stream_response_archive(
 ) -> DataFrame:
     """Land every raw answer exactly once in daily folders, with unusable bodies in quarantine."""
     data, store = Dataset(spark, data_dir), Store.open(spark, output)
-    replays = {kind: _replay_log(data, kind, store, deliveries) for kind in KINDS}
-    job = archive_responses({kind: replay.stream for kind, replay in replays.items()}, store)
-    return backfill(job, *replays.values())
+    searches, statuses = (_replay_log(data, kind, store, deliveries) for kind in KINDS)
+    return backfill(archive_responses(searches.stream, statuses.stream, store), searches, statuses)

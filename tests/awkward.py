@@ -44,7 +44,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"line_id": 2 * row, "file_name": f"part{row // 50}.csv", "line_text": _line(draw)} for row in range(200)
         ],
         "message_labels": [
-            {"label_id": row, "message": draw.choice([*MESSAGES, None]), "phase": draw.choice(["off", "restored", None])}
+            {"label_id": row, "message": draw.choice([*MESSAGES, None]), "phase": draw.choice(["off", "warning", None])}
             for row in range(40)
         ],
         "postal_areas": [
@@ -151,4 +151,5 @@ def _line(draw: Random) -> str | None:
     writer = csv.writer(text, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
     writer.writerow(fields[name] for name in ADDRESS.names)
     line = text.getvalue().removesuffix("\r\n")
-    return draw.choice([*[line] * 20, None, "", ",".join(ADDRESS.names), f"{line},", f'"{line}', line.partition(",")[2]])
+    spoilt = [None, "", f"{line},", f'"{line}', line.partition(",")[2]]
+    return draw.choice([*[line] * 20, ",".join(ADDRESS.names), *spoilt])

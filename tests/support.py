@@ -51,7 +51,8 @@ def address(identifier: int, number: str = "12", name: str = "Oak", **fields) ->
 
 
 def account(object_id: int, premise_id: str | None, city: str | None = "ALDER", **fields) -> dict:
-    return {"object_id": object_id, "premise_id": premise_id, "city": city, "status": "old", "changed_at": START, **fields}
+    written = {"status": "old", "changed_at": START}
+    return {"object_id": object_id, "premise_id": premise_id, "city": city, **written, **fields}
 
 
 def premise(premise_id: str | None, city: str = "ALDER", zip_code: str = "00101", **fields) -> dict:

@@ -10,11 +10,13 @@ from tests.support import assert_same_rows, run_sql
 # Entry points whose SQL file has another name than they do.
 SQL_NAMES = {
     "account_table_init": "stored_accounts",
+    "approx_daily_premises": "daily_premises",
     "approx_hot_lookup_keys": "hot_lookup_keys",
     "city_key": "city_keys",
     "city_match": "city_matches",
     "city_zip_match": "city_zip_matches",
     "database_table_io": "stored_accounts",
+    "jdbc_table_io": "seed_table",
     "seed_projection": "seed_table",
     "seed_table_overwrite": "seed_table",
     "status_map_export": "map_features",

@@ -41,7 +41,8 @@ STREETS = {
 
 @pytest.fixture
 def data(spark, tmp_path):
-    searches = {f"12 {name} ST": items for name, (items, _, _) in STREETS.items()} | {"12 Far ST": [premise("b", "BIRCH")]}
+    searches = {f"12 {name} ST": items for name, (items, _, _) in STREETS.items()}
+    searches["12 Far ST"] = [premise("b", "BIRCH")]
     folder = write_tables(
         tmp_path / "data",
         addresses=[*(address(n, name=name) for n, name in enumerate(STREETS)), address(50, name="Far", city="Birch")],
@@ -55,10 +56,10 @@ def data(spark, tmp_path):
 class Stopping(LoggedResponder):
     """Stops a run when it comes to the statuses."""
 
-    def log(self, kind, rows):
+    def latest(self, kind, rows):
         if kind is STATUS:
             raise InterruptedError
-        return super().log(kind, rows)
+        return super().latest(kind, rows)
 
 
 def test_the_first_match_with_a_message_decides(spark, data):
@@ -90,8 +91,8 @@ def test_a_stopped_account_run_changes_nothing_and_reruns_do_not_double(data, st
         run_accounts(data, store, rebuild=rebuild, run_time=NOW, responder=Stopping(data))
     assert values(store.accounts.read()) == before
 
-    first, second = (values(run_accounts(data, store, rebuild=rebuild, run_time=NOW).drop("object_id")) for _ in range(2))
-    assert first == second
+    first, second = (run_accounts(data, store, rebuild=rebuild, run_time=NOW).drop("object_id") for _ in range(2))
+    assert values(first) == values(second)
     assert values(store.run_summaries.read(), "records") == {(14 if rebuild else 4,): 1}
 
 
@@ -108,7 +109,8 @@ def test_a_dead_letter_stays_until_it_is_answered(spark, data, store, tmp_path):
     run_accounts(data, store, rebuild=False, city="Birch")
     assert values(store.dead_letters.read()) == {("status", "unlogged", 1, 0, None): 1}
 
-    later = write_tables(tmp_path / "later", status_responses=[call(n, key, "{}") for n, key in enumerate([*NOTICES, "unlogged"])])
+    answered = [call(number, key, "{}") for number, key in enumerate([*NOTICES, "unlogged"])]
+    later = write_tables(tmp_path / "later", status_responses=answered)
     run_accounts(Dataset(spark, later), store, rebuild=False)
     assert store.dead_letters.read().isEmpty()
 
@@ -119,8 +121,8 @@ def test_an_append_is_not_repeated(spark, data, store):
 
 
 def test_preparing_a_rebuild_empties_the_account_table(spark, data, store):
-    sizes = [accounts.account_table_init(spark, data.folder, store.folder, rebuild).count() for rebuild in (False, True, False)]
-    assert sizes == [4, 0, 0]
+    tables = (accounts.account_table_init(spark, data.folder, store.folder, wipe) for wipe in (False, True, False))
+    assert [table.count() for table in tables] == [4, 0, 0]
 
 
 def test_a_stopped_address_run_is_resumed_from_the_stored_table(spark, data, store):
@@ -136,10 +138,10 @@ def test_overlapping_launches_keep_each_others_statuses(spark, data, store):
     rivals = [["Birch"]]
 
     class Overtaken(LoggedResponder):
-        def log(self, kind, rows):
+        def latest(self, kind, rows):
             if kind is STATUS and rivals:
                 run_address_status(data, store, rebuild=False, cities=rivals.pop(), run_time=NOW)
-            return super().log(kind, rows)
+            return super().latest(kind, rows)
 
     both = run_address_status(data, store, rebuild=False, cities=["Alder"], run_time=NOW, responder=Overtaken(data))
     assert values(both) == values(worklist.address_status(spark, data.folder))

@@ -15,7 +15,18 @@ from porchlight.plans.lookups.harvest import harvest
 from porchlight.plans.lookups.queries import live_service_harvest
 from porchlight.sources import service
 from porchlight.sources.service import CallPolicy, HttpLookup, Worker, answer_schema
-from tests.support import address, assert_same_rows, call, notices_body, premise, premises_body, read_table, run_sql, values, write_tables
+from tests.support import (
+    address,
+    assert_same_rows,
+    call,
+    notices_body,
+    premise,
+    premises_body,
+    read_table,
+    run_sql,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -49,7 +60,7 @@ def premises(spark, count):
 def test_keys_are_retried_up_to_the_limit_and_a_restart_repeats_only_failures(spark, store, journal):
     arguments = premises(spark, 4), STATUS, flaky_lookup(journal), store, CallPolicy(workers=2, retry_wait=0)
     results = values(harvest(*arguments).drop("fetched_at"))
-    assert set(results) == {("0", "{}", 1, None), ("1", "{}", 2, None), ("2", "{}", 3, None), ("3", None, 3, "transport")}
+    assert set(results) == {*((str(key), "{}", key + 1, None) for key in range(3)), ("3", None, 3, "transport")}
     dead_letters = store.table("status_dead_letters", answer_schema(STATUS))
     assert values(dead_letters.read(), "premise_id") == {("3",): 1}
 
@@ -132,11 +143,13 @@ def test_live_harvest_asks_only_for_matches(spark, store, tmp_path):
 
 def test_replayed_harvest_equals_a_rebuild_from_each_keys_first_accepted_call(spark, sample_dir, tmp_path):
     calls, logs = Counter(), {"premise": {}, "status": {}}
-    for row in sorted(run_sql(sample_dir, "logged_calls").to_pylist(), key=lambda row: (row["fetched_at"], row["response_id"])):
+    logged = run_sql(sample_dir, "logged_calls").to_pylist()
+    for row in sorted(logged, key=lambda row: (row["fetched_at"], row["response_id"])):
         kind, key = row["kind"], row["lookup_key"]
         calls[kind, key] += 1
         if row["accepted"] and calls[kind, key] <= 3:
             logs[kind].setdefault(key, call(row["response_id"], key, row["body"]))
     tables = {f"{kind}_responses": list(rows.values()) for kind, rows in logs.items()}
-    expected = run_sql(write_tables(tmp_path, addresses=read_table(sample_dir, "addresses"), **tables), "discovered_accounts")
+    first_calls = write_tables(tmp_path, addresses=read_table(sample_dir, "addresses"), **tables)
+    expected = run_sql(first_calls, "discovered_accounts")
     assert_same_rows(live_service_harvest(spark, sample_dir).toArrow(), expected, ignoring=("object_id",))

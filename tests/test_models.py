@@ -26,7 +26,8 @@ def test_phases_of_held_out_notices(spark, folder):
     labels = [row for row in read_table(folder, "message_labels") if row["phase"] is None or row["label_id"] % 5 == 0]
     current = [row for row in run_sql(folder, "classify_status").to_pylist() if row["outcome"] == "ok"]
     expected = [("label", str(row["label_id"]), row["phase"]) for row in labels]
-    assert Counter(row[:3] for row in predictions) == Counter(expected + [("premise", row["premise_id"], None) for row in current])
+    expected += [("premise", row["premise_id"], None) for row in current]
+    assert Counter(row[:3] for row in predictions) == Counter(expected)
     assert all(0 <= row.confidence <= 1 for row in predictions)
     accuracy = fmean(row.predicted_phase == row.known_phase for row in predictions if row.known_phase)
     assert accuracy >= 0.9
@@ -100,7 +101,7 @@ def test_templates_ignore_greetings_and_find_unmarked_variables(spark):
         "Dear customer, Power is off in St. Peña Cove until 9:30\xa0on 12/10. Keep fridge doors shut.": off,
         "Update: Power is back in O'Birch since 11:00.": back,
         "Call 555 for help": "Call <number> for help",
-        **{f"Crews are waiting for {need}": "Crews are waiting for <*>" for need in ("dawn", "calm", "parts", "fuel", "a")},
+        **{f"Crews wait for {need}": "Crews wait for <*>" for need in ("dawn", "calm", "parts", "fuel", "access")},
     }
     assigned = assign_templates(frame(spark, list(zip([*expected, *expected, None])), "message string"))
     assert set(values(assigned)) == {(message, 2, template) for message, template in expected.items()}

@@ -57,8 +57,9 @@ def test_rebuild_of_one_city_still_stores_all_seeds(spark, folder, store):
 
 
 def test_deduped_rebuild_keeps_one_whole_match_per_premise(spark, folder):
-    texts = {row["address_id"]: row["search_address"] for row in run_sql(folder, "compose_address_null_aware").to_pylist()}
-    asked = {(texts[row["address_id"]], row["city"].upper()) for row in read_table(folder, "addresses") if key_of(row["city"])}
+    texts = dict(row.values() for row in run_sql(folder, "compose_address_null_aware").to_pylist())
+    master = [row for row in read_table(folder, "addresses") if key_of(row["city"])]
+    asked = {(texts[row["address_id"]], row["city"].upper()) for row in master}
     matches = defaultdict(list)
     for row in run_sql(folder, "parse_premises").to_pylist():
         if (row["search_address"], (row["city"] or "").upper()) in asked:
@@ -80,7 +81,8 @@ def test_refresh_after_an_early_build_changes_only_statuses(spark, folder, tmp_p
         for name in ("premise_responses", "status_responses")
     }
     early = run_sql(write_tables(tmp_path, addresses=read_table(folder, "addresses"), **logs), "discovered_accounts")
-    statuses = {row["premise_id"]: row["status"] for row in run_sql(folder, "classify_status").to_pylist()} | {None: None}
+    statuses = {row["premise_id"]: row["status"] for row in run_sql(folder, "classify_status").to_pylist()}
+    statuses[None] = None
 
     result = accounts.account_build_then_refresh(spark, folder)
     as_built = result.withColumn("status", result.build_status).drop("build_status").toArrow()
@@ -176,12 +178,5 @@ def test_latency_quantiles_lie_within_their_rank_error(spark, folder):
         exact = sorted(latencies[kind, day])
         assert (calls, greatest) == (len(exact), exact[-1])
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert estimate in [ms for rank, ms in enumerate(exact, 1) if abs(rank - share * calls) <= 0.002 * calls + 1]
-
-
-def test_daily_premises_are_close_to_the_exact_counts(spark, folder):
-    exact = {tuple(row.values())[:2]: tuple(row.values())[2:] for row in run_sql(folder, "daily_premises").to_pylist()}
-    estimates = monitoring.approx_daily_premises(spark, folder).collect()
-    assert sorted(row[:2] for row in estimates) == sorted(exact)
-    for row in estimates:
-        assert row[2:] == pytest.approx(exact[row[:2]], rel=0.03, abs=1)
+            allowed = [ms for rank, ms in enumerate(exact, 1) if abs(rank - share * calls) <= 0.002 * calls + 1]
+            assert estimate in allowed

@@ -33,7 +33,8 @@ def partners(spark):
 
 
 def test_a_group_keeps_one_whole_row(spark):
-    rows = frame(spark, [(2, "a", "x"), (1, "a", None), (4, None, None), (3, None, "y")], "id int, key string, v string")
+    records = [(2, "a", "x"), (1, "a", None), (4, None, None), (3, None, "y")]
+    rows = frame(spark, records, "id int, key string, text string")
     assert set(values(first_per_group(rows, ["key"], ["id"]))) == {(1, "a", None), (3, None, "y")}
     assert set(values(last_per_group(rows, ["key"], ["id"]))) == {(2, "a", "x"), (4, None, None)}
 
@@ -119,7 +120,8 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark):
 def test_hops_along_a_long_chain_with_cycles_and_shortcuts(spark):
     edges = [(node, node + 1) for node in range(24)] + [(9, 2), (3, 7), (3, 7), (12, 0), (50, 5), (30, 1), (30, 30)]
     neighbours = {node: [other for source, other in edges if source == node] for node, _ in edges}
-    reached = hops_from(frame(spark, [(0,), (0,), (30,), (99,)], "node int"), frame(spark, edges, "node int, other int"))
+    starts = frame(spark, [(0,), (0,), (30,), (99,)], "node int")
+    reached = hops_from(starts, frame(spark, edges, "node int, other int"))
     assert values(reached) == Counter(brute_force.hops({0, 30, 99}, neighbours).items())
 
 
@@ -142,7 +144,8 @@ def test_nearest_site_in_a_dense_cluster_at_a_pole_and_across_the_date_line(spar
     def scatter():
         points = [near(36, -137, spread) for spread in (300, 30_000, 900_000) for _ in range(80)]
         points += [near(-10, 180, 300_000) for _ in range(30)]
-        return points + [(90 - Decimal(draw.randint(1, 400)).scaleb(-5), Decimal(turn)) for turn in range(-170, 180, 20)]
+        polar = [(90 - Decimal(draw.randint(1, 400)).scaleb(-5), Decimal(turn)) for turn in range(-170, 180, 20)]
+        return points + polar
 
     probes, sites = scatter(), scatter() * 2
     point = "latitude decimal(38,8), longitude decimal(38,8)"
@@ -160,7 +163,8 @@ def test_nearest_site_in_a_dense_cluster_at_a_pole_and_across_the_date_line(spar
 def test_closest_entries_count_code_points(spark):
     draw = Random(21)
     words, entries = ({"".join(draw.choices("ABÑ😀 ", k=draw.randint(1, most))) for _ in range(90)} for most in (10, 6))
-    found = closest_entries(frame(spark, list(zip(words)), "word string"), frame(spark, list(zip(entries)), "entry string"), 2)
+    dictionary = frame(spark, list(zip(entries)), "entry string")
+    found = closest_entries(frame(spark, list(zip(words)), "word string"), dictionary, max_distance=2)
     closest = {word: min((brute_force.edit_distance(word, entry), entry) for entry in entries) for word in words}
     expected = {(word, entry, distance) for word, (distance, entry) in closest.items() if distance <= 2}
     assert values(found, "word", "entry", "distance") == Counter(expected)
@@ -179,8 +183,10 @@ def test_most_similar_finds_the_best_among_a_crowd_of_near_copies(spark):
     links = list(values(found, "block", "text", "target_id", "similarity").elements())
 
     grams = [brute_force.trigrams(text) for text in targets]
-    scores = {text: [brute_force.jaccard(own, other) for other in grams] for text in probes for own in [brute_force.trigrams(text)]}
+    wanted = {text: brute_force.trigrams(text) for text in probes}
+    scores = {text: [brute_force.jaccard(own, other) for other in grams] for text, own in wanted.items()}
     assert len({text for _, text, _, _ in links}) == len(links)
-    assert all(block == "city" and similarity == scores[text][target] >= 0.8 for block, text, target, similarity in links)
+    for block, text, target, similarity in links:
+        assert block == "city" and similarity == scores[text][target] >= 0.8
     best = sum(similarity == max(scores[text]) for _, text, _, similarity in links)
     assert best >= 0.95 * sum(max(row) >= 0.8 for row in scores.values())

@@ -56,7 +56,8 @@ def test_cleaning_and_encoding(spark):
         text.clean_notice(F.lit("a\\" + "u00a0b\xa0c café\x07\t⚡ ")),
         text.request_url("https://example.invalid/?q=", F.lit("a b&c=*~ñ")),
     )
-    assert tuple(cleaned.first()) == ("12B OHara St.\n4 12", "a bc caf\t ", "https://example.invalid/?q=a+b%26c%3D*%7E%C3%B1")
+    expected = ("12B OHara St.\n4 12", "a bc caf\t ", "https://example.invalid/?q=a+b%26c%3D*%7E%C3%B1")
+    assert tuple(cleaned.first()) == expected
 
 
 def test_outcomes(spark):
@@ -100,7 +101,8 @@ def test_callers_and_parsers_accept_the_same_bodies(spark, kind):
     bodies = [*BROKEN, *MISSHAPEN, *odd, premises_body(), notices_body()]
     worker = Worker(kind, CallPolicy(max_attempts=1))
     expected = {(body, worker.ask(lambda body=body: body)[2] is None) for body in bodies}
-    assert set(values(parse_bodies(frame(spark, list(zip(bodies)), "body string"), kind), "body", "accepted")) == expected
+    parsed = parse_bodies(frame(spark, list(zip(bodies)), "body string"), kind)
+    assert set(values(parsed, "body", "accepted")) == expected
 
 
 def test_delivered_lines(spark):

@@ -11,11 +11,12 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from porchlight.plans.outages.places import FEATURES, export_map
 from porchlight.schemas import ACCOUNTS, DAY, LONG, TEXT, WORKLIST, record
 from porchlight.sources.daily import DailyLog
-from porchlight.sources.database import DatabaseTable, embedded_database
+from porchlight.sources.database import DatabaseTable, database
 from porchlight.sources.scratch import shared_folder, stage
 from porchlight.sources.tables import Batch, ConcurrentWriteError
 from tests.support import account, address, frame, values
@@ -96,7 +97,7 @@ def test_daily_log_takes_each_key_once(spark, tmp_path):
     for arrivals in ([(1, monday), (1, monday)], [(2, tuesday)], [], [(1, monday), (3, monday)]):
         log.append(log.unseen(frame(spark, arrivals, log.schema)))
     assert contents(log) == [(1, monday), (2, tuesday), (3, monday)]
-    assert values(log.read(since=tuesday)) == {(2, tuesday): 1}
+    assert values(log.read(lambda day: day > monday)) == {(2, tuesday): 1}
 
 
 def test_map_layers_are_geojson_with_one_folder_per_city(spark, store):
@@ -122,11 +123,24 @@ def test_map_layers_are_geojson_with_one_folder_per_city(spark, store):
 
 def test_database_table_is_read_over_several_connections(spark):
     accounts = frame(spark, [account(number, "007", status="it's\tfine ") for number in range(40)], ACCOUNTS)
-    with embedded_database(spark) as url:
+    with database(spark) as url:
         stored = DatabaseTable(spark, url, "accounts", ACCOUNTS, "object_id", connections=4)
-        rows = stored.append(accounts).overwrite(accounts).append(accounts).read()
+        rows = stored.overwrite(accounts.union(accounts)).overwrite(accounts).read()
         assert rows.rdd.getNumPartitions() == 4
-        assert values(rows) == values(accounts.union(accounts))
+        assert values(rows) == values(accounts)
+
+
+def test_a_database_load_that_doubled_rows_is_repeated(spark, monkeypatch):
+    accounts, save, repeats = frame(spark, [account(1, "007")], ACCOUNTS), DataFrameWriter.save, [True]
+
+    def save_twice_once(writer, **options):
+        save(writer, **options)
+        if repeats and repeats.pop():
+            save(accounts.write.format("jdbc").mode("append"), **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
+    with database(spark) as url:
+        assert DatabaseTable(spark, url, "accounts", ACCOUNTS, "object_id").overwrite(accounts).read().count() == 1
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

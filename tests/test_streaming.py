@@ -66,7 +66,7 @@ JOBS = {
     "status_changes": lambda inbox, _, store: alerts.alert_on_changes(inbox.statuses, store),
     "failure_sessions": lambda inbox, _, store: failures.watch_retry_loops(inbox.statuses, store),
     "failure_windows": lambda inbox, _, store: failures.watch_failure_rate(inbox.statuses, store, disorder="365 days"),
-    "response_archive": lambda inbox, _, store: archive.archive_responses({PREMISE: inbox.searches, STATUS: inbox.statuses}, store),
+    "response_archive": lambda inbox, _, store: archive.archive_responses(inbox.searches, inbox.statuses, store),
 }
 
 
@@ -116,7 +116,11 @@ def test_a_late_reading_alters_and_withdraws_alerts(spark, store, tmp_path):
 
     assert alerts_after((10, "warned"), (5000, "off")) == {(5000, "warned", "off")}
     assert alerts_after((3000, "cancelled")) == {(3000, "warned", "cancelled"), (5000, "cancelled", "off")}
-    assert alerts_after((4000, "off"), (5, "calm")) == {(10, "calm", "warned"), (3000, "warned", "cancelled"), (4000, "cancelled", "off")}
+    assert alerts_after((4000, "off"), (5, "calm")) == {
+        (10, "calm", "warned"),
+        (3000, "warned", "cancelled"),
+        (4000, "cancelled", "off"),
+    }
 
 
 def test_a_late_failure_joins_two_sessions_despite_a_stop_between_the_writes(spark, store, tmp_path, monkeypatch):
