@@ -77,9 +77,13 @@ def salted_join(
     return many.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a table is small enough to be copied to every executor."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def directory_join(many: DataFrame, directory: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table that is expected to be small. It is broadcast if measuring confirms that, and salted if not."""
-    size = directory.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(directory):
         return many.join(F.broadcast(directory), list(on), how)
     return salted_join(many, directory, on, how)

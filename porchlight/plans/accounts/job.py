@@ -17,7 +17,7 @@ from porchlight.plans.accounts.reports import summarize
 from porchlight.plans.addresses.cities import in_cities, in_cities_of
 from porchlight.plans.addresses.seeds import build_seeds
 from porchlight.plans.lookups.dead_letters import Need, record_dead_letters
-from porchlight.plans.lookups.responders import LoggedResponder, Responder
+from porchlight.plans.lookups.responders import LoggedResponder, Responder, head_start
 from porchlight.plans.responses.statuses import reword_empty
 from porchlight.session import together
 from porchlight.sources.dataset import Dataset
@@ -100,8 +100,7 @@ def _rebuild(
     together(
         store.spark,
         lambda: store.seeds.overwrite(build_seeds(addresses, run_time, rules.null_aware_search)),
-        lambda: responder.prepare(PREMISE),
-        lambda: responder.prepare(STATUS),
+        *head_start(responder, city),
     )
     seeds = in_cities(store.seeds.read(), city)
     answers = responder.latest(PREMISE, seeds)
@@ -129,4 +128,6 @@ def _refresh(
         accounts = table.refresh_statuses(accounts, chosen, statuses, run_time)
         return table.drop_duplicates(accounts) if rules.one_row_per_premise else accounts
 
+    if not city:
+        responder.prepare(STATUS)
     store.accounts.update(refreshed)

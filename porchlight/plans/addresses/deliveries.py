@@ -20,8 +20,8 @@ REJECTED = record(FILE_LINES, reject_reason=TEXT)
 MERGED = record(ADDRESSES, action=TEXT, line_id=LONG)
 
 _HEADER = ",".join(ADDRESS.names)
-_RAW_RECORD = ", ".join(f"{name} string" for name in ADDRESS.names)
-# Spark's CSV reader forgives unclosed quotes and wrong field counts, so a line's form is checked apart from it.
+# Spark's CSV reader forgives unclosed quotes and wrong field counts, and loses some control characters. So lines are
+# checked and split by this pattern: a quoted field with its inner quotes doubled, or a plain one.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(ADDRESS) - 1}}}\z"
 _LIMITS = {"latitude": 90, "longitude": 180}
@@ -31,14 +31,20 @@ _IDENTITY = ["address_key", "city_key"]
 def split_lines(lines: DataFrame) -> DataFrame:
     """The lines other than headers, each with its fields as text and whether it is ``well_formed``."""
     line = F.col("line_text")
+    fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1), _unquote)
     return (
         lines.where(~line.eqNullSafe(_HEADER))
-        .withColumn("well_formed", line.rlike(_WELL_FORMED).eqNullSafe(True))
-        .select("*", F.inline(F.array(F.from_csv(F.when(F.col("well_formed"), line), _RAW_RECORD, {"escape": '"'}))))
-        .fillna("", ADDRESS.names)
+        .withColumns({"well_formed": line.rlike(_WELL_FORMED).eqNullSafe(True), "_fields": fields})
+        .withColumns({name: F.get("_fields", position) for position, name in enumerate(ADDRESS.names)})
+        .drop("_fields")
     )
 
 
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each line the typed address columns or, if it does not fit them, a ``reject_reason``."""
     reason = (

@@ -1,12 +1,13 @@
 """Looking up many keys so that a stop costs little: answers are stored wave by wave and never asked for twice."""
 
 import math
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.kinds import LookupKind
-from porchlight.schemas import TIME, record
+from porchlight.schemas import TEXT, TIME, record
 from porchlight.sources.scratch import checkpoint, stage
 from porchlight.sources.service import CallPolicy, Lookup, answer_schema, call_service
 from porchlight.sources.store import Store
@@ -20,17 +21,20 @@ def distinct_keys(rows: DataFrame, kind: LookupKind) -> DataFrame:
 def harvest(rows: DataFrame, kind: LookupKind, lookup: Lookup, store: Store, policy: CallPolicy) -> DataFrame:
     """Look up each distinct key of ``rows`` that has no answer in the store yet, and return the results of all.
 
-    Keys that fail are also written to the store's dead-letter table for the kind, and tried again by the next call.
+    Keys that fail are also written to the store's dead-letter table for the kind, and tried again by the next launch.
     """
     schema = record(answer_schema(kind), fetched_at=TIME)
-    answers = store.table(f"{kind.name}_answers", schema, kind.key)
+    answers = store.table(f"{kind.name}_answers", record(schema, launch=TEXT))
     keys = distinct_keys(rows, kind).select(kind.key)
     pending = checkpoint(keys.join(answers.read().where("error IS NULL"), kind.key, "left_anti"))
+    launch = uuid4().hex
     for wave in _waves(pending, kind.key, policy.workers * policy.keys_per_commit):
-        answers.upsert(call_service(wave, kind, lookup, policy).withColumn("fetched_at", F.localtimestamp()))
-    results = answers.read()
-    store.table(f"{kind.name}_dead_letters", schema).overwrite(results.where("error IS NOT NULL"))
-    return results.join(keys, kind.key, "left_semi")
+        called = call_service(wave, kind, lookup, policy)
+        answers.append(called.withColumns({"fetched_at": F.localtimestamp(), "launch": F.lit(launch)}))
+    # The failures of earlier launches have just been tried again.
+    current = answers.read().where(F.isnull("error") | (F.col("launch") == launch)).drop("launch")
+    store.table(f"{kind.name}_dead_letters", schema).overwrite(current.where("error IS NOT NULL"))
+    return current.join(keys, kind.key, "left_semi")
 
 
 def _waves(keys: DataFrame, key: str, size: int) -> list[DataFrame]:

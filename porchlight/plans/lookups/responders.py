@@ -1,12 +1,15 @@
 """Where a job's answers come from: logs that were collected earlier, or calls made during the run."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.kinds import PREMISE, STATUS, LookupKind
+from porchlight.kinds import KINDS, PREMISE, STATUS, LookupKind
+from porchlight.operators.joins import fits_broadcast
 from porchlight.plans.lookups.harvest import harvest
 from porchlight.plans.responses.premises import latest_answers
 from porchlight.plans.responses.statuses import latest_statuses
@@ -22,14 +25,19 @@ class Responder(Protocol):
     """Supplies the answers that a job needs."""
 
     def prepare(self, kind: LookupKind) -> None:
-        """Do the work that is possible before the keys are known, while the job is busy with something else."""
+        """Get ready to answer for nearly all keys, before they are known."""
 
     def latest(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
         """The newest answer or status for at least the keys of ``rows``, computed once for repeated reading."""
 
 
+def head_start(responder: Responder, cities: Sequence[str]) -> list[Callable[[], None]]:
+    """What a responder can do while the job is busy otherwise. A run over chosen cities needs too few keys for that."""
+    return [] if cities else [partial(responder.prepare, kind) for kind in KINDS]
+
+
 class LoggedResponder:
-    """Answers from the logs of a dataset, without any call. Each log is read once, when it is first needed."""
+    """Answers from the logs of a dataset, without any call. A log that was parsed whole is not read again."""
 
     def __init__(self, data: Dataset):
         self._data = data
@@ -40,7 +48,12 @@ class LoggedResponder:
             self._parsed[kind] = checkpoint(_LATEST[kind](self._data.log(kind)))
 
     def latest(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
-        self.prepare(kind)
+        if kind not in self._parsed:
+            keys = checkpoint(rows.select(kind.key).distinct())
+            # Few keys filter the log where it lies, before parsing. For many, parsing all beats shuffling the bodies.
+            if fits_broadcast(keys):
+                return checkpoint(_LATEST[kind](self._data.log(kind).join(F.broadcast(keys), kind.key, "left_semi")))
+            self.prepare(kind)
         return self._parsed[kind]
 
 

@@ -9,7 +9,7 @@ from porchlight.kinds import PREMISE, STATUS
 from porchlight.plans.addresses.cities import in_cities
 from porchlight.plans.addresses.seeds import build_seeds
 from porchlight.plans.lookups.dead_letters import Need, record_dead_letters
-from porchlight.plans.lookups.responders import LoggedResponder, Responder
+from porchlight.plans.lookups.responders import LoggedResponder, Responder, head_start
 from porchlight.plans.worklist import resolve
 from porchlight.session import together
 from porchlight.sources.dataset import Dataset
@@ -40,7 +40,7 @@ def run_address_status(
     """
     run_time = run_time or datetime.now()
     responder = responder or LoggedResponder(data)
-    first_steps = [lambda: responder.prepare(PREMISE), lambda: responder.prepare(STATUS)]
+    first_steps = head_start(responder, cities)
     if rebuild:
         first_steps.append(lambda: store.seeds.overwrite(build_seeds(data.addresses, run_time)))
     elif not store.seeds.exists():

@@ -13,13 +13,14 @@ from porchlight.kinds import PREMISE, STATUS
 from porchlight.plans.addresses.cities import in_cities
 from porchlight.plans.addresses.seeds import build_seeds, with_search
 from porchlight.plans.defaults import CITY_GROUPS, CITY_LIST, RUN_TIME
-from porchlight.plans.lookups.responders import LoggedResponder
+from porchlight.plans.lookups.responders import LoggedResponder, head_start
 from porchlight.plans.responses.premises import latest_answers
 from porchlight.plans.responses.statuses import latest_statuses
 from porchlight.plans.worklist import resolve
 from porchlight.plans.worklist.job import run_address_status
 from porchlight.plans.worklist.sync import SYNCED, carry_statuses
 from porchlight.schemas import SEEDS
+from porchlight.session import together
 from porchlight.sources.dataset import Dataset
 from porchlight.sources.scratch import checkpoint
 from porchlight.sources.store import Store
@@ -64,6 +65,7 @@ def address_status_city_groups(
     """Work through groups of cities in launches stamped an hour apart. Only the first rebuilds the table."""
     data, store = Dataset(spark, data_dir), Store.open(spark, output)
     responder = LoggedResponder(data)
+    together(spark, *head_start(responder, cities=()))
     for launch, cities in enumerate(groups):
         launch_time = run_time + timedelta(hours=launch)
         run_address_status(data, store, rebuild=launch == 0, cities=cities, run_time=launch_time, responder=responder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.clock import stamp
 from porchlight.kinds import LookupKind
-from porchlight.schemas import INPUT_TABLES
+from porchlight.schemas import ADDRESSES, INPUT_TABLES
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class Dataset:
 
     @property
     def addresses(self) -> DataFrame:
-        return self.table("addresses") if self.master is None else self.master.to(INPUT_TABLES["addresses"])
+        return self.table("addresses") if self.master is None else self.master.select(ADDRESSES.names).to(ADDRESSES)
 
     @property
     def account_cache(self) -> DataFrame:

@@ -23,6 +23,9 @@ from porchlight.sources import files
 _MANIFEST = "manifest.json"
 _COMMIT_ATTEMPTS = 10
 
+# Rows that depend on the stored ones are given as a function of them, to be called again if another job gets in first.
+Rows = DataFrame | Callable[[DataFrame], DataFrame]
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that Spark knows to be empty, so that joins and unions with it cost nothing."""
@@ -95,22 +98,23 @@ class StoredTable:
             lambda version: replace(version, parts=[self._write(change(self._rows(version)))], patches=[])
         )
 
-    def append(self, rows: DataFrame | Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> "StoredTable":
-        """Add rows, which may be a function of the stored ones, without rewriting those."""
-
-        def extended(version: _Version) -> _Version:
-            added = rows(self._rows(version)) if callable(rows) else rows
-            return replace(version, parts=[*version.parts, self._write(added)])
-
-        return self._commit(extended, batch)
+    def append(self, rows: Rows, batch: Batch | None = None) -> "StoredTable":
+        """Add rows without rewriting the stored ones."""
+        return self._commit(
+            lambda version: replace(version, parts=[*version.parts, self._write(self._resolve(rows, version))]), batch
+        )
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, batch: Batch | None = None) -> "StoredTable":
-        """Remove the keys in ``removed``, then insert or replace ``rows``. Only the change is written."""
-        change = rows.select(*self.schema.names, F.lit(True).alias("_present"))
-        if removed is not None:
-            change = change.unionByName(removed.select(*self.key, F.lit(False).alias("_present")), True)
+    def upsert(self, rows: Rows, removed: DataFrame | None = None, batch: Batch | None = None) -> "StoredTable":
+        """Remove the keys in ``removed``, then insert or replace ``rows``, one per key. Only the change is written."""
 
         def patched(version: _Version) -> _Version:
+            new = self._resolve(rows, version)
+            if not version.parts:
+                return replace(version, parts=[self._write(new)])
+            change = self._conform(new).withColumn("_present", F.lit(True))
+            if removed is not None:
+                removals = removed.select(*self.key, F.lit(False).alias("_present"))
+                change = change.unionByName(removals, allowMissingColumns=True)
             patch = self._store(change.withColumn("_patch", F.lit(len(version.patches))))
             version = replace(version, patches=[*version.patches, patch])
             if len(version.patches) <= self.max_patches:
@@ -144,18 +148,23 @@ class StoredTable:
         if not version.patches:
             return rows
         patches = self._load(version.patches, record(self.schema, _present=FLAG, _patch=INT))
-        changed = last_per_group(patches, self.key, ["_patch", "_present"]).where("_present").select(self.schema.names)
-        if not version.parts:
-            return changed
-        return changed.unionByName(rows.join(patches, list(self.key), "left_anti"))
+        newest = patches if len(version.patches) == 1 else last_per_group(patches, self.key, ["_patch", "_present"])
+        unchanged = rows.join(patches, list(self.key), "left_anti")
+        return newest.where("_present").select(self.schema.names).unionByName(unchanged)
+
+    def _resolve(self, rows: Rows, version: _Version) -> DataFrame:
+        return rows(self._rows(version)) if callable(rows) else rows
 
     def _load(self, names: list[str], schema: StructType) -> DataFrame:
         if not names:
             return no_rows(self.spark, schema)
         return self._read_files(self._paths(names), schema)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names).to(self.schema)
+
     def _write(self, rows: DataFrame) -> str:
-        return self._store(rows.select(self.schema.names).to(self.schema))
+        return self._store(self._conform(rows))
 
     def _store(self, rows: DataFrame) -> str:
         name = uuid4().hex

@@ -43,8 +43,8 @@ def refresh_accounts(status_stream: DataFrame, store: Store) -> StreamJob:
     updates = newest.select("premise_id", status.alias("status"), F.col("fetched_at").alias("changed_at"))
 
     def apply(changed: DataFrame, _: Batch) -> None:
-        accounts = store.accounts.read().drop("status", "changed_at")
-        store.accounts.upsert(salted_join(accounts, checkpoint(changed), ["premise_id"]))
+        changed = checkpoint(changed)
+        store.accounts.upsert(lambda rows: salted_join(rows.drop("status", "changed_at"), changed, ["premise_id"]))
 
     return StreamJob([each_batch(updates, store, "status_refresh", apply)], store.accounts.read)
 
@@ -64,7 +64,8 @@ def discover_accounts(premise_stream: DataFrame, addresses: DataFrame, store: St
 
     def apply(responses: DataFrame, _: Batch) -> None:
         parsed = checkpoint(responses)
-        together(store.spark, lambda: merge(parsed), lambda: invalid.upsert(parsed.where("NOT accepted")))
+        rejected = parsed.where("NOT accepted").select(PREMISE_LOG.names).distinct()
+        together(store.spark, lambda: merge(parsed), lambda: invalid.upsert(rejected))
 
     parsed = parse_bodies(premise_stream, PREMISE).withColumn("body", F.when(~F.col("accepted"), F.col("body")))
     writer = each_batch(parsed, store, "account_discovery", apply)

@@ -47,10 +47,10 @@ def watch_failure_rate(
         .withColumn("failure_rate", F.col("failures") / F.col("calls"))
     )
     windows = store.table("failure_windows", WINDOWS, "window_start")
-    late_calls = store.table("late_calls", STATUS_LOG, "response_id")
+    aside = store.table("late_calls", STATUS_LOG, "response_id")
     writers = [
         each_batch(counts, store, "failure_windows", lambda changed, _: windows.upsert(changed)),
-        each_batch(status_stream.where(too_late), store, "late_calls", lambda late, _: late_calls.upsert(late)),
+        each_batch(status_stream.where(too_late), store, "late_calls", lambda late, _: aside.upsert(late.distinct())),
     ]
     return StreamJob(writers, windows.read)
 

@@ -7,6 +7,7 @@ import pytest
 from porchlight import cli
 from porchlight.functions.status import ADDRESS_ERROR, NO_UPDATE, RETRIEVAL_ERROR
 from porchlight.kinds import STATUS
+from porchlight.operators import joins
 from porchlight.plans.accounts import queries as accounts
 from porchlight.plans.accounts.job import EVERY_FINDING, ONE_PER_PREMISE, run_accounts
 from porchlight.plans.addresses import queries as addresses
@@ -84,6 +85,18 @@ def test_refresh_of_one_city(data, store, rules, expected):
     assert set(values(refreshed, "object_id", "status", "changed_at")) == expected
 
 
+def test_a_city_too_large_to_broadcast_gets_the_same_accounts(data, store, monkeypatch):
+    filtered = run_accounts(data, store, rebuild=True, city="Alder", run_time=NOW)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    unfiltered = run_accounts(data, store, rebuild=True, city="Alder", run_time=NOW)
+    assert values(unfiltered.drop("object_id")) == values(filtered.drop("object_id"))
+
+
+def test_the_master_table_may_come_from_elsewhere(spark, data, store):
+    elsewhere = Dataset(spark, data.folder, master=data.addresses.where("city = 'Birch'"))
+    assert values(run_accounts(elsewhere, store, rebuild=True), "premise_id", "city") == {("b", "BIRCH"): 1}
+
+
 @pytest.mark.parametrize("rebuild", [True, False])
 def test_a_stopped_account_run_changes_nothing_and_reruns_do_not_double(data, store, rebuild):
     before = values(store.accounts.create(data.account_cache).read())

@@ -3,8 +3,12 @@
 The corrupted texts and bodies are made up for the tests.
 """
 
+import csv
+import io
+from collections import Counter
 from decimal import Decimal
 from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +17,7 @@ from porchlight.functions import text
 from porchlight.functions.address import OPTIONAL_PARTS, search_address
 from porchlight.functions.status import NO_UPDATE, RETRIEVAL_ERROR
 from porchlight.kinds import KINDS
-from porchlight.plans.addresses.deliveries import parse_lines
+from porchlight.plans.addresses.deliveries import parse_lines, split_lines
 from porchlight.plans.responses.bodies import parse_bodies
 from porchlight.plans.responses.premises import latest_answers, list_premises
 from porchlight.plans.responses.statuses import latest_statuses
@@ -22,6 +26,8 @@ from porchlight.sources.service import CallPolicy, Worker
 from tests.awkward import BROKEN, MISSHAPEN
 from tests.support import address, call, frame, notices_body, premise, premises_body, values
 
+ODD_LETTERS = "a\",' #\\\t\r\n\0é😀" + chr(0xFEFF) + chr(0xFFFF)
+
 
 def searches(spark, shapes):
     rows = frame(spark, [address(0, **dict(zip(OPTIONAL_PARTS, shape))) for shape in shapes], ADDRESSES)
@@ -105,6 +111,17 @@ def test_callers_and_parsers_accept_the_same_bodies(spark, kind):
     assert set(values(parsed, "body", "accepted")) == expected
 
 
+def test_any_text_survives_a_round_trip_through_a_line(spark):
+    draw, lines = Random(4), []
+    records = [tuple("".join(draw.choices(ODD_LETTERS, k=draw.randrange(4))) for _ in ADDRESS) for _ in range(300)]
+    for fields in records:
+        line = io.StringIO()
+        csv.writer(line).writerow(fields)
+        lines.append((0, "a.csv", line.getvalue().removesuffix("\r\n")))
+    split = split_lines(frame(spark, lines, FILE_LINES)).where("well_formed")
+    assert values(split, *ADDRESS.names) == Counter(records)
+
+
 def test_delivered_lines(spark):
     def line(name="Oak", latitude="1"):
         return f",,{name},ST,,,Alder,QX,00101,12,12 Oak ST,{latitude},2"

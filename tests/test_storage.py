@@ -84,7 +84,7 @@ def test_simultaneous_appends_lose_nothing(table, pairs):
 @pytest.mark.parametrize("max_patches", [1, 16])
 def test_upserts_read_the_same_before_and_after_folding(table, pairs, max_patches):
     table = replace(table, max_patches=max_patches).overwrite(pairs((1, "a"), (2, "b"), (3, "c")))
-    table.upsert(pairs((2, "B"), (4, "d"), (4, "d")))
+    table.upsert(pairs((2, "B"), (4, "d")))
     table.upsert(pairs((2, None)), removed=pairs((2, "B"), (3, "c"), (4, "d")))
     table.upsert(pairs((4, "back")))
     assert contents(table) == [(1, "a"), (2, None), (4, "back")]
