@@ -17,6 +17,7 @@ class LookupKind:
         log_table: The input table that logs its calls.
         items_path: The keys that lead from the top of a body to its array of items.
         item_schema: The fields read from each item.
+        empty_body: What the service usually sends when it has no items.
         needs_items: Whether a JSON body without that array counts as a failed call.
         retry_wait: Seconds to wait after a failed call, unless the caller says otherwise.
     """
@@ -26,6 +27,7 @@ class LookupKind:
     log_table: str
     items_path: tuple[str, ...]
     item_schema: StructType
+    empty_body: str
     needs_items: bool
     retry_wait: float
 
@@ -36,6 +38,7 @@ PREMISE = LookupKind(
     log_table="premise_responses",
     items_path=("body", "Items"),
     item_schema=schemas.PREMISE_ITEM,
+    empty_body='{"statusCode":200,"body":{"Items":[],"Count":0}}',
     needs_items=True,
     retry_wait=10,
 )
@@ -45,6 +48,7 @@ STATUS = LookupKind(
     log_table="status_responses",
     items_path=("Items",),
     item_schema=schemas.STATUS_ITEM,
+    empty_body='{"Items":[],"Count":0}',
     needs_items=False,
     retry_wait=60,
 )

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.joins import measure_spread, salted_join
+from porchlight.operators.joins import directory_join, measure_spread, salted_join
 from porchlight.sources.scratch import checkpoint, stage
 
 _MAX_UNION_WIDTH = 16
@@ -25,19 +25,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (spread := measure_spread(links, ["node"])).rows:
         lowest = F.min(F.least(_shuffled("node", len(merges)), _shuffled("other", len(merges))))
         leaders = links.groupBy("node").agg(lowest["id"].alias("component"))
-        merges.append(leaders)
+        merges.append((leaders, spread))
         # Links run both ways, so renaming one end and swapping, twice, renames both ends with the same spread.
         for _ in range(2):
             renamed = salted_join(links, leaders, ["node"], spread=spread)
             links = renamed.selectExpr("other AS node", "component AS other")
         links = stage(links.where("node != other").distinct())
 
-    labels = merges.pop() if merges else links.selectExpr("node", "other AS component")
-    for leaders in reversed(merges):
+    labels = merges.pop()[0] if merges else links.selectExpr("node", "other AS component")
+    for leaders, spread in reversed(merges):
+        # Only a node with many links can have many followers, so the spread of the links holds here too.
         final = labels.selectExpr("node AS component", "component AS final")
-        labels = salted_join(checkpoint(leaders), final, ["component"], "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        followed = salted_join(leaders, final, ["component"], "left", spread)
+        labels = followed.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
@@ -55,11 +55,10 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     edges = checkpoint(
         salted_join(checkpoint(edges.distinct()), first.selectExpr("node AS other"), ["other"], "left_anti")
     )
-    spread = measure_spread(edges, ["node"])
     frontier, reached, hops = first, [], 0
     while True:
         hops += 1
-        onward = salted_join(edges, frontier, ["node"], "left_semi", spread).selectExpr("other AS node").distinct()
+        onward = directory_join(edges, frontier, ["node"], "left_semi").selectExpr("other AS node").distinct()
         if reached:
             onward = onward.join(_union(reached), "node", "left_anti")
         frontier = checkpoint(onward.withColumn("hops", F.lit(hops)))

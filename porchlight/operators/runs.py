@@ -54,21 +54,27 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
 def _runs_within_slices(sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The pieces of runs that lie in each slice, numbered from 1 per slice and group."""
-    group = Window.partitionBy("_slice", *keys)
-    by_row, by_piece = group.orderBy(*order_by), group.orderBy("_piece")
-    starts = (F.row_number().over(by_row) == 1) | ~F.lag("value").over(by_row).eqNullSafe(F.col("value"))
-    place = F.struct(*order_by)
+    along = Window.partitionBy("_slice", *keys).orderBy(*order_by)
+    place, value, row = F.struct(*order_by), F.col("value"), F.row_number().over(along)
+    next_place = F.lead(place).over(along)
+    opens = (row == 1) | ~F.lag(value).over(along).eqNullSafe(value)
+    closes = next_place.isNull() | ~F.lead(value).over(along).eqNullSafe(value)
+    end = F.struct(row.alias("row"), place.alias("last"), next_place.alias("following"))
+    marks = {"_row": row, "_opens": opens, "_end": F.when(closes, end), "previous": F.lag(value).over(along)}
+    # With the inner rows gone, the row that opens a piece either closes it too or is followed by the one that does.
     return (
-        sliced.withColumn("_starts", starts)
-        .withColumn("_piece", F.count_if("_starts").over(by_row.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("_slice", *keys, "_piece")
-        .agg(
-            F.first("value").alias("value"),
-            F.min(place).alias("first"),
-            F.max(place).alias("last"),
-            F.count("*").alias("rows"),
+        sliced.withColumns(marks)
+        .where("_opens OR _end IS NOT NULL")
+        .withColumns(
+            {
+                "_end": F.coalesce("_end", F.lead("_end").over(along)),
+                "_piece": F.count_if("_opens").over(along.rowsBetween(Window.unboundedPreceding, 0)),
+                "first": place,
+            }
         )
-        .withColumns({"previous": F.lag("value").over(by_piece), "following": F.lead("first").over(by_piece)})
+        .where("_opens")
+        .withColumn("rows", F.col("_end.row") - F.col("_row") + F.lit(1).cast("long"))
+        .select("_slice", *keys, "_piece", "value", "first", "_end.last", "rows", "previous", "_end.following")
     )
 
 
@@ -76,7 +82,8 @@ def _linked_edges(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first and last piece of each slice, with its run number and its neighbours across slices."""
     piece, place = F.struct(*keys, "_piece", *_RUN[1:]), F.struct(*keys, "_piece")
     edges = (
-        pieces.groupBy("_slice")
+        pieces.where("_piece = 1 OR following IS NULL")
+        .groupBy("_slice")
         .agg(F.array(F.min_by(piece, place), F.max_by(piece, place)).alias("_ends"))
         .select("_slice", F.inline(F.array_distinct("_ends")))
     )

@@ -18,7 +18,7 @@ class Need(NamedTuple):
 
     Attributes:
         rows: The rows that wait for an answer, with the kind's key.
-        latest: The newest accepted response of each logged key.
+        latest: The newest accepted response of each logged key, with its calls counted.
         weight: The column of ``rows`` that says how many waiting rows each stands for; one, by default.
     """
 

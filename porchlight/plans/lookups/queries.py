@@ -90,11 +90,12 @@ def live_service_harvest(
 def lookup_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the lookups that a rebuild needs but that never got a valid answer, with the rows waiting on each."""
     data = Dataset(spark, data_dir)
-    answers = checkpoint(latest_answers(data.log(PREMISE)))
+    answers = checkpoint(latest_answers(data.log(PREMISE), count_calls=True))
+    statuses = latest_statuses(data.log(STATUS), count_calls=True)
     searches = searched_addresses(data.addresses).groupBy(CITY_RULE).count()
     needs = [
         Need(PREMISE, searches, answers, weight="count"),
-        Need(STATUS, keyed_premises(answers).join(searches, CITY_RULE), latest_statuses(data.log(STATUS)), "count"),
+        Need(STATUS, keyed_premises(answers).join(searches, CITY_RULE), statuses, weight="count"),
     ]
     return record_dead_letters(Store.open(spark, output).dead_letters, needs, start_over=True).read()
 

@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.kinds import KINDS, PREMISE, STATUS, LookupKind
+from porchlight.kinds import KINDS, PREMISE, LookupKind
 from porchlight.operators.joins import fits_broadcast
 from porchlight.plans.lookups.harvest import harvest
 from porchlight.plans.responses.premises import latest_answers
@@ -18,8 +18,6 @@ from porchlight.sources.scratch import checkpoint
 from porchlight.sources.service import CallPolicy, Lookup
 from porchlight.sources.store import Store
 
-_LATEST = {PREMISE: latest_answers, STATUS: latest_statuses}
-
 
 class Responder(Protocol):
     """Supplies the answers that a job needs."""
@@ -45,14 +43,14 @@ class LoggedResponder:
 
     def prepare(self, kind: LookupKind) -> None:
         if kind not in self._parsed:
-            self._parsed[kind] = checkpoint(_LATEST[kind](self._data.log(kind)))
+            self._parsed[kind] = _digest(kind, self._data.log(kind))
 
     def latest(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
         if kind not in self._parsed:
             keys = checkpoint(rows.select(kind.key).distinct())
             # Few keys filter the log where it lies, before parsing. For many, parsing all beats shuffling the bodies.
             if fits_broadcast(keys):
-                return checkpoint(_LATEST[kind](self._data.log(kind).join(F.broadcast(keys), kind.key, "left_semi")))
+                return _digest(kind, self._data.log(kind).join(F.broadcast(keys), kind.key, "left_semi"))
             self.prepare(kind)
         return self._parsed[kind]
 
@@ -79,4 +77,10 @@ class LiveResponder:
         # A log with one row per call, numbered per key. Only the last call of a key can have a body worth keeping.
         calls = results.withColumn("response_id", F.explode(F.sequence(F.lit(1), "attempts")))
         body = F.when(F.col("response_id") == F.col("attempts"), F.col("body"))
-        return checkpoint(_LATEST[kind](calls.withColumn("body", body)))
+        return _digest(kind, calls.withColumn("body", body))
+
+
+def _digest(kind: LookupKind, log: DataFrame) -> DataFrame:
+    if kind is PREMISE:
+        return checkpoint(latest_answers(log, count_calls=True))
+    return latest_statuses(log, count_calls=True)

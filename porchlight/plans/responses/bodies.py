@@ -24,8 +24,8 @@ def parse_bodies(log: DataFrame, kind: LookupKind, item_type: str | None = None)
     # JSON allows an object to repeat a key, and the last value counts. Spark takes that choice from the session only.
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
-    marked = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":0}}]'))
-    pair = F.when(~_plainly_not_json(body), F.try_parse_json(marked))
+    # The commonest body by far is parsed as a constant, that is, once.
+    pair = F.when(body == kind.empty_body, _marked(F.lit(kind.empty_body))).when(looks_like_json(body), _marked(body))
     is_json = F.try_variant_get("_pair", f"$[1].{_END_MARK}", "variant").isNotNull()
     path = ".".join(("$[0]", *kind.items_path))
     items = F.when(is_json, F.try_variant_get("_pair", path, f"array<{item_type or kind.item_schema.simpleString()}>"))
@@ -35,29 +35,27 @@ def parse_bodies(log: DataFrame, kind: LookupKind, item_type: str | None = None)
     return log.withColumn("_pair", pair).select("*", parsed).drop("_pair").withColumn("accepted", accepted)
 
 
-def _plainly_not_json(body: Column) -> Column:
-    """Error pages, empty bodies and cut-off objects. The parser would reject each with a costly exception."""
+def _marked(body: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":0}}]')))
+
+
+def looks_like_json(body: Column) -> Column:
+    """True for all JSON and little else. It spares the parser a costly exception per error page or cut-off object."""
     may_be_closed = reduce(or_, map(body.endswith, "} \t\r\n"))
-    return body.startswith("<") | (body == "") | (body.startswith("{") & ~may_be_closed)
+    return body.isNotNull() & (body != "") & ~body.startswith("<") & (may_be_closed | ~body.startswith("{"))
 
 
-def latest_accepted(parsed: DataFrame, kind: LookupKind, payload: Sequence[str]) -> DataFrame:
-    """One row per non-null key of a parsed log.
+def latest_accepted(log: DataFrame, kind: LookupKind, payload: Sequence[str], count_calls: bool) -> DataFrame:
+    """One row per non-null key of a log that says which responses are ``accepted``.
 
     ``response_id``, ``fetched_at`` and the payload are those of its newest accepted response, and null without one.
-    ``failed_calls`` and ``last_call_at`` describe all its calls; Spark skips them where they are not selected.
+    ``count_calls`` adds its ``failed_calls`` and ``last_call_at``, at the cost of a second, smaller shuffle.
     """
     accepted = F.col("accepted")
-    newest = F.max_by(
-        F.struct("response_id", "fetched_at", *payload), F.when(accepted, F.struct("fetched_at", "response_id"))
-    )
-    return (
-        parsed.where(F.isnotnull(kind.key))
-        .groupBy(kind.key)
-        .agg(
-            newest.alias("_newest"),
-            F.count_distinct(F.when(~accepted, F.col("response_id"))).alias("failed_calls"),
-            F.max("fetched_at").alias("last_call_at"),
-        )
-        .select(kind.key, "_newest.*", "failed_calls", "last_call_at")
-    )
+    response = F.struct("response_id", "fetched_at", *payload)
+    measures = {"_newest": F.max_by(response, F.when(accepted, F.struct("fetched_at", "response_id")))}
+    if count_calls:
+        measures["failed_calls"] = F.count_distinct(F.when(~accepted, F.col("response_id")))
+        measures["last_call_at"] = F.max("fetched_at")
+    by_key = log.where(F.isnotnull(kind.key)).groupBy(kind.key)
+    return by_key.agg(*(value.alias(name) for name, value in measures.items())).select("*", "_newest.*").drop("_newest")

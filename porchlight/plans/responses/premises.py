@@ -10,9 +10,9 @@ from porchlight.plans.responses.bodies import latest_accepted, parse_bodies
 DETAILS = ("address", "street_number", "city", "zip", "service_type")
 
 
-def latest_answers(log: DataFrame) -> DataFrame:
+def latest_answers(log: DataFrame, count_calls: bool = False) -> DataFrame:
     """One row per logged search, with the ``items`` of its newest valid answer; null if it never had one."""
-    return latest_accepted(parse_bodies(log, PREMISE), PREMISE, ["items"])
+    return latest_accepted(parse_bodies(log, PREMISE), PREMISE, ["items"], count_calls)
 
 
 def list_premises(answers: DataFrame) -> DataFrame:

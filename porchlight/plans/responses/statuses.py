@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from porchlight.functions.status import EMPTY, ERROR, OK, RETRIEVAL_ERROR, last_message, outcome, status_text
 from porchlight.functions.text import clean_notice
 from porchlight.kinds import STATUS
-from porchlight.operators.joins import salted_join
-from porchlight.plans.responses.bodies import latest_accepted, parse_bodies
+from porchlight.operators.joins import fits_broadcast, salted_join
+from porchlight.plans.responses.bodies import latest_accepted, looks_like_json, parse_bodies
+from porchlight.sources.scratch import checkpoint
 
 _UNANSWERED = {"outcome": ERROR, "status": RETRIEVAL_ERROR}
 
@@ -18,9 +19,30 @@ def classify(log: DataFrame) -> DataFrame:
     return parse_bodies(log, STATUS).withColumns({"outcome": outcome(messages), "message": last_message(messages)})
 
 
-def latest_statuses(log: DataFrame) -> DataFrame:
-    """One row per logged premise, with the ``outcome`` and ``status`` of its newest response that is JSON."""
-    latest = latest_accepted(classify(log), STATUS, ["outcome", "message"])
+def latest_statuses(log: DataFrame, count_calls: bool = False) -> DataFrame:
+    """One row per logged premise, with the ``outcome`` and ``status`` of its newest response that is JSON.
+
+    A premise is asked for again and again, so only its newest body that looks like JSON is parsed. For the rare
+    premise where that look deceives, all its bodies are. The result is a checkpoint.
+    """
+    judged = log.withColumn("accepted", looks_like_json(F.col("body")))
+    presumed = latest_accepted(judged, STATUS, ["body"], count_calls)
+    newest = checkpoint(_with_text(classify(presumed).drop("body", "items", "accepted")))
+    deceived = F.isnotnull("response_id") & ~F.col("is_json")
+    doubtful = newest.where(deceived).select("premise_id")
+    if doubtful.isEmpty():
+        return newest.drop("is_json")
+    if not fits_broadcast(doubtful):
+        return _from_all_bodies(log, count_calls)
+    settled = _from_all_bodies(log.join(F.broadcast(doubtful), "premise_id", "left_semi"), count_calls)
+    return newest.where(~deceived).drop("is_json").unionByName(settled)
+
+
+def _from_all_bodies(log: DataFrame, count_calls: bool) -> DataFrame:
+    return checkpoint(_with_text(latest_accepted(classify(log), STATUS, ["outcome", "message"], count_calls)))
+
+
+def _with_text(latest: DataFrame) -> DataFrame:
     result = F.coalesce("outcome", F.lit(ERROR))
     return latest.withColumns({"outcome": result, "status": status_text(result, F.col("message"))}).drop("message")
 

@@ -38,8 +38,8 @@ def plans(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
     monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
 
-    def run(name):
-        result = catalog.entry_points()[name](spark, awkward_dir)
+    def run(name, folder=awkward_dir):
+        result = catalog.entry_points()[name](spark, folder)
         return "\n".join([*seen, plan_of(result)])
 
     return run
@@ -62,8 +62,8 @@ def test_work_stays_parallel_and_in_the_jvm(plans, name):
 
 
 @pytest.mark.parametrize(("name", "logs"), [("account_rebuild", 2), ("status_history", 1), ("stale_accounts", 1)])
-def test_each_log_is_parsed_once(plans, name, logs):
-    assert plans(name).count("parseJson") == logs
+def test_each_log_is_parsed_once(plans, sample_dir, name, logs):
+    assert plans(name, sample_dir).count("parseJson") == logs
 
 
 @pytest.mark.parametrize("name", ["peak_request_rate", "approx_latency_quantiles", "approx_hot_lookup_keys"])

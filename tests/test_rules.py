@@ -17,6 +17,7 @@ from porchlight.functions import text
 from porchlight.functions.address import OPTIONAL_PARTS, search_address
 from porchlight.functions.status import NO_UPDATE, RETRIEVAL_ERROR
 from porchlight.kinds import KINDS
+from porchlight.operators import joins
 from porchlight.plans.addresses.deliveries import parse_lines, split_lines
 from porchlight.plans.responses.bodies import parse_bodies
 from porchlight.plans.responses.premises import latest_answers, list_premises
@@ -94,6 +95,17 @@ def test_the_newest_json_response_counts_even_if_it_has_the_wrong_shape(spark):
     assert set(statuses) == {("tie", "higher id"), ("misshapen", RETRIEVAL_ERROR)}
 
 
+@pytest.mark.parametrize("broadcast_limit", [2**20, 0])
+def test_bodies_that_only_look_like_json_are_passed_over(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
+    cut_off = notices_body("cut off")[:-2]
+    calls = [call(1, "once", notices_body("whole")), call(2, "once", cut_off, 1), call(3, "once", "Busy", 2)]
+    calls += [call(4, "never", cut_off), call(5, "never", None), call(6, "always", notices_body("fine"))]
+    latest = latest_statuses(frame(spark, calls, STATUS_LOG), count_calls=True)
+    statuses = values(latest, "premise_id", "status", "failed_calls")
+    assert statuses == {("once", "whole", 2): 1, ("never", RETRIEVAL_ERROR, 2): 1, ("always", "fine", 0): 1}
+
+
 def test_odd_items_keep_their_position(spark):
     body = premises_body(None, "text", premise("007", streetNumber=12, address="12-B"))
     log = frame(spark, [call(1, "12 Oak", body), call(2, "12 Oak", "{}", minute=1)], PREMISE_LOG)
