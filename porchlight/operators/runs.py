@@ -6,7 +6,7 @@ found inside each slice, and only the two runs at the edges of a slice are compa
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.sources.scratch import checkpoint
@@ -14,22 +14,24 @@ from porchlight.sources.scratch import checkpoint
 _RUN = ("run", "value", "first", "last", "rows", "previous", "following")
 
 
-def collapse_runs(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str) -> DataFrame:
+def collapse_runs(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per maximal run of consecutive rows with the same ``value``.
 
     ``keys`` must be non-null, and together with ``order_by`` identify a row. The result holds the keys and:
 
     - ``run``: the run's number in its group, from 1; ``value``; ``rows``: its length;
-    - ``first``, ``last``: the ``order_by`` columns of its end rows, as structs;
+    - ``first``, ``last``: the ``order_by`` and ``carry`` columns of its end rows, as structs;
     - ``previous``: the value of the run before, null for the first run;
     - ``following``: ``first`` of the run after, null for the last run.
     """
     sliced = (
-        rows.select(*keys, *order_by, F.col(value).alias("value"))
+        rows.select(*keys, *order_by, *carry, F.col(value).alias("value"))
         .repartitionByRange(*keys, *order_by)
         .withColumn("_slice", F.spark_partition_id())
     )
-    pieces = checkpoint(_runs_within_slices(sliced, keys, order_by))
+    pieces = checkpoint(_runs_within_slices(sliced, keys, order_by, F.struct(*order_by, *carry)))
     edges = _linked_edges(pieces, keys)
 
     stitched = edges.groupBy(*keys, "run").agg(
@@ -52,10 +54,10 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     return inner.select(*keys, *_RUN).unionByName(stitched)
 
 
-def _runs_within_slices(sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def _runs_within_slices(sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], place: Column) -> DataFrame:
     """The pieces of runs that lie in each slice, numbered from 1 per slice and group."""
     along = Window.partitionBy("_slice", *keys).orderBy(*order_by)
-    place, value, row = F.struct(*order_by), F.col("value"), F.row_number().over(along)
+    value, row = F.col("value"), F.row_number().over(along)
     next_place = F.lead(place).over(along)
     opens = (row == 1) | ~F.lag(value).over(along).eqNullSafe(value)
     closes = next_place.isNull() | ~F.lead(value).over(along).eqNullSafe(value)

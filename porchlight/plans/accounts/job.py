@@ -125,8 +125,9 @@ def _refresh(
         record_dead_letters(store.dead_letters, [Need(STATUS, chosen, statuses)], start_over=False)
         if rules.clear_before_refresh:
             accounts = table.clear_statuses(accounts, run_time)
-        accounts = table.refresh_statuses(accounts, chosen, statuses, run_time)
-        return table.drop_duplicates(accounts) if rules.one_row_per_premise else accounts
+        if rules.one_row_per_premise:
+            accounts = table.drop_duplicates(accounts)
+        return table.refresh_statuses(accounts, chosen, statuses, run_time)
 
     if not city:
         responder.prepare(STATUS)

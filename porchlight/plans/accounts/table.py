@@ -11,6 +11,7 @@ from porchlight.operators.joins import salted_join
 from porchlight.operators.numbering import greatest_id, number_rows
 from porchlight.plans.addresses.cities import with_city_key
 from porchlight.plans.matching.candidates import CITY_RULE, expand_candidates, keyed_premises, with_match_city
+from porchlight.plans.responses.bodies import IN_TIME
 from porchlight.plans.responses.premises import DETAILS
 from porchlight.plans.responses.statuses import status_per_premise, with_status
 from porchlight.schemas import ACCOUNTS
@@ -29,8 +30,8 @@ def discover_once(seeds: DataFrame, answers: DataFrame) -> DataFrame:
     """One finding per premise, as the newest answer describes it. Premises without an id count as one."""
     searches = with_match_city(seeds).select(CITY_RULE).distinct()
     matches = keyed_premises(answers).join(searches, CITY_RULE, "left_semi")
-    matches = matches.select("premise_id", *DETAILS, "fetched_at", "response_id", "pos")
-    newest = last_per_group(matches, ["premise_id"], ["fetched_at", "response_id", -F.col("pos")])
+    matches = matches.select("premise_id", *DETAILS, *IN_TIME, "pos")
+    newest = last_per_group(matches, ["premise_id"], [*IN_TIME, -F.col("pos")])
     return newest.select("premise_id", *DETAILS)
 
 

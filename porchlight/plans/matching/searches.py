@@ -9,7 +9,7 @@ from porchlight.operators.groups import first_per_group
 from porchlight.operators.joins import salted_join
 from porchlight.operators.runs import collapse_runs
 from porchlight.plans.matching.candidates import searched_addresses
-from porchlight.plans.responses.bodies import parse_bodies
+from porchlight.plans.responses.bodies import IN_TIME, parse_bodies
 from porchlight.plans.responses.premises import list_premises
 from porchlight.sources.scratch import checkpoint
 
@@ -72,11 +72,11 @@ def churn(log: DataFrame) -> DataFrame:
     answers = (
         parse_bodies(log.where("search_address IS NOT NULL"), PREMISE)
         .where("accepted")
-        .selectExpr("search_address", "fetched_at", "response_id", f"{_PREMISE_SET} AS premises")
+        .selectExpr("search_address", *IN_TIME, f"{_PREMISE_SET} AS premises")
         .distinct()
     )
     return (
-        collapse_runs(answers, ["search_address"], ["fetched_at", "response_id"], "premises")
+        collapse_runs(answers, ["search_address"], IN_TIME, "premises")
         .where("run > 1")
         .withColumns({"added": F.array_except("value", "previous"), "removed": F.array_except("previous", "value")})
         .unpivot(["search_address", "first"], ["added", "removed"], "change", "premises")

@@ -16,11 +16,10 @@ _GROUPS = {"start_day": 10, "city_key": 10, "zip": 10, "notice": 1}
 
 def describe_spells(readings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The outage spells, each with the groups that it was known to belong to at its start."""
-    readings = checkpoint(readings)
-    notices = readings.select("response_id", F.xxhash64("status").alias("notice")).distinct()
+    spells = find_spells(readings.withColumn("notice", F.xxhash64("status")), carry=["notice"])
     homes = cached_premises(accounts, "city", "zip").select("premise_id", fold("city").alias("city_key"), "zip")
-    spells = salted_join(find_spells(readings), homes, ["premise_id"], "left").join(notices, "response_id")
-    return checkpoint(spells.withColumn("start_day", F.to_date("started_at")))
+    placed = salted_join(spells, homes, ["premise_id"], "left")
+    return checkpoint(placed.withColumn("start_day", F.to_date("started_at")))
 
 
 def predict_durations(examples: DataFrame, spells: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What a premise's repeated readings tell over time. A failed lookup interrupts nothing."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,22 +10,22 @@ from porchlight.functions.clock import HOUR, from_micros, stamp, to_micros
 from porchlight.functions.numbers import ceil_div
 from porchlight.functions.status import NO_UPDATE, says_power_is_off
 from porchlight.operators.runs import collapse_runs
+from porchlight.plans.responses.bodies import IN_TIME
 from porchlight.schemas import LONG, TEXT, TIME, record
 
 HISTORY = record(premise_id=TEXT, version=LONG, status=TEXT, valid_from=TIME, valid_to=TIME, readings=LONG)
 
-_IN_TIME = ["fetched_at", "response_id"]
 
-
-def reading_runs(readings: DataFrame, value: Column) -> DataFrame:
-    """The runs of each premise's distinct readings, in time order, over which ``value`` stays the same."""
-    distinct = readings.select("premise_id", *_IN_TIME, value.alias("value")).distinct()
-    return collapse_runs(distinct, ["premise_id"], _IN_TIME, "value")
+def _runs(readings: DataFrame, state: Column, carry: Sequence[str] = ()) -> DataFrame:
+    """The runs of each premise's distinct readings, in time order, over which ``state`` stays the same."""
+    columns = dict.fromkeys(["premise_id", *IN_TIME, "state", *carry])
+    distinct = readings.withColumn("state", state).select(*columns).distinct()
+    return collapse_runs(distinct, ["premise_id"], IN_TIME, "state", carry)
 
 
 def status_periods(readings: DataFrame) -> DataFrame:
     """Every status that a premise had, with the period in which it held. The current one has no end."""
-    return reading_runs(readings, F.col("status")).selectExpr(
+    return _runs(readings, F.col("status")).selectExpr(
         "premise_id",
         "run AS version",
         "value AS status",
@@ -34,17 +35,20 @@ def status_periods(readings: DataFrame) -> DataFrame:
     )
 
 
-def find_spells(readings: DataFrame) -> DataFrame:
-    """Each stretch of readings that say power is off, with the ``response_id`` of its first. An open one has no end."""
+def find_spells(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each stretch of readings that say power is off. An open one has no end.
+
+    ``response_id`` and the columns named in ``carry`` are those of its first reading.
+    """
     # Runs with and without power alternate, so every second run is a spell.
-    spells = reading_runs(readings, says_power_is_off()).where("value")
+    spells = _runs(readings, says_power_is_off(), carry).where("value")
     spells = spells.selectExpr(
         "premise_id",
         "(run + 1) div 2 AS spell",
         "first.fetched_at AS started_at",
         "following.fetched_at AS ended_at",
         "rows AS readings",
-        "first.response_id",
+        *(f"first.{name}" for name in ("response_id", *carry)),
     )
     return spells.withColumn("hours", (to_micros("ended_at") - to_micros("started_at")) / HOUR)
 
@@ -56,9 +60,7 @@ def advance_notice(readings: DataFrame) -> DataFrame:
     not count, as nothing is known about the time before it.
     """
     state = F.when(says_power_is_off(), "off").when(F.col("status") == NO_UPDATE, "quiet").otherwise("notified")
-    # The state rides along in the order, so that ``following`` tells what each run led to.
-    distinct = readings.select("premise_id", *_IN_TIME, state.alias("state")).distinct()
-    lead_ins = collapse_runs(distinct, ["premise_id"], [*_IN_TIME, "state"], "state").where("following.state = 'off'")
+    lead_ins = _runs(readings, state, carry=["state"]).where("following.state = 'off'")
     notified = F.col("value") == "notified"
     hours = (to_micros("following.fetched_at") - to_micros("first.fetched_at")) / HOUR
     return lead_ins.groupBy("premise_id").agg(

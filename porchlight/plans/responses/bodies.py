@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from porchlight.kinds import LookupKind
 
+# The order of a key's responses. Two calls can end in the same instant.
+IN_TIME = ("fetched_at", "response_id")
+
 # Spark stops reading after the first JSON value. Parsing a body as the first half of a pair, with an object under this
 # key as the second, exposes any text that trails it.
 _END_MARK = "porchlight_end"
@@ -53,7 +56,7 @@ def latest_accepted(log: DataFrame, kind: LookupKind, payload: Sequence[str], co
     """
     accepted = F.col("accepted")
     response = F.struct("response_id", "fetched_at", *payload)
-    measures = {"_newest": F.max_by(response, F.when(accepted, F.struct("fetched_at", "response_id")))}
+    measures = {"_newest": F.max_by(response, F.when(accepted, F.struct(*IN_TIME)))}
     if count_calls:
         measures["failed_calls"] = F.count_distinct(F.when(~accepted, F.col("response_id")))
         measures["last_call_at"] = F.max("fetched_at")

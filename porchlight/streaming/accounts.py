@@ -13,7 +13,7 @@ from porchlight.operators.groups import last_per_group
 from porchlight.operators.joins import salted_join
 from porchlight.plans.accounts.table import premise_cities
 from porchlight.plans.matching.candidates import CITY_RULE, keyed_premises, searched_addresses
-from porchlight.plans.responses.bodies import parse_bodies
+from porchlight.plans.responses.bodies import IN_TIME, parse_bodies
 from porchlight.plans.responses.premises import DETAILS, list_premises
 from porchlight.plans.responses.statuses import classify, readings
 from porchlight.schemas import FLAG, INT, LONG, PREMISE_LOG, TEXT, TIME, record
@@ -25,7 +25,6 @@ from porchlight.streaming.job import StreamJob, each_batch
 
 _LISTED = ("address", "city", "zip", "service_type")
 _FIRST_SIGHTING = ("first_seen_at", "response_id", "pos")
-_IN_TIME = ["fetched_at", "response_id"]
 
 SIGHTED = record(
     premise_id=TEXT, **dict.fromkeys(DETAILS, TEXT), first_seen_at=TIME, last_seen_at=TIME, response_id=LONG, pos=INT
@@ -38,7 +37,7 @@ BOARD = record(city_key=TEXT, reporting=LONG, power_off=LONG, updated_at=TIME)
 def refresh_accounts(status_stream: DataFrame, store: Store) -> StreamJob:
     """Keep the store's accounts at the status of their newest JSON response, stamped with that response's time."""
     answered = classify(status_stream.where("premise_id IS NOT NULL")).where("accepted")
-    newest = last_per_group(answered.select("premise_id", *_IN_TIME, "outcome", "message"), ["premise_id"], _IN_TIME)
+    newest = last_per_group(answered.select("premise_id", *IN_TIME, "outcome", "message"), ["premise_id"], IN_TIME)
     status = status_text(F.col("outcome"), F.col("message"))
     updates = newest.select("premise_id", status.alias("status"), F.col("fetched_at").alias("changed_at"))
 
@@ -56,11 +55,11 @@ def discover_accounts(premise_stream: DataFrame, addresses: DataFrame, store: St
     searches = checkpoint(searched_addresses(addresses).select(CITY_RULE).distinct())
 
     def merge(answers: DataFrame) -> None:
-        listed = keyed_premises(answers.select("search_address", *_IN_TIME, "items")).where("premise_id IS NOT NULL")
-        sightings = salted_join(listed, searches, CITY_RULE, "left_semi")
+        listed = keyed_premises(answers.select("search_address", *IN_TIME, "items")).where("premise_id IS NOT NULL")
         times = dict.fromkeys(("first_seen_at", "last_seen_at"), F.col("fetched_at"))
-        fresh = checkpoint(_earliest(sightings.withColumns(times)))
-        sighted.upsert(_earliest(sighted.read().join(fresh, "premise_id", "left_semi").unionByName(fresh)))
+        by_search = checkpoint(_earliest(listed.withColumns(times), *CITY_RULE))
+        fresh = _earliest(salted_join(by_search, searches, CITY_RULE, "left_semi"))
+        sighted.upsert(lambda stored: _earliest(stored.join(fresh, "premise_id", "left_semi").unionByName(fresh)))
 
     def apply(responses: DataFrame, _: Batch) -> None:
         parsed = checkpoint(responses)
@@ -72,10 +71,11 @@ def discover_accounts(premise_stream: DataFrame, addresses: DataFrame, store: St
     return StreamJob([writer], lambda: sighted.read().drop("response_id", "pos"))
 
 
-def _earliest(sightings: DataFrame) -> DataFrame:
+def _earliest(sightings: DataFrame, *within: str) -> DataFrame:
+    """Each premise's first sighting and the time of its last."""
     first = F.min(F.struct(*_FIRST_SIGHTING, *DETAILS)).alias("first")
-    merged = sightings.groupBy("premise_id").agg(first, F.max("last_seen_at").alias("last_seen_at"))
-    return merged.select("premise_id", "first.*", "last_seen_at")
+    merged = sightings.groupBy("premise_id", *within).agg(first, F.max("last_seen_at").alias("last_seen_at"))
+    return merged.select("premise_id", *within, "first.*", "last_seen_at")
 
 
 def keep_directory(premise_stream: DataFrame, status_stream: DataFrame, store: Store) -> StreamJob:
@@ -83,9 +83,9 @@ def keep_directory(premise_stream: DataFrame, status_stream: DataFrame, store: S
 
     Both streams feed one aggregate rather than a join, so either half can wait for the other for any length of time.
     """
-    listing = F.struct(*_IN_TIME, (-F.col("pos")).alias("earliness"), *_LISTED).alias("listing")
+    listing = F.struct(*IN_TIME, (-F.col("pos")).alias("earliness"), *_LISTED).alias("listing")
     listings = list_premises(parse_bodies(premise_stream, PREMISE)).select("premise_id", listing)
-    answer = F.struct(*_IN_TIME, "outcome", "message").alias("answer")
+    answer = F.struct(*IN_TIME, "outcome", "message").alias("answer")
     answers = classify(status_stream).where("accepted").select("premise_id", answer)
     status = F.when(F.isnotnull("answer"), status_text(F.col("answer.outcome"), F.col("answer.message")))
     entries = (
@@ -107,7 +107,7 @@ def keep_outage_board(status_stream: DataFrame, accounts: DataFrame, store: Stor
     supply = store.table("premise_supply", SUPPLY, "premise_id")
     board = store.table("outage_board", BOARD)
     cities = checkpoint(premise_cities(accounts))
-    states = readings(status_stream).select("premise_id", *_IN_TIME, says_power_is_off().alias("off"))
+    states = readings(status_stream).select("premise_id", *IN_TIME, says_power_is_off().alias("off"))
 
     def apply(changed: DataFrame, _: Batch) -> None:
         by_city = supply.upsert(cities.join(checkpoint(changed), "premise_id")).read().groupBy("city_key")
@@ -119,5 +119,5 @@ def keep_outage_board(status_stream: DataFrame, accounts: DataFrame, store: Stor
             )
         )
 
-    writer = each_batch(last_per_group(states, ["premise_id"], _IN_TIME), store, "outage_board", apply)
+    writer = each_batch(last_per_group(states, ["premise_id"], IN_TIME), store, "outage_board", apply)
     return StreamJob([writer], board.read)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from porchlight.operators.groups import last_per_group
 from porchlight.operators.joins import salted_join
 from porchlight.operators.runs import collapse_runs
+from porchlight.plans.responses.bodies import IN_TIME
 from porchlight.plans.responses.statuses import readings
 from porchlight.schemas import DAY, LONG, TEXT, TIME, record
 from porchlight.sources.daily import DailyLog
@@ -17,8 +18,6 @@ from porchlight.streaming.job import StreamJob, each_batch
 READINGS = record(response_id=LONG, premise_id=TEXT, fetched_at=TIME, status=TEXT, day=DAY)
 CHANGES = record(response_id=LONG, premise_id=TEXT, fetched_at=TIME, old_status=TEXT, new_status=TEXT)
 
-_IN_TIME = ["fetched_at", "response_id"]
-
 
 def alert_on_changes(status_stream: DataFrame, store: Store) -> StreamJob:
     """Keep one alert for each reading whose status differs from the premise's reading before it.
@@ -49,12 +48,12 @@ def _revise(changes: StoredTable, history: DailyLog, arrivals: DataFrame) -> Non
     stored = checkpoint(salted_join(changes.read(), touched, ["premise_id"]))
     recent = salted_join(history.read(lambda day: day >= first_day), touched, ["premise_id"]).where(affected)
     # The last change before the affected time tells which status stood then.
-    standing = last_per_group(stored.where(~affected), ["premise_id"], _IN_TIME)
-    timeline = recent.selectExpr("premise_id", *_IN_TIME, "status", "true AS is_new").unionByName(
-        standing.selectExpr("premise_id", *_IN_TIME, "new_status AS status", "false AS is_new")
+    standing = last_per_group(stored.where(~affected), ["premise_id"], IN_TIME)
+    timeline = recent.selectExpr("premise_id", *IN_TIME, "status", "true AS is_new").unionByName(
+        standing.selectExpr("premise_id", *IN_TIME, "new_status AS status", "false AS is_new")
     )
     current = (
-        collapse_runs(timeline, ["premise_id"], [*_IN_TIME, "is_new"], "status")
+        collapse_runs(timeline, ["premise_id"], IN_TIME, "status", carry=["is_new"])
         .selectExpr("first.*", "premise_id", "previous AS old_status", "value AS new_status")
         .where("is_new")
     )

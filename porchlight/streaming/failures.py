@@ -24,7 +24,7 @@ _MICROSECOND = timedelta(microseconds=1)
 
 
 def watch_failure_rate(
-    status_stream: DataFrame, store: Store, max_delay: timedelta = timedelta(hours=2), disorder: str = "2 hours"
+    status_stream: DataFrame, store: Store, max_delay: timedelta = timedelta(hours=2), disorder: str = "2 days"
 ) -> StreamJob:
     """Keep the calls and failures of every hour that starts on a quarter hour.
 

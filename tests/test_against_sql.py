@@ -21,7 +21,7 @@ SQL_NAMES = {
     "seed_table_overwrite": "seed_table",
     "status_map_export": "map_features",
     "stream_account_discovery": "sighted_premises",
-    "stream_address_resume": "address_status_resume",
+    "stream_address_resume": "resolved_arrivals",
     "stream_city_outage_board": "outage_board",
     "stream_failure_sessions": "failure_sessions",
     "stream_lookup_error_windows": "failure_windows",

@@ -59,7 +59,7 @@ def resume(inbox, data, store):
 # Each job under the name of the SQL file that states its final result.
 JOBS = {
     "refreshed_accounts": refresh,
-    "address_status_resume": resume,
+    "resolved_arrivals": resume,
     "sighted_premises": lambda inbox, data, store: accounts.discover_accounts(inbox.searches, data.addresses, store),
     "premise_directory": lambda inbox, _, store: accounts.keep_directory(inbox.searches, inbox.statuses, store),
     "outage_board": lambda inbox, data, store: accounts.keep_outage_board(inbox.statuses, data.account_cache, store),
