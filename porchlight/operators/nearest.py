@@ -18,6 +18,7 @@ from porchlight.sources.scratch import checkpoint, stage
 
 _AXES = ("x", "y", "z")
 _CUTS = 4
+_LENT_SITES = 8
 _RADIANS_PER_UNIT = math.pi / 180 / UNITS_PER_DEGREE
 # Far above floating-point error and far below the spacing of coordinates. Sites closer than this are in one place.
 _TOLERANCE_M = 1e-6
@@ -36,15 +37,16 @@ def nearest_site(probes: DataFrame, sites: DataFrame, radius_m: float, capacity:
     findings = []
     while True:
         sites = sites.withColumn("cube", F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES)))
-        members = sites.select("cube", "site_id", "north", "east")
+        members = sites.select("cube", "site_id", "north", "east", "narrowing")
         cubes = checkpoint(fill_buckets(members, "cube", ["site_id"], capacity))
-        seen = salted_join(visits, cubes, ["cube"]).withColumn("best", _closest("members")).drop("members")
+        lent = F.when(F.col("crowded"), F.slice("members", 1, _LENT_SITES)).otherwise(F.col("members"))
+        seen = salted_join(visits, cubes, ["cube"]).withColumn("best", _closest(lent)).drop("members")
         crowded = cubes.where("crowded").select("cube")
         if side < _TOLERANCE_M or crowded.isEmpty():
             findings.append(seen)
             break
         findings.append(seen := stage(seen))
-        closest = F.min("best.distance_m").over(Window.partitionBy("north", "east"))
+        closest = _metres(F.min("best.haversine").over(Window.partitionBy("north", "east")))
         visitors = seen.withColumn("reach", F.least("reach", closest)).where("crowded").drop("best", "crowded")
         sites = salted_join(checkpoint(sites), crowded, ["cube"], "left_semi")
         side /= _CUTS
@@ -52,10 +54,10 @@ def nearest_site(probes: DataFrame, sites: DataFrame, radius_m: float, capacity:
 
     return (
         reduce(DataFrame.unionByName, findings)
-        .where(F.col("best.distance_m") <= radius_m)
         .groupBy("latitude", "longitude")
         .agg(F.min("best").alias("best"))
-        .select("latitude", "longitude", "best.site_id", "best.distance_m")
+        .select("latitude", "longitude", "best.site_id", _metres(F.col("best.haversine")).alias("distance_m"))
+        .where(F.col("distance_m") <= radius_m)
     )
 
 
@@ -65,6 +67,7 @@ def _in_space(points: DataFrame) -> DataFrame:
         {
             "north": to_units("latitude"),
             "east": to_units("longitude"),
+            "narrowing": F.cos(latitude),
             "x": EARTH_RADIUS_M * F.cos(latitude) * F.cos(longitude),
             "y": EARTH_RADIUS_M * F.cos(latitude) * F.sin(longitude),
             "z": EARTH_RADIUS_M * F.sin(latitude),
@@ -82,7 +85,8 @@ def _enter_cubes(visitors: DataFrame, side: float, inside: Column | None) -> Dat
         if inside is not None:
             low, high = F.greatest(low, inside[axis] * _CUTS), F.least(high, inside[axis] * _CUTS + _CUTS - 1)
         visitors = visitors.withColumn(f"_{axis}", F.explode(F.when(low <= high, F.sequence(low, high))))
-        squared_gap += F.greatest(index * side - position, position - (index + 1) * side, F.lit(0.0)) ** 2
+        gap = F.greatest(index * side - position, position - (index + 1) * side, F.lit(0.0))
+        squared_gap += gap * gap
     # A straight line is never longer than the way along the surface, so no site within reach is lost.
     return (
         visitors.where(squared_gap <= reach * reach)
@@ -91,17 +95,21 @@ def _enter_cubes(visitors: DataFrame, side: float, inside: Column | None) -> Dat
     )
 
 
-def _closest(members: str) -> Column:
+def _closest(sites: Column) -> Column:
+    """The ``haversine`` and ``site_id`` of the site nearest to the row's own point.
+
+    Coordinates are subtracted as whole numbers, so mirrored sites tie exactly.
+    """
+
     def rank(site: Column) -> Column:
-        return F.struct(_great_circle_m(site).alias("distance_m"), site["site_id"].alias("site_id"))
+        turn = F.abs(site["east"] - F.col("east"))
+        along = F.sin((site["north"] - F.col("north")) * (_RADIANS_PER_UNIT / 2))
+        across = F.sin(F.least(turn, 360 * UNITS_PER_DEGREE - turn) * (_RADIANS_PER_UNIT / 2))
+        haversine = along * along + F.col("narrowing") * site["narrowing"] * across * across
+        return F.struct(haversine.alias("haversine"), site["site_id"].alias("site_id"))
 
-    return F.array_min(F.transform(members, rank))
+    return F.array_min(F.transform(sites, rank))
 
 
-def _great_circle_m(site: Column) -> Column:
-    """The haversine distance from the row's own point. Differences are exact, so mirrored sites tie exactly."""
-    north, turn = F.col("north"), F.abs(site["east"] - F.col("east"))
-    along = F.sin((site["north"] - north) * (_RADIANS_PER_UNIT / 2))
-    across = F.sin(F.least(turn, 360 * UNITS_PER_DEGREE - turn) * (_RADIANS_PER_UNIT / 2))
-    narrowing = F.cos(north * _RADIANS_PER_UNIT) * F.cos(site["north"] * _RADIANS_PER_UNIT)
-    return 2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(along**2 + narrowing * across**2), F.lit(1.0)))
+def _metres(haversine: Column) -> Column:
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(haversine), F.lit(1.0)))

@@ -18,10 +18,11 @@ from porchlight.session import shuffle_partitions
 from porchlight.sources.scratch import checkpoint, stage
 
 _GRAM = 3
+_FEW_PAIRS = 2_000
 
 
 def most_similar(
-    probes: DataFrame, targets: DataFrame, threshold: float, trees: int = 20, depth: int = 6, capacity: int = 128
+    probes: DataFrame, targets: DataFrame, threshold: float, trees: int = 20, depth: int = 6, capacity: int = 24
 ) -> DataFrame:
     """For each distinct ``block`` and ``text`` of ``probes``: the best ``target_id`` found, and its ``similarity``.
 
@@ -30,7 +31,7 @@ def most_similar(
             same block are compared.
         threshold: The least similarity that is reported.
         trees, depth: A pair of similarity s meets with chance 1 - (1 - s**depth)**trees: 99.8% at 0.8 by default.
-        capacity: How many targets a bucket may hold before it is split.
+        capacity: How many targets a bucket may hold before it is split, unless it makes few pairs anyway.
     """
     # Texts with the same substrings are interchangeable, and no hash could ever part them.
     targets = checkpoint(first_per_group(_with_grams(targets), ["block", "grams"], ["target_id"]))
@@ -66,20 +67,16 @@ def _meetings(texts: DataFrame, trees: int, depth: int, capacity: int) -> DataFr
     # Each text is about to become many rows, which Spark cannot foresee when it sizes the partitions.
     texts = texts.repartition(shuffle_partitions(texts.sparkSession), "block", "text")
     planted = texts.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-    level = _descend(planted.withColumn("bucket", F.xxhash64("block", "tree")).drop("tree"), depth)
-    settled = []
-    while True:
-        level = checkpoint(level)
-        sizes = level.groupBy("bucket").agg(F.count("target_id").alias("targets"), F.count("*").alias("texts"))
-        level = stage(salted_join(level, sizes.where("targets BETWEEN 1 AND texts - 1").drop("texts"), ["bucket"]))
-        crowds = level.where(F.col("targets") > capacity)
-        settled.append(level.where(F.isnull("target_id") | (F.col("targets") <= capacity)))
-        if crowds.isEmpty():
-            break
+    level = _judge(_descend(planted.withColumn("bucket", F.xxhash64("block", "tree")).drop("tree"), depth), capacity)
+    settled = [level.where("NOT crowded")]
+    while not (crowds := level.where("crowded")).isEmpty():
+        if len(settled) == 1:
+            settled.append(_judge(_by_substring(crowds), capacity).where("NOT crowded"))
         # Of the targets that share only a crowd's common part with a text, the shortest is the most similar.
-        settled.append(first_per_group(crowds.where("target_id IS NOT NULL"), ["bucket"], ["size", "target_id"]))
+        shortest = first_per_group(crowds.where("target_id IS NOT NULL"), ["bucket"], ["size", "target_id"])
         further = max(2, depth // 2)
-        level, depth = _descend(crowds.drop("targets"), further), depth + further
+        level, depth = _judge(_descend(crowds.drop("crowded"), further), capacity), depth + further
+        settled += [crowds.where("target_id IS NULL"), shortest, level.where("NOT crowded")]
 
     rows = reduce(DataFrame.unionByName, settled)
     place = ["bucket", "block"]
@@ -87,6 +84,21 @@ def _meetings(texts: DataFrame, trees: int, depth: int, capacity: int) -> DataFr
     return salted_join(rows.where("target_id IS NULL").select(*place, "text", "size"), targets, place)
 
 
+def _judge(texts: DataFrame, capacity: int) -> DataFrame:
+    """The texts in buckets that hold both targets and others, with whether their bucket is ``crowded``."""
+    texts, targets = checkpoint(texts), F.count("target_id")
+    pairs = targets.cast("double") * F.count_if(F.isnull("target_id"))
+    crowded = F.when(pairs > 0, (targets > capacity) & (pairs > _FEW_PAIRS))
+    mixed = texts.groupBy("bucket").agg(crowded.alias("crowded")).where("crowded IS NOT NULL")
+    return stage(salted_join(texts, mixed, ["bucket"]))
+
+
+def _by_substring(crowds: DataFrame) -> DataFrame:
+    """One bucket per substring. Within a crowd a few rare substrings decide, and min-hashes seldom fall on those."""
+    texts = crowds.drop("bucket", "crowded").distinct().withColumn("gram", F.explode(F.array_distinct(_grams("text"))))
+    return texts.withColumn("bucket", F.xxhash64("block", "gram")).drop("gram")
+
+
 def _descend(texts: DataFrame, hashes: int) -> DataFrame:
     """Move each text to a sub-bucket, chosen by min-hashes that are seeded by its present bucket."""
 

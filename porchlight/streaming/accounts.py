@@ -45,7 +45,7 @@ def refresh_accounts(status_stream: DataFrame, store: Store) -> StreamJob:
         changed = checkpoint(changed)
         store.accounts.upsert(lambda rows: salted_join(rows.drop("status", "changed_at"), changed, ["premise_id"]))
 
-    return StreamJob([each_batch(updates, store, "status_refresh", apply)], store.accounts.read)
+    return StreamJob(store.spark, [each_batch(updates, store, "status_refresh", apply)], store.accounts.read)
 
 
 def discover_accounts(premise_stream: DataFrame, addresses: DataFrame, store: Store) -> StreamJob:
@@ -68,7 +68,7 @@ def discover_accounts(premise_stream: DataFrame, addresses: DataFrame, store: St
 
     parsed = parse_bodies(premise_stream, PREMISE).withColumn("body", F.when(~F.col("accepted"), F.col("body")))
     writer = each_batch(parsed, store, "account_discovery", apply)
-    return StreamJob([writer], lambda: sighted.read().drop("response_id", "pos"))
+    return StreamJob(store.spark, [writer], lambda: sighted.read().drop("response_id", "pos"))
 
 
 def _earliest(sightings: DataFrame, *within: str) -> DataFrame:
@@ -99,7 +99,7 @@ def keep_directory(premise_stream: DataFrame, status_stream: DataFrame, store: S
     )
     directory = store.table("premise_directory", DIRECTORY, "premise_id")
     writer = each_batch(entries, store, "premise_directory", lambda changed, _: directory.upsert(changed))
-    return StreamJob([writer], directory.read)
+    return StreamJob(store.spark, [writer], directory.read)
 
 
 def keep_outage_board(status_stream: DataFrame, accounts: DataFrame, store: Store) -> StreamJob:
@@ -120,4 +120,4 @@ def keep_outage_board(status_stream: DataFrame, accounts: DataFrame, store: Stor
         )
 
     writer = each_batch(last_per_group(states, ["premise_id"], IN_TIME), store, "outage_board", apply)
-    return StreamJob([writer], board.read)
+    return StreamJob(store.spark, [writer], board.read)

@@ -26,4 +26,5 @@ def resolve_arrivals(
         updates = resolve.seed_statuses(resolve.pending(in_cities(arrivals)), places)
         store.seeds.append(resolve.update_seeds(arrivals, updates, run_time), batch)
 
-    return StreamJob([each_batch(with_search(worklist_stream), store, "address_resume", apply)], store.seeds.read)
+    writer = each_batch(with_search(worklist_stream), store, "address_resume", apply)
+    return StreamJob(store.spark, [writer], store.seeds.read)

@@ -35,7 +35,7 @@ def alert_on_changes(status_stream: DataFrame, store: Store) -> StreamJob:
 
     stream = readings(status_stream).withColumn("day", F.to_date("fetched_at"))
     writer = each_batch(stream, store, "status_changes", apply)
-    return StreamJob([writer], lambda: changes.read().where("old_status IS NOT NULL"))
+    return StreamJob(store.spark, [writer], lambda: changes.read().where("old_status IS NOT NULL"))
 
 
 def _revise(changes: StoredTable, history: DailyLog, arrivals: DataFrame) -> None:

@@ -36,4 +36,4 @@ def archive_responses(premise_stream: DataFrame, status_stream: DataFrame, store
     def apply(arrivals: DataFrame, _: Batch) -> None:
         landed.append(landed.unseen(checkpoint(arrivals)))
 
-    return StreamJob([each_batch(for_both_kinds(routed), store, "response_archive", apply)], landed.read)
+    return StreamJob(store.spark, [each_batch(for_both_kinds(routed), store, "response_archive", apply)], landed.read)

@@ -52,7 +52,7 @@ def watch_failure_rate(
         each_batch(counts, store, "failure_windows", lambda changed, _: windows.upsert(changed)),
         each_batch(status_stream.where(too_late), store, "late_calls", lambda late, _: aside.upsert(late.distinct())),
     ]
-    return StreamJob(writers, windows.read)
+    return StreamJob(store.spark, writers, windows.read)
 
 
 def watch_retry_loops(
@@ -82,7 +82,7 @@ def watch_retry_loops(
         .select("response_id", "premise_id", "fetched_at", "attempt", F.to_date("fetched_at").alias("day"))
     )
     writer = each_batch(failures, store, "failure_sessions", apply)
-    return StreamJob([writer], lambda: sessions.read().where(F.col("failures") >= min_failures))
+    return StreamJob(store.spark, [writer], lambda: sessions.read().where(F.col("failures") >= min_failures))
 
 
 def _short_sessions(failures: DataFrame, gap_micros: int) -> DataFrame:

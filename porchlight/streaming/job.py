@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from porchlight.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch
 
@@ -14,24 +15,38 @@ from porchlight.sources.tables import Batch
 class StreamJob:
     """Streaming queries that are ready to start, and a way to ``read`` what they have stored so far."""
 
+    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
     def start(self, every: str = "1 minute") -> list[StreamingQuery]:
         """Run until stopped, taking a batch at the given interval."""
-        return [writer.trigger(processingTime=every).start() for writer in self.writers]
+        return [self._launch(writer.trigger(processingTime=every)) for writer in self.writers]
 
     def catch_up(self) -> None:
         """Process what has arrived since the last checkpoint, then stop. Suits a scheduler."""
         queries = []
         try:
-            queries.extend(writer.trigger(availableNow=True).start() for writer in self.writers)
+            for writer in self.writers:
+                queries.append(self._launch(writer.trigger(availableNow=True)))
             for query in queries:
                 query.awaitTermination()
         finally:
             for query in queries:
                 query.stop()
 
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Every partition of state writes files in every batch, so a local session gets no more than it has cores."""
+        partitions, cores = shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism
+        if not is_local(self.spark) or partitions <= cores:
+            return writer.start()
+        # A query takes a copy of the settings when it starts.
+        self.spark.conf.set(SHUFFLE_PARTITIONS, cores)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+
 
 def each_batch(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Batch], object]

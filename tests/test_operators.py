@@ -170,9 +170,18 @@ def test_closest_entries_count_code_points(spark):
     assert values(found, "word", "entry", "distance") == Counter(expected)
 
 
-def test_most_similar_finds_the_best_among_a_crowd_of_near_copies(spark):
+@pytest.mark.parametrize(
+    "pattern",
+    [
+        "12 LONG MEADOW ORCHARD BOULEVARD APT {number}",
+        "{number} {name} RD REAR LOT ENTER BY THE GRAVEL TRACK PAST THE SECOND GATE AND KEEP LEFT OF THE WATER TANK",
+    ],
+    ids=["flats", "boilerplate"],
+)
+def test_most_similar_finds_the_best_among_a_crowd_of_near_copies(spark, pattern):
     draw = Random(34)
-    flats = [f"12 LONG MEADOW ORCHARD BOULEVARD APT {unit}" for unit in draw.sample(range(1, 99_999), 3300)]
+    numbers = draw.sample(range(1, 99_999), 3300)
+    flats = [pattern.format(number=number, name="".join(draw.choices("AEIOBDKLMNRS", k=7))) for number in numbers]
     targets = [*flats[:3000], "ABABAB", "ABABABAB", "AB"]
     probes = [*flats[2990:], "BABABA", "AB", "NOTHING ALIKE"]
     found = most_similar(

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +12,13 @@ from porchlight.kinds import PREMISE, STATUS
 from porchlight.plans.defaults import RUN_TIME
 from porchlight.plans.responses.premises import latest_answers
 from porchlight.plans.responses.statuses import latest_statuses
-from porchlight.schemas import INPUT_TABLES, STATUS_LOG
+from porchlight.schemas import ACCOUNTS, INPUT_TABLES, STATUS_LOG
+from porchlight.session import shuffle_partitions
 from porchlight.sources.daily import DailyLog
 from porchlight.sources.dataset import Dataset
 from porchlight.sources.store import Store
 from porchlight.streaming import accounts, addresses, alerts, archive, failures, queries
-from tests.support import assert_same_rows, call, notices_body, run_sql, values, write_tables
+from tests.support import account, assert_same_rows, call, frame, notices_body, run_sql, values, write_tables
 
 
 class Inbox:
@@ -39,7 +41,8 @@ class Inbox:
         return self.stream(STATUS.log_table)
 
     def drop(self, table: str, rows) -> None:
-        pq.write_table(rows, self.folder / table / f"{len(list((self.folder / table).iterdir()))}.parquet")
+        pq.write_table(rows, self.folder / "next.parquet")
+        (self.folder / "next.parquet").rename(self.folder / table / f"{uuid4()}.parquet")
 
     def drop_calls(self, *calls: dict) -> None:
         written = write_tables(self.folder / "draft", status_responses=list(calls))
@@ -105,6 +108,20 @@ def test_result_does_not_depend_on_arrival_or_restarts(final_results, awkward_di
     assert_same_rows(final_results[name].result(), expected)
 
 
+def test_a_running_job_follows_arrivals(spark, store, tmp_path, uncoalesced):
+    inbox, partitions = Inbox(spark, tmp_path), shuffle_partitions(spark)
+    job = accounts.keep_outage_board(inbox.statuses, frame(spark, [account(1, "1")], ACCOUNTS), store)
+    [query] = job.start(every="100 milliseconds")
+    try:
+        for minute, (notice, power_off) in enumerate([("Power is off", 1), ("Power is back", 0)]):
+            inbox.drop_calls(call(minute, "1", notices_body(notice), minute))
+            query.processAllAvailable()
+            assert values(job.read(), "city_key", "power_off") == {("ALDER", power_off): 1}
+    finally:
+        query.stop()
+    assert shuffle_partitions(spark) == partitions
+
+
 def test_a_late_reading_alters_and_withdraws_alerts(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path)
     job = alerts.alert_on_changes(inbox.statuses, store)
