@@ -38,14 +38,15 @@ def nearest_site(probes: DataFrame, sites: DataFrame, radius_m: float, capacity:
     while True:
         sites = sites.withColumn("cube", F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES)))
         members = sites.select("cube", "site_id", "north", "east", "narrowing")
-        cubes = checkpoint(fill_buckets(members, "cube", ["site_id"], capacity))
-        lent = F.when(F.col("crowded"), F.slice("members", 1, _LENT_SITES)).otherwise(F.col("members"))
-        seen = salted_join(visits, cubes, ["cube"]).withColumn("best", _closest(lent)).drop("members")
+        lent = F.when(F.col("crowded"), F.slice(F.sort_array("members"), 1, _LENT_SITES)).otherwise(F.col("members"))
+        cubes = checkpoint(fill_buckets(members, "cube", ["site_id"], capacity).withColumn("members", lent))
+        seen = salted_join(visits, cubes, ["cube"]).withColumn("best", _closest("members")).drop("members")
         crowded = cubes.where("crowded").select("cube")
         if side < _TOLERANCE_M or crowded.isEmpty():
             findings.append(seen)
             break
-        findings.append(seen := stage(seen))
+        seen = stage(seen)
+        findings.append(seen)
         closest = _metres(F.min("best.haversine").over(Window.partitionBy("north", "east")))
         visitors = seen.withColumn("reach", F.least("reach", closest)).where("crowded").drop("best", "crowded")
         sites = salted_join(checkpoint(sites), crowded, ["cube"], "left_semi")
@@ -95,7 +96,7 @@ def _enter_cubes(visitors: DataFrame, side: float, inside: Column | None) -> Dat
     )
 
 
-def _closest(sites: Column) -> Column:
+def _closest(sites: str) -> Column:
     """The ``haversine`` and ``site_id`` of the site nearest to the row's own point.
 
     Coordinates are subtracted as whole numbers, so mirrored sites tie exactly.

@@ -67,15 +67,15 @@ def _meetings(texts: DataFrame, trees: int, depth: int, capacity: int) -> DataFr
     # Each text is about to become many rows, which Spark cannot foresee when it sizes the partitions.
     texts = texts.repartition(shuffle_partitions(texts.sparkSession), "block", "text")
     planted = texts.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-    level = _judge(_descend(planted.withColumn("bucket", F.xxhash64("block", "tree")).drop("tree"), depth), capacity)
+    level = _sift(_descend(planted.withColumn("bucket", F.xxhash64("block", "tree")).drop("tree"), depth), capacity)
     settled = [level.where("NOT crowded")]
     while not (crowds := level.where("crowded")).isEmpty():
         if len(settled) == 1:
-            settled.append(_judge(_by_substring(crowds), capacity).where("NOT crowded"))
+            settled.append(_sift(_by_substring(crowds), capacity).where("NOT crowded"))
         # Of the targets that share only a crowd's common part with a text, the shortest is the most similar.
         shortest = first_per_group(crowds.where("target_id IS NOT NULL"), ["bucket"], ["size", "target_id"])
         further = max(2, depth // 2)
-        level, depth = _judge(_descend(crowds.drop("crowded"), further), capacity), depth + further
+        level, depth = _sift(_descend(crowds.drop("crowded"), further), capacity), depth + further
         settled += [crowds.where("target_id IS NULL"), shortest, level.where("NOT crowded")]
 
     rows = reduce(DataFrame.unionByName, settled)
@@ -84,7 +84,7 @@ def _meetings(texts: DataFrame, trees: int, depth: int, capacity: int) -> DataFr
     return salted_join(rows.where("target_id IS NULL").select(*place, "text", "size"), targets, place)
 
 
-def _judge(texts: DataFrame, capacity: int) -> DataFrame:
+def _sift(texts: DataFrame, capacity: int) -> DataFrame:
     """The texts in buckets that hold both targets and others, with whether their bucket is ``crowded``."""
     texts, targets = checkpoint(texts), F.count("target_id")
     pairs = targets.cast("double") * F.count_if(F.isnull("target_id"))

@@ -1,5 +1,5 @@
 -- Each delivered line as an address, or the reason it was rejected.
-WITH judged AS (
+WITH checked AS (
     SELECT line_id, CASE
         WHEN NOT well_formed THEN 'malformed'
         WHEN length(prefix_type) > 4 OR length(prefix_direction) > 4 OR length(street_name) > 50
@@ -15,5 +15,5 @@ WITH judged AS (
     SELECT f.* EXCLUDE (latitude, longitude, well_formed), c.latitude, c.longitude
     FROM delivered_fields f JOIN coordinate_cast c USING (line_id)
 )
-SELECT judged.line_id, typed.* EXCLUDE (line_id), reject_reason
-FROM judged LEFT JOIN typed ON typed.line_id = if(reject_reason IS NULL, judged.line_id, NULL)
+SELECT checked.line_id, typed.* EXCLUDE (line_id), reject_reason
+FROM checked LEFT JOIN typed ON typed.line_id = if(reject_reason IS NULL, checked.line_id, NULL)

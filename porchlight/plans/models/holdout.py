@@ -1,4 +1,4 @@
-"""The split into rows to learn from and rows to judge a model by."""
+"""The split into rows to learn from and rows to score a model by."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

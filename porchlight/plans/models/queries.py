@@ -1,4 +1,4 @@
-"""Entry points that train a model and apply it. Held-out rows come back with their true value, to judge it by."""
+"""Entry points that train a model and apply it. Held-out rows come back with their true value, to score it by."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

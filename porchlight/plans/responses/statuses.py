@@ -25,8 +25,8 @@ def latest_statuses(log: DataFrame, count_calls: bool = False) -> DataFrame:
     A premise is asked for again and again, so only its newest body that looks like JSON is parsed. For the rare
     premise where that look deceives, all its bodies are. The result is a checkpoint.
     """
-    judged = log.withColumn("accepted", looks_like_json(F.col("body")))
-    presumed = latest_accepted(judged, STATUS, ["body"], count_calls)
+    screened = log.withColumn("accepted", looks_like_json(F.col("body")))
+    presumed = latest_accepted(screened, STATUS, ["body"], count_calls)
     newest = checkpoint(_with_text(classify(presumed).drop("body", "items", "accepted")))
     deceived = F.isnotnull("response_id") & ~F.col("is_json")
     doubtful = newest.where(deceived).select("premise_id")

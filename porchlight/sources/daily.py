@@ -1,5 +1,6 @@
 """Append-only storage of responses in daily folders."""
 
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -44,4 +45,6 @@ class DailyLog:
 
     def append(self, unseen: DataFrame) -> None:
         """Store the result of ``unseen``. If this stops halfway, ``unseen`` next returns exactly the missing rows."""
-        unseen.select(self.schema.names).write.mode("append").partitionBy(*self.group_by, "day").parquet(self.path)
+        writer = unseen.select(self.schema.names).write.mode("append").partitionBy(*self.group_by, "day")
+        # With the usual working folder, this write would also commit whatever a crashed one had left in it.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)

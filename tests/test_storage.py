@@ -100,6 +100,15 @@ def test_daily_log_takes_each_key_once(spark, tmp_path):
     assert values(log.read(lambda day: day > monday)) == {(2, tuesday): 1}
 
 
+def test_daily_log_ignores_what_a_crashed_write_left_behind(spark, tmp_path):
+    log = DailyLog(spark, str(tmp_path / "log"), record(id=LONG, day=DAY), ["id"])
+    rows = frame(spark, [(1, date(2024, 1, 8))], log.schema)
+    # Where a finished task's files wait when the application dies before the whole write is committed.
+    rows.write.partitionBy("day").parquet(f"{log.path}/_temporary/0/task_1")
+    log.append(log.unseen(rows))
+    assert values(log.read()) == values(rows)
+
+
 def test_map_layers_are_geojson_with_one_folder_per_city(spark, store):
     point = {"latitude": Decimal("36.12345678"), "longitude": Decimal("-137.5")}
     cities = ["Alder", "ALDER ", "Peña", "Pe/a", None]
