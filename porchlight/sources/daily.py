@@ -40,8 +40,10 @@ class DailyLog:
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One copy of each row that is not stored yet. ``rows`` is read twice, so it should be a checkpoint."""
         days = {day for (day,) in rows.select("day").distinct().collect()}
-        stored = self.read(lambda day: day in days)
-        return rows.dropDuplicates(list(self.key)).join(stored, list(self.key), "left_anti")
+        key = list(self.key)
+        # Looking the rows up in this direction lets Spark broadcast a small batch rather than shuffle whole days.
+        repeats = self.read(lambda day: day in days).join(rows.select(key).distinct(), key, "left_semi")
+        return rows.dropDuplicates(key).join(repeats, key, "left_anti")
 
     def append(self, unseen: DataFrame) -> None:
         """Store the result of ``unseen``. If this stops halfway, ``unseen`` next returns exactly the missing rows."""

@@ -18,7 +18,7 @@ from porchlight.plans.responses.premises import DETAILS, list_premises
 from porchlight.plans.responses.statuses import classify, readings
 from porchlight.schemas import FLAG, INT, LONG, PREMISE_LOG, TEXT, TIME, record
 from porchlight.session import together
-from porchlight.sources.scratch import checkpoint
+from porchlight.sources.scratch import checkpoint, stage
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch
 from porchlight.streaming.job import StreamJob, each_batch
@@ -58,7 +58,7 @@ def discover_accounts(premise_stream: DataFrame, addresses: DataFrame, store: St
         listed = keyed_premises(answers.select("search_address", *IN_TIME, "items")).where("premise_id IS NOT NULL")
         times = dict.fromkeys(("first_seen_at", "last_seen_at"), F.col("fetched_at"))
         by_search = checkpoint(_earliest(listed.withColumns(times), *CITY_RULE))
-        fresh = _earliest(salted_join(by_search, searches, CITY_RULE, "left_semi"))
+        fresh = stage(_earliest(salted_join(by_search, searches, CITY_RULE)))
         sighted.upsert(lambda stored: _earliest(stored.join(fresh, "premise_id", "left_semi").unionByName(fresh)))
 
     def apply(responses: DataFrame, _: Batch) -> None:
