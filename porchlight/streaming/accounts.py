@@ -21,7 +21,7 @@ from porchlight.session import together
 from porchlight.sources.scratch import checkpoint, stage
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch
-from porchlight.streaming.job import StreamJob, each_batch
+from porchlight.streaming.job import StreamJob
 
 _LISTED = ("address", "city", "zip", "service_type")
 _FIRST_SIGHTING = ("first_seen_at", "response_id", "pos")
@@ -45,7 +45,7 @@ def refresh_accounts(status_stream: DataFrame, store: Store) -> StreamJob:
         changed = checkpoint(changed)
         store.accounts.upsert(lambda rows: salted_join(rows.drop("status", "changed_at"), changed, ["premise_id"]))
 
-    return StreamJob(store.spark, [each_batch(updates, store, "status_refresh", apply)], store.accounts.read)
+    return StreamJob(store, "status_refresh", updates, apply, store.accounts.read)
 
 
 def discover_accounts(premise_stream: DataFrame, addresses: DataFrame, store: Store) -> StreamJob:
@@ -67,8 +67,7 @@ def discover_accounts(premise_stream: DataFrame, addresses: DataFrame, store: St
         together(store.spark, lambda: merge(parsed), lambda: invalid.upsert(rejected))
 
     parsed = parse_bodies(premise_stream, PREMISE).withColumn("body", F.when(~F.col("accepted"), F.col("body")))
-    writer = each_batch(parsed, store, "account_discovery", apply)
-    return StreamJob(store.spark, [writer], lambda: sighted.read().drop("response_id", "pos"))
+    return StreamJob(store, "account_discovery", parsed, apply, lambda: sighted.read().drop("response_id", "pos"))
 
 
 def _earliest(sightings: DataFrame, *within: str) -> DataFrame:
@@ -98,8 +97,7 @@ def keep_directory(premise_stream: DataFrame, status_stream: DataFrame, store: S
         .withColumnRenamed("fetched_at", "listed_at")
     )
     directory = store.table("premise_directory", DIRECTORY, "premise_id")
-    writer = each_batch(entries, store, "premise_directory", lambda changed, _: directory.upsert(changed))
-    return StreamJob(store.spark, [writer], directory.read)
+    return StreamJob(store, "premise_directory", entries, lambda changed, _: directory.upsert(changed), directory.read)
 
 
 def keep_outage_board(status_stream: DataFrame, accounts: DataFrame, store: Store) -> StreamJob:
@@ -119,5 +117,4 @@ def keep_outage_board(status_stream: DataFrame, accounts: DataFrame, store: Stor
             )
         )
 
-    writer = each_batch(last_per_group(states, ["premise_id"], IN_TIME), store, "outage_board", apply)
-    return StreamJob(store.spark, [writer], board.read)
+    return StreamJob(store, "outage_board", last_per_group(states, ["premise_id"], IN_TIME), apply, board.read)

@@ -10,7 +10,7 @@ from porchlight.plans.worklist import resolve
 from porchlight.sources.scratch import checkpoint, stage
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch
-from porchlight.streaming.job import StreamJob, each_batch
+from porchlight.streaming.job import StreamJob
 
 
 def resolve_arrivals(
@@ -26,5 +26,4 @@ def resolve_arrivals(
         updates = resolve.seed_statuses(resolve.pending(in_cities(arrivals)), places)
         store.seeds.append(resolve.update_seeds(arrivals, updates, run_time), batch)
 
-    writer = each_batch(with_search(worklist_stream), store, "address_resume", apply)
-    return StreamJob(store.spark, [writer], store.seeds.read)
+    return StreamJob(store, "address_resume", with_search(worklist_stream), apply, store.seeds.read)

@@ -13,7 +13,7 @@ from porchlight.sources.daily import DailyLog
 from porchlight.sources.scratch import checkpoint
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch, StoredTable
-from porchlight.streaming.job import StreamJob, each_batch
+from porchlight.streaming.job import StreamJob
 
 READINGS = record(response_id=LONG, premise_id=TEXT, fetched_at=TIME, status=TEXT, day=DAY)
 CHANGES = record(response_id=LONG, premise_id=TEXT, fetched_at=TIME, old_status=TEXT, new_status=TEXT)
@@ -34,8 +34,7 @@ def alert_on_changes(status_stream: DataFrame, store: Store) -> StreamJob:
         _revise(changes, history, arrivals)
 
     stream = readings(status_stream).withColumn("day", F.to_date("fetched_at"))
-    writer = each_batch(stream, store, "status_changes", apply)
-    return StreamJob(store.spark, [writer], lambda: changes.read().where("old_status IS NOT NULL"))
+    return StreamJob(store, "status_changes", stream, apply, lambda: changes.read().where("old_status IS NOT NULL"))
 
 
 def _revise(changes: StoredTable, history: DailyLog, arrivals: DataFrame) -> None:

@@ -11,7 +11,7 @@ from porchlight.sources.daily import DailyLog
 from porchlight.sources.scratch import checkpoint
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch
-from porchlight.streaming.job import StreamJob, each_batch
+from porchlight.streaming.job import StreamJob
 
 ARCHIVE = record(kind=TEXT, response_id=LONG, lookup_key=TEXT, day=DAY, fetched_at=TIME, body=TEXT, destination=TEXT)
 
@@ -36,4 +36,4 @@ def archive_responses(premise_stream: DataFrame, status_stream: DataFrame, store
     def apply(arrivals: DataFrame, _: Batch) -> None:
         landed.append(landed.unseen(checkpoint(arrivals)))
 
-    return StreamJob(store.spark, [each_batch(for_both_kinds(routed), store, "response_archive", apply)], landed.read)
+    return StreamJob(store, "response_archive", for_both_kinds(routed), apply, landed.read)

@@ -1,4 +1,8 @@
-"""Watching status lookups fail. A call failed if it brought no well-formed JSON."""
+"""Watching status lookups fail. A call failed if it brought no well-formed JSON.
+
+Both jobs add new calls to stored counts and then note their ids. If a job stops in between, the replayed batch skips
+the counts, which were stored under its name, and only completes the ids.
+"""
 
 from datetime import timedelta
 
@@ -9,50 +13,58 @@ from porchlight.functions.clock import to_micros
 from porchlight.functions.numbers import floor_div
 from porchlight.kinds import STATUS
 from porchlight.plans.responses.bodies import parse_bodies
-from porchlight.schemas import DAY, DOUBLE, INT, LONG, STATUS_LOG, TEXT, TIME, record
+from porchlight.schemas import DAY, DOUBLE, FLAG, INT, LONG, STATUS_LOG, TEXT, TIME, record
 from porchlight.sources.daily import DailyLog
 from porchlight.sources.scratch import checkpoint
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch
-from porchlight.streaming.job import StreamJob, each_batch
+from porchlight.streaming.job import StreamJob
 
 WINDOWS = record(window_start=TIME, window_end=TIME, calls=LONG, failures=LONG, failure_rate=DOUBLE)
 SESSIONS = record(premise_id=TEXT, started_at=TIME, ended_at=TIME, failures=LONG, max_attempt=INT)
 COUNTED = record(response_id=LONG, day=DAY)
+SEEN = record(COUNTED, too_late=FLAG, call=STATUS_LOG)
 
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def watch_failure_rate(
-    status_stream: DataFrame, store: Store, max_delay: timedelta = timedelta(hours=2), disorder: str = "2 days"
-) -> StreamJob:
+def watch_failure_rate(status_stream: DataFrame, store: Store, max_delay: timedelta = timedelta(hours=2)) -> StreamJob:
     """Keep the calls and failures of every hour that starts on a quarter hour.
 
-    Args:
-        max_delay: Calls that took longer than this to reach the log are set aside instead of counted.
-        disorder: How far rows may arrive out of the order of ``logged_at``. Ids are remembered that long to drop
-            repeats, and an older row is taken for a repeat.
+    A call that took longer than ``max_delay`` to reach the log is not counted, but set aside whole in the store's
+    folder ``seen_calls/too_late=true``. Unlike a watermark, that test does not depend on the order of arrival.
     """
+    windows = store.table("failure_windows", WINDOWS, "window_start")
+    seen = DailyLog(store.spark, f"{store.folder}/seen_calls", SEEN, key=["response_id"], group_by=["too_late"])
+
+    def apply(arrivals: DataFrame, batch: Batch) -> None:
+        unseen = checkpoint(seen.unseen(checkpoint(arrivals)))
+        windows.upsert(lambda stored: _add_to_windows(stored, unseen.where("NOT too_late")), batch=batch)
+        seen.append(unseen)
+
     too_late = to_micros("logged_at") - to_micros("fetched_at") > max_delay // _MICROSECOND
-    # A watermark needs an instant. Reading the log's clock as UTC keeps daylight saving out of it.
-    logged = F.timestamp_micros(to_micros("logged_at")).alias("logged")
-    counts = (
-        parse_bodies(status_stream.where(~too_late), STATUS, item_type="boolean")
-        .select("response_id", "fetched_at", "is_json", logged)
-        .withWatermark("logged", disorder)
-        .dropDuplicates(["response_id", "logged"])
-        .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
+    calls = parse_bodies(status_stream, STATUS, item_type="boolean").select(
+        "response_id",
+        "fetched_at",
+        "is_json",
+        too_late.alias("too_late"),
+        F.when(too_late, F.struct(*STATUS_LOG.names)).alias("call"),
+        F.to_date("fetched_at").alias("day"),
+    )
+    return StreamJob(store, "failure_windows", calls, apply, windows.read)
+
+
+def _add_to_windows(stored: DataFrame, calls: DataFrame) -> DataFrame:
+    """The windows that new calls fall into, with their totals so far."""
+    earlier = stored.selectExpr("window_start", "calls AS earlier_calls", "failures AS earlier_failures")
+    return (
+        calls.groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
         .agg(F.count("*").alias("calls"), F.count_if(~F.col("is_json")).alias("failures"))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "calls", "failures")
+        .join(earlier, "window_start", "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in ("calls", "failures")})
         .withColumn("failure_rate", F.col("failures") / F.col("calls"))
     )
-    windows = store.table("failure_windows", WINDOWS, "window_start")
-    aside = store.table("late_calls", STATUS_LOG, "response_id")
-    writers = [
-        each_batch(counts, store, "failure_windows", lambda changed, _: windows.upsert(changed)),
-        each_batch(status_stream.where(too_late), store, "late_calls", lambda late, _: aside.upsert(late.distinct())),
-    ]
-    return StreamJob(store.spark, writers, windows.read)
 
 
 def watch_retry_loops(
@@ -72,7 +84,6 @@ def watch_retry_loops(
         unseen = checkpoint(counted.unseen(checkpoint(arrivals)))
         fresh = _short_sessions(unseen, gap_micros)
         stored = sessions.read().join(fresh.select("premise_id"), "premise_id", "left_semi")
-        # The sessions go first: if the job stops in between, the replay skips them and only completes the ids.
         sessions.upsert(_merge_sessions(stored.unionByName(fresh), gap_micros), removed=stored, batch=batch)
         counted.append(unseen)
 
@@ -81,8 +92,8 @@ def watch_retry_loops(
         .where("NOT is_json")
         .select("response_id", "premise_id", "fetched_at", "attempt", F.to_date("fetched_at").alias("day"))
     )
-    writer = each_batch(failures, store, "failure_sessions", apply)
-    return StreamJob(store.spark, [writer], lambda: sessions.read().where(F.col("failures") >= min_failures))
+    is_loop = F.col("failures") >= min_failures
+    return StreamJob(store, "failure_sessions", failures, apply, lambda: sessions.read().where(is_loop))
 
 
 def _short_sessions(failures: DataFrame, gap_micros: int) -> DataFrame:

@@ -1,10 +1,10 @@
 """Starting streaming jobs, and tying their batches to stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from porchlight.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
 from porchlight.sources.store import Store
@@ -13,53 +13,47 @@ from porchlight.sources.tables import Batch
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Streaming queries that are ready to start, and a way to ``read`` what they have stored so far."""
+    """A streaming query that is ready to start, with its checkpoint in ``store`` under ``name``.
 
-    spark: SparkSession
-    writers: Sequence[DataStreamWriter]
+    Attributes:
+        apply: Stores a batch of new or changed rows. After a stop the last batch may come again, as the same ``Batch``.
+            A stateful stream saves its state while a batch is read, so read it exactly once: write or checkpoint it.
+        read: Returns the result as stored so far.
+    """
+
+    store: Store
+    name: str
+    stream: DataFrame
+    apply: Callable[[DataFrame, Batch], object]
     read: Callable[[], DataFrame]
 
-    def start(self, every: str = "1 minute") -> list[StreamingQuery]:
+    def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped, taking a batch at the given interval."""
-        return [self._launch(writer.trigger(processingTime=every)) for writer in self.writers]
+        return self._launch(processingTime=every)
 
     def catch_up(self) -> None:
         """Process what has arrived since the last checkpoint, then stop. Suits a scheduler."""
-        queries = []
+        query = self._launch(availableNow=True)
         try:
-            for writer in self.writers:
-                queries.append(self._launch(writer.trigger(availableNow=True)))
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-
-    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Every partition of state writes files in every batch, so a local session gets no more than it has cores."""
-        partitions, cores = shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism
-        if not is_local(self.spark) or partitions <= cores:
+            query.stop()
+
+    def _launch(self, **trigger: str | bool) -> StreamingQuery:
+        spark = self.store.spark
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{self.store.folder}/checkpoints/{self.name}")
+        partitions, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+        if not is_local(spark) or partitions <= cores:
             return writer.start()
-        # A query takes a copy of the settings when it starts.
-        self.spark.conf.set(SHUFFLE_PARTITIONS, cores)
+        # Every partition of state writes files in every batch, so a local session gets no more than it has cores.
+        # The query takes a copy of the settings when it starts.
+        spark.conf.set(SHUFFLE_PARTITIONS, cores)
         try:
             return writer.start()
         finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-
+            spark.conf.set(SHUFFLE_PARTITIONS, partitions)
 
-def each_batch(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Batch], object]
-) -> DataStreamWriter:
-    """Hand each batch of new or changed rows to ``apply``, keeping the checkpoint in the store.
-
-    After a stop the last batch may come again, under the same ``Batch``. A stateful stream saves its state while a
-    batch is read, so ``apply`` must read it exactly once: write it, or checkpoint it first.
-    """
-
-    def handle(rows: DataFrame, number: int) -> None:
+    def _handle(self, rows: DataFrame, number: int) -> None:
         # The id is kept in the checkpoint, so a stream that starts afresh is not mistaken for a replay.
-        apply(rows, Batch(store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
+        self.apply(rows, Batch(self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))

@@ -12,7 +12,7 @@ from porchlight.kinds import PREMISE, STATUS
 from porchlight.plans.defaults import RUN_TIME
 from porchlight.plans.responses.premises import latest_answers
 from porchlight.plans.responses.statuses import latest_statuses
-from porchlight.schemas import ACCOUNTS, INPUT_TABLES, STATUS_LOG
+from porchlight.schemas import ACCOUNTS, INPUT_TABLES
 from porchlight.session import shuffle_partitions
 from porchlight.sources.daily import DailyLog
 from porchlight.sources.dataset import Dataset
@@ -68,7 +68,7 @@ JOBS = {
     "outage_board": lambda inbox, data, store: accounts.keep_outage_board(inbox.statuses, data.account_cache, store),
     "status_changes": lambda inbox, _, store: alerts.alert_on_changes(inbox.statuses, store),
     "failure_sessions": lambda inbox, _, store: failures.watch_retry_loops(inbox.statuses, store),
-    "failure_windows": lambda inbox, _, store: failures.watch_failure_rate(inbox.statuses, store, disorder="365 days"),
+    "failure_windows": lambda inbox, _, store: failures.watch_failure_rate(inbox.statuses, store),
     "response_archive": lambda inbox, _, store: archive.archive_responses(inbox.searches, inbox.statuses, store),
 }
 
@@ -111,7 +111,7 @@ def test_result_does_not_depend_on_arrival_or_restarts(final_results, awkward_di
 def test_a_running_job_follows_arrivals(spark, store, tmp_path, uncoalesced):
     inbox, partitions = Inbox(spark, tmp_path), shuffle_partitions(spark)
     job = accounts.keep_outage_board(inbox.statuses, frame(spark, [account(1, "1")], ACCOUNTS), store)
-    [query] = job.start(every="100 milliseconds")
+    query = job.start(every="100 milliseconds")
     try:
         for minute, (notice, power_off) in enumerate([("Power is off", 1), ("Power is back", 0)]):
             inbox.drop_calls(call(minute, "1", notices_body(notice), minute))
@@ -160,5 +160,5 @@ def test_late_calls_are_set_aside_and_a_finished_backfill_is_not_repeated(spark,
     first, again = (values(queries.stream_lookup_error_windows(spark, awkward_dir, store.folder)) for _ in range(2))
     assert first == again
     counted = sum(calls for _, _, calls, _, _ in first) // 4
-    set_aside = store.table("late_calls", STATUS_LOG, "response_id").read().count()
+    set_aside = spark.read.parquet(f"{store.folder}/seen_calls/too_late=true").where("call.attempt > 0").count()
     assert (counted + set_aside, set_aside > 0) == (run_sql(awkward_dir, "classified_responses").num_rows, True)
