@@ -64,13 +64,15 @@ def nearest_site(probes: DataFrame, sites: DataFrame, radius_m: float, capacity:
 
 def _in_space(points: DataFrame) -> DataFrame:
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    # The cosine of the latitude, in a form that is exactly 0 at the poles, where all longitudes are one place.
+    narrowing = F.sin((90 * UNITS_PER_DEGREE - F.abs(to_units("latitude"))) * _RADIANS_PER_UNIT)
     return points.withColumns(
         {
             "north": to_units("latitude"),
             "east": to_units("longitude"),
-            "narrowing": F.cos(latitude),
-            "x": EARTH_RADIUS_M * F.cos(latitude) * F.cos(longitude),
-            "y": EARTH_RADIUS_M * F.cos(latitude) * F.sin(longitude),
+            "narrowing": narrowing,
+            "x": EARTH_RADIUS_M * narrowing * F.cos(longitude),
+            "y": EARTH_RADIUS_M * narrowing * F.sin(longitude),
             "z": EARTH_RADIUS_M * F.sin(latitude),
         }
     )

@@ -4,7 +4,8 @@ WITH unresolved AS (
 ), nearest AS (
     SELECT u.object_id, r.object_id AS neighbour_id, r.status, 2 * 6371000 * asin(least(1, sqrt(
         sin(radians(r.latitude - u.latitude) / 2) ^ 2
-        + cos(radians(u.latitude)) * cos(radians(r.latitude)) * sin(radians(r.longitude - u.longitude) / 2) ^ 2
+        + sin(radians(90 - abs(u.latitude))) * sin(radians(90 - abs(r.latitude)))
+            * sin(radians(r.longitude - u.longitude) / 2) ^ 2
     ))) AS distance_m
     FROM unresolved u JOIN located_addresses r ON r.latitude BETWEEN u.latitude - 0.003 AND u.latitude + 0.003
     WHERE rtrim(r.status, ' ') <> '' AND r.status NOT ILIKE 'error%' AND distance_m <= 250

@@ -160,6 +160,12 @@ def test_nearest_site_in_a_dense_cluster_at_a_pole_and_across_the_date_line(spar
     assert Counter((*row[:3], round(row[3], 4)) for row in found.elements()) == Counter(expected)
 
 
+def test_sites_at_a_pole_tie_whatever_their_longitude(spark):
+    sites = [(site_id, Decimal(90), Decimal(40 * site_id - 170)) for site_id in range(9)]
+    at_pole = frame(spark, sites, "site_id long, latitude decimal(38,8), longitude decimal(38,8)")
+    assert values(nearest_site(at_pole, at_pole, radius_m=250), "site_id", "distance_m") == {(0, 0.0): 9}
+
+
 def test_closest_entries_count_code_points(spark):
     draw = Random(21)
     words, entries = ({"".join(draw.choices("ABÑ😀 ", k=draw.randint(1, most))) for _ in range(90)} for most in (10, 6))
