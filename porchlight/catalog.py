@@ -11,14 +11,15 @@ from pkgutil import walk_packages
 from pyspark.sql import DataFrame
 
 import porchlight
+from porchlight import plans, streaming
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 @cache
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of a ``queries`` module. Each takes a session and a data folder."""
-    names = [module.name for module in walk_packages(porchlight.__path__, "porchlight.")]
+    """Every public function of the outage jobs' ``queries`` modules. Each takes a session and a data folder."""
+    names = [module.name for top in (plans, streaming) for module in walk_packages(top.__path__, f"{top.__name__}.")]
     return {
         name: function
         for module in map(import_module, (name for name in names if name.endswith(".queries")))

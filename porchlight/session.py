@@ -27,6 +27,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs in some SQL settings. The caller's own session stays as it is."""
+    private = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if spark.conf.isModifiable(name):
+            private.conf.set(name, value)
+    return private
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,5 +1,7 @@
 """The few file operations the tables need, on whichever file system Spark itself would use for a path."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,6 +40,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder."""
     if not _rename(spark, source, target):
@@ -57,12 +69,7 @@ def claim(spark: SparkSession, folder: str, file_name: str, text: str, drafts: s
     content, so reading the file back tells who won.
     """
     draft = f"{drafts}/{uuid4().hex}"
-    system, location = _locate(spark, f"{draft}/{file_name}")
-    stream = system.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_bytes(spark, f"{draft}/{file_name}", text.encode())
     return _rename(spark, draft, folder) and read_text(spark, f"{folder}/{file_name}") == text
 
 
@@ -73,3 +80,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder with a random name under ``parent``. It alone is removed when the block is left."""
+    folder = f"{parent}/{uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

@@ -2,7 +2,9 @@
 
 import tempfile
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +16,16 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without that setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without that setting. It gets a new folder, which is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="porchlight-")
+        folder = files.make_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -36,6 +41,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scratch_root(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
+def working_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder that lasts for one ``with`` block, for large results that no returned frame reads."""
+    return files.passing_folder(spark, _scratch_root(spark, shared_folder(spark)))
+
+
 @cache
 def _scratch_root(spark: SparkSession, parent: str) -> str:
     return files.make_temporary_folder(spark, parent)
