@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.llm import corpus
+from porchlight.llm.katz import fit_katz, score_katz
 from porchlight.llm.licenses import scan_licenses
+from porchlight.llm.near_duplicates import ShingleSimilarity, find_near_duplicates
 from porchlight.llm.pieces import encode_pieces, load_vocabulary
 from porchlight.llm.quality_rules import REPEATED_PASSAGES, TOO_SHORT, apply_cascade, plan_cascade
 from porchlight.llm.secret_scan import BASIC_DETECTORS, LIVE, SHARED
@@ -18,6 +20,11 @@ def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates by four-word shingles, and whether it is the one to keep."""
+    return find_near_duplicates(_texts(spark, folder), ShingleSimilarity(words=4))
+
+
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names or gives notice of. ``score`` is its best template containment, or 0."""
     return scan_licenses(_texts(spark, folder)).select(
@@ -39,6 +46,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return chosen.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a Katz model, and under an add-one baseline. A seventh is held out."""
+    docs, held_out = _texts(spark, folder), corpus.in_fold(2, 7)
+    model = fit_katz(docs.where(~held_out))
+    return score_katz(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text statistics, whether it is too short or repetitive, and whether it passes all the rules."""
     docs = _texts(spark, folder)
