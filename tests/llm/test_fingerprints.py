@@ -1,6 +1,8 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -63,7 +65,12 @@ def test_likeness_falls_as_edits_grow():
     ]
     unrelated = np.mean(list(map(EMBEDDING.likeness, originals, originals[1:])))
     assert means == sorted(means, reverse=True)
-    assert means[0] == 1 and means[1] > 0.9 and means[-1] > unrelated and unrelated < 0.2
+    assert means[0] == 1 and means[1] > 0.9 and means[-1] > unrelated
+
+    # Unrelated walks write the same if they stand on the same letter, or on two that share one of the 15 digits.
+    letters = Counter("".join(texts))
+    same_letter = sum((count / letters.total()) ** 2 for count in letters.values())
+    assert unrelated == pytest.approx(same_letter + (1 - same_letter) / 15, abs=0.06)
 
 
 def test_copies_are_found_and_no_link_is_false(spark):

@@ -55,7 +55,7 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     ]
     scanned = scan(spark, rows)
     assert_runs_in_the_jvm(redact_secrets(scanned))
-    found = by_id(scanned.selectExpr("doc_id", "secrets[0].verdict", "secrets[0].owners", "secrets[0].repositories"))
+    found = by_id(scanned.selectExpr("doc_id", "inline(secrets)").select("doc_id", "verdict", "owners", "repositories"))
     assert [found[number][1:] for number in (0, 20, 60, 70, 90, 91)] == [
         ("example", 5, 10),
         ("live", 1, 30),
