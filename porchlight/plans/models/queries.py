@@ -29,7 +29,7 @@ def notice_phase_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     others = labels.where(~trains).selectExpr(
         "'label' AS source", "string(label_id) AS item_id", "phase AS known_phase", "text"
     )
-    current = latest_statuses(data.log(STATUS)).where(F.col("outcome") == OK)
+    current = latest_statuses(data.raw_log(STATUS)).where(F.col("outcome") == OK)
     current = current.selectExpr("'premise' AS source", "premise_id AS item_id", "status AS text")
     notices = others.unionByName(current, allowMissingColumns=True)
     return predict_phases(labels.where(trains), notices).drop("text")
@@ -65,10 +65,10 @@ def outage_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notice_template_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct notice text with the template that it follows."""
+    """Every distinct notice text with the template that it follows and the greetings and advice added to that."""
     return assign_templates(raw_messages(Dataset(spark, data_dir).log(STATUS)))
 
 
 def notice_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wordings behind all logged notices, with slots for places and times, so that staff review only a few."""
+    """The wordings behind all logged notices, with slots for places, times and references, for staff to review."""
     return summarize_templates(notice_template_assignment(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Finding the few wordings behind many notice texts, without labels."""
+"""Finding the few wordings behind many notice texts, without labels. Every clause of a notice ends up in a template."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,61 +13,107 @@ _SLOTS = {
     "<url>": r"https?://\S+",
     "<time>": r"\b\d{1,2}:\d{2}(?::\d{2})?(?: ?[AaPp][Mm])?\b",
     "<date>": r"\b\d{1,4}[/-]\d{1,2}(?:[/-]\d{1,4})?\b",
-    "<code>": r"\b\p{L}+-?\d[\p{L}\d]*\b",
+    "<reference>": r"\b\p{L}+-?\d[\p{L}\d]*\b",
     "<number>": r"\b\d+(?:[.,]\d+)*+\b",
 }
-_CLAUSE_BREAK = r"(?<=[.!?]) |(?<=[:,]) (?=\p{Lu})| \p{Pd} "
+_CLAUSE_BREAK = r"(?<=[.!?]) |(?<=[:,\p{So}]|<url>) (?=\p{Lu})|(?<= \p{Pd}) "
 _NAME = r"(?<=\p{Ll} )\p{Lu}\S*\p{Ll}(?: \p{Lu}\S*\p{Ll})*+"
 _ABBREVIATION_DOT = r"(?<=\b\p{Lu}\p{Ll})\.(?= \p{Lu})"
 _SAYS_WHERE_OR_WHEN = "<(place|time|date)>"
 _WILDCARD = "<*>"
 
 
-def wording(message: Column | str) -> Column:
-    """A notice with slots for its variable parts, cut down to the clauses that say where or when.
-
-    Greetings and advice are combined freely with every wording and would multiply the templates. A notice that
-    names neither place nor time is kept whole.
-    """
+def clauses_of(message: Column | str) -> Column:
+    """A notice's distinct clauses in order, with slots for their variable parts."""
     text = F.trim(F.regexp_replace(replace_nbsp_escape(message), r"[\p{Z}\p{C}]+", " "))
     text = F.regexp_replace(text, _ABBREVIATION_DOT, "")
     for slot, pattern in _SLOTS.items():
         text = F.regexp_replace(text, pattern, slot)
-    clauses = F.transform(F.split(text, _CLAUSE_BREAK), lambda clause: F.regexp_replace(clause, _NAME, "<place>"))
-    core = F.array_join(F.filter(clauses, lambda clause: clause.rlike(_SAYS_WHERE_OR_WHEN)), " ")
-    return F.coalesce(F.nullif(core, F.lit("")), text)
+    return F.array_distinct(F.split(F.regexp_replace(text, _NAME, "<place>"), _CLAUSE_BREAK))
+
 
+def assign_templates(messages: DataFrame, min_variants: int = 5, min_hosts: int = 3) -> DataFrame:
+    """Each distinct ``message`` with its ``occurrences``, its ``template`` and the ``additions`` made to that.
 
-def assign_templates(messages: DataFrame, min_variants: int = 5) -> DataFrame:
-    """Each distinct ``message`` with its ``occurrences`` and its ``template``.
+    Additions are clauses such as greetings and advice. They combine freely with every wording, so they would multiply
+    the templates if they were part of them.
 
-    Variables that no rule recognises show in the data: where at least ``min_variants`` wordings differ only in one
-    word, that word becomes a wildcard.
+    Args:
+        min_variants: Where so many wordings differ only in one word, that word becomes a wildcard.
+        min_hosts: To so many different statements of a place or time a clause must be attached to be an addition.
     """
     texts = messages.where("message IS NOT NULL").groupBy("message").agg(F.count("*").alias("occurrences"))
-    texts = checkpoint(texts.withColumn("wording", wording("message")))
+    texts = checkpoint(texts.withColumn("clauses", clauses_of("message")))
+    wordings = checkpoint(_separate_additions(texts.select("clauses").distinct(), min_hosts))
+    templates = _with_wildcards(wordings, min_variants)
+    return salted_join(texts, templates, ["clauses"]).select("message", "occurrences", "template", "additions")
+
+
+def summarize_templates(assigned: DataFrame) -> DataFrame:
+    """One row per template of the ``kind`` notice or addition: its ``texts``, ``occurrences`` and commonest text."""
+    parts = F.posexplode(F.array_prepend("additions", F.col("template"))).alias("place", "template")
+    kind = F.when(F.col("place") == 0, "notice").otherwise("addition")
+    return (
+        assigned.select("message", "occurrences", parts)
+        .groupBy(kind.alias("kind"), "template")
+        .agg(
+            F.count("*").alias("texts"),
+            F.sum("occurrences").alias("occurrences"),
+            F.max(F.struct("occurrences", "message"))["message"].alias("example"),
+        )
+    )
+
+
+def _combined(hashes: Column) -> Column:
+    """Combining hashes by XOR lets any one be taken out again, so leaving out each in turn costs one row apiece."""
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
+
+
+def _separate_additions(forms: DataFrame, min_hosts: int) -> DataFrame:
+    """Divide each list of ``clauses`` into its ``additions`` and its ``wording``.
+
+    An addition names no place or time, has many hosts, and can be left out: some notice also occurs without it.
+    """
+    forms = checkpoint(
+        forms.withColumns(
+            {
+                "whole": _combined(F.transform("clauses", lambda clause: F.xxhash64(clause))),
+                "host": F.xxhash64(F.filter("clauses", lambda clause: clause.rlike(_SAYS_WHERE_OR_WHEN))),
+            }
+        )
+    )
+    uses = forms.select("whole", "host", F.explode("clauses").alias("clause"))
+    uses = uses.where(~F.col("clause").rlike(_SAYS_WHERE_OR_WHEN)).withColumn("rest", F.expr("whole ^ xxhash64(clause)"))
+    known = forms.selectExpr("whole AS rest", "true AS optional").distinct()
+    additions = (
+        salted_join(uses, known, ["rest"], "left")
+        .groupBy("clause")
+        .agg((F.bool_or("optional") & (F.count_distinct("host") >= min_hosts)).alias("added"))
+        .where("added")
+    )
+    found = salted_join(uses, additions, ["clause"]).groupBy("whole").agg(F.collect_set("clause").alias("found"))
+    added = F.coalesce("found", F.array())
+    return forms.join(found, "whole", "left").select(
+        "clauses",
+        F.array_intersect("clauses", added).alias("additions"),
+        F.array_join(F.array_except("clauses", added), " ").alias("wording"),
+    )
+
+
+def _with_wildcards(wordings: DataFrame, min_variants: int) -> DataFrame:
+    """Add the ``template``. Variables that no rule recognises show as many wordings that differ in the same word."""
     words = F.split("wording", " ")
-    # Combining the words' hashes by XOR lets any one be taken out again, so a wording costs one row per word.
-    hashed = texts.select("wording").distinct().where(F.size(words) > 2)
-    hashed = hashed.withColumn("hashes", F.transform(words, lambda word, place: F.xxhash64(place, word)))
+    wordings = wordings.withColumn("wording_id", F.xxhash64("wording"))
     frames = checkpoint(
-        hashed.select(F.xxhash64("wording").alias("wording_id"), "hashes")
-        .withColumn("whole", F.aggregate("hashes", F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(word)))
+        wordings.select("wording_id", "wording")
+        .distinct()
+        .where(F.size(words) > 2)
+        .withColumn("hashes", F.transform(words, lambda word, place: F.xxhash64(place, word)))
+        .withColumn("whole", _combined(F.col("hashes")))
         .selectExpr("wording_id", "whole", "posexplode(hashes) AS (gap, word)")
         .selectExpr("wording_id", "gap", "whole ^ word AS frame")
     )
     shared = frames.groupBy("frame").count().where(F.col("count") >= min_variants)
     gaps = first_per_group(salted_join(frames, shared, ["frame"]), ["wording_id"], [-F.col("count"), "gap"])
     template = F.transform(words, lambda word, place: F.when(place == F.col("gap"), _WILDCARD).otherwise(word))
-    return salted_join(texts.withColumn("wording_id", F.xxhash64("wording")), gaps, ["wording_id"], "left").select(
-        "message", "occurrences", F.array_join(template, " ").alias("template")
-    )
-
-
-def summarize_templates(assigned: DataFrame) -> DataFrame:
-    """One row per template: how many distinct ``texts`` and ``occurrences`` it covers, and the commonest as example."""
-    return assigned.groupBy("template").agg(
-        F.count("*").alias("texts"),
-        F.sum("occurrences").alias("occurrences"),
-        F.max(F.struct("occurrences", "message"))["message"].alias("example"),
-    )
+    return salted_join(wordings, gaps, ["wording_id"], "left").withColumn("template", F.array_join(template, " "))

@@ -13,12 +13,13 @@ from porchlight.plans.models.matches import score_addresses
 from porchlight.plans.models.phases import predict_phases
 from porchlight.plans.models.templates import assign_templates
 from porchlight.schemas import ADDRESSES, FLAG, record
+from porchlight.sources.dataset import Dataset
 from tests.support import address, frame, read_table, run_sql, values
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
-def folder(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def test_phases_of_held_out_notices(spark, folder):
@@ -66,9 +67,20 @@ def test_durations_beat_the_mean_on_held_out_spells(spark, folder):
 
 def test_a_few_templates_cover_all_notices(spark, folder):
     templates = models.notice_template_discovery(spark, folder).collect()
+    notices = [row for row in templates if row.kind == "notice"]
     messages = run_sql(folder, "parse_messages")["message"]
-    assert sum(row.occurrences for row in templates) == len(messages) - messages.null_count
+    assert sum(row.occurrences for row in notices) == len(messages) - messages.null_count
     assert 10 <= len(templates) <= 40
+    assert all("<reference>" in row.template for row in notices if "Ref N" in row.example)
+    assert {"Dear customer,", "Keep fridge doors shut."} <= {row.template for row in templates if row.kind == "addition"}
+
+
+def test_a_template_holds_notices_of_one_phase(spark, folder):
+    labelled = Dataset(spark, folder).table("message_labels").dropna()
+    pairs = values(labelled.join(assign_templates(labelled), "message"), "template", "phase")
+    commonest = {template: count for (template, _), count in reversed(pairs.most_common())}
+    assert sum(commonest.values()) >= 0.94 * pairs.total()
+    assert sum(sorted(commonest.values())[-25:]) >= 0.85 * pairs.total()
 
 
 @pytest.mark.parametrize(
@@ -94,14 +106,24 @@ def test_a_single_class_is_always_predicted(spark):
         assert values(score_addresses(rows, rows), "score") == {(float(matched),): 3}
 
 
-def test_templates_ignore_greetings_and_find_unmarked_variables(spark):
-    off, back = "Power is off in <place> until <time> on <date>.", "Power is back in <place> since <time>."
+def test_templates_keep_every_clause_and_set_additions_apart(spark):
+    bodies = {
+        "Power is off in Alder until 10:00. Ref N123.": "Power is off in <place> until <time>. Ref <reference>.",
+        "Power is back in St. Peña Cove since 9:30\xa0on 12/10.": "Power is back in <place> since <time> on <date>.",
+        "Crews are out near O'Birch.": "Crews are out near <place>.",
+    }
+    advice = ("Dear customer,", "Keep fridge doors shut.")
     expected = {
-        "Power is off in Alder until 10:00 on 1/9. Ref N123.": off,
-        "Dear customer, Power is off in St. Peña Cove until 9:30\xa0on 12/10. Keep fridge doors shut.": off,
-        "Update: Power is back in O'Birch since 11:00.": back,
-        "Call 555 for help": "Call <number> for help",
-        **{f"Crews wait for {need}": "Crews wait for <*>" for need in ("dawn", "calm", "parts", "fuel", "access")},
+        **{body: (template, ()) for body, template in bodies.items()},
+        **{f"{advice[0]} {body}": (template, advice[:1]) for body, template in bodies.items()},
+        **{f"{advice[0]} {body} {advice[1]} {advice[1]}": (template, advice) for body, template in bodies.items()},
+        "Power is off. Next update at 10:00.": ("Power is off. Next update at <time>.", ()),
+        "Power has been restored. Next update at 11:00.": ("Power has been restored. Next update at <time>.", ()),
+        "The shutoff is cancelled. Next update at 12:00.": ("The shutoff is cancelled. Next update at <time>.", ()),
+        "Next update at 13:00.": ("Next update at <time>.", ()),
+        "Call 555 for help": ("Call <number> for help", ()),
+        **{f"Crews wait for {need}": ("Crews wait for <*>", ()) for need in ("dawn", "calm", "parts", "fuel", "access")},
     }
-    assigned = assign_templates(frame(spark, list(zip([*expected, *expected, None])), "message string"))
-    assert set(values(assigned)) == {(message, 2, template) for message, template in expected.items()}
+    assigned = assign_templates(frame(spark, list(zip([*expected, *expected, None])), "message string")).collect()
+    assert {row.message: (row.template, tuple(row.additions)) for row in assigned} == expected
+    assert [row.occurrences for row in assigned] == [2] * len(expected)
