@@ -1,14 +1,17 @@
 """Graph algorithms as loops of joins and aggregates. Each runs until it is done; none has a limit on its passes."""
 
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.joins import directory_join, measure_spread, salted_join
+from porchlight.operators.joins import measure_spread, salted_join
 from porchlight.sources.scratch import checkpoint, stage
 
 _MAX_UNION_WIDTH = 16
+_EDGES_PER_FOLDER = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,27 +49,64 @@ def _shuffled(node: str, seed: int) -> Column:
 
 
 def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Breadth-first search: each ``node`` that can be reached and its fewest ``hops`` from any start.
+    """Each ``node`` that can be reached and its fewest ``hops`` from any start.
 
-    ``starts`` has the column ``node``; ``edges`` lead from ``node`` to ``other``.
+    ``starts`` has the column ``node``; ``edges`` lead from ``node`` to ``other``. Each pass follows the edges of the nodes
+    that have just come closer, and reads only the folders that hold those edges. Along unbranched chains it also adds
+    shortcuts of twice the length, so a chain of n edges takes about log2(n) passes.
     """
-    first = checkpoint(starts.select("node").distinct().withColumn("hops", F.lit(0)))
+    first = stage(starts.select("node").distinct().withColumn("hops", F.lit(0)))
     # No shortest path leads into a start. Without those edges the loop never needs to read the starts again.
-    edges = checkpoint(
-        salted_join(checkpoint(edges.distinct()), first.selectExpr("node AS other"), ["other"], "left_anti")
-    )
-    frontier, reached, hops = first, [], 0
-    while True:
-        hops += 1
-        onward = directory_join(edges, frontier, ["node"], "left_semi").selectExpr("other AS node").distinct()
+    edges = stage(edges.select("node", "other").where("node != other").distinct())
+    edges = stage(edges.join(first.selectExpr("node AS other"), "other", "left_anti"))
+    folder = F.pmod(F.xxhash64("node"), F.lit(1 + edges.count() // _EDGES_PER_FOLDER))
+
+    def filed(rows: DataFrame) -> DataFrame:
+        return stage(rows.withColumn("folder", folder).hint("rebalance", "folder"), partition_by=["folder"])
+
+    steps = filed(edges).selectExpr("node", "other", "1 AS length", "folder")
+    shortcuts, frontier, reached = _shortcuts(edges, filed), first, []
+    while folders := [number for (number,) in frontier.select(folder).distinct().collect()]:
+        offers = steps.where(F.col("folder").isin(folders)).join(frontier, "node")
+        offers = offers.groupBy(F.col("other").alias("node")).agg(F.expr("min(hops + length) AS hops"))
         if reached:
-            onward = onward.join(_union(reached), "node", "left_anti")
-        frontier = checkpoint(onward.withColumn("hops", F.lit(hops)))
-        if frontier.isEmpty():
-            return _union([first, *reached])
+            known = _union(reached).selectExpr("node AS known", "hops AS known_hops")
+            offers = offers.join(known, F.expr("node = known AND known_hops <= hops"), "left_anti")
+        frontier = stage(offers)
         if len(reached) == _MAX_UNION_WIDTH:
-            reached = [checkpoint(_union(reached).hint("rebalance"))]
+            reached = [stage(_fewest_hops(reached))]
         reached.append(frontier)
+        steps = _union([steps, *islice(shortcuts, 1)])
+    return _fewest_hops([first, *reached])
+
+
+def _fewest_hops(found: list[DataFrame]) -> DataFrame:
+    return _union(found).groupBy("node").agg(F.min("hops").alias("hops"))
+
+
+def _shortcuts(edges: DataFrame, filed: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """Ever longer walks that have no choice but to go on or to turn back.
+
+    A walk leaves ``node`` for ``via`` and in the end goes from ``last`` to ``other``. Each edge begins at most one walk
+    of any length, and two walks that overlap in an edge make the next.
+    """
+    ends = F.array(F.min("other"), F.max("other")).alias("exits")
+    exits = edges.groupBy("node").agg(F.count("*").alias("degree"), ends).withColumnRenamed("node", "other")
+    walks = (
+        edges.join(stage(exits.where("degree <= 2")), "other")
+        .withColumn("onward", F.array_except("exits", F.array("node")))
+        .where("size(onward) = 1")
+        .selectExpr("node", "other AS via", "other AS last", "onward[0] AS other")
+    )
+    length, earlier = 2, None
+    while remaining := (walks := filed(walks)).count():
+        # Only walks that circle a ring never end, and no ring is longer than there are walks.
+        if remaining == earlier and length > remaining:
+            return
+        yield walks.selectExpr("node", "other", f"{length} AS length", "folder")
+        onward = walks.selectExpr("node AS last", "via AS other", "last AS new_last", "other AS new_other")
+        walks = walks.join(onward, ["last", "other"]).selectExpr("node", "via", "new_last AS last", "new_other AS other")
+        length, earlier = 2 * length - 1, remaining
 
 
 def irredundant_cover(pairs: DataFrame) -> DataFrame:

@@ -1,14 +1,12 @@
-"""The most similar text by the Jaccard index of three-character substrings, found with a MinHash forest.
+"""The most similar text by the Jaccard index of three-character substrings, found exactly and without all pairs.
 
-Texts meet only in buckets that agree on several min-hashes. A crowded bucket is split by further min-hashes until
-its parts are small (Bawa, Condie and Ganesan, "LSH Forest", 2005), so a mass of near-copies never leads to all
-pairs. Every reported similarity is computed exactly; only the choice of pairs to look at is probabilistic.
+Two texts that reach the threshold share most of their substrings, so the rarest one that they share is among the first
+few of either. A crowded bucket is therefore split by those few, and its parts again by the rarest that remain. Each pair
+follows its own shared substrings down to a small bucket, so it meets whatever the size of the crowd.
 """
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,30 +16,27 @@ from porchlight.session import shuffle_partitions
 from porchlight.sources.scratch import checkpoint, stage
 
 _GRAM = 3
-_FEW_PAIRS = 2_000
+_MEMBER = ("bucket", "block", "text", "target_id", "size")
 
 
-def most_similar(
-    probes: DataFrame, targets: DataFrame, threshold: float, trees: int = 20, depth: int = 6, capacity: int = 24
-) -> DataFrame:
-    """For each distinct ``block`` and ``text`` of ``probes``: the best ``target_id`` found, and its ``similarity``.
+def most_similar(probes: DataFrame, targets: DataFrame, threshold: float, capacity: int = 24) -> DataFrame:
+    """For each distinct ``block`` and ``text`` of ``probes``: a ``target_id`` with the greatest ``similarity``.
 
     Args:
-        probes, targets: Rows of ``block`` and ASCII ``text``; targets also have ``target_id``. Only texts of the
-            same block are compared.
-        threshold: The least similarity that is reported.
-        trees, depth: A pair of similarity s meets with chance 1 - (1 - s**depth)**trees: 99.8% at 0.8 by default.
-        capacity: How many targets a bucket may hold before it is split, unless it makes few pairs anyway.
+        probes, targets: Rows of ``block`` and ``text``; targets also have ``target_id``. Only texts of the same block
+            are compared.
+        threshold: The least similarity that is reported; above 0.
+        capacity: How many targets a bucket may hold before it is split. It changes the work, never a similarity.
     """
-    # Texts with the same substrings are interchangeable, and no hash could ever part them.
+    # Texts with the same substrings are interchangeable.
     targets = checkpoint(first_per_group(_with_grams(targets), ["block", "grams"], ["target_id"]))
     probes = checkpoint(_with_grams(probes.select("block", "text").distinct()))
     probes = checkpoint(salted_join(probes, targets.drop("text"), ["block", "grams"], "left"))
     equal = probes.where("target_id IS NOT NULL").selectExpr("block", "text", "target_id", "1D AS similarity")
 
-    texts = targets.unionByName(probes.where("target_id IS NULL")).withColumn("size", F.size("grams")).drop("grams")
+    texts = targets.unionByName(probes.where("target_id IS NULL")).withColumn("size", F.size("grams"))
     pairs = (
-        _meetings(texts, trees, depth, capacity)
+        _meetings(texts, threshold, capacity)
         .where(F.least("size", "target.size") / F.greatest("size", "target.size") >= threshold)
         .selectExpr("block", "text", "target.target_id", "target.text AS other", "size + target.size AS sizes")
         .distinct()
@@ -62,21 +57,20 @@ def _with_grams(texts: DataFrame) -> DataFrame:
     return texts.where(F.length("text") >= _GRAM).withColumn("grams", F.sort_array(F.array_distinct(_grams("text"))))
 
 
-def _meetings(texts: DataFrame, trees: int, depth: int, capacity: int) -> DataFrame:
-    """Pair each text without a ``target_id`` with every ``target`` in its final buckets."""
-    # Each text is about to become many rows, which Spark cannot foresee when it sizes the partitions.
-    texts = texts.repartition(shuffle_partitions(texts.sparkSession), "block", "text")
-    planted = texts.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-    level = _sift(_descend(planted.withColumn("bucket", F.xxhash64("block", "tree")).drop("tree"), depth), capacity)
+def _meetings(texts: DataFrame, threshold: float, capacity: int) -> DataFrame:
+    """Pair each text without a ``target_id`` with every ``target`` in its final buckets.
+
+    In a bucket, ``grams`` are the substrings that a text may still share, and ``needed`` is how many of them it must.
+    """
+    needed = F.ceil(F.round(F.col("size") * threshold, 9)).cast("int")
+    level = _sift(texts.withColumns({"bucket": F.xxhash64("block"), "needed": needed}), capacity)
     settled = [level.where("NOT crowded")]
     while not (crowds := level.where("crowded")).isEmpty():
-        if len(settled) == 1:
-            settled.append(_sift(_by_substring(crowds), capacity).where("NOT crowded"))
-        # Of the targets that share only a crowd's common part with a text, the shortest is the most similar.
-        shortest = first_per_group(crowds.where("target_id IS NOT NULL"), ["bucket"], ["size", "target_id"])
-        further = max(2, depth // 2)
-        level, depth = _sift(_descend(crowds.drop("crowded"), further), capacity), depth + further
-        settled += [crowds.where("target_id IS NULL"), shortest, level.where("NOT crowded")]
+        # Of the targets that share nothing further with a text, the shortest is the most similar.
+        sated = crowds.where("needed <= 0")
+        shortest = first_per_group(sated.where("target_id IS NOT NULL"), ["bucket"], ["size", "target_id"])
+        level = _sift(_split(crowds), capacity)
+        settled += [sated.where("target_id IS NULL"), shortest, level.where("NOT crowded")]
 
     rows = reduce(DataFrame.unionByName, settled)
     place = ["bucket", "block"]
@@ -87,37 +81,27 @@ def _meetings(texts: DataFrame, trees: int, depth: int, capacity: int) -> DataFr
 def _sift(texts: DataFrame, capacity: int) -> DataFrame:
     """The texts in buckets that hold both targets and others, with whether their bucket is ``crowded``."""
     texts, targets = checkpoint(texts), F.count("target_id")
-    pairs = targets.cast("double") * F.count_if(F.isnull("target_id"))
-    crowded = F.when(pairs > 0, (targets > capacity) & (pairs > _FEW_PAIRS))
+    crowded = F.when(targets.between(1, F.count("*") - 1), targets > capacity)
     mixed = texts.groupBy("bucket").agg(crowded.alias("crowded")).where("crowded IS NOT NULL")
     return stage(salted_join(texts, mixed, ["bucket"]))
 
 
-def _by_substring(crowds: DataFrame) -> DataFrame:
-    """One bucket per substring. Within a crowd a few rare substrings decide, and min-hashes seldom fall on those."""
-    texts = crowds.drop("bucket", "crowded").distinct().withColumn("gram", F.explode(F.array_distinct(_grams("text"))))
-    return texts.withColumn("bucket", F.xxhash64("block", "gram")).drop("gram")
-
-
-def _descend(texts: DataFrame, hashes: int) -> DataFrame:
-    """Move each text to a sub-bucket, chosen by min-hashes that are seeded by its present bucket."""
-
-    def scramble(values: np.ndarray) -> np.ndarray:
-        # The finishing step of the SplitMix64 generator.
-        values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return values ^ (values >> np.uint64(31))
-
-    @F.pandas_udf("long")
-    def sub_bucket(text: pd.Series, bucket: pd.Series) -> pd.Series:
-        counts = text.str.len().to_numpy() - (_GRAM - 1)
-        owners = np.repeat(np.arange(len(text)), counts)
-        places = np.arange(len(owners)) + (_GRAM - 1) * owners
-        letters = np.frombuffer("".join(text).encode("ascii"), np.uint8).astype(np.uint64)
-        grams = sum(letters[places + offset] << np.uint64(8 * offset) for offset in range(_GRAM))
-        path, starts = bucket.to_numpy().view(np.uint64), np.cumsum(counts) - counts
-        for _ in range(hashes):
-            path = np.minimum.reduceat(scramble(grams ^ path[owners]), starts)
-        return pd.Series(path.view(np.int64))
-
-    return texts.withColumn("bucket", sub_bucket("text", "bucket"))
+def _split(crowds: DataFrame) -> DataFrame:
+    """Copy each text to a sub-bucket for every substring that can be the rarest one that it shares in its bucket."""
+    # Each text is about to become many rows, which Spark cannot foresee when it sizes the partitions.
+    crowds = crowds.repartition(shuffle_partitions(crowds.sparkSession), "bucket", "text")
+    held = crowds.select(*_MEMBER, "needed", F.explode("grams").alias("gram"))
+    pairs = F.count("target_id").cast("double") * F.count_if(F.isnull("target_id"))
+    rarity = held.groupBy("bucket", "gram").agg(pairs.alias("pairs"))
+    parts = (
+        salted_join(held, rarity, ["bucket", "gram"])
+        .groupBy(*_MEMBER, "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("pairs", "gram"))).alias("ranked"))
+        .selectExpr("*", "posexplode(slice(ranked, 1, size(ranked) - needed + 1)) AS (skipped, first)")
+        .where("first.pairs > 0")
+        .withColumn("bucket", F.xxhash64("bucket", "first.gram"))
+        .selectExpr(*_MEMBER, "needed - 1 AS needed", "slice(ranked.gram, skipped + 2, size(ranked)) AS grams")
+    )
+    # Of targets with the same substrings left, only the shortest can be the best. That dissolves a crowd of near-copies.
+    parts = parts.withColumn("probe", F.when(F.isnull("target_id"), F.col("text")))
+    return first_per_group(parts, ["bucket", "grams", "probe"], ["size", "target_id"]).drop("probe")

@@ -10,13 +10,16 @@ from porchlight.plans.accounts.table import cached_premises
 from porchlight.plans.addresses.cities import in_cities
 
 
-def link_by_text(addresses: DataFrame, accounts: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Each address with the premise of its city whose address is most similar; null below ``threshold``."""
+def link_by_text(addresses: DataFrame, accounts: DataFrame, threshold: float = 0.8, capacity: int = 24) -> DataFrame:
+    """Each address with the premise of its city whose address is most similar; null below ``threshold``.
+
+    ``capacity`` is how many premises an address is compared with at once. It does not affect the similarities found.
+    """
     block = fold("city").alias("block")
     premises = in_cities(cached_premises(accounts, "address", "city"))
     targets = premises.select(block, _plain("address").alias("text"), F.col("premise_id").alias("target_id"))
     probes = addresses.select("address_id", block, _plain("full_address").alias("text"))
-    links = most_similar(probes.where("block != ''"), targets, threshold)
+    links = most_similar(probes.where("block != ''"), targets, threshold, capacity)
     return salted_join(probes, links, ["block", "text"], "left").selectExpr(
         "address_id", "target_id AS premise_id", "similarity"
     )

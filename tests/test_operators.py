@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from porchlight.operators import joins
+from porchlight.operators import graphs, joins
 from porchlight.operators.graphs import connected_components, hops_from, irredundant_cover
 from porchlight.operators.groups import fill_buckets, first_per_group, last_per_group
 from porchlight.operators.joins import directory_join, salted_join
@@ -17,6 +17,7 @@ from porchlight.operators.numbering import number_rows, number_within
 from porchlight.operators.runs import collapse_runs
 from porchlight.operators.similarity import most_similar
 from porchlight.operators.spelling import closest_entries
+from porchlight.sources.scratch import stage
 from tests import brute_force
 from tests.support import frame, values
 
@@ -125,6 +126,18 @@ def test_hops_along_a_long_chain_with_cycles_and_shortcuts(spark):
     assert values(reached) == Counter(brute_force.hops({0, 30, 99}, neighbours).items())
 
 
+def test_hops_down_a_long_street_and_around_a_ring_take_few_passes(spark, monkeypatch):
+    street = [(node, node + step) for node in range(1, 1000) for step in (-1, 1)]
+    ring = [(2000 + node, 2000 + (node + 1) % 37) for node in range(37)]
+    edges, written = [*street, *ring, (3000, 2005)], []
+    neighbours = {node: [other for source, other in edges if source == node] for node, _ in edges}
+    monkeypatch.setattr(graphs, "_EDGES_PER_FOLDER", 1000)
+    monkeypatch.setattr(graphs, "stage", lambda rows, **options: written.append(rows) or stage(rows, **options))
+    reached = hops_from(frame(spark, [(1,), (3000,)], "node int"), frame(spark, edges, "node int, other int"))
+    assert values(reached) == Counter(brute_force.hops({1, 3000}, neighbours).items())
+    assert len(written) < 35
+
+
 def test_cover_of_a_ring_identical_sets_and_a_shared_element(spark):
     draw = Random(8)
     pairs = {(set_id, (set_id + step) % 90) for set_id in range(90) for step in range(3)}
@@ -184,16 +197,18 @@ def test_closest_entries_count_code_points(spark):
     ],
     ids=["flats", "boilerplate"],
 )
-def test_most_similar_finds_the_best_among_a_crowd_of_near_copies(spark, pattern):
+@pytest.mark.parametrize(("crowd", "capacity"), [(100, 2), (3000, 24)])
+def test_most_similar_finds_the_best_among_a_crowd_of_near_copies(spark, pattern, crowd, capacity):
     draw = Random(34)
-    numbers = draw.sample(range(1, 99_999), 3300)
+    numbers = draw.sample(range(1, 99_999), crowd + 300)
     flats = [pattern.format(number=number, name="".join(draw.choices("AEIOBDKLMNRS", k=7))) for number in numbers]
-    targets = [*flats[:3000], "ABABAB", "ABABABAB", "AB"]
-    probes = [*flats[2990:], "BABABA", "AB", "NOTHING ALIKE"]
+    targets = [*flats[:crowd], "ABABAB", "ABABABAB", "AB"]
+    probes = [*flats[crowd - 10 :], "BABABA", "AB", "NOTHING ALIKE"]
     found = most_similar(
         frame(spark, [("city", text) for text in probes] + [("other", flats[0])], "block string, text string"),
         frame(spark, [("city", text, n) for n, text in enumerate(targets)], "block string, text string, target_id int"),
         threshold=0.8,
+        capacity=capacity,
     )
     links = list(values(found, "block", "text", "target_id", "similarity").elements())
 
@@ -204,4 +219,4 @@ def test_most_similar_finds_the_best_among_a_crowd_of_near_copies(spark, pattern
     for block, text, target, similarity in links:
         assert block == "city" and similarity == scores[text][target] >= 0.8
     best = sum(similarity == max(scores[text]) for _, text, _, similarity in links)
-    assert best >= 0.95 * sum(max(row) >= 0.8 for row in scores.values())
+    assert best == sum(max(row) >= 0.8 for row in scores.values())
