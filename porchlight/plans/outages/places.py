@@ -26,12 +26,12 @@ _FORWARD = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def export_map(worklist: DataFrame, store: Store) -> MapLayers:
-    """Replace the store's map layers by the addresses that have a usable point, and set the others aside."""
+    """Replace the layers in the store's folder ``status_map`` by the addresses with a usable point; set others aside."""
     rows = worklist.withColumn("city_key", F.when(has_text("city"), fold("city")).otherwise("UNKNOWN"))
-    layers = MapLayers(store.spark, f"{store.folder}/status_map", FEATURES, key=("object_id",))
+    layers = MapLayers(store.spark, f"{store.folder}/status_map", FEATURES)
     together(
         store.spark,
-        lambda: layers.overwrite(rows.where(has_usable_point())),
+        lambda: layers.replace(rows.where(has_usable_point())),
         lambda: store.table("unmapped_addresses", FEATURES).overwrite(rows.where(~has_usable_point())),
     )
     return layers

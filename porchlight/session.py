@@ -8,8 +8,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# JSON allows an object to repeat a key, and the last value counts. Spark takes that choice from the session only.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 _SETTINGS = {
+    REPEATED_JSON_KEYS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     # A job compiles a few hundred stages, and loops and streams repeat theirs. The default cache holds only 100.
@@ -22,9 +25,16 @@ _SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. Without ``master``, the one given to spark-submit applies."""
+    """Start a session, or join the running one. Without ``master``, the one given to spark-submit applies.
+
+    Unless told otherwise, a local session shuffles into as many partitions as it has cores, since every partition of a
+    stream's state writes files in every batch.
+    """
     builder = SparkSession.builder.appName("porchlight").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

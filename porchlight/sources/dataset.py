@@ -47,7 +47,7 @@ class Dataset:
 
     def calls(self, kind: LookupKind) -> DataFrame:
         """A lookup's log without the bodies."""
-        return self._logged(kind).drop("body")
+        return self.raw_log(kind).drop("body")
 
     def log(self, kind: LookupKind) -> DataFrame:
         """A lookup's log, ready for parsing.
@@ -55,12 +55,13 @@ class Dataset:
         Parsing costs far more than reading, so a log with too few file splits to occupy half the cores is spread
         over all of them first. A large log is never shuffled here.
         """
-        rows = self._logged(kind)
+        rows = self.raw_log(kind)
         cores = self.spark.sparkContext.defaultParallelism
         if 2 * rows.rdd.getNumPartitions() > cores:
             return rows
         return rows.repartition(cores, "response_id", "_metadata.row_index")
 
-    def _logged(self, kind: LookupKind) -> DataFrame:
+    def raw_log(self, kind: LookupKind) -> DataFrame:
+        """A lookup's log as it lies in its files, for jobs that discard most bodies before they parse any."""
         rows = self.table(kind.log_table)
         return rows.where(F.col("fetched_at") < stamp(self.fetched_before)) if self.fetched_before else rows

@@ -18,10 +18,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """How many files and folders lie directly in a folder; 0 if it is missing."""
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders that lie directly in a folder; none if it is missing or a file."""
     system, location = _locate(spark, folder)
-    return len(system.listStatus(location)) if system.exists(location) else 0
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.isDirectory(location) else []
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,42 +1,54 @@
 """Map layers: line-delimited GeoJSON points, in one folder per city."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from porchlight.schemas import DEGREES, TEXT, record
 from porchlight.session import shuffle_partitions
-from porchlight.sources.tables import StoredTable
+from porchlight.sources import files
 
 _PLACE = ("city_key", "longitude", "latitude")
 
 
 @dataclass(frozen=True)
-class MapLayers(StoredTable):
-    """A stored table whose files are GeoJSON features, so a new export replaces the old one in a single step.
+class MapLayers:
+    """The features under ``path``, which always holds the newest export and nothing else.
 
-    The schema holds ``city_key``, ``longitude`` and ``latitude``; its other columns become a feature's properties.
+    The schema holds ``city_key``, ``longitude`` and ``latitude``; its other columns become a feature's properties, of
+    which the first identifies it.
     """
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write an export beside ``path`` and, once it is complete, swap it in. The one before goes to ``PATH_earlier``."""
+        properties, export = self._properties().names, uuid4().hex
         # Ranges gather each small city into one file and still split a large one over many tasks.
-        features = rows.repartitionByRange(shuffle_partitions(self.spark), "city_key", *self.key).select(
+        features = rows.repartitionByRange(shuffle_partitions(self.spark), "city_key", properties[0]).select(
             F.lit("Feature").alias("type"),
             F.expr("named_struct('type', 'Point', 'coordinates', array(longitude, latitude))").alias("geometry"),
-            F.struct(*self._properties().names).alias("properties"),
+            F.struct(*properties).alias("properties"),
             "city_key",
             _folder_name(F.col("city_key")).alias("city"),
         )
-        features.write.partitionBy("city").json(path, ignoreNullFields=False)
+        features.write.partitionBy("city").json(f"{self.path}_drafts/{export}", ignoreNullFields=False)
+        if files.exists(self.spark, self.path):
+            files.move(self.spark, self.path, f"{self.path}_earlier/{export}")
+        files.move(self.spark, f"{self.path}_drafts/{export}", self.path)
 
-    def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The features as rows again."""
         point = record(type=TEXT, coordinates=ArrayType(DEGREES))
         feature = record(type=TEXT, geometry=point, properties=self._properties(), city_key=TEXT)
-        features = self.spark.read.json(paths, feature, mode="FAILFAST", recursiveFileLookup=True)
+        features = self.spark.read.json(self.path, feature, mode="FAILFAST", recursiveFileLookup=True)
         place = ("city_key", "geometry.coordinates[0] AS longitude", "geometry.coordinates[1] AS latitude")
-        return features.selectExpr("properties.*", *place).select(schema.names)
+        return features.selectExpr("properties.*", *place).select(self.schema.names)
 
     def _properties(self) -> StructType:
         return StructType([item for item in self.schema if item.name not in _PLACE])

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -27,9 +28,9 @@ class Store:
         """A store inside this one, for what belongs to a single run."""
         return Store(self.spark, f"{self.folder}/runs/{run_time:%Y%m%dT%H%M%S}")
 
-    def table(self, name: str, schema: StructType, *key: str) -> StoredTable:
-        """Any table of the store."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def table(self, name: str, schema: StructType, *key: str, **options: Any) -> StoredTable:
+        """Any table of the store. The options are further attributes of ``StoredTable``."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, **options)
 
     @property
     def addresses(self) -> StoredTable:
@@ -44,7 +45,7 @@ class Store:
     @property
     def accounts(self) -> StoredTable:
         """The discovered premises with their current status."""
-        return self.table("accounts", schemas.ACCOUNTS, "object_id")
+        return self.table("accounts", schemas.ACCOUNTS, "object_id", amendable=("premise_id", "status", "changed_at"))
 
     @property
     def dead_letters(self) -> StoredTable:

@@ -9,6 +9,7 @@ result of the faster. Nothing is ever deleted.
 import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from porchlight.operators.groups import last_per_group
+from porchlight.operators.joins import salted_join
 from porchlight.schemas import FLAG, INT, record
 from porchlight.sources import files
 
@@ -48,6 +50,7 @@ class _Version:
     number: int = 0
     parts: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    amendments: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
 
@@ -57,7 +60,11 @@ class StoredTable:
 
     Attributes:
         key: Non-null columns that identify a row, as ``upsert`` needs them.
-        max_patches: How many upserts may pile up before they are folded into the table.
+        max_patches: How many small writes may pile up before some of them are merged.
+        partition_by: Columns of the key whose values get folders of their own, so that readers can skip them.
+        amendable: The column by which ``amend`` finds rows, followed by those that it sets.
+        combine: Reduces rows to fewer of the same schema, as summing per key does. It is applied on reading, so
+            appending a row merges it into the stored ones without looking at them.
     """
 
     spark: SparkSession
@@ -65,6 +72,9 @@ class StoredTable:
     schema: StructType
     key: tuple[str, ...] = ()
     max_patches: int = 16
+    partition_by: tuple[str, ...] = ()
+    amendable: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -77,7 +87,7 @@ class StoredTable:
     def folders_in_use(self) -> list[str]:
         """The folders behind the current version. Others under ``data`` only serve readers of older versions."""
         version = self._current()
-        return self._paths(version.parts + version.patches)
+        return self._paths(version.parts + version.patches + version.amendments)
 
     def create(self, rows: DataFrame | None = None) -> "StoredTable":
         """Create the table, empty or with its first rows, unless it exists."""
@@ -90,24 +100,30 @@ class StoredTable:
     def overwrite(self, rows: DataFrame) -> "StoredTable":
         """Replace the contents."""
         part = self._write(rows)
-        return self._commit(lambda version: replace(version, parts=[part], patches=[], batches={}))
+        return self._commit(lambda _: _Version(parts=[part]))
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> "StoredTable":
         """Replace the contents by a function of them."""
-        return self._commit(
-            lambda version: replace(version, parts=[self._write(change(self._rows(version)))], patches=[])
-        )
+        return self._commit(lambda version: self._rewritten(version, change(self._rows(version))))
 
     def append(self, rows: Rows, batch: Batch | None = None) -> "StoredTable":
         """Add rows without rewriting the stored ones."""
-        return self._commit(
-            lambda version: replace(version, parts=[*version.parts, self._write(self._resolve(rows, version))]), batch
-        )
+
+        def extended(version: _Version) -> _Version:
+            version = self._without_amendments(version)
+            parts = [*version.parts, self._write(self._resolve(rows, version))]
+            return replace(version, parts=self._compact(parts, self._base) if self.combine else parts)
+
+        return self._commit(extended, batch)
 
     def upsert(self, rows: Rows, removed: DataFrame | None = None, batch: Batch | None = None) -> "StoredTable":
-        """Remove the keys in ``removed``, then insert or replace ``rows``, one per key. Only the change is written."""
+        """Remove the keys in ``removed``, then insert or replace ``rows``, one per key.
+
+        Only the change is written. The table is rewritten once its changes have grown as large as it is.
+        """
 
         def patched(version: _Version) -> _Version:
+            version = self._without_amendments(version)
             new = self._resolve(rows, version)
             if not version.parts:
                 return replace(version, parts=[self._write(new)])
@@ -115,14 +131,22 @@ class StoredTable:
             if removed is not None:
                 removals = removed.select(*self.key, F.lit(False).alias("_present"))
                 change = change.unionByName(removals, allowMissingColumns=True)
-            patch = self._store(change.withColumn("_patch", F.lit(len(version.patches))))
-            version = replace(version, patches=[*version.patches, patch])
-            if len(version.patches) <= self.max_patches:
-                return version
-            return replace(version, parts=[self._write(self._rows(version))], patches=[])
+            patches = [*version.patches, self._store(change.withColumn("_patch", F.lit(version.number)))]
+            if len(patches) > self.max_patches and sum(self._sizes(patches)) >= sum(self._sizes(version.parts)):
+                return self._rewritten(version, self._rows(replace(version, patches=patches)))
+            return replace(version, patches=self._compact(patches, self._newest_patches))
 
         return self._commit(patched, batch)
 
+    def amend(self, changes: DataFrame) -> "StoredTable":
+        """Set columns in all rows that match a row of ``changes``, as ``amendable`` says, without reading any."""
+
+        def amended(version: _Version) -> _Version:
+            name = self._store(changes.select(*self.amendable, F.lit(version.number).alias("_patch")))
+            return replace(version, amendments=self._compact([*version.amendments, name], self._newest_amendments))
+
+        return self._commit(amended)
+
     def _commit(self, advance: Callable[[_Version], _Version | None], batch: Batch | None = None) -> "StoredTable":
         for _ in range(_COMMIT_ATTEMPTS):
             current = self._current()
@@ -138,19 +162,53 @@ class StoredTable:
         raise ConcurrentWriteError(f"{self.path} changed during each of {_COMMIT_ATTEMPTS} attempts to write it.")
 
     def _current(self) -> _Version:
-        number = files.count_entries(self.spark, f"{self.path}/versions")
-        if not number:
-            return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, f"{self._version_folder(number)}/{_MANIFEST}")))
+        return self._newest_under(f"{self.path}/versions") or _Version()
+
+    def _newest_under(self, folder: str) -> _Version | None:
+        names = files.entry_names(self.spark, folder)
+        if _MANIFEST in names:
+            return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{_MANIFEST}")))
+        numbered = sorted(filter(str.isdecimal, names), key=int, reverse=True)
+        return next(filter(None, (self._newest_under(f"{folder}/{name}") for name in numbered)), None)
+
+    def _rewritten(self, version: _Version, rows: DataFrame) -> _Version:
+        return _Version(version.number, parts=[self._write(rows)], batches=version.batches)
+
+    def _without_amendments(self, version: _Version) -> _Version:
+        """Amendments must not reach rows that are written after them."""
+        return self._rewritten(version, self._rows(version)) if version.amendments else version
+
+    def _compact(self, names: list[str], merge: Callable[[list[str]], DataFrame]) -> list[str]:
+        """If there are too many folders, merge the newest. One that outweighs all after it is left alone."""
+        if len(names) <= self.max_patches:
+            return names
+        sizes = self._sizes(names)
+        start = next((index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :])), -2)
+        return [*names[:start], self._store(merge(names[start:]))]
 
     def _rows(self, version: _Version) -> DataFrame:
-        rows = self._load(version.parts, self.schema)
-        if not version.patches:
-            return rows
-        patches = self._load(version.patches, record(self.schema, _present=FLAG, _patch=INT))
-        newest = patches if len(version.patches) == 1 else last_per_group(patches, self.key, ["_patch", "_present"])
-        unchanged = rows.join(patches, list(self.key), "left_anti")
-        return newest.where("_present").select(self.schema.names).unionByName(unchanged)
+        rows = self._base(version.parts)
+        if version.patches:
+            unchanged = rows.join(self._load(version.patches, self.schema), list(self.key), "left_anti")
+            rows = self._newest_patches(version.patches).where("_present").select(rows.columns).unionByName(unchanged)
+        if version.amendments:
+            match, *columns = self.amendable
+            changes = self._newest_amendments(version.amendments).select(match, F.struct(*columns).alias("_new"))
+            values = {name: F.nvl2("_new", f"_new.{name}", name) for name in columns}
+            rows = salted_join(rows, changes, [match], "left").withColumns(values).select(self.schema.names)
+        return rows
+
+    def _base(self, names: list[str]) -> DataFrame:
+        rows = self._load(names, self.schema)
+        return self._conform(self.combine(rows)) if self.combine else rows
+
+    def _newest_patches(self, names: list[str]) -> DataFrame:
+        patches = self._load(names, record(self.schema, _present=FLAG, _patch=INT))
+        return patches if len(names) == 1 else last_per_group(patches, self.key, ["_patch", "_present"])
+
+    def _newest_amendments(self, names: list[str]) -> DataFrame:
+        amendments = self._load(names, record(self.schema, _patch=INT)).select(*self.amendable, "_patch")
+        return last_per_group(amendments, self.amendable[:1], ["_patch"])
 
     def _resolve(self, rows: Rows, version: _Version) -> DataFrame:
         return rows(self._rows(version)) if callable(rows) else rows
@@ -158,7 +216,11 @@ class StoredTable:
     def _load(self, names: list[str], schema: StructType) -> DataFrame:
         if not names:
             return no_rows(self.spark, schema)
-        return self._read_files(self._paths(names), schema)
+        reader, paths = self.spark.read.schema(schema), self._paths(names)
+        if not self.partition_by:
+            return reader.parquet(*paths)
+        # Spark finds partition folders under only one root at a time.
+        return reduce(DataFrame.union, (reader.parquet(path).select(schema.names) for path in paths))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
@@ -168,17 +230,16 @@ class StoredTable:
 
     def _store(self, rows: DataFrame) -> str:
         name = uuid4().hex
-        self._write_files(rows, *self._paths([name]))
+        rows.write.partitionBy(*self.partition_by).parquet(*self._paths([name]))
         return name
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
-    def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _sizes(self, names: list[str]) -> list[int]:
+        return [files.size(self.spark, path) for path in self._paths(names)]
 
     def _paths(self, names: list[str]) -> list[str]:
         return [f"{self.path}/data/{name}" for name in names]
 
     def _version_folder(self, number: int) -> str:
-        return f"{self.path}/versions/{number:09d}"
+        """Folders nest by hundreds, each named for the last version it can hold, so no listing is ever long."""
+        lasts = (number - number % span + span - 1 for span in (10_000, 100, 1))
+        return "/".join([self.path, "versions", *(f"{last:09d}" for last in lasts)])

@@ -1,24 +1,23 @@
 """Tables of premises that follow the arriving answers.
 
-State is one row per premise, its newest or earliest response, so there is no watermark: a late row still counts, and
-an older or repeated one changes nothing.
+Only each premise's newest or earliest response is kept, so there is no watermark: a late row still counts, and an older
+or repeated one changes nothing. A batch writes what it changes and reads none of the stored rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.status import says_power_is_off, status_text
+from porchlight.functions.status import status_text
 from porchlight.kinds import PREMISE
 from porchlight.operators.groups import last_per_group
 from porchlight.operators.joins import salted_join
-from porchlight.plans.accounts.table import premise_cities
 from porchlight.plans.matching.candidates import CITY_RULE, keyed_premises, searched_addresses
 from porchlight.plans.responses.bodies import IN_TIME, parse_bodies
 from porchlight.plans.responses.premises import DETAILS, list_premises
-from porchlight.plans.responses.statuses import classify, readings
-from porchlight.schemas import FLAG, INT, LONG, PREMISE_LOG, TEXT, TIME, record
+from porchlight.plans.responses.statuses import classify
+from porchlight.schemas import INT, LONG, PREMISE_LOG, TEXT, TIME, record
 from porchlight.session import together
-from porchlight.sources.scratch import checkpoint, stage
+from porchlight.sources.scratch import checkpoint
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch
 from porchlight.streaming.job import StreamJob
@@ -30,8 +29,6 @@ SIGHTED = record(
     premise_id=TEXT, **dict.fromkeys(DETAILS, TEXT), first_seen_at=TIME, last_seen_at=TIME, response_id=LONG, pos=INT
 )
 DIRECTORY = record(premise_id=TEXT, **dict.fromkeys(_LISTED, TEXT), listed_at=TIME, status=TEXT, status_at=TIME)
-SUPPLY = record(premise_id=TEXT, city_key=TEXT, off=FLAG, fetched_at=TIME)
-BOARD = record(city_key=TEXT, reporting=LONG, power_off=LONG, updated_at=TIME)
 
 
 def refresh_accounts(status_stream: DataFrame, store: Store) -> StreamJob:
@@ -40,17 +37,13 @@ def refresh_accounts(status_stream: DataFrame, store: Store) -> StreamJob:
     newest = last_per_group(answered.select("premise_id", *IN_TIME, "outcome", "message"), ["premise_id"], IN_TIME)
     status = status_text(F.col("outcome"), F.col("message"))
     updates = newest.select("premise_id", status.alias("status"), F.col("fetched_at").alias("changed_at"))
-
-    def apply(changed: DataFrame, _: Batch) -> None:
-        changed = checkpoint(changed)
-        store.accounts.upsert(lambda rows: salted_join(rows.drop("status", "changed_at"), changed, ["premise_id"]))
-
-    return StreamJob(store, "status_refresh", updates, apply, store.accounts.read)
+    accounts = store.accounts
+    return StreamJob(store, "status_refresh", updates, lambda changed, _: accounts.amend(changed), accounts.read)
 
 
 def discover_accounts(premise_stream: DataFrame, addresses: DataFrame, store: Store) -> StreamJob:
     """Grow a table with one row per premise that any answer showed in its address's city, as first sighted."""
-    sighted = store.table("sighted_premises", SIGHTED, "premise_id")
+    sighted = store.table("sighted_premises", SIGHTED, combine=_earliest)
     invalid = store.table("invalid_answers", PREMISE_LOG, "response_id")
     searches = checkpoint(searched_addresses(addresses).select(CITY_RULE).distinct())
 
@@ -58,8 +51,7 @@ def discover_accounts(premise_stream: DataFrame, addresses: DataFrame, store: St
         listed = keyed_premises(answers.select("search_address", *IN_TIME, "items")).where("premise_id IS NOT NULL")
         times = dict.fromkeys(("first_seen_at", "last_seen_at"), F.col("fetched_at"))
         by_search = checkpoint(_earliest(listed.withColumns(times), *CITY_RULE))
-        fresh = stage(_earliest(salted_join(by_search, searches, CITY_RULE)))
-        sighted.upsert(lambda stored: _earliest(stored.join(fresh, "premise_id", "left_semi").unionByName(fresh)))
+        sighted.append(_earliest(salted_join(by_search, searches, CITY_RULE)))
 
     def apply(responses: DataFrame, _: Batch) -> None:
         parsed = checkpoint(responses)
@@ -98,23 +90,3 @@ def keep_directory(premise_stream: DataFrame, status_stream: DataFrame, store: S
     )
     directory = store.table("premise_directory", DIRECTORY, "premise_id")
     return StreamJob(store, "premise_directory", entries, lambda changed, _: directory.upsert(changed), directory.read)
-
-
-def keep_outage_board(status_stream: DataFrame, accounts: DataFrame, store: Store) -> StreamJob:
-    """Keep, per city, how many cached premises have reported and how many of them were last without power."""
-    supply = store.table("premise_supply", SUPPLY, "premise_id")
-    board = store.table("outage_board", BOARD)
-    cities = checkpoint(premise_cities(accounts))
-    states = readings(status_stream).select("premise_id", *IN_TIME, says_power_is_off().alias("off"))
-
-    def apply(changed: DataFrame, _: Batch) -> None:
-        by_city = supply.upsert(cities.join(checkpoint(changed), "premise_id")).read().groupBy("city_key")
-        board.overwrite(
-            by_city.agg(
-                F.count("*").alias("reporting"),
-                F.count_if("off").alias("power_off"),
-                F.max("fetched_at").alias("updated_at"),
-            )
-        )
-
-    return StreamJob(store, "outage_board", last_per_group(states, ["premise_id"], IN_TIME), apply, board.read)

@@ -3,57 +3,75 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.groups import last_per_group
 from porchlight.operators.joins import salted_join
 from porchlight.operators.runs import collapse_runs
 from porchlight.plans.responses.bodies import IN_TIME
 from porchlight.plans.responses.statuses import readings
 from porchlight.schemas import DAY, LONG, TEXT, TIME, record
 from porchlight.sources.daily import DailyLog
-from porchlight.sources.scratch import checkpoint
+from porchlight.sources.scratch import checkpoint, stage
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch, StoredTable
 from porchlight.streaming.job import StreamJob
 
 READINGS = record(response_id=LONG, premise_id=TEXT, fetched_at=TIME, status=TEXT, day=DAY)
-CHANGES = record(response_id=LONG, premise_id=TEXT, fetched_at=TIME, old_status=TEXT, new_status=TEXT)
+CHANGES = record(response_id=LONG, premise_id=TEXT, fetched_at=TIME, old_status=TEXT, new_status=TEXT, day=DAY)
+
+_PREMISE_DAY = ["premise_id", "day"]
 
 
 def alert_on_changes(status_stream: DataFrame, store: Store) -> StreamJob:
     """Keep one alert for each reading whose status differs from the premise's reading before it.
 
-    A late reading can fall between any two others, so readings are kept in daily folders rather than in state. A
-    premise's first reading is stored as a change too, without an old status, but is not an alert.
+    A late reading can fall between any two others, so readings and alerts are kept in daily folders, and the stream's
+    state holds only the days on which each premise has readings. A premise's first reading is stored as a change too,
+    without an old status, but is not an alert.
     """
     history = DailyLog(store.spark, f"{store.folder}/readings", READINGS, ["response_id"])
-    changes = store.table("status_changes", CHANGES, "response_id")
+    changes = store.table("status_changes", CHANGES, "day", "response_id", partition_by=("day",))
 
-    def apply(arrivals: DataFrame, _: Batch) -> None:
-        arrivals = checkpoint(arrivals)
+    def apply(rows: DataFrame, _: Batch) -> None:
+        rows = checkpoint(rows)
+        arrivals = rows.where("days IS NULL").drop("days")
         history.append(history.unseen(arrivals))
-        _revise(changes, history, arrivals)
+        _revise(changes, history, _days_around(arrivals, rows.where("days IS NOT NULL").select("premise_id", "days")))
 
-    stream = readings(status_stream).withColumn("day", F.to_date("fetched_at"))
-    return StreamJob(store, "status_changes", stream, apply, lambda: changes.read().where("old_status IS NOT NULL"))
+    def alerts() -> DataFrame:
+        return changes.read().where("old_status IS NOT NULL").drop("day")
 
+    dated = readings(status_stream).withColumn("day", F.to_date("fetched_at"))
+    calendars = dated.groupBy("premise_id").agg(F.sort_array(F.collect_set("day")).alias("days"))
+    return StreamJob(store, "status_changes", dated.unionByName(calendars, allowMissingColumns=True), apply, alerts)
 
-def _revise(changes: StoredTable, history: DailyLog, arrivals: DataFrame) -> None:
-    """Work out each touched premise's changes again, from its earliest arrival on. Older days are not read."""
-    touched = checkpoint(arrivals.groupBy("premise_id").agg(F.min("fetched_at").alias("since")))
-    first_day = touched.agg(F.to_date(F.min("since"))).first()[0]
-    if first_day is None:
-        return
-    affected = F.col("fetched_at") >= F.col("since")
-    stored = checkpoint(salted_join(changes.read(), touched, ["premise_id"]))
-    recent = salted_join(history.read(lambda day: day >= first_day), touched, ["premise_id"]).where(affected)
-    # The last change before the affected time tells which status stood then.
-    standing = last_per_group(stored.where(~affected), ["premise_id"], IN_TIME)
-    timeline = recent.selectExpr("premise_id", *IN_TIME, "status", "true AS is_new").unionByName(
-        standing.selectExpr("premise_id", *IN_TIME, "new_status AS status", "false AS is_new")
+
+def _days_around(arrivals: DataFrame, calendars: DataFrame) -> DataFrame:
+    """The days to read for each premise, and whether their alerts are to be ``revised``.
+
+    An arrival can change the alerts of its own day and of the premise's next. The day before tells what status stood.
+    """
+    return (
+        arrivals.select(_PREMISE_DAY)
+        .distinct()
+        .join(calendars, "premise_id")
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .selectExpr("premise_id", "get(days, int(array_position(days, day)) - 1 + step) AS day", "step")
+        .where("day IS NOT NULL")
+        .groupBy(_PREMISE_DAY)
+        .agg((F.max("step") >= 0).alias("revised"))
     )
+
+
+def _revise(changes: StoredTable, history: DailyLog, touched: DataFrame) -> None:
+    """Work out the changes of the touched days again. The folders of other days are not read."""
+    touched = stage(touched)
+    days = dict(touched.groupBy("day").agg(F.bool_or("revised")).collect())
+    if not days:
+        return
+    timeline = salted_join(history.read(lambda day: day in days), touched, _PREMISE_DAY)
     current = (
-        collapse_runs(timeline, ["premise_id"], IN_TIME, "status", carry=["is_new"])
+        collapse_runs(timeline, ["premise_id"], IN_TIME, "status", carry=["day", "revised"])
         .selectExpr("first.*", "premise_id", "previous AS old_status", "value AS new_status")
-        .where("is_new")
+        .where("revised")
     )
-    changes.upsert(current, removed=stored.where(affected))
+    stored = changes.read().where(F.col("day").isin([day for day, revised in days.items() if revised]))
+    changes.upsert(current, removed=stored.join(touched.where("revised"), _PREMISE_DAY, "left_semi"))

@@ -1,7 +1,7 @@
 """Watching status lookups fail. A call failed if it brought no well-formed JSON.
 
-Both jobs add new calls to stored counts and then note their ids. If a job stops in between, the replayed batch skips
-the counts, which were stored under its name, and only completes the ids.
+Both jobs append the counts of new calls, which their tables merge with the stored ones, and then note the calls' ids. If
+a job stops in between, the replayed batch skips the counts, which were stored under its name, and completes the ids.
 """
 
 from datetime import timedelta
@@ -34,12 +34,12 @@ def watch_failure_rate(status_stream: DataFrame, store: Store, max_delay: timede
     A call that took longer than ``max_delay`` to reach the log is not counted, but set aside whole in the store's
     folder ``seen_calls/too_late=true``. Unlike a watermark, that test does not depend on the order of arrival.
     """
-    windows = store.table("failure_windows", WINDOWS, "window_start")
+    windows = store.table("failure_windows", WINDOWS, combine=_window_totals)
     seen = DailyLog(store.spark, f"{store.folder}/seen_calls", SEEN, key=["response_id"], group_by=["too_late"])
 
     def apply(arrivals: DataFrame, batch: Batch) -> None:
         unseen = checkpoint(seen.unseen(checkpoint(arrivals)))
-        windows.upsert(lambda stored: _add_to_windows(stored, unseen.where("NOT too_late")), batch=batch)
+        windows.append(_window_totals(_in_windows(unseen.where("NOT too_late"))), batch)
         seen.append(unseen)
 
     too_late = to_micros("logged_at") - to_micros("fetched_at") > max_delay // _MICROSECOND
@@ -54,37 +54,34 @@ def watch_failure_rate(status_stream: DataFrame, store: Store, max_delay: timede
     return StreamJob(store, "failure_windows", calls, apply, windows.read)
 
 
-def _add_to_windows(stored: DataFrame, calls: DataFrame) -> DataFrame:
-    """The windows that new calls fall into, with their totals so far."""
-    earlier = stored.selectExpr("window_start", "calls AS earlier_calls", "failures AS earlier_failures")
-    return (
-        calls.groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
-        .agg(F.count("*").alias("calls"), F.count_if(~F.col("is_json")).alias("failures"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "calls", "failures")
-        .join(earlier, "window_start", "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in ("calls", "failures")})
-        .withColumn("failure_rate", F.col("failures") / F.col("calls"))
+def _in_windows(calls: DataFrame) -> DataFrame:
+    """A row for each call and window that it falls into."""
+    return calls.withColumn("window", F.window("fetched_at", "1 hour", "15 minutes")).selectExpr(
+        "window.start AS window_start", "window.end AS window_end", "1 AS calls", "int(NOT is_json) AS failures"
     )
 
 
+def _window_totals(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("window_start", "window_end").agg(*(F.sum(n).alias(n) for n in ("calls", "failures")))
+    return totals.withColumn("failure_rate", F.col("failures") / F.col("calls"))
+
+
 def watch_retry_loops(
     status_stream: DataFrame, store: Store, gap: timedelta = timedelta(minutes=5), min_failures: int = 3
 ) -> StreamJob:
     """Keep each premise's sessions of failures at most ``gap`` apart; read those with at least ``min_failures``.
 
     Spark's session windows would either drop late failures or emit every session in every batch, and would send all
-    failures of a premise to one task. Here a batch is reduced to short sessions first, and these are merged with the
+    failures of a premise to one task. Here a batch is reduced to short sessions first, and the table joins these to the
     stored ones of the same premise.
     """
-    sessions = store.table("failure_sessions", SESSIONS, "premise_id", "started_at")
-    counted = DailyLog(store.spark, f"{store.folder}/counted_failures", COUNTED, ["response_id"])
     gap_micros = gap // _MICROSECOND
+    sessions = store.table("failure_sessions", SESSIONS, combine=lambda rows: _merge_sessions(rows, gap_micros))
+    counted = DailyLog(store.spark, f"{store.folder}/counted_failures", COUNTED, ["response_id"])
 
     def apply(arrivals: DataFrame, batch: Batch) -> None:
         unseen = checkpoint(counted.unseen(checkpoint(arrivals)))
-        fresh = _short_sessions(unseen, gap_micros)
-        stored = sessions.read().join(fresh.select("premise_id"), "premise_id", "left_semi")
-        sessions.upsert(_merge_sessions(stored.unionByName(fresh), gap_micros), removed=stored, batch=batch)
+        sessions.append(_short_sessions(unseen, gap_micros), batch)
         counted.append(unseen)
 
     failures = (

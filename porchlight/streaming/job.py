@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from porchlight.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch
 
@@ -40,19 +39,8 @@ class StreamJob:
             query.stop()
 
     def _launch(self, **trigger: str | bool) -> StreamingQuery:
-        spark = self.store.spark
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.store.folder}/checkpoints/{self.name}")
-        partitions, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
-        if not is_local(spark) or partitions <= cores:
-            return writer.start()
-        # Every partition of state writes files in every batch, so a local session gets no more than it has cores.
-        # The query takes a copy of the settings when it starts.
-        spark.conf.set(SHUFFLE_PARTITIONS, cores)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+        return writer.option("checkpointLocation", f"{self.store.folder}/checkpoints/{self.name}").start()
 
     def _handle(self, rows: DataFrame, number: int) -> None:
         # The id is kept in the checkpoint, so a stream that starts afresh is not mistaken for a replay.

@@ -16,10 +16,11 @@ from porchlight.plans.responses.premises import latest_answers
 from porchlight.plans.responses.statuses import latest_statuses
 from porchlight.sources.dataset import Dataset
 from porchlight.sources.store import Store
-from porchlight.streaming.accounts import discover_accounts, keep_directory, keep_outage_board, refresh_accounts
+from porchlight.streaming.accounts import discover_accounts, keep_directory, refresh_accounts
 from porchlight.streaming.addresses import resolve_arrivals
 from porchlight.streaming.alerts import alert_on_changes
 from porchlight.streaming.archive import archive_responses
+from porchlight.streaming.board import keep_outage_board
 from porchlight.streaming.failures import watch_failure_rate, watch_retry_loops
 from porchlight.streaming.replay import Replay, backfill
 
@@ -50,7 +51,7 @@ def stream_address_resume(
     """Resolve stored addresses as they arrive, each only once, across restarts."""
     data, store = Dataset(spark, data_dir), Store.open(spark, output)
     worklist = Replay(data.worklist, F.col("object_id"), f"{store.folder}/replays/address_worklist", deliveries)
-    answers, statuses = latest_answers(data.log(PREMISE)), latest_statuses(data.log(STATUS))
+    answers, statuses = latest_answers(data.log(PREMISE)), latest_statuses(data.raw_log(STATUS))
     return backfill(resolve_arrivals(worklist.stream, answers, statuses, store, run_time), worklist)
 
 

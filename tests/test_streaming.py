@@ -1,6 +1,8 @@
 """The streaming jobs under the worst arrival: rows in random order, repeats in later batches, and a replayed batch."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from random import Random
 from uuid import uuid4
@@ -17,8 +19,20 @@ from porchlight.session import shuffle_partitions
 from porchlight.sources.daily import DailyLog
 from porchlight.sources.dataset import Dataset
 from porchlight.sources.store import Store
-from porchlight.streaming import accounts, addresses, alerts, archive, failures, queries
-from tests.support import account, assert_same_rows, call, frame, notices_body, run_sql, values, write_tables
+from porchlight.streaming import accounts, addresses, alerts, archive, board, failures, queries
+from tests.support import (
+    account,
+    address,
+    assert_same_rows,
+    call,
+    frame,
+    notices_body,
+    premise,
+    premises_body,
+    run_sql,
+    values,
+    write_tables,
+)
 
 
 class Inbox:
@@ -45,8 +59,9 @@ class Inbox:
         (self.folder / "next.parquet").rename(self.folder / table / f"{uuid4()}.parquet")
 
     def drop_calls(self, *calls: dict) -> None:
-        written = write_tables(self.folder / "draft", status_responses=list(calls))
-        self.drop(STATUS.log_table, pq.read_table(f"{written}/{STATUS.log_table}.parquet"))
+        for table in self.tables:
+            written = write_tables(self.folder / "draft", **{table: list(calls)})
+            self.drop(table, pq.read_table(f"{written}/{table}.parquet"))
 
 
 def refresh(inbox, data, store):
@@ -65,7 +80,7 @@ JOBS = {
     "resolved_arrivals": resume,
     "sighted_premises": lambda inbox, data, store: accounts.discover_accounts(inbox.searches, data.addresses, store),
     "premise_directory": lambda inbox, _, store: accounts.keep_directory(inbox.searches, inbox.statuses, store),
-    "outage_board": lambda inbox, data, store: accounts.keep_outage_board(inbox.statuses, data.account_cache, store),
+    "outage_board": lambda inbox, data, store: board.keep_outage_board(inbox.statuses, data.account_cache, store),
     "status_changes": lambda inbox, _, store: alerts.alert_on_changes(inbox.statuses, store),
     "failure_sessions": lambda inbox, _, store: failures.watch_retry_loops(inbox.statuses, store),
     "failure_windows": lambda inbox, _, store: failures.watch_failure_rate(inbox.statuses, store),
@@ -108,9 +123,58 @@ def test_result_does_not_depend_on_arrival_or_restarts(final_results, awkward_di
     assert_same_rows(final_results[name].result(), expected)
 
 
+@contextmanager
+def unreadable(folder: str):
+    """Blank out every Parquet file under a folder for a while, so that reading any of them fails."""
+    contents = {file: file.read_bytes() for file in Path(folder).rglob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+OFF, BACK, LISTED = notices_body("Power is off"), notices_body("Power is back"), premises_body(premise("1"))
+
+
+@pytest.mark.parametrize(
+    ("name", "key", "bodies", "column", "expected"),
+    [
+        ("refreshed_accounts", "1", (OFF, BACK), "status", {("Power is back",): 1, ("old",): 1}),
+        ("outage_board", "1", (OFF, BACK), "power_off", {(0,): 1}),
+        ("sighted_premises", "12 Oak ST", (LISTED, LISTED), "last_seen_at", {(datetime(2024, 1, 9, 0, 2),): 1}),
+        ("failure_sessions", "1", (None, None), "failures", {(3,): 2}),
+        ("failure_windows", "1", (None, None), "failures", {(3,): 8}),
+    ],
+)
+def test_a_batch_reads_nothing_that_earlier_days_stored(spark, store, tmp_path, name, key, bodies, column, expected):
+    folder = write_tables(tmp_path / "data", addresses=[address(1)], account_cache=[account(1, "1"), account(2, "2")])
+    inbox = Inbox(spark, tmp_path)
+    job = JOBS[name](inbox, Dataset(spark, folder), store)
+    inbox.drop_calls(*(call(minute, key, bodies[0], minute) for minute in (0, 1, 2)))
+    job.catch_up()
+    inbox.drop_calls(*(call(minute, key, bodies[1], minute) for minute in (1440, 1441, 1442)))
+    with unreadable(store.folder):
+        job.catch_up()
+    assert values(job.read(), column) == expected
+
+
+def test_a_late_reading_opens_only_the_days_around_it(spark, store, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    job = alerts.alert_on_changes(inbox.statuses, store)
+    inbox.drop_calls(*(call(day, "1", notices_body(f"day {day}"), 1440 * day) for day in range(5)))
+    job.catch_up()
+    inbox.drop_calls(call(10, "1", notices_body("day 1"), 60), call(5, "1", notices_body("day 5"), 1440 * 5))
+    readings, changes = sorted(Path(store.folder).rglob("day=2024-01-11"))
+    with unreadable(readings), unreadable(changes):
+        job.catch_up()
+    assert sorted(values(job.read(), "response_id").elements()) == [(2,), (3,), (4,), (5,), (10,)]
+
+
 def test_a_running_job_follows_arrivals(spark, store, tmp_path, uncoalesced):
     inbox, partitions = Inbox(spark, tmp_path), shuffle_partitions(spark)
-    job = accounts.keep_outage_board(inbox.statuses, frame(spark, [account(1, "1")], ACCOUNTS), store)
+    job = board.keep_outage_board(inbox.statuses, frame(spark, [account(1, "1")], ACCOUNTS), store)
     query = job.start(every="100 milliseconds")
     try:
         for minute, (notice, power_off) in enumerate([("Power is off", 1), ("Power is back", 0)]):
