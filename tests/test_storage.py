@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from porchlight.plans.outages.places import FEATURES, export_map
 from porchlight.schemas import ACCOUNTS, DAY, LONG, TEXT, WORKLIST, record
@@ -91,6 +92,44 @@ def test_upserts_read_the_same_before_and_after_folding(table, pairs, max_patche
     assert len(table.folders_in_use()) <= max_patches + 1
 
 
+def test_the_newest_version_is_found_among_stray_and_missing_ones(table, pairs, tmp_path):
+    for number in range(1, 4):
+        table.overwrite(pairs((number, "a")))
+    first, _, _ = sorted(path.parent for path in Path(table.path, "versions").rglob("manifest.json"))
+    first.rename(tmp_path / "pruned")
+    for folder in (first.parent, Path(table.path, "versions")):
+        (folder / "_SUCCESS").touch()
+        (folder / "999999999").mkdir()
+    assert contents(table.append(pairs((4, "b")))) == [(3, "a"), (4, "b")]
+
+
+def test_small_upserts_never_rewrite_a_large_table(spark, table, pairs):
+    table = replace(table, max_patches=2).overwrite(spark.range(5000).selectExpr("id", "md5(string(id)) AS text"))
+    [base] = table.folders_in_use()
+    for number in range(5):
+        table.upsert(pairs((number, "new")), removed=pairs((number + 1, None)))
+    assert table.folders_in_use()[0] == base and len(table.folders_in_use()) <= 3
+    assert values(table.read().where("id <= 5")) == {(number, "new"): 1 for number in range(5)}
+
+
+def test_amendments_reach_earlier_rows_only(spark, store):
+    table = replace(store.accounts, max_patches=1)
+    table.create(frame(spark, [account(1, "a"), account(2, "a"), account(3, "b"), account(4, None)], ACCOUNTS))
+    for changes in ([("a", "first"), ("b", None), ("unknown", "first")], [("a", "second")]):
+        table.amend(frame(spark, [account(0, premise, status=status) for premise, status in changes], ACCOUNTS))
+    expected = {(1, "second"), (2, "second"), (3, None), (4, "old")}
+    assert set(values(table.read(), "object_id", "status")) == expected
+    table.append(frame(spark, [account(5, "a")], ACCOUNTS))
+    assert set(values(table.read(), "object_id", "status")) == {*expected, (5, "old")}
+
+
+def test_appended_rows_are_combined_before_and_after_compaction(table, pairs):
+    table = replace(table, max_patches=2, combine=lambda rows: rows.groupBy("id").agg(F.max("text").alias("text")))
+    for text, greatest in zip("bacd", "bbcd"):
+        assert contents(table.append(pairs((1, text)))) == [(1, greatest)]
+    assert len(table.folders_in_use()) <= 2
+
+
 def test_daily_log_takes_each_key_once(spark, tmp_path):
     log = DailyLog(spark, str(tmp_path / "log"), record(id=LONG, day=DAY), ["id"])
     monday, tuesday = date(2024, 1, 8), date(2024, 1, 9)
@@ -114,9 +153,10 @@ def test_map_layers_are_geojson_with_one_folder_per_city(spark, store):
     cities = ["Alder", "ALDER ", "Peña", "Pe/a", None]
     rows = [address(number, city=city, status=None, **point) for number, city in enumerate(cities)] + [address(9)]
     export_map(frame(spark, [address(99, city="Earlier", **point)], WORKLIST), store)
-    layers = export_map(frame(spark, rows, WORKLIST), store)
+    export_map(frame(spark, rows, WORKLIST), store)
 
-    [root] = map(Path, layers.folders_in_use())
+    root = Path(store.folder, "status_map")
+    assert values(spark.read.json(str(root)), "properties.object_id") == {(number,): 1 for number in range(5)}
     assert len(list(root.glob("city=*"))) == 4
     features = [json.loads(line) for file in root.glob("city=UNKNOWN/*.json") for line in file.read_text().splitlines()]
     assert features == [
@@ -139,6 +179,23 @@ def test_database_table_is_read_over_several_connections(spark):
         assert values(rows) == values(accounts)
 
 
+def test_publishing_sends_only_the_differences(spark, monkeypatch):
+    before = [account(1, "same"), account(2, "changed"), account(3, "gone")]
+    after = [account(1, "same"), account(2, "changed", status=None, city="O'Birch"), account(4, "new")]
+    loads, load = [], DatabaseTable.overwrite
+
+    def noting(table, rows):
+        loads.append((table.name, rows.count()))
+        return load(table, rows)
+
+    monkeypatch.setattr(DatabaseTable, "overwrite", noting)
+    with database(spark) as url:
+        stored = DatabaseTable(spark, url, "accounts", ACCOUNTS, "object_id")
+        for rows in (before, after):
+            assert values(stored.publish(frame(spark, rows, ACCOUNTS)).read()) == values(frame(spark, rows, ACCOUNTS))
+    assert [(name == "accounts", sent) for name, sent in loads] == [(False, 3), (False, 3)]
+
+
 def test_a_database_load_that_doubled_rows_is_repeated(spark, monkeypatch):
     accounts, save, repeats = frame(spark, [account(1, "007")], ACCOUNTS), DataFrameWriter.save, [True]
 
