@@ -13,6 +13,19 @@ ADDRESS_ERROR = "ERROR: status lookup failed"
 # Outcomes of a lookup: every item has a message, there is no item, only the leading items have one, anything else.
 OK, EMPTY, PARTIAL, ERROR = "ok", "empty", "partial", "error"
 
+# Phrases by which a notice says that supply has returned or that a shutoff will not take place.
+_ALL_CLEAR = (
+    "(is|was|been) restored",
+    "(is|came) back",
+    "back on",
+    "on again",
+    "ended",
+    "cancell?ed",
+    "called off",
+    "no longer",
+    "stays on",
+)
+
 
 def outcome(messages: Column) -> Column:
     """The outcome of a list of messages, in which null stands for a missing list or message."""
@@ -41,6 +54,13 @@ def says_power_is_off(status: Column | str = "status") -> Column:
     return F.lower(status).contains("power is off").eqNullSafe(True)
 
 
+def gives_warning(status: Column | str = "status") -> Column:
+    """Whether a status is a notice that neither reports an outage nor gives the all-clear. Never null."""
+    text = F.lower(status)
+    notice = text.rlike(r"\S") & (text != NO_UPDATE.lower())
+    return (notice & ~says_power_is_off(status) & ~text.rlike(rf"\b({'|'.join(_ALL_CLEAR)})\b")).eqNullSafe(True)
+
+
 def is_pending(status: Column | str = "status") -> Column:
     """Whether an address has yet to be given a status. Null for a null status, which is not pending."""
     return F.rtrim(status) == ""

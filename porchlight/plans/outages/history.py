@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.clock import HOUR, from_micros, stamp, to_micros
 from porchlight.functions.numbers import ceil_div
-from porchlight.functions.status import NO_UPDATE, says_power_is_off
+from porchlight.functions.status import gives_warning, says_power_is_off
 from porchlight.operators.runs import collapse_runs
 from porchlight.plans.responses.bodies import IN_TIME
 from porchlight.schemas import LONG, TEXT, TIME, record
@@ -54,19 +54,20 @@ def find_spells(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def advance_notice(readings: DataFrame) -> DataFrame:
-    """Per premise, how many of its outages were seen to begin, and whether other notices were posted up to then.
+    """Per premise, how many of its outages were seen to begin, and how many of them while no warning stood.
 
-    ``least_notice_hours`` is the shortest time for which that was so. An outage under way at the first reading does
-    not count, as nothing is known about the time before it.
+    An all-clear, a blank notice or an empty list withdraws a warning. ``least_notice_hours`` is the shortest time for
+    which one had stood without a break. An outage under way at the first reading does not count, as nothing is known
+    about the time before it.
     """
-    state = F.when(says_power_is_off(), "off").when(F.col("status") == NO_UPDATE, "quiet").otherwise("notified")
+    state = F.when(says_power_is_off(), "off").when(gives_warning(), "warned").otherwise("clear")
     lead_ins = _runs(readings, state, carry=["state"]).where("following.state = 'off'")
-    notified = F.col("value") == "notified"
+    warned = F.col("value") == "warned"
     hours = (to_micros("following.fetched_at") - to_micros("first.fetched_at")) / HOUR
     return lead_ins.groupBy("premise_id").agg(
         F.count("*").alias("outages"),
-        F.count_if(~notified).alias("unannounced"),
-        F.min(F.when(notified, hours)).alias("least_notice_hours"),
+        F.count_if(~warned).alias("unannounced"),
+        F.min(F.when(warned, hours)).alias("least_notice_hours"),
     )
 
 

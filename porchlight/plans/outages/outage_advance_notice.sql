@@ -1,6 +1,12 @@
 -- Per premise, the outages seen to begin and the notice that went before them.
 WITH starts AS (
-    SELECT *, CASE WHEN is_off THEN 'off' WHEN status = 'No Update Available' THEN 'quiet' ELSE 'notified' END AS state
+    SELECT *, CASE
+        WHEN is_off THEN 'off'
+        WHEN lower(status) = 'no update available' OR NOT regexp_matches(status, '[!-~]') THEN 'clear'
+        WHEN regexp_matches(lower(status), '\b((is|was|been) restored|(is|came) back|back on|on again|ended)\b') THEN 'clear'
+        WHEN regexp_matches(lower(status), '\b(cancell?ed|called off|no longer|stays on)\b') THEN 'clear'
+        ELSE 'warned'
+    END AS state
     FROM status_readings
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY premise_id ORDER BY fetched_at, response_id)
 ), onsets AS (
@@ -10,7 +16,7 @@ WITH starts AS (
     WINDOW in_time AS (PARTITION BY premise_id ORDER BY fetched_at, response_id)
     QUALIFY is_off AND earlier IS NOT NULL
 )
-SELECT premise_id, count(*) AS outages, count(*) FILTER (earlier = 'quiet') AS unannounced,
-    min(hours) FILTER (earlier = 'notified') AS least_notice_hours
+SELECT premise_id, count(*) AS outages, count(*) FILTER (earlier = 'clear') AS unannounced,
+    min(hours) FILTER (earlier = 'warned') AS least_notice_hours
 FROM onsets
 GROUP BY premise_id

@@ -47,13 +47,13 @@ def outage_reliability_by_city(spark: SparkSession, data_dir: str, end: datetime
 def status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current situation of the cached premises by zip, city and county, with a grand total."""
     data = Dataset(spark, data_dir)
-    return situation.roll_up(data.account_cache, latest_statuses(data.log(STATUS)), data.postal_areas)
+    return situation.roll_up(data.account_cache, latest_statuses(data.raw_log(STATUS)), data.postal_areas)
 
 
 def top_notices_by_city(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """The current notices that reach the most premises in each city."""
     data = Dataset(spark, data_dir)
-    return situation.top_notices(data.account_cache, latest_statuses(data.log(STATUS)), size)
+    return situation.top_notices(data.account_cache, latest_statuses(data.raw_log(STATUS)), size)
 
 
 def status_map_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
