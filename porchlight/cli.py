@@ -5,11 +5,15 @@ import inspect
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from porchlight import catalog
 from porchlight.plans.accounts.job import EVERY_FINDING, ONE_PER_PREMISE, run_accounts
 from porchlight.plans.lookups.responders import LiveResponder
 from porchlight.plans.worklist.job import run_address_status
+from porchlight.schemas import ADDRESSES
 from porchlight.session import build_session
+from porchlight.sources.database import DatabaseTable
 from porchlight.sources.dataset import Dataset
 from porchlight.sources.service import CallPolicy, HttpLookup
 from porchlight.sources.store import Store
@@ -31,6 +35,11 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--workers", type=int, default=CallPolicy.workers, help="live calls in flight at once")
     job.add_argument("--max-attempts", type=int, default=CallPolicy.max_attempts, help="live calls per key")
     job.add_argument("--calls-per-second", type=float, help="ceiling on the rate of live calls")
+    job.add_argument("--keys-per-commit", type=int, default=CallPolicy.keys_per_commit, help="per worker, between saves")
+    job.add_argument("--passes", type=int, default=2, help="how often a live run goes over its unanswered keys")
+    job.add_argument("--pass-wait", type=float, default=CallPolicy.pass_wait, help="seconds between those passes")
+    job.add_argument("--master-table", nargs=2, metavar=("JDBC_URL", "TABLE"), help="read the addresses from there")
+    job.add_argument("--publish", nargs=2, metavar=("JDBC_URL", "TABLE"), help="bring this copy of the result up to date")
 
     parser = argparse.ArgumentParser(prog="porchlight")
     commands = parser.add_subparsers(required=True)
@@ -57,22 +66,30 @@ def _job_arguments(options: argparse.Namespace) -> dict:
     spark = build_session()
     store, run_time, responder = Store.open(spark, options.store), options.run_time or datetime.now(), None
     if options.live:
-        policy = CallPolicy(options.workers, options.max_attempts, calls_per_second=options.calls_per_second)
+        limits = ("workers", "max_attempts", "calls_per_second", "keys_per_commit", "passes", "pass_wait")
+        policy = CallPolicy(**{name: getattr(options, name) for name in limits})
         responder = LiveResponder(*map(HttpLookup, options.live), store.for_run(run_time), policy)
     print(f"Run time: {run_time.isoformat()}")
-    data = Dataset(spark, options.data)
+    master = options.master_table and DatabaseTable(spark, *options.master_table, ADDRESSES, "address_id").read()
+    data = Dataset(spark, options.data, master=master)
     return {"data": data, "store": store, "rebuild": options.rebuild, "run_time": run_time, "responder": responder}
 
 
 def _accounts(options: argparse.Namespace) -> None:
     rules = ONE_PER_PREMISE if options.one_per_premise else EVERY_FINDING
     accounts = run_accounts(**_job_arguments(options), city=options.city, rules=rules)
-    print(f"The account table holds {accounts.count()} rows.")
+    _conclude(options, "account", accounts)
 
 
 def _addresses(options: argparse.Namespace) -> None:
     seeds = run_address_status(**_job_arguments(options), cities=options.city, retry_errors=options.retry_errors)
-    print(f"The per-address table holds {seeds.count()} rows.")
+    _conclude(options, "per-address", seeds)
+
+
+def _conclude(options: argparse.Namespace, name: str, table: DataFrame) -> None:
+    if options.publish:
+        DatabaseTable(table.sparkSession, *options.publish, table.schema, "object_id").publish(table)
+    print(f"The {name} table holds {table.count()} rows.")
 
 
 def _query(options: argparse.Namespace) -> None:

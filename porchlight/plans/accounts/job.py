@@ -14,7 +14,7 @@ from porchlight.kinds import PREMISE, STATUS
 from porchlight.operators.numbering import number_rows
 from porchlight.plans.accounts import table
 from porchlight.plans.accounts.reports import summarize
-from porchlight.plans.addresses.cities import in_cities, in_cities_of
+from porchlight.plans.addresses.cities import in_cities, in_cities_of, named_cities
 from porchlight.plans.addresses.seeds import build_seeds
 from porchlight.plans.lookups.dead_letters import Need, record_dead_letters
 from porchlight.plans.lookups.responders import LoggedResponder, Responder, head_start
@@ -69,11 +69,11 @@ def run_accounts(
 
     Args:
         rebuild: Discover all accounts anew from the master table, rather than refresh the stored ones.
-        city: The city or cities to work on; empty means all.
+        city: The city or cities to work on; naming none, or only blank ones, means all.
         run_time: The stamp of the written rows; now, by default.
         responder: Where answers come from; the logs in ``data``, by default.
     """
-    started = time.monotonic()
+    started, city = time.monotonic(), named_cities(city)
     run_time = run_time or datetime.now()
     responder = responder or LoggedResponder(data)
     if rebuild:
@@ -93,7 +93,7 @@ def _rebuild(
     addresses: DataFrame,
     store: Store,
     responder: Responder,
-    city: str | Sequence[str],
+    city: Sequence[str],
     run_time: datetime,
     rules: AccountRules,
 ) -> None:
@@ -107,7 +107,10 @@ def _rebuild(
     discover = table.discover_once if rules.one_row_per_premise else table.discover
     findings = number_rows(discover(seeds, answers), "object_id")
     statuses = reword_empty(responder.latest(STATUS, findings), rules.no_update_text)
-    needs = [Need(PREMISE, seeds, answers), Need(STATUS, findings, statuses)]
+    needs = [
+        Need(PREMISE, seeds, answers, responder.calls(PREMISE)),
+        Need(STATUS, findings, statuses, responder.calls(STATUS)),
+    ]
     together(
         store.spark,
         lambda: store.accounts.overwrite(table.open_accounts(findings, statuses, run_time)),
@@ -115,14 +118,13 @@ def _rebuild(
     )
 
 
-def _refresh(
-    store: Store, responder: Responder, city: str | Sequence[str], run_time: datetime, rules: AccountRules
-) -> None:
+def _refresh(store: Store, responder: Responder, city: Sequence[str], run_time: datetime, rules: AccountRules) -> None:
     def refreshed(accounts: DataFrame) -> DataFrame:
         by_seeds = rules.refresh_seed_cities and not city
         chosen = in_cities_of(accounts, store.seeds.read()) if by_seeds else in_cities(accounts, city)
         statuses = reword_empty(responder.latest(STATUS, chosen), rules.no_update_text)
-        record_dead_letters(store.dead_letters, [Need(STATUS, chosen, statuses)], start_over=False)
+        needs = [Need(STATUS, chosen, statuses, responder.calls(STATUS))]
+        record_dead_letters(store.dead_letters, needs, start_over=False)
         if rules.clear_before_refresh:
             accounts = table.clear_statuses(accounts, run_time)
         if rules.one_row_per_premise:

@@ -111,7 +111,7 @@ def account_append(
 
     def discovered(accounts: DataFrame) -> DataFrame:
         findings = table.number_after(_findings(data), accounts)
-        return table.open_accounts(findings, latest_statuses(data.log(STATUS)), run_time)
+        return table.open_accounts(findings, latest_statuses(data.raw_log(STATUS)), run_time)
 
     return _store_with_cache(data, output).accounts.append(discovered, Batch(f"discovery of {run_time}")).read()
 
@@ -161,7 +161,7 @@ def account_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current outcome and status of each cached account's premise; nothing is stored."""
     data = Dataset(spark, data_dir)
-    enriched = with_status(data.account_cache.select("object_id", "premise_id"), latest_statuses(data.log(STATUS)))
+    enriched = with_status(data.account_cache.select("object_id", "premise_id"), latest_statuses(data.raw_log(STATUS)))
     return enriched.select("object_id", "premise_id", "outcome", "status")
 
 
@@ -179,7 +179,7 @@ def status_reset(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TI
 def update_by_premise(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The cache with every premise's status refreshed, whatever its city, and nothing cleared."""
     data = Dataset(spark, data_dir)
-    return table.refresh_statuses(data.account_cache, data.account_cache, latest_statuses(data.log(STATUS)), run_time)
+    return table.refresh_statuses(data.account_cache, data.account_cache, latest_statuses(data.raw_log(STATUS)), run_time)
 
 
 def change_stamp(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -211,7 +211,7 @@ def duplicate_account_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The premises whose notice a refresh really changes, so that only those are passed on."""
     data = Dataset(spark, data_dir)
-    return reports.changed_notices(data.account_cache, latest_statuses(data.log(STATUS)))
+    return reports.changed_notices(data.account_cache, latest_statuses(data.raw_log(STATUS)))
 
 
 def stale_accounts(

@@ -12,13 +12,15 @@ from porchlight.operators.numbering import number_rows, number_within
 from porchlight.sources.scratch import checkpoint
 
 
+def named_cities(cities: str | Sequence[str]) -> list[str]:
+    """One city or several as a list. A blank names no city."""
+    return [name for name in ([cities] if isinstance(cities, str) else cities) if name.strip(" ")]
+
+
 def in_cities(rows: DataFrame, cities: str | Sequence[str] = ()) -> DataFrame:
     """The rows of the named cities, ignoring case and trailing spaces. Naming none keeps all rows that have a city."""
-    rows = rows.where(has_text("city"))
-    if not cities:
-        return rows
-    names = [cities] if isinstance(cities, str) else cities
-    return rows.where(fold("city").isin([fold(F.lit(name)) for name in names]))
+    rows, names = rows.where(has_text("city")), named_cities(cities)
+    return rows.where(fold("city").isin([fold(F.lit(name)) for name in names])) if names else rows
 
 
 def in_cities_of(rows: DataFrame, listed: DataFrame) -> DataFrame:

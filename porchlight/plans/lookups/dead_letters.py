@@ -1,7 +1,8 @@
 """Dead letters: lookups that a run needed but that never got a valid answer."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,34 +19,45 @@ class Need(NamedTuple):
 
     Attributes:
         rows: The rows that wait for an answer, with the kind's key.
-        latest: The newest accepted response of each logged key, with its calls counted.
+        latest: The newest accepted response of each logged key.
+        calls: The key, ``response_id`` and ``fetched_at`` of every call. Rows may repeat.
         weight: The column of ``rows`` that says how many waiting rows each stands for; one, by default.
     """
 
     kind: LookupKind
     rows: DataFrame
     latest: DataFrame
+    calls: DataFrame
     weight: str | None = None
 
 
 def dead_letters(needs: Sequence[Need]) -> DataFrame:
     """Each needed key without an accepted response: the rows waiting on it and the calls made for it."""
-    return reduce(DataFrame.unionByName, map(_unanswered, needs))
-
-
-def _unanswered(need: Need) -> DataFrame:
-    key = need.kind.key
-    waiting = F.sum(need.weight) if need.weight else F.count("*")
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), chain.from_iterable(map(_facts, needs)))
     return (
-        need.rows.where(F.isnotnull(key))
-        .groupBy(key)
-        .agg(waiting.alias("waiting_rows"))
-        .join(need.latest, key, "left")
-        .where("response_id IS NULL")
-        .selectExpr(*_named(need.kind), "waiting_rows", "coalesce(failed_calls, 0) AS calls", "last_call_at")
+        facts.where("lookup_key IS NOT NULL")
+        .groupBy(_KEY)
+        .agg(
+            F.sum("waiting").alias("waiting_rows"),
+            F.count_distinct("response_id").alias("calls"),
+            F.max("fetched_at").alias("last_call_at"),
+            F.bool_or("answered").alias("answered"),
+        )
+        .where("waiting_rows IS NOT NULL AND answered IS NULL")
+        .drop("answered")
     )
 
 
+def _facts(need: Need) -> list[DataFrame]:
+    """Narrow rows that tell who waits for a key, whether it was answered, and which calls were made for it."""
+    named = _named(need.kind)
+    return [
+        need.rows.selectExpr(*named, f"bigint({need.weight or 1}) AS waiting"),
+        need.latest.where("response_id IS NOT NULL").selectExpr(*named, "true AS answered"),
+        need.calls.selectExpr(*named, "response_id", "fetched_at"),
+    ]
+
+
 def _named(kind: LookupKind) -> list[str]:
     return [f"'{kind.name}' AS kind", f"{kind.key} AS lookup_key"]
 

@@ -1,16 +1,19 @@
 """Looking up many keys so that a stop costs little: answers are stored wave by wave and never asked for twice."""
 
 import math
+import time
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.kinds import LookupKind
-from porchlight.schemas import TEXT, TIME, record
+from porchlight.schemas import TEXT, record
 from porchlight.sources.scratch import checkpoint, stage
-from porchlight.sources.service import CallPolicy, Lookup, answer_schema, call_service
+from porchlight.sources.service import CallPolicy, Lookup, answer_schema, call_service, requests_for
 from porchlight.sources.store import Store
+from porchlight.sources.tables import StoredTable
 
 
 def distinct_keys(rows: DataFrame, kind: LookupKind) -> DataFrame:
@@ -21,26 +24,43 @@ def distinct_keys(rows: DataFrame, kind: LookupKind) -> DataFrame:
 def harvest(rows: DataFrame, kind: LookupKind, lookup: Lookup, store: Store, policy: CallPolicy) -> DataFrame:
     """Look up each distinct key of ``rows`` that has no answer in the store yet, and return the results of all.
 
-    Keys that fail are also written to the store's dead-letter table for the kind, and tried again by the next launch.
+    Keys that fail are taken up again in each further pass of the policy. Those that still fail are also written to the
+    store's dead-letter table for the kind, and tried again by the next launch.
     """
-    schema = record(answer_schema(kind), fetched_at=TIME)
-    answers = store.table(f"{kind.name}_answers", record(schema, launch=TEXT))
+    answers = _answers(store, kind)
     keys = distinct_keys(rows, kind).select(kind.key)
-    pending = checkpoint(keys.join(answers.read().where("error IS NULL"), kind.key, "left_anti"))
-    launch = uuid4().hex
-    for wave in _waves(pending, kind.key, policy.workers * policy.keys_per_commit):
-        called = call_service(wave, kind, lookup, policy)
-        answers.append(called.withColumns({"fetched_at": F.localtimestamp(), "launch": F.lit(launch)}))
-    # The failures of earlier launches have just been tried again.
-    current = answers.read().where(F.isnull("error") | (F.col("launch") == launch)).drop("launch")
-    store.table(f"{kind.name}_dead_letters", schema).overwrite(current.where("error IS NOT NULL"))
+    for number in range(policy.passes):
+        sweep = uuid4().hex
+        pending = checkpoint(keys.join(answers.read().where("error IS NULL"), kind.key, "left_anti"))
+        waves = math.ceil(pending.count() / (policy.workers * policy.keys_per_commit))
+        if not waves:
+            break
+        if number:
+            time.sleep(policy.pass_wait)
+        for wave in _deal(requests_for(pending, kind, lookup, policy), kind.key, waves):
+            answers.append(call_service(wave, kind, lookup, policy).withColumn("sweep", F.lit(sweep)))
+    # The failures of earlier sweeps have been tried again since.
+    current = answers.read().where(F.isnull("error") | (F.col("sweep") == sweep)).drop("sweep")
+    store.table(f"{kind.name}_dead_letters", answer_schema(kind)).overwrite(current.where("error IS NOT NULL"))
     return current.join(keys, kind.key, "left_semi")
 
 
-def _waves(keys: DataFrame, key: str, size: int) -> list[DataFrame]:
-    count = math.ceil(keys.count() / size)
-    if count <= 1:
-        return [keys] * count
-    dealt = keys.withColumn("wave", F.pmod(F.hash(key), F.lit(count))).repartition("wave")
+def calls_made(store: Store, kind: LookupKind) -> DataFrame:
+    """One row for each call that was made for the store, with a ``response_id`` and the time at which its sweep ended."""
+    numbered = _answers(store, kind).read().withColumn("attempt", F.explode(F.sequence(F.lit(1), "attempts")))
+    return numbered.select(kind.key, F.xxhash64("sweep", "attempt").alias("response_id"), "fetched_at")
+
+
+def _answers(store: Store, kind: LookupKind) -> StoredTable:
+    return store.table(f"{kind.name}_answers", record(answer_schema(kind), sweep=TEXT))
+
+
+def _deal(requests: DataFrame, key: str, waves: int) -> Iterator[DataFrame]:
+    """Compute the requests once, into a folder per wave."""
+    if waves == 1:
+        yield requests
+        return
+    dealt = requests.withColumn("wave", F.pmod(F.hash(key), F.lit(waves))).repartition("wave")
     staged = stage(dealt, partition_by=["wave"])
-    return [staged.where(F.col("wave") == wave) for wave in range(count)]
+    for wave in range(waves):
+        yield staged.where(F.col("wave") == wave).drop("wave")

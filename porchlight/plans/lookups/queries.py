@@ -3,6 +3,7 @@
 Where no lookup is passed, the dataset's own log is replayed in its place, without waiting and without a network.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ from porchlight.sources.scratch import checkpoint
 from porchlight.sources.service import CallPolicy, Lookup, RecordedLookup
 from porchlight.sources.store import Store
 
-_NO_WAITING = CallPolicy(retry_wait=0)
+# A replay has nothing to wait for and gets through many keys a second, so it commits far less often than a live run.
+_REPLAY = CallPolicy(retry_wait=0, keys_per_commit=100_000)
 
 
 def _askers(data: Dataset, kind: LookupKind) -> DataFrame:
@@ -34,7 +36,7 @@ def _askers(data: Dataset, kind: LookupKind) -> DataFrame:
 def _look_up(
     data: Dataset, kind: LookupKind, output: str | None, lookup: Lookup | None, policy: CallPolicy | None
 ) -> DataFrame:
-    policy = policy or (CallPolicy() if lookup else _NO_WAITING)
+    policy = policy or (CallPolicy() if lookup else _REPLAY)
     lookup = lookup or RecordedLookup(data.table(kind.log_table))
     return harvest(_askers(data, kind), kind, lookup, Store.open(data.spark, output), policy).drop("fetched_at")
 
@@ -63,7 +65,7 @@ def status_lookup(
 
 def lookup_retry(spark: SparkSession, data_dir: str, max_attempts: int = 6) -> DataFrame:
     """How many searches would end after each number of calls, and how: the basis for choosing a retry limit."""
-    results = premise_lookup(spark, data_dir, policy=CallPolicy(max_attempts=max_attempts, retry_wait=0))
+    results = premise_lookup(spark, data_dir, policy=replace(_REPLAY, max_attempts=max_attempts))
     return results.groupBy("attempts", "error").agg(F.count("*").alias("searches"))
 
 
@@ -81,7 +83,7 @@ def live_service_harvest(
     repeats no call that succeeded.
     """
     data, store = Dataset(spark, data_dir), Store.open(spark, output)
-    policy = policy or (CallPolicy() if lookups else _NO_WAITING)
+    policy = policy or (CallPolicy() if lookups else _REPLAY)
     lookups = lookups or (RecordedLookup(data.table(PREMISE.log_table)), RecordedLookup(data.table(STATUS.log_table)))
     responder = LiveResponder(*lookups, store.for_run(run_time), policy)
     return run_accounts(data, store, rebuild=True, run_time=run_time, responder=responder)
@@ -90,12 +92,12 @@ def live_service_harvest(
 def lookup_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the lookups that a rebuild needs but that never got a valid answer, with the rows waiting on each."""
     data = Dataset(spark, data_dir)
-    answers = checkpoint(latest_answers(data.log(PREMISE), count_calls=True))
-    statuses = latest_statuses(data.log(STATUS), count_calls=True)
+    answers = checkpoint(latest_answers(data.log(PREMISE)))
+    statuses = latest_statuses(data.raw_log(STATUS))
     searches = searched_addresses(data.addresses).groupBy(CITY_RULE).count()
     needs = [
-        Need(PREMISE, searches, answers, weight="count"),
-        Need(STATUS, keyed_premises(answers).join(searches, CITY_RULE), statuses, weight="count"),
+        Need(PREMISE, searches, answers, data.calls(PREMISE), weight="count"),
+        Need(STATUS, keyed_premises(answers).join(searches, CITY_RULE), statuses, data.calls(STATUS), weight="count"),
     ]
     return record_dead_letters(Store.open(spark, output).dead_letters, needs, start_over=True).read()
 

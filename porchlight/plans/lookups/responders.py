@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from porchlight.kinds import KINDS, PREMISE, LookupKind
 from porchlight.operators.joins import fits_broadcast
-from porchlight.plans.lookups.harvest import harvest
+from porchlight.plans.lookups.harvest import calls_made, harvest
 from porchlight.plans.responses.premises import latest_answers
 from porchlight.plans.responses.statuses import latest_statuses
 from porchlight.sources.dataset import Dataset
@@ -28,6 +28,9 @@ class Responder(Protocol):
     def latest(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
         """The newest answer or status for at least the keys of ``rows``, computed once for repeated reading."""
 
+    def calls(self, kind: LookupKind) -> DataFrame:
+        """The key, ``response_id`` and ``fetched_at`` of every call behind those answers."""
+
 
 def head_start(responder: Responder, cities: Sequence[str]) -> list[Callable[[], None]]:
     """What a responder can do while the job is busy otherwise. A run over chosen cities needs too few keys for that."""
@@ -43,17 +46,24 @@ class LoggedResponder:
 
     def prepare(self, kind: LookupKind) -> None:
         if kind not in self._parsed:
-            self._parsed[kind] = _digest(kind, self._data.log(kind))
+            self._parsed[kind] = _digest(kind, self._log(kind))
 
     def latest(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
         if kind not in self._parsed:
             keys = checkpoint(rows.select(kind.key).distinct())
             # Few keys filter the log where it lies, before parsing. For many, parsing all beats shuffling the bodies.
             if fits_broadcast(keys):
-                return _digest(kind, self._data.log(kind).join(F.broadcast(keys), kind.key, "left_semi"))
+                return _digest(kind, self._log(kind).join(F.broadcast(keys), kind.key, "left_semi"))
             self.prepare(kind)
         return self._parsed[kind]
 
+    def calls(self, kind: LookupKind) -> DataFrame:
+        return self._data.calls(kind)
+
+    def _log(self, kind: LookupKind) -> DataFrame:
+        """Every search answer is parsed, but of a premise's status bodies usually only the newest."""
+        return self._data.log(kind) if kind is PREMISE else self._data.raw_log(kind)
+
 
 @dataclass(frozen=True)
 class LiveResponder:
@@ -74,13 +84,13 @@ class LiveResponder:
     def latest(self, kind: LookupKind, rows: DataFrame) -> DataFrame:
         lookup = self.premise_lookup if kind is PREMISE else self.status_lookup
         results = harvest(rows, kind, lookup, self.store, self.policy)
-        # A log with one row per call, numbered per key. Only the last call of a key can have a body worth keeping.
-        calls = results.withColumn("response_id", F.explode(F.sequence(F.lit(1), "attempts")))
-        body = F.when(F.col("response_id") == F.col("attempts"), F.col("body"))
-        return _digest(kind, calls.withColumn("body", body))
+        return _digest(kind, results.withColumn("response_id", F.col("attempts")))
+
+    def calls(self, kind: LookupKind) -> DataFrame:
+        return calls_made(self.store, kind)
 
 
 def _digest(kind: LookupKind, log: DataFrame) -> DataFrame:
     if kind is PREMISE:
-        return checkpoint(latest_answers(log, count_calls=True))
-    return latest_statuses(log, count_calls=True)
+        return checkpoint(latest_answers(log))
+    return latest_statuses(log)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.kinds import LookupKind
+from porchlight.session import REPEATED_JSON_KEYS
 
 # The order of a key's responses. Two calls can end in the same instant.
 IN_TIME = ("fetched_at", "response_id")
@@ -16,6 +17,11 @@ IN_TIME = ("fetched_at", "response_id")
 # key as the second, exposes any text that trails it.
 _END_MARK = "porchlight_end"
 
+_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+# Reading escape by escape from the last match on keeps an escaped backslash from passing for the start of one.
+_UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+
 
 def parse_bodies(log: DataFrame, kind: LookupKind, item_type: str | None = None) -> DataFrame:
     """Parse each ``body`` once, whatever its HTTP status. Works on streams too. Adds:
@@ -23,12 +29,16 @@ def parse_bodies(log: DataFrame, kind: LookupKind, item_type: str | None = None)
     - ``is_json``: the body is well-formed JSON;
     - ``items``: its array of items, null if it has none; an element that does not fit ``item_type`` is null;
     - ``accepted``: the call need not be repeated.
+
+    Half of a surrogate pair reads as U+FFFD. A session from elsewhere that has not said whether objects may repeat a key
+    is set to allow it, as ``build_session`` does.
     """
-    # JSON allows an object to repeat a key, and the last value counts. Spark takes that choice from the session only.
-    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if log.sparkSession.conf.get(REPEATED_JSON_KEYS, None) is None:
+        log.sparkSession.conf.set(REPEATED_JSON_KEYS, "true")
     body = F.col("body")
     # The commonest body by far is parsed as a constant, that is, once.
-    pair = F.when(body == kind.empty_body, _marked(F.lit(kind.empty_body))).when(looks_like_json(body), _marked(body))
+    pair = F.when(body == kind.empty_body, _marked(F.lit(kind.empty_body)))
+    pair = pair.when(looks_like_json(body), _marked(_without_lone_surrogates(body)))
     is_json = F.try_variant_get("_pair", f"$[1].{_END_MARK}", "variant").isNotNull()
     path = ".".join(("$[0]", *kind.items_path))
     items = F.when(is_json, F.try_variant_get("_pair", path, f"array<{item_type or kind.item_schema.simpleString()}>"))
@@ -38,6 +48,12 @@ def parse_bodies(log: DataFrame, kind: LookupKind, item_type: str | None = None)
     return log.withColumn("_pair", pair).select("*", parsed).drop("_pair").withColumn("accepted", accepted)
 
 
+def _without_lone_surrogates(body: Column) -> Column:
+    """Spark would turn each into a question mark, which cleaning could not tell from a real one."""
+    suspect = body.contains(r"\ud") | body.contains(r"\uD")
+    return F.when(suspect, F.regexp_replace(body, _UP_TO_LONE_SURROGATE, "$1\ufffd")).otherwise(body)
+
+
 def _marked(body: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":0}}]')))
 
@@ -48,17 +64,10 @@ def looks_like_json(body: Column) -> Column:
     return body.isNotNull() & (body != "") & ~body.startswith("<") & (may_be_closed | ~body.startswith("{"))
 
 
-def latest_accepted(log: DataFrame, kind: LookupKind, payload: Sequence[str], count_calls: bool) -> DataFrame:
+def latest_accepted(log: DataFrame, kind: LookupKind, payload: Sequence[str]) -> DataFrame:
     """One row per non-null key of a log that says which responses are ``accepted``.
 
     ``response_id``, ``fetched_at`` and the payload are those of its newest accepted response, and null without one.
-    ``count_calls`` adds its ``failed_calls`` and ``last_call_at``, at the cost of a second, smaller shuffle.
     """
-    accepted = F.col("accepted")
-    response = F.struct("response_id", "fetched_at", *payload)
-    measures = {"_newest": F.max_by(response, F.when(accepted, F.struct(*IN_TIME)))}
-    if count_calls:
-        measures["failed_calls"] = F.count_distinct(F.when(~accepted, F.col("response_id")))
-        measures["last_call_at"] = F.max("fetched_at")
-    by_key = log.where(F.isnotnull(kind.key)).groupBy(kind.key)
-    return by_key.agg(*(value.alias(name) for name, value in measures.items())).select("*", "_newest.*").drop("_newest")
+    newest = F.max_by(F.struct("response_id", "fetched_at", *payload), F.when(F.col("accepted"), F.struct(*IN_TIME)))
+    return log.where(F.isnotnull(kind.key)).groupBy(kind.key).agg(newest.alias("newest")).select(kind.key, "newest.*")

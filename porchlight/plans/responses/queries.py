@@ -24,13 +24,13 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each premise's current outcome and status text."""
-    return latest_statuses(Dataset(spark, data_dir).log(STATUS)).select("premise_id", "fetched_at", "outcome", "status")
+    return latest_statuses(Dataset(spark, data_dir).raw_log(STATUS)).select("premise_id", "fetched_at", "outcome", "status")
 
 
 def candidate_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned premises with a missing or over-long field, found before they break a database load."""
     data = Dataset(spark, data_dir)
-    return candidate_problems(latest_answers(data.log(PREMISE)), latest_statuses(data.log(STATUS)))
+    return candidate_problems(latest_answers(data.log(PREMISE)), latest_statuses(data.raw_log(STATUS)))
 
 
 def last_message(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,27 +19,27 @@ def classify(log: DataFrame) -> DataFrame:
     return parse_bodies(log, STATUS).withColumns({"outcome": outcome(messages), "message": last_message(messages)})
 
 
-def latest_statuses(log: DataFrame, count_calls: bool = False) -> DataFrame:
+def latest_statuses(log: DataFrame) -> DataFrame:
     """One row per logged premise, with the ``outcome`` and ``status`` of its newest response that is JSON.
 
     A premise is asked for again and again, so only its newest body that looks like JSON is parsed. For the rare
     premise where that look deceives, all its bodies are. The result is a checkpoint.
     """
     screened = log.withColumn("accepted", looks_like_json(F.col("body")))
-    presumed = latest_accepted(screened, STATUS, ["body"], count_calls)
+    presumed = latest_accepted(screened, STATUS, ["body"])
     newest = checkpoint(_with_text(classify(presumed).drop("body", "items", "accepted")))
     deceived = F.isnotnull("response_id") & ~F.col("is_json")
     doubtful = newest.where(deceived).select("premise_id")
     if doubtful.isEmpty():
         return newest.drop("is_json")
     if not fits_broadcast(doubtful):
-        return _from_all_bodies(log, count_calls)
-    settled = _from_all_bodies(log.join(F.broadcast(doubtful), "premise_id", "left_semi"), count_calls)
+        return _from_all_bodies(log)
+    settled = _from_all_bodies(log.join(F.broadcast(doubtful), "premise_id", "left_semi"))
     return newest.where(~deceived).drop("is_json").unionByName(settled)
 
 
-def _from_all_bodies(log: DataFrame, count_calls: bool) -> DataFrame:
-    return checkpoint(_with_text(latest_accepted(classify(log), STATUS, ["outcome", "message"], count_calls)))
+def _from_all_bodies(log: DataFrame) -> DataFrame:
+    return checkpoint(_with_text(latest_accepted(classify(log), STATUS, ["outcome", "message"])))
 
 
 def _with_text(latest: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from porchlight.kinds import PREMISE, STATUS
-from porchlight.plans.addresses.cities import in_cities
+from porchlight.plans.addresses.cities import in_cities, named_cities
 from porchlight.plans.addresses.seeds import build_seeds
 from porchlight.plans.lookups.dead_letters import Need, record_dead_letters
 from porchlight.plans.lookups.responders import LoggedResponder, Responder, head_start
 from porchlight.plans.worklist import resolve
 from porchlight.session import together
 from porchlight.sources.dataset import Dataset
-from porchlight.sources.scratch import checkpoint
+from porchlight.sources.scratch import checkpoint, stage
 from porchlight.sources.store import Store
 
 
@@ -33,14 +33,14 @@ def run_address_status(
 
     Args:
         rebuild: First replace the table by the master addresses, all pending.
-        cities: The cities to work on; empty means all.
+        cities: The cities to work on; naming none, or only blank ones, means all.
         run_time: The stamp of the written rows; now, by default.
         retry_errors: Also take up the addresses whose lookup failed before.
         responder: Where answers come from; the logs in ``data``, by default.
     """
     run_time = run_time or datetime.now()
     responder = responder or LoggedResponder(data)
-    first_steps = head_start(responder, cities)
+    first_steps = head_start(responder, named_cities(cities))
     if rebuild:
         first_steps.append(lambda: store.seeds.overwrite(build_seeds(data.addresses, run_time)))
     elif not store.seeds.exists():
@@ -52,9 +52,15 @@ def run_address_status(
         answers = responder.latest(PREMISE, chosen)
         matches = checkpoint(resolve.matches_of(chosen, answers))
         statuses = responder.latest(STATUS, matches)
-        needs = [Need(PREMISE, chosen, answers), Need(STATUS, matches, statuses, weight="seeds")]
-        record_dead_letters(store.dead_letters, needs, start_over=rebuild)
+        needs = [
+            Need(PREMISE, chosen, answers, responder.calls(PREMISE)),
+            Need(STATUS, matches, statuses, responder.calls(STATUS), weight="seeds"),
+        ]
         updates = resolve.seed_statuses(chosen, resolve.place_statuses(matches, statuses))
-        return resolve.update_seeds(seeds, updates, run_time)
+        updates, _ = together(
+            store.spark, lambda: stage(updates), lambda: record_dead_letters(store.dead_letters, needs, rebuild)
+        )
+        return resolve.update_seeds(seeds, updates, run_time, keep_others=rebuild)
 
-    return store.seeds.update(resolved).read()
+    # After a rebuild most rows change, and one new copy reads faster than the old one with a patch.
+    return (store.seeds.update(resolved) if rebuild else store.seeds.upsert(resolved)).read()

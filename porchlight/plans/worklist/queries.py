@@ -105,13 +105,13 @@ def worklist_sync(
 def match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each address got its status: every candidate as checked, skipped after a success, or not matching."""
     data = Dataset(spark, data_dir)
-    return resolve.audit(data.addresses, latest_answers(data.log(PREMISE)), latest_statuses(data.log(STATUS)))
+    return resolve.audit(data.addresses, latest_answers(data.log(PREMISE)), latest_statuses(data.raw_log(STATUS)))
 
 
 def hidden_address_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that the first-match rule does not show as cut off, although another of their premises is."""
     data = Dataset(spark, data_dir)
-    return resolve.hidden_outages(data.addresses, latest_answers(data.log(PREMISE)), latest_statuses(data.log(STATUS)))
+    return resolve.hidden_outages(data.addresses, latest_answers(data.log(PREMISE)), latest_statuses(data.raw_log(STATUS)))
 
 
 def pending_seed_filter(spark: SparkSession, data_dir: str, retry_errors: bool = False) -> DataFrame:
@@ -124,7 +124,7 @@ def first_match_status(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     seeds = in_cities(_worklist_seeds(data))
     matches = checkpoint(resolve.matches_of(seeds, latest_answers(data.log(PREMISE))))
-    return resolve.seed_statuses(seeds, resolve.place_statuses(matches, latest_statuses(data.log(STATUS))))
+    return resolve.seed_statuses(seeds, resolve.place_statuses(matches, latest_statuses(data.raw_log(STATUS))))
 
 
 def update_by_seed(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

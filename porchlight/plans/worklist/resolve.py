@@ -60,9 +60,9 @@ def seed_statuses(seeds: DataFrame, places: DataFrame) -> DataFrame:
     return salted_join(placed, places, CITY_ZIP_RULE).select("object_id", "new_status")
 
 
-def update_seeds(seeds: DataFrame, updates: DataFrame, run_time: datetime) -> DataFrame:
-    """Write ``seed_statuses`` into the seed table. Other seeds keep both status and stamp."""
-    return take_new_status(seeds.join(updates, "object_id", "left"), run_time)
+def update_seeds(seeds: DataFrame, updates: DataFrame, run_time: datetime, keep_others: bool = True) -> DataFrame:
+    """Write ``seed_statuses`` into the seeds. Other seeds keep both status and stamp, or are left out."""
+    return take_new_status(seeds.join(updates, "object_id", "left" if keep_others else "inner"), run_time)
 
 
 def hidden_outages(addresses: DataFrame, answers: DataFrame, statuses: DataFrame) -> DataFrame:

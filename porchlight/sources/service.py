@@ -11,15 +11,13 @@ from urllib.parse import quote_plus
 from urllib.request import urlopen
 
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import porchlight
 from porchlight.kinds import LookupKind
-from porchlight.operators.groups import top_per_group
-from porchlight.schemas import INT, TEXT, record
+from porchlight.schemas import INT, LONG, TEXT, TIME, record
+from porchlight.sources.shipping import ship_package
 
 _log = logging.getLogger(__name__)
 
@@ -34,7 +32,10 @@ class CallPolicy:
         retry_wait: Seconds before the first retry; None takes the lookup kind's own default.
         backoff: The factor by which the wait grows with each further retry.
         calls_per_second: A ceiling for all workers together; None sets none.
-        keys_per_commit: About how many keys each worker asks for before the answers so far are stored.
+        keys_per_commit: About how many keys each worker asks for before the answers so far are stored. A stopped
+            run repeats at most these; the default is a few minutes of calls.
+        passes: How often a run goes over the keys that have no answer yet, to outlast congestion.
+        pass_wait: Seconds between two passes.
     """
 
     workers: int = 15
@@ -42,11 +43,13 @@ class CallPolicy:
     retry_wait: float | None = None
     backoff: float = 1.0
     calls_per_second: float | None = None
-    keys_per_commit: int = 20_000
+    keys_per_commit: int = 100
+    passes: int = 1
+    pass_wait: float = 600.0
 
     def __post_init__(self) -> None:
-        if min(self.workers, self.max_attempts, self.keys_per_commit) < 1:
-            raise ValueError("workers, max_attempts and keys_per_commit must each be at least 1.")
+        if min(self.workers, self.max_attempts, self.keys_per_commit, self.passes) < 1:
+            raise ValueError("workers, max_attempts, keys_per_commit and passes must each be at least 1.")
 
 
 @dataclass(frozen=True)
@@ -56,9 +59,13 @@ class HttpLookup:
     base_url: str
     timeout: float = 30.0
 
+    def url(self, key: str) -> str:
+        """The request for a key, encoded just as ``functions.text.request_url`` plans it."""
+        return self.base_url + quote_plus(key, safe="*").replace("~", "%7E")
+
     def __call__(self, key: str) -> str:
         try:
-            response = urlopen(self.base_url + quote_plus(key, safe="*"), timeout=self.timeout)
+            response = urlopen(self.url(key), timeout=self.timeout)
         except HTTPError as error_page:
             response = error_page
         with response:
@@ -73,10 +80,11 @@ class RecordedLookup:
 
     def attach(self, keys: DataFrame, key: str, calls: int) -> DataFrame:
         """Join to each key the bodies of its first calls, so that no task needs more of the log than its own keys."""
-        order = ["fetched_at", "response_id"]
-        responses = self.log.where(F.isnotnull(key)).select(key, *order, "body").distinct()
-        bodies = F.sort_array(F.collect_list(F.struct("rank", "body")))["body"]
-        recorded = top_per_group(responses, [key], order, calls).groupBy(key).agg(bodies.alias("recorded"))
+        # Repeated rows share a dense rank. Spark applies the limit on it before the shuffle too.
+        turn = F.dense_rank().over(Window.partitionBy(key).orderBy("fetched_at", "response_id"))
+        first = self.log.where(F.isnotnull(key)).withColumn("turn", turn).where(F.col("turn") <= calls)
+        bodies = F.sort_array(F.collect_set(F.struct("turn", "body")))["body"]
+        recorded = first.groupBy(key).agg(bodies.alias("recorded"))
         return keys.join(recorded, key, "left").withColumn("recorded", F.coalesce("recorded", F.array()))
 
 
@@ -87,18 +95,23 @@ Lookup = Callable[[str], str | None] | RecordedLookup
 
 def answer_schema(kind: LookupKind) -> StructType:
     """The columns that ``call_service`` returns."""
-    return record(**{kind.key: TEXT}, body=TEXT, attempts=INT, error=TEXT)
+    return record(**{kind.key: TEXT}, body=TEXT, attempts=INT, error=TEXT, fetched_at=TIME)
+
+
+def requests_for(keys: DataFrame, kind: LookupKind, lookup: Lookup, policy: CallPolicy) -> DataFrame:
+    """What ``call_service`` needs for distinct keys. Make it once for all keys, as it may read a whole log."""
+    keys = keys.select(kind.key)
+    return lookup.attach(keys, kind.key, policy.max_attempts) if isinstance(lookup, RecordedLookup) else keys
 
 
-def call_service(keys: DataFrame, kind: LookupKind, lookup: Lookup, policy: CallPolicy) -> DataFrame:
-    """Ask for each of the distinct ``keys``, retrying failures. Every action on the result calls again, so store it.
+def call_service(requests: DataFrame, kind: LookupKind, lookup: Lookup, policy: CallPolicy) -> DataFrame:
+    """Make any rows of ``requests_for``, retrying failures. Every action on the result calls again, so store it.
 
     Each key gets the accepted ``body`` or the last call's ``error``: ``transport``, ``not_json`` or ``no_items``.
+    ``fetched_at`` is when that call ended.
     """
-    requests, fetch = keys.select(kind.key), lookup
-    if isinstance(lookup, RecordedLookup):
-        requests, fetch = lookup.attach(requests, kind.key, policy.max_attempts), None
-    schema = answer_schema(kind)
+    fetch = None if isinstance(lookup, RecordedLookup) else lookup
+    schema = record(answer_schema(kind)[:-1], micros=LONG)
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         worker = Worker(kind, policy)
@@ -106,12 +119,12 @@ def call_service(keys: DataFrame, kind: LookupKind, lookup: Lookup, policy: Call
             answers = []
             for key, *recorded in batch.itertuples(index=False):
                 call = partial(next, iter(recorded[0]), None) if recorded else partial(fetch, key)
-                answers.append((key, *worker.ask(call)))
+                answers.append((key, *worker.ask(call), time.time_ns() // 1000))
             yield pd.DataFrame(answers, columns=schema.names)
 
-    # Tasks carry the little code they need, so the executors do not have to have this package installed.
-    cloudpickle.register_pickle_by_value(porchlight)
-    return requests.repartition(policy.workers, F.xxhash64(kind.key)).mapInPandas(work, schema)
+    ship_package(requests.sparkSession)
+    answered = requests.repartition(policy.workers, F.xxhash64(kind.key)).mapInPandas(work, schema)
+    return answered.withColumn("fetched_at", F.timestamp_micros("micros").cast(TIME)).drop("micros")
 
 
 class Worker:

@@ -15,6 +15,8 @@ from porchlight.plans.addresses.deliveries import REJECTED
 from porchlight.plans.lookups.responders import LoggedResponder
 from porchlight.plans.worklist import queries as worklist
 from porchlight.plans.worklist.job import run_address_status
+from porchlight.schemas import ACCOUNTS, ADDRESSES
+from porchlight.sources.database import DatabaseTable, database
 from porchlight.sources.dataset import Dataset
 from tests.support import START, account, address, call, notices_body, premise, premises_body, values, write_tables
 
@@ -179,3 +181,29 @@ def test_command_line(spark, data, store, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "count")).first().records == 4
     cli.main(["list"])
     assert "account_rebuild " in capsys.readouterr().out
+
+
+def test_an_empty_city_on_the_command_line_means_all(data, store):
+    for command, table in (("accounts", store.accounts), ("addresses", store.seeds)):
+        launch = [command, data.folder, store.folder, "--run-time", "2024-02-01"]
+        cli.main([*launch, "--rebuild"])
+        everywhere = values(table.read().drop("object_id"))
+        for options in (["--rebuild", "--city", ""], ["--city", " "]):
+            cli.main([*launch, *options])
+            assert values(table.read().drop("object_id")) == everywhere
+
+
+def test_the_command_line_reads_from_and_publishes_to_a_database(spark, data, store):
+    with database(spark) as url:
+        DatabaseTable(spark, url, "master", ADDRESSES, "address_id").overwrite(data.addresses.where("city = 'Birch'"))
+        tables = ["--master-table", url, "master", "--publish", url, "accounts"]
+        cli.main(["accounts", data.folder, store.folder, "--rebuild", *tables])
+        published = DatabaseTable(spark, url, "accounts", ACCOUNTS, "object_id").read()
+        assert values(published, "premise_id", "status") == {("b", "b"): 1}
+
+
+def test_a_resume_writes_only_the_rows_that_it_changes(spark, data, store):
+    run_address_status(data, store, rebuild=True, cities=["Alder"])
+    run_address_status(data, store, rebuild=False)
+    _, patch = store.seeds.folders_in_use()
+    assert values(spark.read.parquet(patch), "street_name", "status") == {("Far", "b"): 1}

@@ -3,22 +3,27 @@
 import io
 import time
 from collections import Counter
-from itertools import accumulate
+from datetime import timedelta
+from itertools import accumulate, pairwise
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from porchlight.functions.status import RETRIEVAL_ERROR
+from porchlight.functions.text import request_url
 from porchlight.kinds import PREMISE, STATUS
 from porchlight.plans.lookups import harvest as harvesting
 from porchlight.plans.lookups.harvest import harvest
 from porchlight.plans.lookups.queries import live_service_harvest
+from porchlight.schemas import STATUS_LOG
 from porchlight.sources import service
-from porchlight.sources.service import CallPolicy, HttpLookup, Worker, answer_schema
+from porchlight.sources.service import CallPolicy, HttpLookup, RecordedLookup, Worker, answer_schema
 from tests.support import (
     address,
     assert_same_rows,
     call,
+    frame,
     notices_body,
     premise,
     premises_body,
@@ -82,6 +87,40 @@ def test_a_stop_keeps_the_finished_waves(spark, store, journal, monkeypatch):
     assert Counter(journal.read_text().split()) == {str(key): key % 4 + 1 for key in range(30)}
 
 
+def test_a_later_pass_takes_up_only_the_failed_keys(spark, store, journal):
+    policy = CallPolicy(workers=2, max_attempts=1, passes=3, pass_wait=0)
+    results = harvest(premises(spark, 4), STATUS, flaky_lookup(journal), store, policy)
+    assert values(results, "premise_id", "body") == {("0", "{}"): 1, ("1", "{}"): 1, ("2", "{}"): 1, ("3", None): 1}
+    made = {"0": 1, "1": 2, "2": 3, "3": 3}
+    assert Counter(journal.read_text().split()) == made
+    assert dict(harvesting.calls_made(store, STATUS).distinct().groupBy("premise_id").count().collect()) == made
+
+
+def test_a_replay_reads_its_log_once_however_many_waves_it_has(spark, store):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    log = frame(spark, [call(key, str(key), "{}") for key in range(20)], STATUS_LOG).mapInArrow(counting, STATUS_LOG)
+    results = harvest(premises(spark, 20), STATUS, RecordedLookup(log), store, CallPolicy(workers=1, keys_per_commit=5))
+    assert (values(results, "body"), rows_read.value) == ({("{}",): 20}, 20)
+
+
+def test_each_answer_has_the_time_of_its_own_call(spark, store):
+    results = harvest(premises(spark, 3), STATUS, lambda _: time.sleep(0.05) or "{}", store, CallPolicy(workers=1))
+    ages = sorted(age for (age,) in results.selectExpr("localtimestamp() - fetched_at").collect())
+    assert all(older - newer >= timedelta(seconds=0.05) for newer, older in pairwise(ages))
+    assert timedelta(0) < ages[0] < timedelta(minutes=10)
+
+
+def test_the_url_that_is_sent_is_the_one_that_is_planned(spark):
+    base, key = "https://example.invalid/?q=", "".join(map(chr, range(1, 256))) + "😀"
+    assert spark.range(1).select(request_url(base, F.lit(key))).first()[0] == HttpLookup(base).url(key)
+
+
 def test_no_more_calls_are_in_flight_than_there_are_workers(spark, store, journal):
     def slow_lookup(_):
         with journal.open("a", buffering=1) as file:

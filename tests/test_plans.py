@@ -84,6 +84,11 @@ def test_groups_are_reduced_before_the_shuffle(plans, name, reduction):
     assert reduction in plans(name)
 
 
+@pytest.mark.parametrize("name", ["classify_status", "account_refresh"])
+def test_status_bodies_cross_one_exchange(plans, sample_dir, name):
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:body|valueWithExtremumOrdering)#", plans(name, sample_dir))) == 1
+
+
 def test_a_time_limit_reaches_the_scan(spark, awkward_dir):
     log = Dataset(spark, awkward_dir, fetched_before=datetime(2024, 1, 10)).log(STATUS)
     [pushed] = re.findall("PushedFilters: (.*)", plan_of(log.where(F.isnotnull("premise_id"))))
