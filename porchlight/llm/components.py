@@ -19,7 +19,7 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
         ends = (
             links.join(parents, "node")
             .join(parents.selectExpr("node AS lower", "parent AS onward"), "lower", "left")
-            .selectExpr("node", "parent", "coalesce(onward, lower) AS other", "degree > 1 OR isnotnull(onward) AS moved")
+            .withColumns({"other": F.coalesce("onward", "lower"), "moved": F.expr("degree > 1 OR isnotnull(onward)")})
         )
         moved = ends.selectExpr(
             "explode(array(node, greatest(parent, other))) AS node", "least(parent, other) AS lower", "moved"

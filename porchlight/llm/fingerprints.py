@@ -1,7 +1,7 @@
 """Fingerprints whose Hamming distance follows the edit distance of their texts.
 
 A walk writes down the character that it stands on, and then stays or moves on by the toss of a coin that depends only
-on the step and that character. All texts share the coins. After an insertion or deletion two walks drift at random until
+on the step and that character. All texts share the coins. After an insertion or deletion two walks drift until
 they stand on the same place again, and from then on they write the same (Chakraborty, Goldenberg and Koucký, "Streaming
 algorithms for embedding and computing edit distance in the low distance regime", 2016).
 

@@ -114,7 +114,7 @@ def score_katz(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES
     """One row per row of ``docs``, repeated or not: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
 
     ``score`` is the text's under the model, end mark included. ``unigram_score`` is a baseline: single words with
-    add-one smoothing over the vocabulary and the unknown word. A null or empty text is scored as a lone end mark, a long
+    add-one smoothing over the vocabulary and the unknown word. A null or empty text is a lone end mark, a long
     text is scored whole, a null id stays null, and other columns are ignored.
     """
     spark, folder = private_session(docs.sparkSession, _FREE_SHUFFLES), scratch_folder(docs.sparkSession)

@@ -56,7 +56,7 @@ def group_copies(docs: DataFrame, similarity: Similarity, block_size: int = 256)
     """One row per row of ``docs``: ``doc_id``, the text's ``size``, and the lowest id it reaches, ``component_id``.
 
     A text of size 0 and a row without an id are linked with nothing. Rows that share an id are one document, which is
-    linked through any of their texts. ``block_size`` bounds the work and memory of a cell and does not affect the result.
+    linked through any of their texts. ``block_size`` bounds the size of a cell and does not affect the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stage(annotate(texts, similarity.sketch, _SKETCH, keep_inputs=False))
@@ -114,15 +114,15 @@ def _seat_crowds(members: DataFrame, homes: DataFrame, block_size: int) -> DataF
 
 
 def _seat_rest(members: DataFrame, homes: DataFrame, crowds: DataFrame, block_size: int) -> DataFrame:
-    """Group the nodes by large component or else by home, and seat each with every group that it shares a bucket with."""
+    """Group the nodes by large component or else by home, and seat each with every group in its buckets."""
     placed = stage(
         homes.join(crowds, "node", "left").selectExpr("node", "seats", "home", "coalesce(lower, node) AS component")
     )
     large = stage(placed.groupBy("component").agg(F.sum("seats").alias("load")).where(_crowded(block_size)))
     grouped = stage(
-        placed.join(large, "component", "left").selectExpr(
-            "node", "seats", "component", "isnotnull(load) AS connected", "nvl2(load, xxhash64(component), home) AS group"
-        )
+        placed.join(large, "component", "left")
+        .withColumn("connected", F.isnotnull("load"))
+        .selectExpr("node", "seats", "component", "connected", "IF(connected, xxhash64(component), home) AS group")
     )
     groups = stage(grouped.groupBy("group").agg(F.ceil(F.sum("seats") / block_size).alias("slices")))
     present = stage(members.select("bucket", "node").join(grouped.join(groups, "group"), "node"))

@@ -58,7 +58,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden: int, steps: in
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits with the least log loss (Guo and others, "On calibration of modern neural networks").
 
-    Labels are smoothed by one imagined example of each kind, so that a few rows without an error do not imply certainty.
+    Labels are smoothed by one imagined example of each kind, as a few rows without an error do not imply certainty.
     """
     if not len(labels):
         return 1.0

@@ -17,7 +17,7 @@ from porchlight.llm.packing import pack, unpack
 from porchlight.llm.words import split_words
 from porchlight.sources.shipping import ship_package
 
-# The lowest three bits of a key hold the length of its n-gram. The key 0 stands for one that would begin before its text.
+# The lowest three bits of a key hold the length of its n-gram. The key 0 is one that would begin before its text.
 MAX_ORDER = 7
 
 _END = 0

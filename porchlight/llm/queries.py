@@ -90,14 +90,15 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials, and how many look live. The values themselves are not shown.
 
     ``spans`` has every finding of the basic detectors, and those of the others that are not examples or placeholders.
+    A span is the whole match. ``value_spans`` narrows each to the secret itself, without the name it is assigned to.
     """
     kinds = [detector.kind for detector in BASIC_DETECTORS]
 
     def count(field: str, *values: str) -> Column:
         return F.size(F.filter("secrets", lambda found: found[field].isin(*values))).cast("long")
 
-    def written(findings: Column) -> Column:
-        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+    def written(findings: Column, start: str = "start") -> Column:
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found[start], found["end"]))
         return F.array_join(spans, ",")
 
     basic = F.filter("secrets", lambda found: found["kind"].isin(kinds))
@@ -107,6 +108,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         *(count("kind", kind).alias(f"n_{kind}") for kind in kinds),
         F.sha2(written(basic), 256).alias("base_sha256"),
         written(reported).alias("spans"),
+        written(reported, "value_start").alias("value_spans"),
         F.array_join(reported["verdict"], ",").alias("verdicts"),
         count("verdict", LIVE, SHARED).alias("n_live_looking"),
         F.coalesce(F.array_max("secrets.owners"), F.lit(0)).alias("most_owners"),

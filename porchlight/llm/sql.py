@@ -1,4 +1,4 @@
-"""DuckDB statements of those parts of the reports in ``queries`` that do not depend on a model. Tests compare the two."""
+"""DuckDB statements of those parts of the reports in ``queries`` that do not depend on a model."""
 
 # Lower-cases A to Z and nothing else.
 _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -7,7 +7,8 @@ NEAR_DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE
 words AS (SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+') AS w FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS shingle
     FROM words WHERE len(w) > 0
 ),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),

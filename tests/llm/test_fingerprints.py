@@ -59,10 +59,8 @@ def test_walking_together_equals_walking_alone():
 def test_likeness_falls_as_edits_grow():
     draw, texts = random.Random(0), [prose(seed, 200) for seed in range(60)]
     originals = EMBEDDING.fingerprints(texts)
-    means = [
-        np.mean(list(map(EMBEDDING.likeness, originals, EMBEDDING.fingerprints([edited(t, edits, draw) for t in texts]))))
-        for edits in (0, 1, 5, 25, 125)
-    ]
+    versions = (EMBEDDING.fingerprints([edited(text, edits, draw) for text in texts]) for edits in (0, 1, 5, 25, 125))
+    means = [np.mean(list(map(EMBEDDING.likeness, originals, version))) for version in versions]
     unrelated = np.mean(list(map(EMBEDDING.likeness, originals, originals[1:])))
     assert means == sorted(means, reverse=True)
     assert means[0] == 1 and means[1] > 0.9 and means[-1] > unrelated

@@ -44,4 +44,4 @@ def test_annotating_carries_other_columns_and_replaces_clashing_ones(spark):
     extras = {"SIZE": F.lit("old"), "nothing": F.lit(None), "nested": F.expr("map('a', array(1))"), "a b": F.lit(1)}
     docs = texts_frame(spark, ["abc", None]).withColumns(extras)
     result = annotate(docs, lambda texts: {"size": [len(text) for text in texts.to_pylist()]}, "size long")
-    assert sorted(map(tuple, result.collect())) == [(0, "abc", None, {"a": [1]}, 1, 3), (1, None, None, {"a": [1]}, 1, 0)]
+    assert sorted(result.collect()) == [(0, "abc", None, {"a": [1]}, 1, 3), (1, None, None, {"a": [1]}, 1, 0)]

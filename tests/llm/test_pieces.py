@@ -46,7 +46,7 @@ def test_the_trie_finds_exactly_its_keys(keys, tail):
     walks = DoubleArrayTrie.build(entries).matches(np.array([*text, BARRIER]))
     found = {(start, length, value) for length, starts, values in walks for start, value in zip(starts, values)}
     places = range(len(text))
-    assert found == {(at, len(key), value) for key, value in entries.items() for at in places if text.startswith(key, at)}
+    assert found == {(at, len(key), entries[key]) for key in keys for at in places if text.startswith(key, at)}
 
 
 def test_no_other_cut_scores_higher(spark, vocabulary):
@@ -76,7 +76,7 @@ def test_odd_ids(spark, vocabulary):
 
 
 def test_odd_rows(spark, vocabulary):
-    rows = [(None, "twice"), (None, "twice"), (1, None), (2, prose(0, 500_000)), (3, "汉字" * 100_000), (4, "ab" * 10_000)]
+    rows = [(None, "twice"), (None, "twice"), *enumerate([None, prose(0, 500_000), "汉字" * 100_000, "ab" * 10_000])]
     docs = spark.createDataFrame(rows, TEXTS).withColumn("n_tokens", F.lit("mine"))
     found = encode_pieces(docs, vocabulary, verify=True).selectExpr("doc_id", "n_tokens > 0", "round_trip").collect()
     assert found == [(number, text is not None, True) for number, text in rows]

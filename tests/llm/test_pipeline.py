@@ -32,7 +32,7 @@ def test_every_stage_takes_effect(spark, corpus_dir):
     assert set(single) < set(good) and len(set(worded)) == len(worded) > 0.8 * len(good)
 
     changed = set(redacted) - set(single)
-    assert {number for number, _ in changed} == {number for number, text in single if 'token = "' in (text or "").lower()}
+    assert dict(changed).keys() == {number for number, text in single if 'token = "' in (text or "").lower()}
     assert len(redacted) == len(single) and changed and all("[SECRET]" in text for _, text in changed)
     assert tables[3].where("n_chars != length(text)").isEmpty()
 

@@ -28,9 +28,10 @@ SPOILT = {
     "cut_off_lines": "".join(f"{prose(seed, 8)}...\n" for seed in range(5)),
     "broken_encoding": prose(5, 30).replace("a", "�"),
 }
+FRAGMENTS = st.sampled_from(["a ", "a ", "a\n", "é\t", " ", "\n", "#"])
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a\n", "é\t", " ", "\n", "#"]), max_size=30).map("".join), min_size=1))
+@given(st.lists(st.lists(FRAGMENTS, max_size=30).map("".join), min_size=1))
 def test_statistics_equal_plain_python(texts):
     found = TextStatistics(pa.array(texts))
     for number, text in enumerate(texts):
@@ -94,7 +95,8 @@ def test_odd_rows(spark):
     rows = [(None, None), (1, ""), (2, prose(0, 10)), (2, prose(0, 10)), (3, long), (4, f"{long} {'spam ' * 80_000}")]
     docs = spark.createDataFrame(rows, TEXTS).withColumns({"kept": F.lit("mine"), "kind": F.lit(1)})
     found = apply_cascade(docs, plan_cascade(docs), report=["n_words"]).select("doc_id", "n_words", "kept").collect()
-    assert found == [(None, 0, False), (1, 0, False), (2, 10, True), (2, 10, True), (3, 300_000, True), (4, 380_000, False)]
+    assert found[:4] == [(None, 0, False), (1, 0, False), (2, 10, True), (2, 10, True)]
+    assert found[4:] == [(3, 300_000, True), (4, 380_000, False)]
 
 
 def test_report_equals_sql_and_follows_the_labels(spark, corpus_dir):

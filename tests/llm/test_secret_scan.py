@@ -32,7 +32,8 @@ def brute_force(text):
 
 def test_spans_equal_brute_force(spark, tmp_path):
     draw = random.Random(0)
-    parts = ["token", "API_key", "paſſwd", "Secret'", "=", " : ", '"', " ", "\n", "😀", "abc", "AKIA", "Z9" * 4, "0a" * 6]
+    parts = ["token", "API_key", "paſſwd", "Secret'", "=", " : ", '"', " ", "\n", "😀", "abc"]
+    parts += ["AKIA", "Z9" * 4, "0a" * 6]
     texts = [*ODD_TEXTS, "token=token: abcdefg", *("".join(draw.choices(parts, k=60)) for _ in range(500))]
     rows = [(number, text, None, None, None) for number, text in enumerate(texts)]
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
@@ -84,7 +85,8 @@ def test_redaction_masks_values_and_nothing_else(spark):
 
 def test_odd_rows(spark):
     many = " ".join(map(made_up_hex, range(3000)))
-    rows = [(None, made_up_hex("a"), None, None)] * 2 + [(1, many, "r", "o"), (2, "z" * 3_000_000 + many[:40], "r", "o")]
+    rows = [(None, made_up_hex("a"), None, None)] * 2
+    rows += [(1, many, "r", "o"), (2, "z" * 3_000_000 + many[:40], "r", "o")]
     scanned = scan(spark, rows, secrets=F.lit(1), row=F.lit(2), row_id=F.lit(3), owner=F.lit(None))
     found = redact_secrets(scanned).selectExpr("coalesce(doc_id, 0)", "size(secrets)", "length(text)", "row", "row_id")
-    assert sorted(found.collect()) == [(0, 1, 8, 2, 3), (0, 1, 8, 2, 3), (1, 3000, 26_999, 2, 3), (2, 1, 3_000_008, 2, 3)]
+    assert sorted(found.collect()) == [*[(0, 1, 8, 2, 3)] * 2, (1, 3000, 26_999, 2, 3), (2, 1, 3_000_008, 2, 3)]
