@@ -35,11 +35,11 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--workers", type=int, default=CallPolicy.workers, help="live calls in flight at once")
     job.add_argument("--max-attempts", type=int, default=CallPolicy.max_attempts, help="live calls per key")
     job.add_argument("--calls-per-second", type=float, help="ceiling on the rate of live calls")
-    job.add_argument("--keys-per-commit", type=int, default=CallPolicy.keys_per_commit, help="per worker, between saves")
+    job.add_argument("--keys-per-commit", type=int, default=CallPolicy.keys_per_commit, help="for each live worker")
     job.add_argument("--passes", type=int, default=2, help="how often a live run goes over its unanswered keys")
     job.add_argument("--pass-wait", type=float, default=CallPolicy.pass_wait, help="seconds between those passes")
     job.add_argument("--master-table", nargs=2, metavar=("JDBC_URL", "TABLE"), help="read the addresses from there")
-    job.add_argument("--publish", nargs=2, metavar=("JDBC_URL", "TABLE"), help="bring this copy of the result up to date")
+    job.add_argument("--publish", nargs=2, metavar=("JDBC_URL", "TABLE"), help="update this copy of the result")
 
     parser = argparse.ArgumentParser(prog="porchlight")
     commands = parser.add_subparsers(required=True)

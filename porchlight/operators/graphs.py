@@ -51,9 +51,9 @@ def _shuffled(node: str, seed: int) -> Column:
 def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached and its fewest ``hops`` from any start.
 
-    ``starts`` has the column ``node``; ``edges`` lead from ``node`` to ``other``. Each pass follows the edges of the nodes
-    that have just come closer, and reads only the folders that hold those edges. Along unbranched chains it also adds
-    shortcuts of twice the length, so a chain of n edges takes about log2(n) passes.
+    ``starts`` has the column ``node``; ``edges`` lead from ``node`` to ``other``. Each pass follows the edges of the
+    nodes that have just come closer, and reads only the folders that hold those edges. Along unbranched chains it also
+    adds shortcuts of twice the length, so a chain of n edges takes about log2(n) passes.
     """
     first = stage(starts.select("node").distinct().withColumn("hops", F.lit(0)))
     # No shortest path leads into a start. Without those edges the loop never needs to read the starts again.
@@ -105,7 +105,8 @@ def _shortcuts(edges: DataFrame, filed: Callable[[DataFrame], DataFrame]) -> Ite
             return
         yield walks.selectExpr("node", "other", f"{length} AS length", "folder")
         onward = walks.selectExpr("node AS last", "via AS other", "last AS new_last", "other AS new_other")
-        walks = walks.join(onward, ["last", "other"]).selectExpr("node", "via", "new_last AS last", "new_other AS other")
+        joined = walks.join(onward, ["last", "other"])
+        walks = joined.selectExpr("node", "via", "new_last AS last", "new_other AS other")
         length, earlier = 2 * length - 1, remaining
 
 

@@ -1,8 +1,8 @@
 """The most similar text by the Jaccard index of three-character substrings, found exactly and without all pairs.
 
 Two texts that reach the threshold share most of their substrings, so the rarest one that they share is among the first
-few of either. A crowded bucket is therefore split by those few, and its parts again by the rarest that remain. Each pair
-follows its own shared substrings down to a small bucket, so it meets whatever the size of the crowd.
+few of either. A crowded bucket is therefore split by those few, and its parts again by the rarest that remain. Each
+pair follows its own shared substrings down to a small bucket, so it meets whatever the size of the crowd.
 """
 
 from functools import reduce
@@ -102,6 +102,6 @@ def _split(crowds: DataFrame) -> DataFrame:
         .withColumn("bucket", F.xxhash64("bucket", "first.gram"))
         .selectExpr(*_MEMBER, "needed - 1 AS needed", "slice(ranked.gram, skipped + 2, size(ranked)) AS grams")
     )
-    # Of targets with the same substrings left, only the shortest can be the best. That dissolves a crowd of near-copies.
+    # Of targets with the same substrings left, only the shortest can be the best. That thins out near-copies.
     parts = parts.withColumn("probe", F.when(F.isnull("target_id"), F.col("text")))
     return first_per_group(parts, ["bucket", "grams", "probe"], ["size", "target_id"]).drop("probe")

@@ -179,7 +179,8 @@ def status_reset(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TI
 def update_by_premise(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The cache with every premise's status refreshed, whatever its city, and nothing cleared."""
     data = Dataset(spark, data_dir)
-    return table.refresh_statuses(data.account_cache, data.account_cache, latest_statuses(data.raw_log(STATUS)), run_time)
+    statuses = latest_statuses(data.raw_log(STATUS))
+    return table.refresh_statuses(data.account_cache, data.account_cache, statuses, run_time)
 
 
 def change_stamp(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

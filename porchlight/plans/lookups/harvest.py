@@ -46,7 +46,7 @@ def harvest(rows: DataFrame, kind: LookupKind, lookup: Lookup, store: Store, pol
 
 
 def calls_made(store: Store, kind: LookupKind) -> DataFrame:
-    """One row for each call that was made for the store, with a ``response_id`` and the time at which its sweep ended."""
+    """One row for each call made for the store, with a ``response_id`` and the time of the last of its retries."""
     numbered = _answers(store, kind).read().withColumn("attempt", F.explode(F.sequence(F.lit(1), "attempts")))
     return numbered.select(kind.key, F.xxhash64("sweep", "attempt").alias("response_id"), "fetched_at")
 

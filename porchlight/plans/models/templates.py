@@ -83,7 +83,8 @@ def _separate_additions(forms: DataFrame, min_hosts: int) -> DataFrame:
         )
     )
     uses = forms.select("whole", "host", F.explode("clauses").alias("clause"))
-    uses = uses.where(~F.col("clause").rlike(_SAYS_WHERE_OR_WHEN)).withColumn("rest", F.expr("whole ^ xxhash64(clause)"))
+    uses = uses.where(~F.col("clause").rlike(_SAYS_WHERE_OR_WHEN))
+    uses = uses.withColumn("rest", F.expr("whole ^ xxhash64(clause)"))
     known = forms.selectExpr("whole AS rest", "true AS optional").distinct()
     additions = (
         salted_join(uses, known, ["rest"], "left")

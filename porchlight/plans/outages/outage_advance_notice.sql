@@ -3,8 +3,8 @@ WITH starts AS (
     SELECT *, CASE
         WHEN is_off THEN 'off'
         WHEN lower(status) = 'no update available' OR NOT regexp_matches(status, '[!-~]') THEN 'clear'
-        WHEN regexp_matches(lower(status), '\b((is|was|been) restored|(is|came) back|back on|on again|ended)\b') THEN 'clear'
-        WHEN regexp_matches(lower(status), '\b(cancell?ed|called off|no longer|stays on)\b') THEN 'clear'
+        WHEN regexp_matches(lower(status), '\b((is|was|been) restored|(is|came) back|back on|on again)\b') THEN 'clear'
+        WHEN regexp_matches(lower(status), '\b(ended|cancell?ed|called off|no longer|stays on)\b') THEN 'clear'
         ELSE 'warned'
     END AS state
     FROM status_readings

@@ -26,7 +26,7 @@ _FORWARD = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def export_map(worklist: DataFrame, store: Store) -> MapLayers:
-    """Replace the layers in the store's folder ``status_map`` by the addresses with a usable point; set others aside."""
+    """Put the addresses with a usable point in the store's folder ``status_map``, and set the others aside."""
     rows = worklist.withColumn("city_key", F.when(has_text("city"), fold("city")).otherwise("UNKNOWN"))
     layers = MapLayers(store.spark, f"{store.folder}/status_map", FEATURES)
     together(

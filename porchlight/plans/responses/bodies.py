@@ -30,8 +30,8 @@ def parse_bodies(log: DataFrame, kind: LookupKind, item_type: str | None = None)
     - ``items``: its array of items, null if it has none; an element that does not fit ``item_type`` is null;
     - ``accepted``: the call need not be repeated.
 
-    Half of a surrogate pair reads as U+FFFD. A session from elsewhere that has not said whether objects may repeat a key
-    is set to allow it, as ``build_session`` does.
+    Half of a surrogate pair reads as U+FFFD. A session from elsewhere that has not said whether objects may repeat a
+    key is set to allow it, as ``build_session`` does.
     """
     if log.sparkSession.conf.get(REPEATED_JSON_KEYS, None) is None:
         log.sparkSession.conf.set(REPEATED_JSON_KEYS, "true")

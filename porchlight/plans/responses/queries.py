@@ -24,7 +24,8 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each premise's current outcome and status text."""
-    return latest_statuses(Dataset(spark, data_dir).raw_log(STATUS)).select("premise_id", "fetched_at", "outcome", "status")
+    statuses = latest_statuses(Dataset(spark, data_dir).raw_log(STATUS))
+    return statuses.select("premise_id", "fetched_at", "outcome", "status")
 
 
 def candidate_validation(spark: SparkSession, data_dir: str) -> DataFrame:

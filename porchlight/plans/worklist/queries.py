@@ -111,7 +111,8 @@ def match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def hidden_address_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that the first-match rule does not show as cut off, although another of their premises is."""
     data = Dataset(spark, data_dir)
-    return resolve.hidden_outages(data.addresses, latest_answers(data.log(PREMISE)), latest_statuses(data.raw_log(STATUS)))
+    answers, statuses = latest_answers(data.log(PREMISE)), latest_statuses(data.raw_log(STATUS))
+    return resolve.hidden_outages(data.addresses, answers, statuses)
 
 
 def pending_seed_filter(spark: SparkSession, data_dir: str, retry_errors: bool = False) -> DataFrame:

@@ -21,7 +21,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders that lie directly in a folder; none if it is missing or a file."""
     system, location = _locate(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(location)] if system.isDirectory(location) else []
+    entries = system.listStatus(location) if system.isDirectory(location) else []
+    return [entry.getPath().getName() for entry in entries]
 
 
 def size(spark: SparkSession, folder: str) -> int:

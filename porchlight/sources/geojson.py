@@ -27,7 +27,7 @@ class MapLayers:
     schema: StructType
 
     def replace(self, rows: DataFrame) -> None:
-        """Write an export beside ``path`` and, once it is complete, swap it in. The one before goes to ``PATH_earlier``."""
+        """Write an export beside ``path`` and then swap it in. The one before goes to ``PATH_earlier``."""
         properties, export = self._properties().names, uuid4().hex
         # Ranges gather each small city into one file and still split a large one over many tasks.
         features = rows.repartitionByRange(shuffle_partitions(self.spark), "city_key", properties[0]).select(

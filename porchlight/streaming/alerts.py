@@ -9,7 +9,7 @@ from porchlight.plans.responses.bodies import IN_TIME
 from porchlight.plans.responses.statuses import readings
 from porchlight.schemas import DAY, LONG, TEXT, TIME, record
 from porchlight.sources.daily import DailyLog
-from porchlight.sources.scratch import checkpoint, stage
+from porchlight.sources.scratch import checkpoint
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch, StoredTable
 from porchlight.streaming.job import StreamJob
@@ -63,7 +63,7 @@ def _days_around(arrivals: DataFrame, calendars: DataFrame) -> DataFrame:
 
 def _revise(changes: StoredTable, history: DailyLog, touched: DataFrame) -> None:
     """Work out the changes of the touched days again. The folders of other days are not read."""
-    touched = stage(touched)
+    touched = checkpoint(touched)
     days = dict(touched.groupBy("day").agg(F.bool_or("revised")).collect())
     if not days:
         return

@@ -1,7 +1,7 @@
 """Watching status lookups fail. A call failed if it brought no well-formed JSON.
 
-Both jobs append the counts of new calls, which their tables merge with the stored ones, and then note the calls' ids. If
-a job stops in between, the replayed batch skips the counts, which were stored under its name, and completes the ids.
+Both jobs append the counts of new calls, which their tables merge with the stored ones, and then note the calls' ids.
+If a job stops in between, the replayed batch skips the counts, which were stored under its name, and completes the ids.
 """
 
 from datetime import timedelta

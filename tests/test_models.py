@@ -72,7 +72,8 @@ def test_a_few_templates_cover_all_notices(spark, folder):
     assert sum(row.occurrences for row in notices) == len(messages) - messages.null_count
     assert 10 <= len(templates) <= 40
     assert all("<reference>" in row.template for row in notices if "Ref N" in row.example)
-    assert {"Dear customer,", "Keep fridge doors shut."} <= {row.template for row in templates if row.kind == "addition"}
+    additions = {row.template for row in templates if row.kind == "addition"}
+    assert {"Dear customer,", "Keep fridge doors shut."} <= additions
 
 
 def test_a_template_holds_notices_of_one_phase(spark, folder):
@@ -122,7 +123,7 @@ def test_templates_keep_every_clause_and_set_additions_apart(spark):
         "The shutoff is cancelled. Next update at 12:00.": ("The shutoff is cancelled. Next update at <time>.", ()),
         "Next update at 13:00.": ("Next update at <time>.", ()),
         "Call 555 for help": ("Call <number> for help", ()),
-        **{f"Crews wait for {need}": ("Crews wait for <*>", ()) for need in ("dawn", "calm", "parts", "fuel", "access")},
+        **{f"Crews wait for {need}": ("Crews wait for <*>", ()) for need in ("dawn", "calm", "parts", "fuel", "help")},
     }
     assigned = assign_templates(frame(spark, list(zip([*expected, *expected, None])), "message string")).collect()
     assert {row.message: (row.template, tuple(row.additions)) for row in assigned} == expected

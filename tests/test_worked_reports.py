@@ -77,7 +77,8 @@ def test_address_shapes_and_their_repair(report):
     ]
     shapes = [("BBVB", 2, 1, 1), ("NNVN", 1, 0, 1), ("NBVB", 1, 0, 0), ("NVVV", 1, 0, 0)]
     report("address_shape_coverage", shapes, addresses=rows)
-    repaired = [(1, "", OAK, False), (2, " ", None, False), (3, "", OAK, True), (4, "", OAK, True), (5, "", None, False)]
+    repaired = [(1, "", OAK, False), (2, " ", None, False), (3, "", OAK, True), (4, "", OAK, True)]
+    repaired.append((5, "", None, False))
     report("address_null_repair", repaired, "address_id prefix_type search_address recovered", addresses=rows)
 
 
@@ -135,7 +136,8 @@ def test_addresses_that_fail_to_match(report):
     rejected = [(1, 1, None), (2, 0, "ALDER"), (2, 1, None), (7, 1, None), (9, 1, None)]
     report("out_of_scope_candidates", rejected, "address_id pos cand_city", **tables)
     reasons = ["other_city", "blank_city", "no_search_address", "no_valid_response", "no_candidates"]
-    report("unmatched_addresses", [*enumerate(reasons, start=2), (8, "no_valid_response")], "address_id reason", **tables)
+    unmatched = [*enumerate(reasons, start=2), (8, "no_valid_response")]
+    report("unmatched_addresses", unmatched, "address_id reason", **tables)
     report("match_funnel_by_city", [("ALDER", 8, 7, 5, 4, 3, 1, 3 / 8)], **tables)
 
 
@@ -164,7 +166,8 @@ def test_best_premise_match(report):
         premise("same zip", address="12 OAK ST B"),
         premise("later", address="12 OAK ST C"),
     ]
-    rows = [address(1), address(2, zip_code=None), address(3, full_address="12 Oak St #c"), address(4, full_address=None)]
+    rows = [address(1), address(2, zip_code=None), address(3, full_address="12 Oak St #c")]
+    rows.append(address(4, full_address=None))
     expected = [(1, "same zip", 2), (2, "first", 2), (3, "later", 0)]
     tables = {"addresses": rows, "premise_responses": [answer(*items)]}
     report("best_premise_match", expected, "address_id premise_id distance", **tables)
@@ -257,7 +260,8 @@ def test_response_shape_drift(report):
     body = json.dumps({"Items": [{"b": None, "a": 1}, {"a": {"nested": 1}, "b": 2}, {"a": 1, "B": 2}, {}, None, 7]})
     log = [*[call(1, None, body, 5)] * 2, call(2, "1", notices_body("x"), 1440)]
     monday, tuesday = date(2024, 1, 8), date(2024, 1, 9)
-    shapes = [(monday, "a,b", 2, at(5)), (monday, "B,a", 1, at(5)), (monday, "", 1, at(5)), (tuesday, "message", 1, at(1440))]
+    shapes = [(monday, "a,b", 2, at(5)), (monday, "B,a", 1, at(5)), (monday, "", 1, at(5))]
+    shapes.append((tuesday, "message", 1, at(1440)))
     report("response_shape_drift", [("status", *shape) for shape in shapes], status_responses=log)
 
 
