@@ -15,6 +15,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,17 @@ from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import count_per_row, positions_in
 from porchlight.llm.katz_smoothing import CountedBlock, Smoothing, log_backoff
-from porchlight.llm.ngram_blocks import MAX_ORDER, BlockGrams, by_shard, gaps, order_of, token_blocks
-from porchlight.llm.packing import pack, unpack
+from porchlight.llm.ngram_blocks import MAX_ORDER, BlockGrams, order_of, token_blocks
+from porchlight.llm.packing import gaps, pack
+from porchlight.llm.routing import MESSAGE, Inbox, Routes, joined, payloads_of, reply_to
 from porchlight.session import private_session, shuffle_partitions
 from porchlight.sources import files
 from porchlight.sources.scratch import scratch_folder, working_folder
 
 BLOCK_BYTES = 10 * 2**20
 KEYS_PER_SHARD = 3_000_000
+FAN_OUT = 1024
 
-_MESSAGE = "shard long, block long, payload binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Rows are large and packed already. Row groups must close after a few of them, or readers and writers would hold many.
@@ -87,25 +89,25 @@ def fit_katz(
     with working_folder(docs.sparkSession) as work:
         blocks = _store(token_blocks(docs, block_bytes), f"{work}/blocks", spark)
         tokens = _count_tokens(blocks)
-        shards = max(shuffle_partitions(spark), math.ceil(tokens * order / KEYS_PER_SHARD))
-        part = (F.col("shard") % parts).alias("part")
+        routes = Routes(max(shuffle_partitions(spark), math.ceil(tokens * order / KEYS_PER_SHARD)), FAN_OUT)
+        layout = ("zone AS shard", "payload", f"zone * {parts} div {routes.shards} AS part")
 
-        occurrences = _from_each_block(blocks, partial(_send_occurrences, order, shards))
-        tallied = occurrences.groupBy("shard").applyInArrow(
-            lambda received: _tally_shard(order, cutoff, received), f"{_MESSAGE}, spectra array<long>, kind string"
-        )
-        tallied = _store(tallied, f"{work}/tallied", spark, "kind")
+        occurrences = _from_each_block(blocks, partial(_send_occurrences, routes, order))
+        arrivals = routes.deliver(occurrences, _keeper(work))
+        tallied = _store(_tally(arrivals[-1], order, cutoff), f"{work}/tallied", spark, "kind")
         totals, replies = tallied.where("kind = 'total'"), tallied.where("kind = 'reply'").drop("spectra", "kind")
-        _store(totals.select("shard", "payload", part), f"{path}/counts", spark, "part")
+        _store(totals.selectExpr(*layout), f"{path}/counts", spark, "part")
 
         spectra = np.zeros(order * (cutoff + 2), np.int64)
         for cell, n_grams in totals.select(F.posexplode("spectra")).groupBy("pos").sum("col").collect():
             spectra[cell] = n_grams
-        model = KatzModel(path, shards, parts, Smoothing.estimate(tokens, spectra.reshape(order, -1)))
+        smoothing = Smoothing.estimate(tokens, spectra.reshape(order, -1))
 
-        terms = _with_replies(blocks, replies, partial(_send_backoff_terms, model), _MESSAGE)
-        backoffs = terms.groupBy("shard").applyInArrow(_weigh_shard, "shard long, payload binary")
-        _store(backoffs.select("*", part), f"{path}/backoffs", spark, "part")
+        replies = routes.bring_back(replies, arrivals).withColumn("part", F.lit(0))
+        terms = _with_replies(blocks, replies, partial(_send_backoff_terms, routes, smoothing), MESSAGE)
+        backoffs = routes.deliver(terms)[-1].groupBy("zone").applyInArrow(_weigh_shard, "zone long, payload binary")
+        _store(backoffs.selectExpr(*layout), f"{path}/backoffs", spark, "part")
+    model = KatzModel(path, routes.shards, parts, smoothing)
     files.write_bytes(spark, f"{path}/model.json", json.dumps(asdict(model)).encode())
     return model
 
@@ -121,16 +123,18 @@ def score_katz(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES
     blocks = _store(token_blocks(docs, block_bytes), f"{folder}/blocks", spark)
     # A corpus much larger than the model's would overload the shards, so each then answers in several copies.
     copies = max(1, math.ceil(_count_tokens(blocks) * model.smoothing.order / (2 * model.shards * KEYS_PER_SHARD)))
+    routes = Routes(model.shards, FAN_OUT, copies)
     for part in range(model.parts):
-        requests = _from_each_block(blocks, partial(_send_keys, model, part))
-        requests = requests.withColumn("copy", F.pmod(F.hash("block"), copies))
         stored = _read_part(spark, model, "counts", part).union(_read_part(spark, model, "backoffs", part))
-        stored = stored.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        paired = requests.groupBy("shard", "copy").cogroup(stored.groupBy("shard", "copy"))
-        _store(paired.applyInArrow(_answer_shard, _MESSAGE), f"{folder}/replies/part={part}", spark)
+        stored = stored.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}))"))
+        with working_folder(docs.sparkSession) as work:
+            arrivals = routes.deliver(_from_each_block(blocks, partial(_send_keys, routes, model, part)), _keeper(work))
+            paired = arrivals[-1].groupBy("zone", "copy").cogroup(stored.groupBy("shard", "copy"))
+            replies = routes.bring_back(paired.applyInArrow(_answer_shard, MESSAGE), arrivals)
+            _store(replies, f"{folder}/replies/part={part}", spark)
 
     blocks = docs.sparkSession.read.schema(blocks.schema).parquet(f"{folder}/blocks")
-    replies = docs.sparkSession.read.schema(_MESSAGE).parquet(f"{folder}/replies")
+    replies = docs.sparkSession.read.schema(f"{MESSAGE}, part int").parquet(f"{folder}/replies")
     return _with_replies(blocks, replies, partial(_score_block, model.smoothing), _SCORES)
 
 
@@ -139,6 +143,10 @@ def _store(rows: DataFrame, path: str, reader: SparkSession, *partition_by: str)
     return reader.read.schema(rows.schema).parquet(path)
 
 
+def _keeper(folder: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: _store(rows, f"{folder}/{uuid4().hex}", rows.sparkSession)
+
+
 def _read_part(spark: SparkSession, model: KatzModel, table: str, part: int) -> DataFrame:
     rows = spark.read.schema("shard long, payload binary, part long").parquet(f"{model.path}/{table}")
     return rows.where(F.col("part") == part).select("shard", "payload", F.lit(table).alias("table"))
@@ -148,103 +156,81 @@ def _count_tokens(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("tokens")).first()[0] or 0
 
 
-def _from_each_block(blocks: DataFrame, send: Callable[[bytes], dict[int, bytes]]) -> DataFrame:
+def _from_each_block(blocks: DataFrame, send: Callable[[int, bytes], pa.Table]) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, content in zip(batch["block"], batch["content"]):
-                yield from _to_shards(block.as_py(), send(content.as_py())).to_batches()
+                yield from send(block.as_py(), content.as_py()).to_batches()
 
-    return blocks.select("block", "content").mapInArrow(work, _MESSAGE)
+    return blocks.select("block", "content").mapInArrow(work, MESSAGE)
 
 
 def _with_replies(
     blocks: DataFrame, replies: DataFrame, use: Callable[[pa.Table, list[np.ndarray]], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``use`` with each block's row and the replies of all shards, joined into arrays that follow its keys."""
-
-    def work(block: pa.Table, received: pa.Table) -> pa.Table:
-        return use(block, [np.concatenate(column) for column in zip(*_payloads(received.sort_by("shard")))])
-
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(work, schema)
-
-
-def _payloads(messages: pa.Table) -> list[list[np.ndarray]]:
-    return [unpack(payload.as_py()) for payload in messages["payload"]]
-
-
-def _messages(shards: list[int], blocks: list[int | None], payloads: list[bytes]) -> pa.Table:
-    columns = [pa.array(shards, pa.int64()), pa.array(blocks, pa.int64()), pa.array(payloads, pa.binary())]
-    return pa.table(columns, names=["shard", "block", "payload"])
+    """Call ``use`` with each block's row and the replies to it, as arrays that follow its keys."""
+    paired = blocks.groupBy("block").cogroup(replies.groupBy("sender"))
+    return paired.applyInArrow(lambda block, received: use(block, joined(received, "part", "zone")), schema)
 
 
-def _to_shards(block: int, payloads: dict[int, bytes]) -> pa.Table:
-    return _messages(list(payloads), [block] * len(payloads), list(payloads.values()))
-
-
-def _send_occurrences(order: int, shards: int, content: bytes) -> dict[int, bytes]:
+def _send_occurrences(routes: Routes, order: int, block: int, content: bytes) -> pa.Table:
     grams = BlockGrams(content, order)
-    counts = grams.occurrences().astype(np.uint32)
-    return {shard: pack(gaps(grams.keys[run]), counts[run]) for shard, run in by_shard(grams.keys, shards)}
+    return routes.send(block, grams.keys, [grams.occurrences().astype(np.uint32)])
 
 
-def _tally_shard(order: int, cutoff: int, received: pa.Table) -> pa.Table:
-    """Sum a shard's counts. Reply to each block with its keys' totals, and which keys it was the first to send."""
-    received = received.sort_by("block")
-    sent = _payloads(received)
-    keys, first, places = np.unique(
-        np.concatenate([np.cumsum(key_gaps) for key_gaps, _ in sent]), return_index=True, return_inverse=True
-    )
-    totals = np.bincount(places, np.concatenate([counts for _, counts in sent])).astype(np.int64)
-    owned = np.zeros(len(places), bool)
-    owned[first] = totals > 0
-    bounds = np.cumsum([len(counts) for _, counts in sent])[:-1]
-    narrow = totals.astype(np.min_scalar_type(totals.max()))
-    replies = [pack(narrow[own], flags) for own, flags in zip(np.split(places, bounds), np.split(owned, bounds))]
+def _tally(occurrences: DataFrame, order: int, cutoff: int) -> DataFrame:
+    """Per shard, a row of the ``kind`` total with its counts and their ``spectra``, and a reply to each message.
 
+    A reply gives the total of each key, and names one sender as the owner of every n-gram.
+    """
     width = cutoff + 2
-    cells = (order_of(keys).astype(np.int64) - 1) * width + np.minimum(totals, width) - 1
-    spectra = np.bincount(cells[totals > 0], minlength=order * width)
-    shards, blocks = received["shard"].to_pylist(), received["block"].to_pylist()
-    return (
-        _messages([shards[0], *shards], [None, *blocks], [pack(gaps(keys), narrow), *replies])
-        .append_column("spectra", pa.array([spectra, *[None] * len(replies)], pa.list_(pa.int64())))
-        .append_column("kind", pa.array(["total", *["reply"] * len(replies)]))
-    )
+
+    def tally(received: pa.Table) -> pa.Table:
+        inbox = Inbox(received)
+        totals = inbox.sums[0].astype(np.int64)
+        cells = (order_of(inbox.keys).astype(np.int64) - 1) * width + np.minimum(totals, width) - 1
+        narrow = totals.astype(np.min_scalar_type(totals.max()))
+        replies = inbox.reply([narrow, totals > 0])
+        spectra = [np.bincount(cells[totals > 0], minlength=order * width), *[None] * len(replies)]
+        return (
+            pa.concat_tables([reply_to(received[:1], [pack(gaps(inbox.keys), narrow)]), replies])
+            .append_column("spectra", pa.array(spectra, pa.list_(pa.int64())))
+            .append_column("kind", pa.array(["total", *["reply"] * len(replies)]))
+        )
+
+    return occurrences.groupBy("zone").applyInArrow(tally, f"{MESSAGE}, spectra array<long>, kind string")
 
 
 def _counted(block: pa.Table, counts: np.ndarray, smoothing: Smoothing) -> CountedBlock:
     return CountedBlock(BlockGrams(block["content"][0].as_py(), smoothing.order), counts.astype(np.int64), smoothing)
 
 
-def _send_backoff_terms(model: KatzModel, block: pa.Table, replies: list[np.ndarray]) -> pa.Table:
+def _send_backoff_terms(routes: Routes, smoothing: Smoothing, block: pa.Table, replies: list[np.ndarray]) -> pa.Table:
     counts, owned = replies
-    counted = _counted(block, counts, model.smoothing)
+    counted = _counted(block, counts, smoothing)
     freed, covered = counted.backoff_terms(owned)
-    keys, freed, covered = (column[freed > 0] for column in (counted.grams.keys, freed, covered))
-    terms = {shard: pack(gaps(keys[run]), freed[run], covered[run]) for shard, run in by_shard(keys, model.shards)}
-    return _to_shards(block["block"][0].as_py(), terms)
+    contexts = freed > 0
+    return routes.send(block["block"][0].as_py(), counted.grams.keys[contexts], [freed[contexts], covered[contexts]])
 
 
 def _weigh_shard(received: pa.Table) -> pa.Table:
-    key_gaps, freed, covered = zip(*_payloads(received.sort_by("block")))
-    keys, places = np.unique(np.concatenate([np.cumsum(run) for run in key_gaps]), return_inverse=True)
-    weights = log_backoff(np.bincount(places, np.concatenate(freed)), np.bincount(places, np.concatenate(covered)))
-    return pa.table({"shard": received["shard"][:1], "payload": [pack(gaps(keys), weights)]})
+    inbox = Inbox(received)
+    return pa.table({"zone": received["zone"][:1], "payload": [pack(gaps(inbox.keys), log_backoff(*inbox.sums))]})
 
 
-def _send_keys(model: KatzModel, part: int, content: bytes) -> dict[int, bytes]:
+def _send_keys(routes: Routes, model: KatzModel, part: int, block: int, content: bytes) -> pa.Table:
     keys = BlockGrams(content, model.smoothing.order).keys
-    return {shard: pack(gaps(keys[run])) for shard, run in by_shard(keys, model.shards) if shard % model.parts == part}
+    return routes.send(block, keys[routes.shard_of(keys) * model.parts // model.shards == part])
 
 
 def _answer_shard(requests: pa.Table, stored: pa.Table) -> pa.Table:
     """Reply with the count and the log backoff weight of each key; both are 0 where the model has none."""
     tables = {name: [np.zeros(0, np.uint64), np.zeros(0, np.uint8)] for name in ("counts", "backoffs")}
-    tables.update(zip(stored["table"].to_pylist(), _payloads(stored)))
+    tables.update(zip(stored["table"].to_pylist(), payloads_of(stored)))
     lookups = [(np.cumsum(key_gaps), np.pad(values, (0, 1))) for key_gaps, values in tables.values()]
-    wanted = (np.cumsum(key_gaps) for (key_gaps,) in _payloads(requests))
+    wanted = (np.cumsum(key_gaps) for (key_gaps,) in payloads_of(requests))
     replies = [pack(*(values[positions_in(known, keys)] for known, values in lookups)) for keys in wanted]
-    return _messages(requests["shard"].to_pylist(), requests["block"].to_pylist(), replies)
+    return reply_to(requests, replies)
 
 
 def _score_block(smoothing: Smoothing, block: pa.Table, replies: list[np.ndarray]) -> pa.Table:

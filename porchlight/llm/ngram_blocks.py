@@ -1,7 +1,7 @@
 """Documents as blocks of tokens, and the n-grams of a block as sorted 64-bit keys.
 
-A block holds a few megabytes of text. It sends each of its distinct n-grams once, however often it occurs, to the shard
-that owns that range of keys. A shard's answer is an array in the order of the request, so it carries no keys back.
+A block holds a few megabytes of text. It names each of its distinct n-grams once, however often that occurs, so a
+frequent one is no heavier to shuffle than any other.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import extend_hash, offsets_of, scramble
 from porchlight.llm.batches import slices, without_nulls
-from porchlight.llm.packing import pack, unpack
+from porchlight.llm.packing import gaps, pack, unpack
 from porchlight.llm.words import split_words
 from porchlight.sources.shipping import ship_package
 
@@ -47,11 +47,6 @@ def token_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def gaps(keys: np.ndarray) -> np.ndarray:
-    """The differences between neighbouring keys, which pack tighter than sorted keys do. ``np.cumsum`` undoes it."""
-    return np.diff(keys, prepend=np.uint64(0))
-
-
 def order_of(keys: np.ndarray) -> np.ndarray:
     """The length of each key's n-gram."""
     return keys.astype(np.uint8) & MAX_ORDER
@@ -87,14 +82,6 @@ class BlockGrams:
         return counts * (self.keys != 0)
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Cut sorted keys into the runs that belong to each shard."""
-    owners = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    starts = np.flatnonzero(np.diff(owners, prepend=np.uint64(shards))).tolist()
-    for start, stop in zip(starts, [*starts[1:], len(keys)]):
-        yield int(owners[start]), slice(start, stop)
-
-
 def _keys(hashes: np.ndarray, order: int) -> np.ndarray:
     return scramble(hashes) & ~np.uint64(MAX_ORDER) | np.uint64(order)
 

@@ -2,6 +2,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pandas as pd
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from porchlight.llm import katz, queries, sql
 from porchlight.llm.katz import KatzModel, fit_katz, score_katz
 from porchlight.llm.katz_smoothing import RESERVE, good_turing_losses
+from porchlight.llm.routing import Routes
 from tests.llm.support import ODD_TEXTS, TEXTS, by_id, from_sql, prose, texts_frame
 
 END = b" "
@@ -58,8 +60,10 @@ def test_the_plain_model_is_normalised():
         assert sum(plain.probability(context, token) for token in tokens) == pytest.approx(1, abs=1e-9)
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_equal_the_plain_model(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 1024), (3, 3), (4, 1024)])
+def test_scores_equal_the_plain_model(spark, tmp_path, monkeypatch, order, fan_out):
+    monkeypatch.setattr(katz, "KEYS_PER_SHARD", 1500)
+    monkeypatch.setattr(katz, "FAN_OUT", fan_out)
     path, texts = str(tmp_path / "model"), [*TRAINING[::7], *NEW]
     fit_katz(texts_frame(spark, TRAINING), path, order, parts=order - 1, block_bytes=4000)
     found = by_id(score_katz(texts_frame(spark, texts), KatzModel.load(spark, path), block_bytes=1500))
@@ -67,6 +71,12 @@ def test_scores_equal_the_plain_model(spark, tmp_path, order):
     assert [found[number].score for number in range(len(texts))] == pytest.approx(list(map(plain.score, texts)))
 
 
+@pytest.mark.parametrize("shards", [1, 1024, 1025, 10**7])
+def test_no_sender_writes_more_messages_than_the_fan_out(shards):
+    spans = Routes(shards, fan_out=1024).spans
+    assert spans[-1] == 1 and all(outer <= 1024 * inner for outer, inner in pairwise([shards, *spans]))
+
+
 def test_discounts_free_the_good_turing_mass():
     spectrum = [2000, 500, 220, 120, 75, 50]
     losses = good_turing_losses(spectrum)
@@ -79,6 +89,7 @@ def test_discounts_free_the_good_turing_mass():
 def test_odd_rows_against_a_much_smaller_model(spark, monkeypatch):
     model = fit_katz(texts_frame(spark, ["a b", "a b", "a c", None]))
     monkeypatch.setattr(katz, "KEYS_PER_SHARD", 20_000)
+    monkeypatch.setattr(katz, "FAN_OUT", 2)
     rows = [(None, "a b"), (None, "a b"), (1, None), (1, ""), (2, "a b " * 100_000 + "z")]
     docs = spark.createDataFrame(rows, TEXTS).withColumns({"score": F.lit("mine"), "block": F.lit(0)})
     found = sorted(score_katz(docs, model).collect(), key=lambda row: row.n_tokens)
