@@ -8,10 +8,12 @@ what it has found, and skips pairs that are connected already.
 2. Each node's home is its fullest bucket. Near copies mostly share a home, so a text travels once, not once per band.
 3. Crowded homes are cut into blocks, and each block is compared within itself and with one anchor from each of its
    crowded buckets. That connects a group of near copies of any size in linear time.
-4. All remaining candidates meet, except for two members of the same large component. No candidate is left out.
+4. A shared passage crowds a bucket with texts that are no copies. So crowded buckets may now be exchanged for narrower
+   ones, in which every matching pair of their members still meets.
+5. All remaining candidates meet, except for two members of the same large component. No link is left out.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Protocol
 
 import numpy as np
@@ -52,11 +54,21 @@ class Similarity(Protocol):
         """The exact test."""
 
 
-def group_copies(docs: DataFrame, similarity: Similarity, block_size: int = 256) -> DataFrame:
+def group_copies(
+    docs: DataFrame,
+    similarity: Similarity,
+    block_size: int = 256,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the text's ``size``, and the lowest id it reaches, ``component_id``.
 
     A text of size 0 and a row without an id are linked with nothing. Rows that share an id are one document, which is
-    linked through any of their texts. ``block_size`` bounds the size of a cell and does not affect the result.
+    linked through any of their texts.
+
+    Args:
+        block_size: Bounds the size of a cell. It does not affect the result.
+        narrow: Turns rows of ``node``, ``seats`` and ``text`` into rows of ``node``, ``seats``, ``bucket`` and the
+            bucket's ``load``, such that any two matching texts share a bucket.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stage(annotate(texts, similarity.sketch, _SKETCH, keep_inputs=False))
@@ -64,8 +76,7 @@ def group_copies(docs: DataFrame, similarity: Similarity, block_size: int = 256)
     nodes = stage(sketches.where(linkable).groupBy("digest", "size", "signature").agg(F.min("doc_id").alias("node")))
 
     members = stage(_bucket_members(nodes, similarity))
-    fullest = F.max(F.struct("load", F.col("bucket").alias("home"), "seats")).alias("fullest")
-    homes = stage(members.groupBy("node").agg(fullest).select("node", "fullest.*"))
+    homes = stage(_homes(members))
     wanted = stage(nodes.join(homes, "node", "left_semi").select("node", "signature"))
     payloads = stage(texts.withColumnRenamed("doc_id", "node").join(wanted.hint("shuffle_hash"), "node").distinct())
 
@@ -73,7 +84,14 @@ def group_copies(docs: DataFrame, similarity: Similarity, block_size: int = 256)
         cells = payloads.join(seated.hint("shuffle_hash"), "node").groupBy("low_block", "high_block")
         return cells.applyInArrow(lambda cell: _link_cell(similarity, cell), "node long, lower long")
 
-    crowds = lowest_reachable(meet(_seat_crowds(members, homes, block_size)))
+    crowded = _crowded(block_size)
+    crowds = homes.selectExpr("node", "node AS lower").limit(0)
+    if not (residents := homes.where(crowded)).isEmpty():
+        crowds = lowest_reachable(meet(_seat_crowds(members.where(crowded), residents, block_size)))
+        if narrow:
+            narrowed = narrow(payloads.drop("signature").join(residents.select("node", "seats"), "node"))
+            members = stage(narrowed).unionByName(members.where(~crowded).drop("anchor"))
+            homes = _homes(members)
     lowest = lowest_reachable(crowds.unionByName(meet(_seat_rest(members, homes, crowds, block_size))))
     labels = stage(nodes.join(lowest, "node", "left").selectExpr("digest", "coalesce(lower, node) AS component_id"))
     component = F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -97,6 +115,11 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return entries.join(stage(buckets.where("nodes > 1").drop("nodes")).hint("shuffle_hash"), "bucket")
 
 
+def _homes(members: DataFrame) -> DataFrame:
+    fullest = F.max(F.struct("load", F.col("bucket").alias("home"), "seats"))
+    return members.groupBy("node").agg(fullest.alias("fullest")).select("node", "fullest.*")
+
+
 def _crowded(block_size: int) -> Column:
     return F.col("load") > block_size // 4
 
@@ -105,16 +128,15 @@ def _block(group: str, slices: Column) -> Column:
     return F.xxhash64(group, F.pmod(F.xxhash64("node"), slices))
 
 
-def _seat_crowds(members: DataFrame, homes: DataFrame, block_size: int) -> DataFrame:
+def _seat_crowds(members: DataFrame, residents: DataFrame, block_size: int) -> DataFrame:
     block = _block("home", F.ceil(F.col("load") / block_size))
-    residents = homes.where(_crowded(block_size)).select("node", block.alias("block"))
-    guests = members.where(_crowded(block_size)).join(residents, "node")
+    guests = members.join(residents.select("node", block.alias("block")), "node")
     seated = guests.selectExpr("explode(array(node, anchor)) AS node", "block").distinct()
     return seated.selectExpr("node", "node AS component", "block", "block AS low_block", "block AS high_block")
 
 
 def _seat_rest(members: DataFrame, homes: DataFrame, crowds: DataFrame, block_size: int) -> DataFrame:
-    """Group the nodes by large component or else by home, and seat each with every group in its buckets."""
+    """Group the nodes by large component or else by home, and seat each with every block in its buckets."""
     placed = stage(
         homes.join(crowds, "node", "left").selectExpr("node", "seats", "home", "coalesce(lower, node) AS component")
     )
@@ -125,21 +147,17 @@ def _seat_rest(members: DataFrame, homes: DataFrame, crowds: DataFrame, block_si
         .selectExpr("node", "seats", "component", "connected", "IF(connected, xxhash64(component), home) AS group")
     )
     groups = stage(grouped.groupBy("group").agg(F.ceil(F.sum("seats") / block_size).alias("slices")))
-    present = stage(members.select("bucket", "node").join(grouped.join(groups, "group"), "node"))
-    others = stage(present.selectExpr("bucket", "group AS other", "slices AS other_slices").distinct())
+    seated = grouped.join(groups, "group").withColumn("block", _block("group", F.col("slices"))).drop("seats", "slices")
+    present = stage(members.select("bucket", "node").join(seated, "node"))
+    blocks = stage(present.selectExpr("bucket", "group AS other", "block AS other_block").distinct())
+    # Pairing with groups first spares a large component's members a look at each of their own blocks.
     return (
-        present.join(others, "bucket")
+        present.join(stage(blocks.select("bucket", "other").distinct()), "bucket")
         .where("NOT (connected AND group = other)")
-        .select("node", "component", _block("group", F.col("slices")).alias("block"), "other", "other_slices")
+        .join(blocks, ["bucket", "other"])
+        .withColumns({"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")})
+        .select("node", "component", "block", "low_block", "high_block")
         .distinct()
-        .withColumn("slice", F.expr("explode(sequence(0L, other_slices - 1))"))
-        .selectExpr(
-            "node",
-            "component",
-            "block",
-            "least(block, xxhash64(other, slice)) AS low_block",
-            "greatest(block, xxhash64(other, slice)) AS high_block",
-        )
     )
 
 

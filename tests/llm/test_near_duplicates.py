@@ -90,6 +90,14 @@ def test_one_row_of_each_group_stays(spark):
     ]
 
 
+def test_a_shared_passage_alone_brings_no_texts_together(spark):
+    texts = [f"{numbered(0, 60)} {numbered(100 * own, 100 * own + 10)}" for own in range(1, 200)]
+    crowd = texts_frame(spark, [*texts, f"{texts[7]} more"]).selectExpr("doc_id AS node", "1 AS seats", "text")
+    entries = ShingleSimilarity().rare_shingle_buckets(crowd)
+    buckets = entries.groupBy("bucket").agg(F.collect_set("node")).collect()
+    assert {frozenset(nodes) for _, nodes in buckets if len(nodes) > 1} == {frozenset({7, 199})}
+
+
 def test_screening_prunes_distant_pairs_and_keeps_those_at_the_threshold():
     similarity, pairs = ShingleSimilarity(words=1), 400
     texts = [numbered(1000 * pair, 1000 * pair + size) for pair in range(pairs) for size in (100, 80, 50)]
