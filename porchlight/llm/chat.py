@@ -66,6 +66,7 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1, trained_ro
     A null role or text is empty, and a null score does not count towards the mean. Messages with a null ``tree_id``
     form one tree. A message whose parent is null or missing is a root. Of rows with the same id, the one that sorts
     first is used. Messages without an id, or whose ancestors form a cycle, are on no path and are left out.
+    Neither texts nor paths are ever cut short, and an empty table gives no rows.
     """
     ids = messages.schema["message_id"].dataType
     # A struct is never null, so joins on it match null tree ids too.

@@ -19,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from porchlight.llm.arrays import offsets_of, scramble
+from porchlight.llm.arrays import extend_hash, offsets_of, scramble, sorted_set
 from porchlight.llm.batches import annotate
 from porchlight.llm.edit_distance import code_points, edit_distance
 from porchlight.llm.linking import group_copies
@@ -30,6 +31,7 @@ _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _SYMBOLS = 256
 _OUTSIDE = 0
 _STEPS_AT_ONCE = 128
+_LONGEST_GRAM = 16
 # All walks of a slice move in step, and the longest text sets the number of steps. Large slices share that cost.
 _SLICE_SIZE = 48 * 2**20
 
@@ -60,6 +62,8 @@ class EditEmbedding:
     def __post_init__(self) -> None:
         if not (0 < self.walks <= 8 and 0 < self.band_width <= 16 and min(self.samples, self.band_count) > 0):
             raise ValueError("Use 1 to 8 walks, 1 to 16 digits a band, and at least one sample and band.")
+        if not 0 < self.max_edit_share <= 0.25:
+            raise ValueError("The share of edits must be above 0 and at most a quarter.")
 
     def fingerprints(self, texts: Sequence[str]) -> list[bytes]:
         """Walk all texts at once. The fingerprint of the empty text is a zero for each walk."""
@@ -109,6 +113,7 @@ class EditEmbedding:
         return {"size": pc.utf8_length(texts), "digest": digests, "signature": self.fingerprints(strings)}
 
     def bands(self, signatures: pa.Array) -> np.ndarray:
+        """The ``band_keys`` of each fingerprint."""
         return np.stack([self.band_keys(fingerprint) for fingerprint in signatures.to_pylist()])
 
     def screen(self, signatures: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -117,11 +122,33 @@ class EditEmbedding:
         return np.array([self.likeness(prints[one], prints[other]) for one, other in zip(left, right)])
 
     def contents(self, texts: pa.Array) -> list[str]:
+        """The texts themselves."""
         return texts.to_pylist()
 
     def confirm(self, one: str, other: str) -> bool:
+        """Whether two texts are copies."""
         return self.distance(one, other) is not None
 
+    def features(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct substrings of a length at which the allowed edits can spoil only about a third."""
+        sets = []
+        for text in self.contents(texts):
+            characters = scramble(code_points(text))
+            grams = np.zeros(max(0, len(text) - self._gram_length + 1), np.uint64)
+            for step in range(self._gram_length):
+                grams = extend_hash(grams, characters[step : step + len(grams)])
+            sets.append(sorted_set(grams))
+        return sets
+
+    def may_match(self, length: Column, features: Column, most_shared: Column, fewest_features: Column) -> Column:
+        """An edit spoils no more substrings than each has characters."""
+        most_edits = F.ceil(length * self.max_edit_share / (1 - self.max_edit_share))
+        return features - most_shared <= self._gram_length * most_edits
+
+    @property
+    def _gram_length(self) -> int:
+        return min(_LONGEST_GRAM, int(1 / (3 * self.max_edit_share)))
+
     def _step(self, sample: int) -> int:
         """The step at which a sample is taken. The gap between samples doubles after every ``samples`` of them."""
         doublings, rest = divmod(sample, self.samples)
@@ -169,7 +196,7 @@ def add_fingerprints(
     and ``NAME_distance``, the verified edit distance if the two share a band and are copies, else null.
 
     Equal texts have equal fingerprints and a likeness of 1. A null text is empty, and a long one is walked to its end.
-    Every row is kept, repeated or not; columns with the added names are replaced.
+    Every row is kept, repeated or not; columns with the added names are replaced. An empty table gives no rows.
     """
     relations = (f"`{name}_fingerprint` string, `{name}_likeness` double, `{name}_distance` long" for name in compare)
     added = ", ".join(["fingerprint string", *relations])
@@ -177,12 +204,13 @@ def add_fingerprints(
     return annotate(rows, measure, added, ["text", *compare], keep_inputs=False, slice_size=_SLICE_SIZE)
 
 
-def find_edited_copies(docs: DataFrame, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
+def find_edited_copies(docs: DataFrame, embedding: EditEmbedding = EditEmbedding(), block_size: int = 256) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_chars``, and the lowest id reached through copies, ``component_id``.
 
-    A null or empty text and a row without an id are linked with nothing. Rows that share an id are one document.
+    A null or empty text and a row without an id are linked with nothing. Rows that share an id are one document. Long
+    texts count whole; other columns are ignored. An empty table gives no rows.
     """
-    return group_copies(docs, embedding).withColumnRenamed("size", "n_chars")
+    return group_copies(docs, embedding, block_size).withColumnRenamed("size", "n_chars")
 
 
 def _relate(embedding: EditEmbedding, names: Sequence[str], *columns: pa.Array) -> dict[str, list]:

@@ -1,6 +1,6 @@
 """A Katz backoff language model over every n-gram of a corpus, stored in partitioned Parquet tables.
 
-Nothing is pruned, and neither the driver nor any task holds more than one shard of the model. A model's folder has
+Nothing is pruned, and no process holds more than one shard of the model. A model's folder has
 
 - ``counts``: per shard, the sorted n-gram keys and their counts;
 - ``backoffs``: per shard, the sorted context keys and their log10 backoff weights;
@@ -117,7 +117,7 @@ def score_katz(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES
 
     ``score`` is the text's under the model, end mark included. ``unigram_score`` is a baseline: single words with
     add-one smoothing over the vocabulary and the unknown word. A null or empty text is a lone end mark, a long
-    text is scored whole, a null id stays null, and other columns are ignored.
+    text is scored whole, a null id stays null, and other columns are ignored. An empty table gives no rows.
     """
     spark, folder = private_session(docs.sparkSession, _FREE_SHUFFLES), scratch_folder(docs.sparkSession)
     blocks = _store(token_blocks(docs, block_bytes), f"{folder}/blocks", spark)

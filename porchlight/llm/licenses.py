@@ -38,6 +38,7 @@ def scan_licenses(
     ``notices`` lists every pair of a block and a template that it contains, with the block's range of words.
     ``mentions`` lists every place where the words of a phrase stand in a row. Both are in reading order, and empty for
     a null or empty text. Every row is kept, repeated or not; columns with the three names are replaced.
+    Long texts are searched to their end, and an empty table gives no rows.
 
     Args:
         templates: Labels, each with a wording of two or more words.

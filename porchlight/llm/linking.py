@@ -8,17 +8,17 @@ what it has found, and skips pairs that are connected already.
 2. Each node's home is its fullest bucket. Near copies mostly share a home, so a text travels once, not once per band.
 3. Crowded homes are cut into blocks, and each block is compared within itself and with one anchor from each of its
    crowded buckets. That connects a group of near copies of any size in linear time.
-4. A shared passage crowds a bucket with texts that are no copies. So crowded buckets may now be exchanged for narrower
-   ones, in which every matching pair of their members still meets.
+4. A shared passage crowds a bucket with texts that are no copies. So crowded buckets are now exchanged for buckets of
+   rare features, in which every matching pair of their members still meets.
 5. All remaining candidates meet, except for two members of the same large component. No link is left out.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.llm.batches import annotate
@@ -53,22 +53,18 @@ class Similarity(Protocol):
     def confirm(self, one: Any, other: Any) -> bool:
         """The exact test."""
 
+    def features(self, texts: pa.Array) -> Sequence[np.ndarray]:
+        """A set of 64-bit hashes for each text. Two different texts that match have at least one in common."""
 
-def group_copies(
-    docs: DataFrame,
-    similarity: Similarity,
-    block_size: int = 256,
-    narrow: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+    def may_match(self, length: Column, features: Column, most_shared: Column, fewest_features: Column) -> Column:
+        """Whether a text can match one with ``fewest_features`` or more, if they share at most ``most_shared``."""
+
+
+def group_copies(docs: DataFrame, similarity: Similarity, block_size: int = 256) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the text's ``size``, and the lowest id it reaches, ``component_id``.
 
     A text of size 0 and a row without an id are linked with nothing. Rows that share an id are one document, which is
-    linked through any of their texts.
-
-    Args:
-        block_size: Bounds the size of a cell. It does not affect the result.
-        narrow: Turns rows of ``node``, ``seats`` and ``text`` into rows of ``node``, ``seats``, ``bucket`` and the
-            bucket's ``load``, such that any two matching texts share a bucket.
+    linked through any of their texts. ``block_size`` bounds the size of a cell and does not affect the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stage(annotate(texts, similarity.sketch, _SKETCH, keep_inputs=False))
@@ -88,10 +84,9 @@ def group_copies(
     crowds = homes.selectExpr("node", "node AS lower").limit(0)
     if not (residents := homes.where(crowded)).isEmpty():
         crowds = lowest_reachable(meet(_seat_crowds(members.where(crowded), residents, block_size)))
-        if narrow:
-            narrowed = narrow(payloads.drop("signature").join(residents.select("node", "seats"), "node"))
-            members = stage(narrowed).unionByName(members.where(~crowded).drop("anchor"))
-            homes = _homes(members)
+        narrowed = _feature_buckets(payloads.join(residents, "node").select("node", "seats", "text"), similarity)
+        members = stage(narrowed).unionByName(members.where(~crowded).drop("anchor"))
+        homes = _homes(members)
     lowest = lowest_reachable(crowds.unionByName(meet(_seat_rest(members, homes, crowds, block_size))))
     labels = stage(nodes.join(lowest, "node", "left").selectExpr("digest", "coalesce(lower, node) AS component_id"))
     component = F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -115,6 +110,28 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return entries.join(stage(buckets.where("nodes > 1").drop("nodes")).hint("shuffle_hash"), "bucket")
 
 
+def _feature_buckets(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """A bucket for each feature that could be the rarest one that a text shares with a match in the crowd.
+
+    Two texts can share only that feature and commoner ones. So a text with too much of its own gets no bucket, however
+    many others have the rest of it, while every matching pair has one in common.
+    """
+
+    def listed(texts: pa.Array) -> dict[str, list[np.ndarray]]:
+        return {"features": [own.view(np.int64) for own in similarity.features(texts)]}
+
+    sets = annotate(crowd.withColumn("length", F.length("text")), listed, "features array<long>", keep_inputs=False)
+    held = sets.selectExpr("node", "seats", "length", "bigint(size(features)) AS size", "explode(features) AS bucket")
+    buckets = held.groupBy("bucket").agg(F.count("*").alias("load"), F.min("size").alias("least_size"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("load"), "bucket")
+    return (
+        held.join(stage(buckets.where("load > 1")).hint("shuffle_hash"), "bucket")
+        .withColumn("most_shared", F.row_number().over(commonest_first).cast("long"))
+        .where(similarity.may_match(*map(F.col, ("length", "size", "most_shared", "least_size"))))
+        .select("node", "seats", "bucket", "load")
+    )
+
+
 def _homes(members: DataFrame) -> DataFrame:
     fullest = F.max(F.struct("load", F.col("bucket").alias("home"), "seats"))
     return members.groupBy("node").agg(fullest.alias("fullest")).select("node", "fullest.*")

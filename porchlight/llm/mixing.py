@@ -70,6 +70,7 @@ def mix_corpus(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) ->
 
     Documents without tokens, as with a null or empty text, are never chosen. Rows of a leaf that share an id, or have
     no id and share a text, all count and are chosen together. Columns with the two added names are replaced.
+    A long document is taken whole or not at all, and an empty table gives no rows.
 
     Args:
         tokens: A document's length; by default its number of words.

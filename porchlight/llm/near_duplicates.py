@@ -16,11 +16,10 @@ from typing import ClassVar
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import byte_strings, extend_hash, flat_bytes, scramble, sorted_set
-from porchlight.llm.batches import annotate
 from porchlight.llm.linking import group_copies
 from porchlight.llm.words import split_words
 from porchlight.operators.groups import top_per_group
@@ -136,28 +135,14 @@ class ShingleSimilarity:
         numerator, denominator = self._exact_threshold
         return denominator * shared >= numerator * (len(one) + len(other) - shared)
 
-    def rare_shingle_buckets(self, crowd: DataFrame) -> DataFrame:
-        """A bucket for each shingle that could be the rarest one that a text shares with a match in the crowd.
+    def features(self, texts: pa.Array) -> list[np.ndarray]:
+        """The shingles themselves."""
+        return self.contents(texts)
 
-        Two texts can share only that shingle and commoner ones. So a text with too much of its own gets no bucket,
-        however many others have the rest of it, while every pair that reaches the threshold has one in common.
-        """
-
-        def listed(texts: pa.Array) -> dict[str, list[np.ndarray]]:
-            return {"shingles": [own.view(np.int64) for own in self.contents(texts)]}
-
-        sets = annotate(crowd, listed, "shingles array<long>", keep_inputs=False)
-        held = sets.selectExpr("node", "seats", "bigint(size(shingles)) AS size", "explode(shingles) AS bucket")
-        buckets = held.groupBy("bucket").agg(F.count("*").alias("load"), F.min("size").alias("least_size"))
-        most_shared = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("load"), "bucket")).cast("long")
-        least_union = F.col("size") + F.greatest(F.col("least_size") - F.col("most_shared"), F.lit(0))
+    def may_match(self, length: Column, features: Column, most_shared: Column, fewest_features: Column) -> Column:
+        """Whether the greatest possible intersection over the least possible union reaches the threshold."""
         numerator, denominator = self._exact_threshold
-        return (
-            held.join(stage(buckets.where("load > 1")).hint("shuffle_hash"), "bucket")
-            .withColumn("most_shared", most_shared)
-            .where(denominator * F.col("most_shared") >= numerator * least_union)
-            .select("node", "seats", "bucket", "load")
-        )
+        return denominator * most_shared >= numerator * (features + F.greatest(fewest_features - most_shared, F.lit(0)))
 
 
 def find_near_duplicates(
@@ -168,14 +153,18 @@ def find_near_duplicates(
     ``component_id`` is the lowest id that the document reaches through links, and that document is the one ``kept``.
     A null, empty or blank text has no shingles, is linked with nothing and is kept; so is a row without an id, whose
     component is null. Rows that share an id are one document. Long texts count whole; other columns are ignored.
+    An empty table gives no rows.
     """
-    return group_copies(docs, similarity, block_size, similarity.rare_shingle_buckets).selectExpr(
+    return group_copies(docs, similarity, block_size).selectExpr(
         "doc_id", "size AS n_shingles", "component_id", "doc_id <=> component_id AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: ShingleSimilarity = ShingleSimilarity()) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, with all their columns. Of rows that share an id, one stays."""
+    """The rows that ``find_near_duplicates`` keeps, with all their columns, whatever their names.
+
+    Of rows that share an id, only the one with the longest text stays; ties go to the row that sorts first.
+    """
     found = find_near_duplicates(docs, similarity).where("doc_id IS NOT NULL")
     fates = found.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     affected = stage(fates.where("NOT kept OR rows > 1"))

@@ -86,7 +86,7 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, verify: bool = F
 
     With ``verify`` the ids are decoded again, and ``round_trip`` tells whether that gave the text. A null or empty
     text has no ids; a long one is encoded whole. Of equally good cuts the one with the longer last piece wins. Every
-    row is kept, repeated or not; columns with the added names are replaced.
+    row is kept, repeated or not; columns with the added names are replaced. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -108,7 +108,7 @@ def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """Replace ``token_ids`` by the ``text`` that they spell.
 
     A null or empty list gives an empty text. Control ids, null ids and ids outside the vocabulary spell nothing, and
-    fallback bytes that are not valid UTF-8 become U+FFFD.
+    fallback bytes that are not valid UTF-8 become U+FFFD. Every row is kept, and a column named ``text`` is replaced.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     return annotate(

@@ -61,7 +61,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the calibrated chance that a document is good, to nine decimals.
 
     Null, empty and blank texts all get the score of a vector of zeros; a long text is pooled whole. Every row is kept,
-    repeated or not, and a column named ``score`` is replaced.
+    repeated or not, and a column named ``score`` is replaced. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

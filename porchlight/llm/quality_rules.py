@@ -88,6 +88,7 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
 
     ``report`` names counts of ``TextStatistics`` to add for every document, rejected or not. A null or empty text has
     counts of 0 and so is too short. Every row is judged alone and returned; columns with the added names are replaced.
+    Long texts are counted whole, and an empty table gives no rows.
     """
     added = ", ".join([*(f"{name} long" for name in report), "kept boolean", "rejected_by string"])
     return annotate(docs, partial(_run_cascade, rules, report), added)

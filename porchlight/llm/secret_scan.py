@@ -87,8 +87,8 @@ def scan_secrets(
     - ``shared``: it looks real and a few owners have it, as after a fork.
 
     A null or empty text has no findings. Null owners and repositories are not counted, so they never make an example.
-    Every row is kept; repeats get the same findings and count once. A column named ``secrets`` is replaced. Only
-    documents with a candidate are shuffled.
+    Every row is kept; repeats get the same findings and count once. A column named ``secrets`` is replaced. Long
+    texts are searched to their end, and an empty table gives no rows. Only documents with a candidate are shuffled.
     """
     text = F.coalesce("text", F.lit(""))
     suspect = reduce(or_, (detector.applies(text) for detector in detectors))

@@ -33,6 +33,16 @@ def by_id(frame):
     return found
 
 
+def components(count, links):
+    """The lowest node that each of the nodes from 0 reaches."""
+    labels = list(range(count))
+    for one, other in links:
+        low, high = sorted((labels[one], labels[other]))
+        if low != high:
+            labels = [low if label == high else label for label in labels]
+    return labels
+
+
 def from_sql(statement, folder, **frames):
     """The rows of a DuckDB statement over a folder's documents, in order."""
     with duckdb.connect() as connection:

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from porchlight.llm.edit_distance import edit_distance
 from porchlight.llm.fingerprints import EditEmbedding, add_fingerprints, find_edited_copies
-from tests.llm.support import ODD_TEXTS, TEXTS, by_id, prose, texts_frame
+from tests.llm.support import ODD_TEXTS, TEXTS, by_id, components, prose, texts_frame
 
 EMBEDDING = EditEmbedding()
 
@@ -82,6 +83,17 @@ def test_copies_are_found_and_no_link_is_false(spark):
     assert found[300].component_id == 0
 
 
+def test_a_crowd_of_copies_gives_the_groups_of_all_candidate_pairs(spark):
+    draw = random.Random(2)
+    texts = sorted({edited(prose(copy % 2, 50), draw.randrange(9), draw) for copy in range(90)})
+    buckets = [set(EMBEDDING.band_keys(fingerprint)) for fingerprint in EMBEDDING.fingerprints(texts)]
+    candidates = [(i, j) for i, j in combinations(range(len(texts)), 2) if buckets[i] & buckets[j]]
+    expected = components(len(texts), [(i, j) for i, j in candidates if EMBEDDING.confirm(texts[i], texts[j])])
+    found = by_id(find_edited_copies(texts_frame(spark, texts), block_size=8))
+    assert [found[number].component_id for number in range(len(texts))] == expected
+    assert 5 < len(set(expected)) < 50
+
+
 def test_odd_rows(spark):
     long = prose(0, 30_000)
     rows = [

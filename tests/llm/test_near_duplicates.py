@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from porchlight.llm import queries, sql
 from porchlight.llm.components import lowest_reachable
 from porchlight.llm.near_duplicates import ShingleSimilarity, drop_near_duplicates, find_near_duplicates
-from tests.llm.support import ODD_TEXTS, TEXTS, assert_equals_sql, by_id, prose, texts_frame
+from tests.llm.support import ODD_TEXTS, TEXTS, assert_equals_sql, by_id, components, prose, texts_frame
 
 
 def shingles(text, width):
@@ -18,15 +18,6 @@ def shingles(text, width):
     return {tuple(words[start : start + width]) for start in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def components(count, links):
-    labels = list(range(count))
-    for one, other in links:
-        low, high = sorted((labels[one], labels[other]))
-        if low != high:
-            labels = [low if label == high else label for label in labels]
-    return labels
-
-
 def brute_force(texts, width):
     sets = [shingles(text, width) for text in texts]
     pairs = combinations(enumerate(sets), 2)
@@ -90,12 +81,19 @@ def test_one_row_of_each_group_stays(spark):
     ]
 
 
-def test_a_shared_passage_alone_brings_no_texts_together(spark):
-    texts = [f"{numbered(0, 60)} {numbered(100 * own, 100 * own + 10)}" for own in range(1, 200)]
-    crowd = texts_frame(spark, [*texts, f"{texts[7]} more"]).selectExpr("doc_id AS node", "1 AS seats", "text")
-    entries = ShingleSimilarity().rare_shingle_buckets(crowd)
-    buckets = entries.groupBy("bucket").agg(F.collect_set("node")).collect()
-    assert {frozenset(nodes) for _, nodes in buckets if len(nodes) > 1} == {frozenset({7, 199})}
+def test_a_shared_passage_does_not_make_all_its_texts_meet(spark):
+    screened = spark.sparkContext.accumulator(0)
+
+    class Counting(ShingleSimilarity):
+        def screen(self, signatures, left, right):
+            screened.add(len(left))
+            return super().screen(signatures, left, right)
+
+    texts = [f"{numbered(0, 60)} {numbered(100 * own, 100 * own + 10)}" for own in range(1, 2000)]
+    found = find_near_duplicates(texts_frame(spark, [*texts, f"{texts[7]} more"]), Counting(), block_size=64)
+    assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(1999, 7)]
+    # Nearly all of the two million pairs share a band.
+    assert screened.value < 100 * len(texts)
 
 
 def test_screening_prunes_distant_pairs_and_keeps_those_at_the_threshold():
