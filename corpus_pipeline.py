@@ -1,6 +1,7 @@
 """From raw documents to token ids: filter by quality, deduplicate, redact secrets, mix the sources and encode.
 
-Each stage takes a session, the documents that the stage before has left, and the folder of the input tables.
+Each stage takes a session, the documents that the stage before has left, and the folder of the input tables. All stages
+read whole texts, drop any columns but those of ``documents``, and turn an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +15,45 @@ from porchlight.sources.scratch import stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the ``labels`` table, rejects."""
+    """Drop the documents that a classifier, trained on the ``labels`` table, rejects.
+
+    Repeated rows share their fate, and so do all null, empty and blank texts. Without labels, nothing is rejected.
+    """
     scored = corpus.with_quality(docs.select(*corpus.DOCUMENT_COLUMNS), corpus.read_table(spark, sf_dir, "labels"))
     return scored.where(F.col("score") >= corpus.MIN_QUALITY).drop("score")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, by five-word shingles and a similarity of 0.8, keep the lowest id."""
+    """Of each group of near duplicates, by five-word shingles and a similarity of 0.8, keep the lowest id.
+
+    Of repeated rows one stays. Rows without an id or without words belong to no group and all stay.
+    """
     return drop_near_duplicates(docs.select(*corpus.DOCUMENT_COLUMNS))
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials that look live, and recount ``n_chars`` where one was found. Copied examples stay."""
+    """Mask the credentials that look live, and recount ``n_chars`` where one was found. Copied examples stay.
+
+    Every row is kept, repeated or not, and a null text stays null. A null source counts as no owner.
+    """
     redacted = redact_secrets(corpus.with_secrets(docs.select(*corpus.DOCUMENT_COLUMNS)))
     length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", length).drop("secrets")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring domains, languages and sources to their target weights. A document has a row for each time it is used."""
+    """Bring domains, languages and sources to their target weights. A document has a row for each time it is used.
+
+    A null language or source is one of its own. Texts without words are dropped; repeated rows are chosen together.
+    """
     return corpus.mixed(docs.select(*corpus.DOCUMENT_COLUMNS)).select(*corpus.DOCUMENT_COLUMNS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and check that they decode to it."""
+    """Replace each text by its SentencePiece ids, and check that they decode to it.
+
+    Every row is kept, repeated or not. A null or empty text has no ids.
+    """
     return encode_pieces(docs.select(*corpus.DOCUMENT_COLUMNS), load_vocabulary(), verify=True)
 
 
@@ -51,11 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read again by the next stage.
-
-    All stages accept nulls in any column, empty and long texts, repeated rows and an empty table, with the results that
-    their operators state. Columns other than those of ``documents`` are dropped.
-    """
+    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read by the next stage."""
     docs = corpus.read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
