@@ -67,6 +67,7 @@ def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     docs = _texts(spark, folder)
     counts = ("n_words", "n_word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = apply_cascade(docs, plan_cascade(docs), report=counts)
+    # These two rules need only the reported counts, so they can be put to the result's columns as well.
     base_failed = TOO_SHORT.rejects(judged) | REPEATED_PASSAGES.rejects(judged)
     report = judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
     return report.withColumnRenamed("n_word_chars", "word_chars")
