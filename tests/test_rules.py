@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from porchlight.functions import text
 from porchlight.functions.address import OPTIONAL_PARTS, search_address
 from porchlight.functions.status import NO_UPDATE, RETRIEVAL_ERROR
-from porchlight.kinds import KINDS
+from porchlight.kinds import KINDS, STATUS
 from porchlight.operators import joins
 from porchlight.plans.addresses.deliveries import parse_lines, split_lines
+from porchlight.plans.lookups.dead_letters import Need, dead_letters
 from porchlight.plans.responses.bodies import parse_bodies
 from porchlight.plans.responses.premises import latest_answers, list_premises
 from porchlight.plans.responses.statuses import latest_statuses
@@ -101,9 +102,11 @@ def test_bodies_that_only_look_like_json_are_passed_over(spark, monkeypatch, bro
     cut_off = notices_body("cut off")[:-2]
     calls = [call(1, "once", notices_body("whole")), call(2, "once", cut_off, 1), call(3, "once", "Busy", 2)]
     calls += [call(4, "never", cut_off), call(5, "never", None), call(6, "always", notices_body("fine"))]
-    latest = latest_statuses(frame(spark, calls, STATUS_LOG), count_calls=True)
-    statuses = values(latest, "premise_id", "status", "failed_calls")
-    assert statuses == {("once", "whole", 2): 1, ("never", RETRIEVAL_ERROR, 2): 1, ("always", "fine", 0): 1}
+    log = frame(spark, calls, STATUS_LOG)
+    latest = latest_statuses(log)
+    statuses = values(latest, "premise_id", "status")
+    assert statuses == {("once", "whole"): 1, ("never", RETRIEVAL_ERROR): 1, ("always", "fine"): 1}
+    assert values(dead_letters([Need(STATUS, latest, latest, log)]), "lookup_key", "calls") == {("never", 2): 1}
 
 
 def test_odd_items_keep_their_position(spark):
