@@ -19,7 +19,7 @@ from porchlight.plans.addresses.seeds import build_seeds
 from porchlight.plans.lookups.dead_letters import Need, record_dead_letters
 from porchlight.plans.lookups.responders import LoggedResponder, Responder, head_start
 from porchlight.plans.responses.statuses import reword_empty
-from porchlight.session import together
+from porchlight.session import alongside, together
 from porchlight.sources.dataset import Dataset
 from porchlight.sources.store import Store
 
@@ -124,7 +124,7 @@ def _refresh(store: Store, responder: Responder, city: Sequence[str], run_time:
         chosen = in_cities_of(accounts, store.seeds.read()) if by_seeds else in_cities(accounts, city)
         statuses = reword_empty(responder.latest(STATUS, chosen), rules.no_update_text)
         needs = [Need(STATUS, chosen, statuses, responder.calls(STATUS))]
-        record_dead_letters(store.dead_letters, needs, start_over=False)
+        start(lambda: record_dead_letters(store.dead_letters, needs, start_over=False))
         if rules.clear_before_refresh:
             accounts = table.clear_statuses(accounts, run_time)
         if rules.one_row_per_premise:
@@ -133,4 +133,5 @@ def _refresh(store: Store, responder: Responder, city: Sequence[str], run_time:
 
     if not city:
         responder.prepare(STATUS)
-    store.accounts.update(refreshed)
+    with alongside(store.spark) as start:
+        store.accounts.update(refreshed)

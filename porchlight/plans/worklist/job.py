@@ -11,9 +11,9 @@ from porchlight.plans.addresses.seeds import build_seeds
 from porchlight.plans.lookups.dead_letters import Need, record_dead_letters
 from porchlight.plans.lookups.responders import LoggedResponder, Responder, head_start
 from porchlight.plans.worklist import resolve
-from porchlight.session import together
+from porchlight.session import alongside, together
 from porchlight.sources.dataset import Dataset
-from porchlight.sources.scratch import checkpoint, stage
+from porchlight.sources.scratch import checkpoint
 from porchlight.sources.store import Store
 
 
@@ -56,11 +56,10 @@ def run_address_status(
             Need(PREMISE, chosen, answers, responder.calls(PREMISE)),
             Need(STATUS, matches, statuses, responder.calls(STATUS), weight="seeds"),
         ]
+        start(lambda: record_dead_letters(store.dead_letters, needs, start_over=rebuild))
         updates = resolve.seed_statuses(chosen, resolve.place_statuses(matches, statuses))
-        updates, _ = together(
-            store.spark, lambda: stage(updates), lambda: record_dead_letters(store.dead_letters, needs, rebuild)
-        )
-        return resolve.update_seeds(seeds, updates, run_time, keep_others=rebuild)
+        return resolve.update_seeds(seeds if rebuild else chosen, updates, run_time, keep_others=rebuild)
 
-    # After a rebuild most rows change, and one new copy reads faster than the old one with a patch.
-    return (store.seeds.update(resolved) if rebuild else store.seeds.upsert(resolved)).read()
+    with alongside(store.spark) as start:
+        # After a rebuild most rows change, and one new copy reads faster than the old one with a patch.
+        return (store.seeds.update(resolved) if rebuild else store.seeds.upsert(resolved)).read()

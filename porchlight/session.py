@@ -1,7 +1,8 @@
 """A Spark session with the settings the jobs run best with. They also run in any session made elsewhere."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -61,3 +62,13 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def alongside(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], None]]:
+    """Give a block a way to start actions that it need not wait for. They run in order and end before it is left."""
+    with ThreadPoolExecutor(1) as pool:
+        running = []
+        yield lambda action: running.append(pool.submit(inheritable_thread_target(spark)(action)))
+        for action in running:
+            action.result()
