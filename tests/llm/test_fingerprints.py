@@ -52,6 +52,13 @@ def test_edit_distance_equals_the_full_table(one, other, limit):
     assert edit_distance(one, other, limit) == (distance if distance <= limit else None)
 
 
+def test_evenly_spread_edits_count_up_to_the_limit():
+    text = "".join(random.Random(3).choices("abcdefgh", k=1000))
+    for edits, expected in ((20, 20), (21, None)):
+        places = range(20, 20 + 45 * edits, 45)
+        assert EMBEDDING.distance(text, "".join("x" if i in places else c for i, c in enumerate(text))) == expected
+
+
 def test_walking_together_equals_walking_alone():
     texts = [*(text or "" for text in ODD_TEXTS), prose(0, 20), prose(1, 600)]
     assert EMBEDDING.fingerprints(texts) == list(map(plain_fingerprint, texts))
