@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.operators.groups import first_per_group, top_per_group
+from porchlight.operators.joins import directory_join, salted_join
 from porchlight.sources.scratch import stage
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+LARGE_TREE = 1000
 
+_LAST_TURN = 2**63 - 1
 _TURN = r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
 
 
@@ -41,87 +44,127 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Make unbranched trees of rows with ``conv_id``, ``turn``, ``role`` and ``text``: each replies to the one before.
-
-    Every row becomes a message. Rows with the same turn are ordered by role and text, and nulls come last.
-    """
-    order = (F.col(name).asc_nulls_last() for name in ("turn", "role", "text"))
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select("conv_id", "role", "text", place.alias("message_id")).selectExpr(
-        "conv_id AS tree_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0.0D AS score"
-    )
-
-
-def format_reply_trees(messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant", large_tree: int = LARGE_TREE
+) -> DataFrame:
     """Format the best root-to-leaf paths of each tree, each as one conversation.
 
     ``messages`` has ``tree_id``, ``message_id`` (unique in its tree), ``parent_id``, ``role``, ``text`` and ``score``;
-    other columns are ignored. Paths are ranked by the mean of their scores, then by length, then by the lower leaf id.
-    ``branches`` is how many a tree contributes, or None for all.
+    other columns are ignored. Its ids and its texts are read apart, so it should be a scan or a checkpoint. Paths are
+    ranked by the mean of their scores, then by length, then by the lower leaf id.
 
     Returns ``tree_id``, ``leaf_id``, ``rank``, ``score``, ``n_turns``, ``formatted`` and ``loss_spans``: the ``start``
     and exclusive ``end``, in code points of ``formatted``, of every text of the ``trained_role``.
 
     A null role or text is empty, and a null score does not count towards the mean. Messages with a null ``tree_id``
-    form one tree. A message whose parent is null or missing is a root. Of rows with the same id, the one that sorts
-    first is used. Messages without an id, or whose ancestors form a cycle, are on no path and are left out.
-    Neither texts nor paths are ever cut short, and an empty table gives no rows.
+    form one tree. A message whose parent is null or missing is a root. Of rows with the same id, the first by parent,
+    score, role and text is used. Messages without an id, or whose ancestors form a cycle, are on no path and are left
+    out. Neither texts nor paths are ever cut short, and an empty table gives no rows.
+
+    Args:
+        branches: How many paths a tree contributes, or None for all.
+        large_tree: A tree with more rows is spread over many tasks. This does not affect the result.
     """
-    ids = messages.schema["message_id"].dataType
-    # A struct is never null, so joins on it match null tree ids too.
+    ancestor = F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("ancestor")
+    score = F.col("score").cast("double").alias("score")
     keyed = messages.where("message_id IS NOT NULL").select(
-        F.struct("tree_id").alias("tree"),
-        F.col("message_id").alias("node"),
-        F.col("parent_id").cast(ids).alias("ancestor"),
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-        F.col("score").cast("double"),
+        _tree("tree_id"), F.col("message_id").alias("node"), ancestor, score, "role", "text"
     )
-    nodes = stage(first_per_group(keyed, ["tree", "node"], ["ancestor", "role", "text", "score"]))
-    steps = _paths(nodes)
-    paths = (
-        steps.join(nodes.select("tree", "node", "score"), ["tree", "node"])
-        .groupBy("tree", "leaf")
-        .agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("n_turns"))
+    nodes = first_per_group(keyed.drop("role", "text"), ["tree", "node"], ["ancestor", "score"])
+    texts = keyed.select("tree", "node", F.struct("ancestor", "score", "role", "text").alias("message"))
+    return _format(texts, F.array(F.min("message")), _best_paths(nodes, branches), trained_role, large_tree)
+
+
+def format_turns(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """``format_reply_trees`` for rows with ``conv_id``, ``turn``, ``role`` and ``text``, each a reply to the last.
+
+    Every row is written, repeated or not. Rows with the same turn are ordered by role and text, and nulls come last.
+    Rows with a null ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no rows.
+    """
+    texts = turns.select(
+        _tree("conv_id"),
+        F.coalesce("turn", F.lit(_LAST_TURN)).alias("node"),
+        F.struct(F.isnull("role").alias("no_role"), "role", F.isnull("text").alias("no_text"), "text").alias("message"),
     )
-    best_first = [F.col("score").desc_nulls_last(), F.col("n_turns").desc(), "leaf"]
-    chosen = top_per_group(paths, ["tree"], best_first, 2**31 - 1 if branches is None else branches)
-    turns = steps.join(stage(chosen), ["tree", "leaf"]).join(nodes.drop("score"), ["tree", "node"])
-    return _render(turns, trained_role)
+    before = F.lag("node").over(Window.partitionBy("tree").orderBy("node"))
+    nodes = texts.select("tree", "node", before.alias("ancestor"), F.lit(0.0).alias("score"))
+    paths = _best_paths(nodes.where("NOT node <=> ancestor"), 1)
+    return _format(texts, F.sort_array(F.collect_list("message")), paths, trained_role, LARGE_TREE)
+
+
+def _tree(name: str) -> Column:
+    """A struct is never null, so joins on it match null ids too."""
+    return F.struct(F.col(name).alias("tree_id")).alias("tree")
+
+
+def _best_paths(nodes: DataFrame, branches: int | None) -> DataFrame:
+    """A row for every ``node`` of each chosen path. Its ``seat`` tells which path that is, and where on it."""
+    steps = _paths(stage(nodes))
+    paths = steps.groupBy("tree", "leaf").agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("length"))
+    best_first = [F.col("score").desc_nulls_last(), F.col("length").desc(), "leaf"]
+    chosen = stage(top_per_group(paths, ["tree"], best_first, 2**31 - 1 if branches is None else branches))
+    seat = F.struct("leaf", "rank", "score", "height").alias("seat")
+    return stage(steps.drop("score").join(chosen, ["tree", "leaf"]).select("tree", "node", seat))
 
 
 def _paths(nodes: DataFrame) -> DataFrame:
-    """Every ``node`` on the path from each ``leaf`` up to its root, with its ``height`` above the leaf.
+    """Every ``node`` on the path from each ``leaf`` up to its root, with its ``score`` and ``height`` above the leaf.
 
     ``jumps`` leads each node to its ancestor at the current stride. Joining the paths with it doubles their length and
-    joining it with itself doubles the stride, so a depth of d takes log2(d) passes.
+    joining it with itself doubles the stride, so a depth of d takes log2(d) passes. A node without an ancestor at one
+    stride has none at the next, so a few deep trees do not keep the shallow ones in the loop.
     """
-    by_ancestor = nodes.selectExpr("tree", "node AS ancestor")
-    jumps = stage(nodes.select("tree", "node", "ancestor").join(by_ancestor, ["tree", "ancestor"], "left_semi"))
+    parents = nodes.selectExpr("tree", "node AS ancestor", "score AS its_score")
+    jumps = stage(nodes.drop("score").join(parents, ["tree", "ancestor"]))
     replied_to = jumps.selectExpr("tree", "ancestor AS node").distinct()
     leaves = nodes.join(replied_to, ["tree", "node"], "left_anti")
-    steps = stage(leaves.selectExpr("tree", "node AS leaf", "node", "0L AS height"))
+    steps = climbing = stage(leaves.selectExpr("tree", "node AS leaf", "node", "score", "0L AS height"))
     stride, earlier = 1, None
     while remaining := jumps.count():
         if remaining == earlier:
             # In a forest every pass leaves fewer nodes with an ancestor at the stride. These never reach a root.
             return steps.join(jumps.selectExpr("tree", "node AS leaf"), ["tree", "leaf"], "left_anti")
-        above = steps.join(jumps, ["tree", "node"]).selectExpr("tree", "leaf", "ancestor", f"height + {stride}")
-        steps = stage(steps.union(above).hint("rebalance"))
-        onward = jumps.selectExpr("tree", "node AS ancestor", "ancestor AS further")
-        jumps = stage(jumps.join(onward, ["tree", "ancestor"]).selectExpr("tree", "node", "further AS ancestor"))
+        jumped = stage(climbing.join(jumps, ["tree", "node"]))
+        above = jumped.selectExpr("tree", "leaf", "ancestor", "its_score", f"height + {stride}")
+        steps, climbing = steps.union(above), jumped.select(steps.columns).union(above)
+        onward = jumps.selectExpr("tree", "node AS via", "ancestor", "its_score")
+        jumps = stage(jumps.selectExpr("tree", "node", "ancestor AS via").join(onward, ["tree", "via"]).drop("via"))
         stride, earlier = 2 * stride, remaining
     return steps
 
 
-def _render(turns: DataFrame, trained_role: str) -> DataFrame:
-    so_far = Window.partitionBy("tree", "leaf").orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, 0)
+def _format(texts: DataFrame, said: Column, seats: DataFrame, trained_role: str, large_tree: int) -> DataFrame:
+    """Bring the texts to their seats and write the paths. ``said`` aggregates a node's messages into those to write.
+
+    An ordinary tree goes to one task with its seats, so its texts are shuffled once. Those of a large tree are dealt
+    out by node, and the chosen ones again by path.
+    """
+    large = stage(texts.groupBy("tree").count().where(F.col("count") > large_tree).select("tree"))
+    together = (
+        directory_join(texts.unionByName(seats, allowMissingColumns=True), large, ["tree"], "left_anti")
+        .repartition("tree")
+        .groupBy("tree", "node")
+        .agg(said.alias("said"), F.collect_list("seat").alias("seats"))
+        .withColumn("seat", F.explode("seats"))
+    )
+    ordinary = _render(together, trained_role)
+    if large.isEmpty():
+        return ordinary
+    nodes = directory_join(texts, large, ["tree"], "left_semi").groupBy("tree", "node").agg(said.alias("said"))
+    return ordinary.unionByName(_render(salted_join(seats, nodes, ["tree", "node"]), trained_role))
+
+
+def _render(seated: DataFrame, trained_role: str) -> DataFrame:
+    in_order = Window.partitionBy("tree", "leaf").orderBy(F.desc("height"), "place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    role, text = (F.coalesce(f"message.{name}", F.lit("")) for name in ("role", "text"))
     written = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END))
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
     return (
-        turns.withColumn("text", escape(F.col("text")))
+        seated.select("tree", "seat.*", F.posexplode("said").alias("place", "message"))
+        .withColumns({"role": role, "text": escape(text)})
         .withColumn("end", F.sum(F.length(written)).over(so_far) - len(TURN_END))
-        .groupBy("tree", "leaf", "rank", "score", "n_turns")
+        .groupBy("tree", "leaf", "rank", "score")
         .agg(
             F.sort_array(F.collect_list(F.struct("end", written.alias("written")))).alias("turns"),
             F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
@@ -131,7 +174,7 @@ def _render(turns: DataFrame, trained_role: str) -> DataFrame:
             "leaf AS leaf_id",
             "rank",
             "score",
-            "n_turns",
+            "bigint(size(turns)) AS n_turns",
             "array_join(turns.written, '') AS formatted",
             "loss_spans",
         )

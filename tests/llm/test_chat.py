@@ -3,9 +3,10 @@
 import random
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
-from porchlight.llm.chat import chain_turns, format_reply_trees, loss_texts, parse_turns
+from porchlight.llm.chat import format_reply_trees, format_turns, loss_texts, parse_turns
 from tests.llm.support import assert_runs_in_the_jvm
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -31,7 +32,8 @@ def test_the_best_branch_is_formatted(spark):
     assert formatted.collect() == [(1, 13, 1, 1.0, 3, text, [(52, 59)])]
 
 
-def test_all_paths_and_their_ranks_equal_brute_force(spark):
+@pytest.mark.parametrize("large_tree", [20, 1000])
+def test_all_paths_and_their_ranks_equal_brute_force(spark, large_tree):
     draw, rows, expected = random.Random(0), [], {}
     for tree in range(12):
         parents = [None, *(draw.randrange(max(0, node - 3), node) for node in range(1, 1 + 4 * tree))]
@@ -44,7 +46,8 @@ def test_all_paths_and_their_ranks_equal_brute_force(spark):
         paths.sort(key=lambda path: (-round(mean(scores[node] for node in path), 9), -len(path), path[-1]))
         for rank, path in enumerate(paths, start=1):
             expected[tree, rank] = ([("user", str(node)) for node in path], [])
-    assert read_back(format_reply_trees(spark.createDataFrame(rows, MESSAGES), branches=None)) == expected
+    messages = spark.createDataFrame(rows, MESSAGES)
+    assert read_back(format_reply_trees(messages, branches=None, large_tree=large_tree)) == expected
 
 
 def test_any_text_and_role_reads_back(spark):
@@ -53,7 +56,7 @@ def test_any_text_and_role_reads_back(spark):
     texts = ["".join(draw.choices(parts, k=draw.randrange(8))) for _ in range(240)] + ["long <|" * 100_000]
     roles = [draw.choice(["user", "assistant", "assistant", "a\nb <|im_end|> +%"]) for _ in texts]
     rows = [(number // 4, number, role, text) for number, (role, text) in enumerate(zip(roles, texts))]
-    found = read_back(format_reply_trees(chain_turns(spark.createDataFrame(rows[::-1], TURNS))))
+    found = read_back(format_turns(spark.createDataFrame(rows[::-1], TURNS)))
     for conversation in range(61):
         turns = [(role, text) for number, _, role, text in rows if number == conversation]
         assert found[conversation, 1] == (turns, [text for role, text in turns if role == "assistant"])
@@ -69,7 +72,7 @@ def test_odd_turns(spark):
         (None, 1, "assistant", None),
     ]
     turns = spark.createDataFrame(rows, TURNS).withColumns({"message_id": F.lit(0), "score": F.lit("mine")})
-    assert read_back(format_reply_trees(chain_turns(turns))) == {
+    assert read_back(format_turns(turns)) == {
         (1, 1): ([("assistant", "a"), ("assistant", "a"), ("assistant", "b"), ("user", "last")], ["a", "a", "b"]),
         (None, 1): ([("", ""), ("assistant", "")], [""]),
     }
@@ -91,4 +94,26 @@ def test_orphans_repeats_and_cycles(spark):
 
 
 def test_no_rows(spark):
-    assert format_reply_trees(chain_turns(spark.createDataFrame([], TURNS))).collect() == []
+    assert format_turns(spark.createDataFrame([], TURNS)).collect() == []
+    assert format_reply_trees(spark.createDataFrame([], MESSAGES)).collect() == []
+
+
+@pytest.mark.parametrize("large_tree", [1, 1000])
+def test_parent_score_and_text_come_from_the_same_row_of_a_repeated_id(spark, large_tree):
+    rows = [
+        (None, 1, None, "user", "root", 0.0),
+        (None, 2, 1, "assistant", "z", 2.0),
+        (None, 2, 1, "assistant", "a", 4.0),
+        (None, 2, 3, "assistant", "b", 0.0),
+        (None, 3, 1, "assistant", None, 1.0),
+    ]
+    formatted = format_reply_trees(spark.createDataFrame(rows, MESSAGES), large_tree=large_tree)
+    assert formatted.select("leaf_id", "score").collect() == [(2, 1.0)]
+    assert read_back(formatted) == {(None, 1): ([("user", "root"), ("assistant", "z")], ["z"])}
+
+
+def test_texts_are_shuffled_once(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")], TURNS)
+    messages = turns.selectExpr("conv_id tree_id", "turn message_id", "turn - 1 parent_id", "role", "text", "0 score")
+    for formatted in (format_turns(turns), format_reply_trees(messages)):
+        assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
