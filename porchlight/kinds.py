@@ -19,6 +19,7 @@ class LookupKind:
         item_schema: The fields read from each item.
         empty_body: What the service usually sends when it has no items.
         needs_items: Whether a JSON body without that array counts as a failed call.
+        numbers_as_text: Whether a number in an item is an identifier, whose digits must stay as they were sent.
         retry_wait: Seconds to wait after a failed call, unless the caller says otherwise.
     """
 
@@ -29,6 +30,7 @@ class LookupKind:
     item_schema: StructType
     empty_body: str
     needs_items: bool
+    numbers_as_text: bool
     retry_wait: float
 
 
@@ -40,6 +42,7 @@ PREMISE = LookupKind(
     item_schema=schemas.PREMISE_ITEM,
     empty_body='{"statusCode":200,"body":{"Items":[],"Count":0}}',
     needs_items=True,
+    numbers_as_text=True,
     retry_wait=10,
 )
 STATUS = LookupKind(
@@ -50,6 +53,7 @@ STATUS = LookupKind(
     item_schema=schemas.STATUS_ITEM,
     empty_body='{"Items":[],"Count":0}',
     needs_items=False,
+    numbers_as_text=False,
     retry_wait=60,
 )
 KINDS = (PREMISE, STATUS)

@@ -21,6 +21,12 @@ _SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
 _SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 # Reading escape by escape from the last match on keeps an escaped backslash from passing for the start of one.
 _UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+# A member's number that Spark would respell: one with a sign, a fraction, an exponent or more digits than a decimal
+# holds. A quote after a letter is not escaped, so this cannot match inside a string.
+_RESPELT_NUMBER = (
+    r'"(?<=\w")(\s*+:\s*+)(?=-|\d++[.eE]|\d{39})'
+    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}])"
+)
 
 
 def parse_bodies(log: DataFrame, kind: LookupKind, item_type: str | None = None) -> DataFrame:
@@ -36,9 +42,12 @@ def parse_bodies(log: DataFrame, kind: LookupKind, item_type: str | None = None)
     if log.sparkSession.conf.get(REPEATED_JSON_KEYS, None) is None:
         log.sparkSession.conf.set(REPEATED_JSON_KEYS, "true")
     body = F.col("body")
+    text = _without_lone_surrogates(body)
+    if kind.numbers_as_text and item_type is None:
+        text = F.regexp_replace(text, _RESPELT_NUMBER, '"$1"$2"')
     # The commonest body by far is parsed as a constant, that is, once.
     pair = F.when(body == kind.empty_body, _marked(F.lit(kind.empty_body)))
-    pair = pair.when(looks_like_json(body), _marked(_without_lone_surrogates(body)))
+    pair = pair.when(looks_like_json(body), _marked(text))
     is_json = F.try_variant_get("_pair", f"$[1].{_END_MARK}", "variant").isNotNull()
     path = ".".join(("$[0]", *kind.items_path))
     items = F.when(is_json, F.try_variant_get("_pair", path, f"array<{item_type or kind.item_schema.simpleString()}>"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from porchlight.functions import text
 from porchlight.functions.address import OPTIONAL_PARTS, search_address
 from porchlight.functions.status import NO_UPDATE, RETRIEVAL_ERROR
-from porchlight.kinds import KINDS, STATUS
+from porchlight.kinds import KINDS, PREMISE, STATUS
 from porchlight.operators import joins
 from porchlight.plans.addresses.deliveries import parse_lines, split_lines
 from porchlight.plans.lookups.dead_letters import Need, dead_letters
@@ -157,3 +157,14 @@ def test_delivered_lines(spark):
     lines = frame(spark, [(0, "a.csv", raw) for raw in [*expected, ",".join(ADDRESS.names)]], FILE_LINES)
     parsed = values(parse_lines(lines), "line_text", "street_name", "latitude", "reject_reason")
     assert {row[0]: row[1:] for row in parsed} == expected
+
+
+def test_numbers_in_search_answers_keep_their_digits(spark):
+    numbers = ["12", "12.50", "12.0", "1e2", "1.5E-3", "-0", "-7", "0.10", "9" * 38, "9" * 45]
+    expected = {f" {number}\n": number for number in numbers}
+    expected |= dict.fromkeys(["01.5", "1.", "1e", "-", "1.5.5", "1.5x", "\x0b1.5"], "malformed")
+    expected |= {r'"a\":1.50,"': 'a":1.50,', '":1.50,"': ":1.50,"}
+    bodies = [(sent, '{"body":{"Items":[{"streetNumber":' + sent + "}]}}") for sent in expected]
+    parsed = parse_bodies(frame(spark, bodies, "sent string, body string"), PREMISE)
+    read = parsed.selectExpr("sent", "IF(is_json, items[0].streetNumber, 'malformed') AS number")
+    assert values(read) == Counter(expected.items())
