@@ -47,14 +47,18 @@ def rank_cities(counts: DataFrame, largest_first: bool) -> DataFrame:
 def work_list(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The cities of each named table with their sizes, ranked by size and by name.
 
-    Every misspelling is a city of its own, so the list is not assumed to be short.
+    Every misspelling is a city of its own, so the list is not assumed to be short. Both rankings share one sort.
     """
     counts = reduce(
         DataFrame.unionByName,
         (count_cities(rows).select(F.lit(name).alias("source"), "*") for name, rows in sources.items()),
     )
-    by_size = number_within(counts, "size_rank", ["source"], [F.desc("points"), "city_key"])
-    return number_within(by_size, "name_rank", ["source"], ["city_key"])
+    rankings = ["size_rank", "name_rank"]
+    entries = counts.withColumn("ranking", F.explode(F.lit(rankings)))
+    largest_first = F.when(F.col("ranking") == "size_rank", F.col("points")).desc()
+    ranked = number_within(entries, "rank", ["source", "ranking"], [largest_first, "city_key"])
+    ranks = (F.max(F.when(F.col("ranking") == name, F.col("rank"))).alias(name) for name in rankings)
+    return ranked.groupBy(counts.columns).agg(*ranks)
 
 
 def running_count(worklist: DataFrame) -> DataFrame:
