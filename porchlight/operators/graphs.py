@@ -1,17 +1,17 @@
 """Graph algorithms as loops of joins and aggregates. Each runs until it is done; none has a limit on its passes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.operators.filing import Filing
 from porchlight.operators.joins import measure_spread, salted_join
 from porchlight.sources.scratch import checkpoint, stage
 
 _MAX_UNION_WIDTH = 16
-_EDGES_PER_FOLDER = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,14 +59,10 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     # No shortest path leads into a start. Without those edges the loop never needs to read the starts again.
     edges = stage(edges.select("node", "other").where("node != other").distinct())
     edges = stage(edges.join(first.selectExpr("node AS other"), "other", "left_anti"))
-    folder = F.pmod(F.xxhash64("node"), F.lit(1 + edges.count() // _EDGES_PER_FOLDER))
-
-    def filed(rows: DataFrame) -> DataFrame:
-        return stage(rows.withColumn("folder", folder).hint("rebalance", "folder"), partition_by=["folder"])
-
-    steps = filed(edges).selectExpr("node", "other", "1 AS length", "folder")
-    shortcuts, frontier, reached = _shortcuts(edges, filed), first, []
-    while folders := [number for (number,) in frontier.select(folder).distinct().collect()]:
+    filing = Filing.sized_for(edges, "node")
+    steps = filing.store(edges).selectExpr("node", "other", "1 AS length", "folder")
+    shortcuts, frontier, reached = _shortcuts(edges, filing), first, []
+    while folders := filing.folders_of(frontier):
         offers = steps.where(F.col("folder").isin(folders)).join(frontier, "node")
         offers = offers.groupBy(F.col("other").alias("node")).agg(F.expr("min(hops + length) AS hops"))
         if reached:
@@ -84,7 +80,7 @@ def _fewest_hops(found: list[DataFrame]) -> DataFrame:
     return _union(found).groupBy("node").agg(F.min("hops").alias("hops"))
 
 
-def _shortcuts(edges: DataFrame, filed: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+def _shortcuts(edges: DataFrame, filing: Filing) -> Iterator[DataFrame]:
     """Ever longer walks that have no choice but to go on or to turn back.
 
     A walk leaves ``node`` for ``via`` and in the end goes from ``last`` to ``other``. Each edge begins at most one walk
@@ -99,7 +95,7 @@ def _shortcuts(edges: DataFrame, filed: Callable[[DataFrame], DataFrame]) -> Ite
         .selectExpr("node", "other AS via", "other AS last", "onward[0] AS other")
     )
     length, earlier = 2, None
-    while remaining := (walks := filed(walks)).count():
+    while remaining := (walks := filing.store(walks)).count():
         # Only walks that circle a ring never end, and no ring is longer than there are walks.
         if remaining == earlier and length > remaining:
             return

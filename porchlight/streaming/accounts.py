@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.status import status_text
 from porchlight.kinds import PREMISE
+from porchlight.operators.filing import Filing
 from porchlight.operators.groups import last_per_group
 from porchlight.operators.joins import salted_join
 from porchlight.plans.matching.candidates import CITY_RULE, keyed_premises, searched_addresses
@@ -42,16 +43,22 @@ def refresh_accounts(status_stream: DataFrame, store: Store) -> StreamJob:
 
 
 def discover_accounts(premise_stream: DataFrame, addresses: DataFrame, store: Store) -> StreamJob:
-    """Grow a table with one row per premise that any answer showed in its address's city, as first sighted."""
+    """Grow a table with one row per premise that any answer showed in its address's city, as first sighted.
+
+    The addresses are filed by search text when the job is made, and a batch opens only the folders of its searches.
+    """
     sighted = store.table("sighted_premises", SIGHTED, combine=_earliest)
     invalid = store.table("invalid_answers", PREMISE_LOG, "response_id")
     searches = checkpoint(searched_addresses(addresses).select(CITY_RULE).distinct())
+    filing = Filing.sized_for(searches, "search_address")
+    searches = filing.store(searches)
 
     def merge(answers: DataFrame) -> None:
         listed = keyed_premises(answers.select("search_address", *IN_TIME, "items")).where("premise_id IS NOT NULL")
         times = dict.fromkeys(("first_seen_at", "last_seen_at"), F.col("fetched_at"))
         by_search = checkpoint(_earliest(listed.withColumns(times), *CITY_RULE))
-        sighted.append(_earliest(salted_join(by_search, searches, CITY_RULE)))
+        nearby = searches.where(F.col("folder").isin(filing.folders_of(by_search)))
+        sighted.append(_earliest(salted_join(by_search, nearby, CITY_RULE)))
 
     def apply(responses: DataFrame, _: Batch) -> None:
         parsed = checkpoint(responses)

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from porchlight.operators import graphs, joins
+from porchlight.operators import filing, graphs, joins
 from porchlight.operators.graphs import connected_components, hops_from, irredundant_cover
 from porchlight.operators.groups import fill_buckets, first_per_group, last_per_group
 from porchlight.operators.joins import directory_join, salted_join
@@ -131,7 +131,7 @@ def test_hops_down_a_long_street_and_around_a_ring_take_few_passes(spark, monkey
     ring = [(2000 + node, 2000 + (node + 1) % 37) for node in range(37)]
     edges, written = [*street, *ring, (3000, 2005)], []
     neighbours = {node: [other for source, other in edges if source == node] for node, _ in edges}
-    monkeypatch.setattr(graphs, "_EDGES_PER_FOLDER", 1000)
+    monkeypatch.setattr(filing, "ROWS_PER_FOLDER", 1000)
     monkeypatch.setattr(graphs, "stage", lambda rows, **options: written.append(rows) or stage(rows, **options))
     reached = hops_from(frame(spark, [(1,), (3000,)], "node int"), frame(spark, edges, "node int, other int"))
     assert values(reached) == Counter(brute_force.hops({1, 3000}, neighbours).items())

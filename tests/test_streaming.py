@@ -1,7 +1,7 @@
 """The streaming jobs under the worst arrival: rows in random order, repeats in later batches, and a replayed batch."""
 
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -11,13 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from porchlight.kinds import PREMISE, STATUS
+from porchlight.operators import filing
 from porchlight.plans.defaults import RUN_TIME
 from porchlight.plans.responses.premises import latest_answers
 from porchlight.plans.responses.statuses import latest_statuses
-from porchlight.schemas import ACCOUNTS, INPUT_TABLES
+from porchlight.schemas import ACCOUNTS, ADDRESSES, INPUT_TABLES
 from porchlight.session import shuffle_partitions
 from porchlight.sources.daily import DailyLog
 from porchlight.sources.dataset import Dataset
+from porchlight.sources.scratch import stage
 from porchlight.sources.store import Store
 from porchlight.streaming import accounts, addresses, alerts, archive, board, failures, queries
 from tests.support import (
@@ -226,3 +228,23 @@ def test_late_calls_are_set_aside_and_a_finished_backfill_is_not_repeated(spark,
     counted = sum(calls for _, _, calls, _, _ in first) // 4
     set_aside = spark.read.parquet(f"{store.folder}/seen_calls/too_late=true").where("call.attempt > 0").count()
     assert (counted + set_aside, set_aside > 0) == (run_sql(awkward_dir, "classified_responses").num_rows, True)
+
+
+def test_a_discovery_batch_opens_only_the_address_folders_of_its_searches(spark, store, tmp_path, monkeypatch):
+    filed = []
+    monkeypatch.setattr(filing, "ROWS_PER_FOLDER", 20)
+    monkeypatch.setattr(filing, "stage", lambda rows, **options: filed.append(stage(rows, **options)) or filed[-1])
+    inbox = Inbox(spark, tmp_path / "inbox")
+    master = frame(spark, [address(number, str(number)) for number in range(200)], ADDRESSES)
+    job = accounts.discover_accounts(inbox.searches, master, store)
+    inbox.drop_calls(call(1, "12 Oak ST", LISTED))
+
+    places = values(filed[0], "search_address", "_metadata.file_path")
+    folders = {search: str(Path(file.removeprefix("file:")).parent) for search, file in places}
+    others = set(folders.values()) - {folders["12 Oak ST"]}
+    assert len(others) == 10
+    with ExitStack() as blanked:
+        for folder in others:
+            blanked.enter_context(unreadable(folder))
+        job.catch_up()
+    assert values(job.read(), "premise_id") == {("1",): 1}
