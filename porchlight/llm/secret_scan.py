@@ -13,6 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from porchlight.llm.spans import gaps_between, texts_under
 from porchlight.sources.scratch import checkpoint, stage
 
 LIVE, SHARED, EXAMPLE, PLACEHOLDER = "live", "shared", "example", "placeholder"
@@ -137,18 +138,9 @@ def redact_secrets(scanned: DataFrame, verdicts: Sequence[str] = (LIVE, SHARED),
     The name that a value is assigned to stays, as does any text without such a finding, null included.
     """
     chosen = F.filter("secrets", lambda finding: finding["verdict"].isin(*verdicts))
-    spans = F.sort_array(F.transform(chosen, lambda finding: F.array(finding["value_start"], finding["end"])))
-
-    def cover(done: Column, span: Column) -> Column:
-        gap = F.substring("text", done["end"] + 1, span[0] - done["end"])
-        written = F.when(span[0] < done["end"], done["text"]).otherwise(F.concat(done["text"], gap, F.lit(mask)))
-        return F.struct(written.alias("text"), F.greatest(done["end"], span[1]).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr("text", done["end"] + 1))
-
-    redacted = F.aggregate(spans, F.expr("struct('' AS text, 0L AS end)"), cover, finish)
-    return scanned.withColumn("text", F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text")))
+    harmless = gaps_between(chosen["value_start"], chosen["end"], F.length("text"))
+    redacted = F.array_join(texts_under(F.col("text"), harmless), mask)
+    return scanned.withColumn("text", F.when(F.size(chosen) > 0, redacted).otherwise(F.col("text")))
 
 
 def _candidates(suspects: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
