@@ -30,7 +30,9 @@ from porchlight.llm.linking import group_copies
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _SYMBOLS = 256
 _OUTSIDE = 0
-_STEPS_AT_ONCE = 128
+_STEPS_AT_ONCE = 256
+# So few walkers are moved faster one by one than by array operations.
+_FEW_WALKERS = 64
 _LONGEST_GRAM = 16
 # All walks of a slice move in step, and the longest text sets the number of steps. Large slices share that cost.
 _SLICE_SIZE = 48 * 2**20
@@ -80,9 +82,8 @@ class EditEmbedding:
             for step in range(first, last, _STEPS_AT_ONCE):
                 inside = symbols[places] != _OUTSIDE
                 walkers, places = walkers[inside], places[inside]
-                own_bit = (1 << walkers % self.walks).astype(np.uint8)
-                for coins in self._coins(step, min(last, step + _STEPS_AT_ONCE)):
-                    places += (coins.take(symbols.take(places)) & own_bit).astype(bool)
+                bits = (1 << walkers % self.walks).astype(np.uint8)
+                _walk(symbols, places, bits, self._coins(step, min(last, step + _STEPS_AT_ONCE)))
         digits = np.reshape(rows, (len(rows), len(texts), self.walks)).swapaxes(0, 1)
         lengths = np.maximum(digits.any(axis=2).sum(axis=1), 1)
         return [_DIGITS[own[:length]].tobytes() for own, length in zip(digits, lengths)]
@@ -216,6 +217,21 @@ def find_edited_copies(docs: DataFrame, embedding: EditEmbedding = EditEmbedding
     return group_copies(docs, embedding, block_size).withColumnRenamed("size", "n_chars")
 
 
+def _walk(symbols: np.ndarray, places: np.ndarray, bits: np.ndarray, coins: np.ndarray) -> None:
+    """Move ``places`` on by a step for each row of ``coins``, of which every walker reads its own bit."""
+    if len(places) > _FEW_WALKERS:
+        for tossed in coins:
+            places += (tossed.take(symbols.take(places)) & bits).astype(bool)
+        return
+    rows = coins.view(f"V{_SYMBOLS}").ravel().tolist()
+    for walker, (place, bit) in enumerate(zip(places.tolist(), bits.tolist())):
+        ahead, moved = symbols[place : place + len(rows)].tolist(), 0
+        for tossed in rows:
+            if tossed[ahead[moved]] & bit:
+                moved += 1
+        places[walker] = place + moved
+
+
 def _relate(embedding: EditEmbedding, names: Sequence[str], *columns: pa.Array) -> dict[str, list]:
     numbers: dict[str, int] = {}
     own, *compared = ([numbers.setdefault(text.as_py(), len(numbers)) for text in column] for column in columns)

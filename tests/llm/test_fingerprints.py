@@ -64,6 +64,11 @@ def test_walking_together_equals_walking_alone():
     assert EMBEDDING.fingerprints(texts) == list(map(plain_fingerprint, texts))
 
 
+def test_a_fingerprint_does_not_depend_on_how_many_texts_walk_with_it():
+    texts = [prose(seed, 5 + 7 * seed) for seed in range(40)]
+    assert EMBEDDING.fingerprints(texts) == [EMBEDDING.fingerprints([text])[0] for text in texts]
+
+
 def test_likeness_falls_as_edits_grow():
     draw, texts = random.Random(0), [prose(seed, 200) for seed in range(60)]
     originals = EMBEDDING.fingerprints(texts)
