@@ -8,6 +8,7 @@ left as it is, and the change can be undone. Roles are URL-encoded for the same
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from porchlight.llm.spans import texts_under
 from porchlight.operators.groups import first_per_group, top_per_group
 from porchlight.operators.joins import directory_join, salted_join
 from porchlight.sources.scratch import stage
@@ -39,9 +40,7 @@ def parse_turns(formatted: Column) -> Column:
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The original texts under the loss mask, in order."""
-    return F.transform(
-        loss_spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
-    )
+    return F.transform(texts_under(formatted, loss_spans), unescape)
 
 
 def format_reply_trees(
