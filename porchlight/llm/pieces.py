@@ -19,12 +19,15 @@ from sentencepiece import SentencePieceProcessor
 from porchlight.llm.arrays import byte_strings, count_per_row, flat_bytes, offsets_of, ranges
 from porchlight.llm.batches import annotate
 from porchlight.llm.trie import BARRIER, DoubleArrayTrie
+from porchlight.llm.viterbi import BestPaths
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MARKER = "\u2581"
 
 _SPACE = ord(" ")
 _FALLBACK_PENALTY = 10.0
+_LONGEST_CHARACTER = 4
+_WINDOW = 2**15
 
 
 @dataclass(frozen=True)
@@ -149,35 +152,22 @@ def _lattice(vocabulary: PieceVocabulary, symbols: np.ndarray) -> list[np.ndarra
 
 
 def _best_cuts(vocabulary: PieceVocabulary, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Viterbi over many words at once. Returns their ids and the offsets of each word's ids."""
+    """Viterbi over many words at once. Returns their ids and the offsets of each word's ids.
+
+    A byte can begin a dozen pieces, so the lattice exists for only one window of bytes at a time.
+    """
     data, offsets = flat_bytes(words)
     symbols = np.insert(data.astype(np.int16), offsets, BARRIER)
-    starts, ends, ids, scores = _lattice(vocabulary, symbols)
-
-    # Every cut passes through the positions that no piece spans. The stretches between those are independent, and
-    # step k of the loop extends the paths that end k bytes into any of them.
-    positions = np.arange(len(symbols), dtype=np.int32)
-    spanned = np.cumsum(np.bincount(starts + 1, minlength=len(symbols)) - np.bincount(ends, minlength=len(symbols)))
-    depth = positions - np.maximum.accumulate(np.where(spanned, 0, positions))
-    steps = depth.astype(np.min_scalar_type(depth.max()))[starts]
-    order, bounds = np.argsort(steps, kind="stable"), offsets_of(np.bincount(steps))
-    best, last_edge = np.full(len(symbols), -np.inf), np.full(len(symbols), -1)
-    for step in range(len(bounds) - 1):
-        edges = order[bounds[step] : bounds[step + 1]]
-        totals = scores[edges] + (best[starts[edges]] if step else 0.0)
-        targets = ends[edges]
-        better = totals > best[targets]
-        best[targets[better]], last_edge[targets[better]] = totals[better], edges[better]
-
-    chosen = np.full(len(symbols), -1, np.int32)
-    tips = np.flatnonzero((depth == 0) & (last_edge >= 0))
-    while len(tips):
-        edges = last_edge[tips]
-        tips = starts[edges]
-        chosen[tips] = ids[edges]
-        tips = tips[depth[tips] > 0]
-    used = np.flatnonzero(chosen >= 0)
-    return chosen[used], np.searchsorted(used, offsets + np.arange(len(offsets)))
+    margin = max(_LONGEST_CHARACTER, pc.max(pc.binary_length(vocabulary.surfaces)).as_py())
+    paths = BestPaths(len(symbols))
+    for first in range(0, len(symbols), _WINDOW):
+        origin = max(0, first - margin)
+        window = symbols[origin : first + _WINDOW + margin]
+        starts, ends, ids, scores = _lattice(vocabulary, np.pad(window, (0, 1), constant_values=BARRIER))
+        own = (starts >= first - origin) & (starts < first - origin + _WINDOW)
+        paths.extend(starts[own] + origin, ends[own] + origin, ids[own], scores[own])
+    starts, ids = paths.trace()
+    return ids, np.searchsorted(starts, offsets + np.arange(len(offsets)))
 
 
 def _decode(vocabulary: PieceVocabulary, encoded: pa.Array) -> pa.Array:

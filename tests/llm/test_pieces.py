@@ -1,13 +1,15 @@
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from porchlight.llm import queries
+from porchlight.llm import pieces, queries
 from porchlight.llm.pieces import DEFAULT_MODEL, MARKER, decode_pieces, encode_pieces, load_vocabulary
 from porchlight.llm.trie import BARRIER, DoubleArrayTrie
 from tests.llm.support import ODD_TEXTS, TEXTS, by_id, prose, texts_frame
@@ -68,6 +70,26 @@ def test_ids_decode_to_the_text_here_and_in_the_public_library(spark, vocabulary
         assert decoded[number].text == public.decode(decoded[number].ids) == (text or "")
 
 
+@pytest.mark.parametrize("window", [5, 64])
+def test_the_cut_does_not_depend_on_the_window(vocabulary, monkeypatch, window):
+    texts = pa.array([text or "" for text in SAMPLES])
+    expected = pieces._encode(vocabulary, texts)
+    monkeypatch.setattr(pieces, "_WINDOW", window)
+    assert all(map(np.array_equal, pieces._encode(vocabulary, texts), expected))
+
+
+def test_a_run_of_spaces_is_cut_without_holding_its_whole_lattice(vocabulary, monkeypatch):
+    monkeypatch.setattr(pieces, "_WINDOW", 256)
+    length = 20_000
+    tracemalloc.start()
+    try:
+        pieces._encode(vocabulary, pa.array([" " * length]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * length
+
+
 def test_odd_ids(spark, vocabulary):
     letter, stray = (int(vocabulary.byte_ids[value]) for value in (ord("A"), 0xFF))
     lists = [None, [], [1, letter, None, -5, 10**6, 2], [stray, letter], [letter, 0]]
