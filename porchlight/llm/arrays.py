@@ -54,6 +54,15 @@ def positions_in(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table.take(found, mode="clip") == values, found, -1)
 
 
+def shared_count(ones: np.ndarray, others: np.ndarray) -> int:
+    """How many values two sorted arrays have in common. A repeated value counts as often as both have it."""
+    partners = np.searchsorted(others, ones)
+    repeats = np.flatnonzero(ones[1:] == ones[:-1]) + 1
+    partners[repeats] += repeats - np.searchsorted(ones, ones[repeats])
+    inside = partners < len(others)
+    return int(np.count_nonzero(others[partners[inside]] == ones[inside]))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers: the output function of the SplitMix64 generator."""
     values = values.astype(np.uint64) + _GOLDEN_RATIO

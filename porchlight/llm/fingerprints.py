@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.arrays import extend_hash, offsets_of, positions_in, scramble, sorted_set
+from porchlight.llm.arrays import extend_hash, offsets_of, scramble, shared_count, sorted_set
 from porchlight.llm.batches import annotate
 from porchlight.llm.edit_distance import code_points, edit_distance
 from porchlight.llm.linking import group_copies
@@ -107,7 +107,8 @@ class EditEmbedding:
         """The exact edit distance if the texts are copies, else None."""
         limit = int(self.max_edit_share * max(len(one), len(other)))
         # Counting the substrings that edits must have spoilt rules out most distant texts in linear time.
-        spoilt = np.count_nonzero(positions_in(self._substrings(other), self._substrings(one)) < 0)
+        ones, others = np.sort(self._substrings(one)), np.sort(self._substrings(other))
+        spoilt = max(len(ones), len(others)) - shared_count(ones, others)
         return edit_distance(one, other, limit) if spoilt <= self._gram_length * limit else None
 
     def sketch(self, texts: pa.Array) -> dict[str, object]:
@@ -135,7 +136,7 @@ class EditEmbedding:
 
     def features(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct substrings of a length at which the allowed edits can spoil only about a third."""
-        return [self._substrings(text) for text in self.contents(texts)]
+        return [sorted_set(self._substrings(text)) for text in self.contents(texts)]
 
     def may_match(self, length: Column, features: Column, most_shared: Column, fewest_features: Column) -> Column:
         """An edit spoils no more substrings than each has characters."""
@@ -147,11 +148,11 @@ class EditEmbedding:
         return min(_LONGEST_GRAM, int(1 / (3 * self.max_edit_share)))
 
     def _substrings(self, text: str) -> np.ndarray:
-        characters = scramble(code_points(text))
-        grams = np.zeros(max(0, len(text) - self._gram_length + 1), np.uint64)
-        for step in range(self._gram_length):
-            grams = extend_hash(grams, characters[step : step + len(grams)])
-        return sorted_set(grams)
+        """A hash of the substring at every place, made from those of two shorter ones that cover it."""
+        grams, length = code_points(text).astype(np.uint64), 1
+        while shift := min(length, self._gram_length - length):
+            grams, length = extend_hash(grams[:-shift], grams[shift:]), length + shift
+        return grams
 
     def _step(self, sample: int) -> int:
         """The step at which a sample is taken. The gap between samples doubles after every ``samples`` of them."""

@@ -59,6 +59,20 @@ def test_evenly_spread_edits_count_up_to_the_limit():
         assert EMBEDDING.distance(text, "".join("x" if i in places else c for i, c in enumerate(text))) == expected
 
 
+@settings(max_examples=400)
+@given(st.text("ab", max_size=60), st.integers(0, 6), st.randoms(use_true_random=False))
+def test_the_substring_count_rules_out_no_copy(stem, edits, draw):
+    embedding, one = EditEmbedding(max_edit_share=0.1), stem + "a" * 7
+    other = edited(one, edits, draw)
+    distance, limit = levenshtein(one, other), int(0.1 * max(len(one), len(other)))
+    assert embedding.distance(one, other) == (distance if distance <= limit else None)
+
+
+def test_distant_repetitive_texts_need_no_edit_distance(monkeypatch):
+    monkeypatch.setattr("porchlight.llm.fingerprints.edit_distance", lambda *_: pytest.fail("not ruled out"))
+    assert EMBEDDING.distance("a" * 10_000, "a" * 5000 + "b" * 5000) is None
+
+
 def test_walking_together_equals_walking_alone():
     texts = [*(text or "" for text in ODD_TEXTS), prose(0, 20), prose(1, 600)]
     assert EMBEDDING.fingerprints(texts) == list(map(plain_fingerprint, texts))
