@@ -8,11 +8,15 @@ algorithms for embedding and computing edit distance in the low distance regime"
 A fingerprint samples four bits of what each of several walks writes at fixed steps: one hexadecimal digit, which is 0
 once the walk has left the text. The steps thin out geometrically, so a fingerprint covers the whole text and grows only
 with the logarithm of its length. Bands of sampled digits find candidates, and the exact edit distance verifies them.
+
+Walks drift apart with the square of the number of edits, so their bands lose long copies. The search therefore also
+bands MinHash values of the substrings. The allowed edits spoil at most a third of those, at any length and wherever they
+fall, which leaves two copies a Jaccard similarity of at least one half.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, cached_property, partial, reduce
 from typing import ClassVar
 
 import numpy as np
@@ -34,6 +38,11 @@ _STEPS_AT_ONCE = 256
 # So few walkers are moved faster one by one than by array operations.
 _FEW_WALKERS = 64
 _LONGEST_GRAM = 16
+# Copies share none of these bands with a chance of at most (1 - 2**-4) ** 180, which is below 1 in 100,000.
+_GRAM_BANDS = 180
+_GRAM_BAND_WIDTH = 4
+_GRAM_KEY_BYTES = 8 * _GRAM_BANDS
+_GRAMS_AT_ONCE = 256
 # All walks of a slice move in step, and the longest text sets the number of steps. Large slices share that cost.
 _SLICE_SIZE = 48 * 2**20
 
@@ -42,12 +51,12 @@ _SLICE_SIZE = 48 * 2**20
 class EditEmbedding:
     """The shared walks. Fingerprints can be compared only if they come from equal settings.
 
-    Finding copies is a matter of chance: it is likely for a handful of edits, and less so as they get more numerous.
+    A search misses a pair of copies less than once in 100,000, whatever their length and these settings.
 
     Attributes:
         walks: The number of independent walks, 8 at most.
         samples: The steps that are sampled each time the number of steps doubles.
-        band_count: The number of bands.
+        band_count: The number of bands of a fingerprint.
         band_width: The digits in a band, 16 at most.
         max_edit_share: Texts are copies if their edit distance is at most this share of the longer one's length.
     """
@@ -106,24 +115,28 @@ class EditEmbedding:
     def distance(self, one: str, other: str) -> int | None:
         """The exact edit distance if the texts are copies, else None."""
         limit = int(self.max_edit_share * max(len(one), len(other)))
+        if abs(len(one) - len(other)) > limit:
+            return None
         # Counting the substrings that edits must have spoilt rules out most distant texts in linear time.
         ones, others = np.sort(self._substrings(one)), np.sort(self._substrings(other))
         spoilt = max(len(ones), len(others)) - shared_count(ones, others)
         return edit_distance(one, other, limit) if spoilt <= self._gram_length * limit else None
 
     def sketch(self, texts: pa.Array) -> dict[str, object]:
-        """Each text's length, 128-bit digest and fingerprint."""
+        """Each text's length, 128-bit digest and signature: the buckets of its substrings, then its fingerprint."""
         strings = self.contents(texts)
         digests = [xxhash.xxh3_128_digest(text.encode()) for text in strings]
-        return {"size": pc.utf8_length(texts), "digest": digests, "signature": self.fingerprints(strings)}
+        signatures = [self._gram_keys(text).tobytes() + own for text, own in zip(strings, self.fingerprints(strings))]
+        return {"size": pc.utf8_length(texts), "digest": digests, "signature": signatures}
 
     def bands(self, signatures: pa.Array) -> np.ndarray:
-        """The ``band_keys`` of each fingerprint."""
-        return np.stack([self.band_keys(fingerprint) for fingerprint in signatures.to_pylist()])
+        """The buckets of each text's substrings, and the ``band_keys`` of its fingerprint."""
+        parts = ((own[:_GRAM_KEY_BYTES], own[_GRAM_KEY_BYTES:]) for own in signatures.to_pylist())
+        return np.stack([np.append(np.frombuffer(keys, "<u8"), self.band_keys(digits)) for keys, digits in parts])
 
     def screen(self, signatures: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Every candidate is verified, the most alike first."""
-        prints = signatures.to_pylist()
+        prints = [own[_GRAM_KEY_BYTES:] for own in signatures.to_pylist()]
         return np.array([self.likeness(prints[one], prints[other]) for one, other in zip(left, right)])
 
     def contents(self, texts: pa.Array) -> list[str]:
@@ -154,6 +167,21 @@ class EditEmbedding:
             grams, length = extend_hash(grams[:-shift], grams[shift:]), length + shift
         return grams
 
+    def _gram_keys(self, text: str) -> np.ndarray:
+        """MinHash bands of the substrings. Padding and numbering repeats give short and repetitive texts enough."""
+        padding = "\0" * (self._gram_length - 1)
+        grams = np.sort(self._substrings(padding + text + padding))
+        repeats = (np.arange(len(grams)) - np.searchsorted(grams, grams)).astype(np.uint64)
+        folded = scramble(extend_hash(grams, repeats)).astype(np.uint32)[:, None] | 1
+        lowest = np.full(len(self._factors), np.iinfo(np.uint32).max, np.uint32)
+        for start in range(0, len(folded), _GRAMS_AT_ONCE):
+            np.minimum(lowest, (folded[start : start + _GRAMS_AT_ONCE] * self._factors).min(axis=0), out=lowest)
+        return reduce(extend_hash, scramble(lowest).reshape(_GRAM_BAND_WIDTH, _GRAM_BANDS)).astype("<u8")
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        return scramble(self._random(3, 0, _GRAM_BANDS * _GRAM_BAND_WIDTH)).astype(np.uint32) | 1
+
     def _step(self, sample: int) -> int:
         """The step at which a sample is taken. The gap between samples doubles after every ``samples`` of them."""
         doublings, rest = divmod(sample, self.samples)
@@ -198,7 +226,7 @@ def add_fingerprints(
     """Replace ``text`` by its ``fingerprint``, and each further text column in ``compare`` by its relation to ``text``.
 
     For a column NAME these are ``NAME_fingerprint``; ``NAME_likeness``, from 0 to 1 and about 0.1 for unrelated prose;
-    and ``NAME_distance``, the verified edit distance if the two share a band and are copies, else null.
+    and ``NAME_distance``, the exact edit distance if the two are copies, else null.
 
     Equal texts have equal fingerprints and a likeness of 1. A null text is empty, and a long one is walked to its end.
     Every row is kept, repeated or not; columns with the added names are replaced. An empty table gives no rows.
@@ -238,15 +266,9 @@ def _relate(embedding: EditEmbedding, names: Sequence[str], *columns: pa.Array)
     own, *compared = ([numbers.setdefault(text.as_py(), len(numbers)) for text in column] for column in columns)
     texts = list(numbers)
     prints = embedding.fingerprints(texts)
-    buckets = [embedding.band_keys(fingerprint) for fingerprint in prints]
-
-    def verified(one: int, other: int) -> int | None:
-        candidate = not set(buckets[one].tolist()).isdisjoint(buckets[other].tolist())
-        return embedding.distance(texts[one], texts[other]) if candidate else None
-
     result = {"fingerprint": [prints[number].decode() for number in own]}
     for name, others in zip(names, compared):
         result[f"{name}_fingerprint"] = [prints[number].decode() for number in others]
         result[f"{name}_likeness"] = [embedding.likeness(prints[one], prints[other]) for one, other in zip(own, others)]
-        result[f"{name}_distance"] = list(map(verified, own, others))
+        result[f"{name}_distance"] = [embedding.distance(texts[one], texts[other]) for one, other in zip(own, others)]
     return result

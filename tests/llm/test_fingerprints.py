@@ -1,8 +1,9 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -109,12 +110,38 @@ def test_copies_are_found_and_no_link_is_false(spark):
     assert found[300].component_id == 0
 
 
-def test_a_crowd_of_copies_gives_the_groups_of_all_candidate_pairs(spark):
+def long_copies():
+    draw, cases = random.Random(4), product((30_000, 100_000), (0.01, 0.018, 0.0195))
+    texts = [(prose(seed, length // 3)[:length], int(share * length)) for seed, (length, share) in enumerate(cases)]
+    return [(text, edited(text, edits, draw)) for text, edits in texts]
+
+
+def test_named_long_copies_get_their_distance(spark):
+    pairs = long_copies()
+    found = add_fingerprints(spark.createDataFrame(pairs, "text string, other string"), ["other"]).collect()
+    expected = [edit_distance(one, other, len(one) // 50) for one, other in pairs]
+    assert all(expected) and [row.other_distance for row in found] == expected
+
+
+def test_the_search_finds_long_copies(spark):
+    texts = [text for pair in long_copies() for text in pair]
+    found = by_id(find_edited_copies(texts_frame(spark, texts)))
+    assert all(found[number].component_id == number - number % 2 for number in range(len(texts)))
+
+
+@pytest.mark.parametrize("length", [50, 1000, 30_000])
+def test_copies_with_the_most_harmful_edits_share_a_band(length):
+    for text in ("a" * length, "ab" * (length // 2), *(prose(seed, length)[:length] for seed in range(8))):
+        copy = "".join(chr(0x4E00 + i // 50) if i % 50 == 25 else c for i, c in enumerate(text))
+        ones, others = EMBEDDING.bands(pa.array(EMBEDDING.sketch(pa.array([text, copy]))["signature"]))
+        assert EMBEDDING.confirm(text, copy) and (ones == others).any()
+
+
+def test_a_crowd_of_copies_gives_the_groups_of_all_pairs(spark):
     draw = random.Random(2)
     texts = sorted({edited(prose(copy % 2, 50), draw.randrange(9), draw) for copy in range(90)})
-    buckets = [set(EMBEDDING.band_keys(fingerprint)) for fingerprint in EMBEDDING.fingerprints(texts)]
-    candidates = [(i, j) for i, j in combinations(range(len(texts)), 2) if buckets[i] & buckets[j]]
-    expected = components(len(texts), [(i, j) for i, j in candidates if EMBEDDING.confirm(texts[i], texts[j])])
+    pairs = combinations(range(len(texts)), 2)
+    expected = components(len(texts), [(i, j) for i, j in pairs if EMBEDDING.confirm(texts[i], texts[j])])
     found = by_id(find_edited_copies(texts_frame(spark, texts), block_size=8))
     assert [found[number].component_id for number in range(len(texts))] == expected
     assert 5 < len(set(expected)) < 50
