@@ -2,19 +2,17 @@
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.batches import annotate
 from porchlight.llm.network import Network, fit_network
 from porchlight.llm.word_vectors import WordVectors, learn_word_vectors
+from porchlight.sources.scratch import stage
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Scores a text by nothing but its words. Its size, about 6 MB, does not depend on the corpus."""
+    """Scores a text by nothing but its words. Its word vectors are a stored table, which lasts as long as the session."""
 
     vectors: WordVectors
     network: Network
@@ -31,29 +29,18 @@ def fit_quality_model(
     Args:
         labels: ``doc_id`` and ``label``, which is 1 for a good document and 0 for a bad one.
         max_examples: The most labelled ids used, drawn by a seeded hash. It bounds the ids that are broadcast and the
-            pooled vectors, of 400 bytes each, that are collected for training.
+            pooled vectors, of 800 bytes each, that are collected for training.
         hidden: The number of hidden units.
         steps: The number of gradient steps.
     """
     vectors = learn_word_vectors(docs)
-    shared, width = docs.sparkSession.sparkContext.broadcast(vectors), vectors.pooled_width
-
-    def pool(texts: pa.Array) -> dict[str, pa.Array]:
-        values = shared.value.pool(texts).astype(np.float32).ravel()
-        return {"features": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * width, values)}
-
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.avg("label").alias("label"))
     drawn = known.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).orderBy("draw", "doc_id").limit(max_examples)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = (
-        annotate(labelled, pool, "features array<float>", keep_inputs=False)
-        .groupBy("doc_id", "draw", "label")
-        .agg(F.min("features").alias("features"))
-        .toArrow()
-        .sort_by("draw")
-    )
-    shared.destroy()
-    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, width).astype(np.float64)
+    drawn = F.broadcast(stage(drawn.withColumnRenamed("doc_id", "key")))
+    labelled = docs.selectExpr("doc_id AS key", "text").join(drawn, "key", "left_semi")
+    pooled = vectors.pool(labelled, most_passes=1).groupBy("key").agg(F.min("pooled").alias("pooled"))
+    examples = pooled.join(drawn, "key").toArrow().sort_by("draw")
+    features = examples["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, vectors.pooled_width)
     return QualityModel(vectors, fit_network(features, examples["label"].to_numpy(), hidden, steps, seed))
 
 
@@ -63,10 +50,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null, empty and blank texts all get the score of a vector of zeros; a long text is pooled whole. Every row is kept,
     repeated or not, and a column named ``score`` is replaced. An empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        # Matrix products vary in their last bits with the shape of a slice. Rounding keeps equal texts equal.
-        return {"score": shared.value.network.probabilities(shared.value.vectors.pool(texts)).round(9)}
-
-    return annotate(docs, score, "score double")
+    # The id spreads equal texts over the tasks, and the text tells apart the rows that share an id.
+    key = F.expr("unhex(md5(coalesce(string(doc_id), '') || ':' || coalesce(text, '')))").alias("key")
+    network = model.network
+    # Matrix products vary in their last bits with the shape of a block. Rounding keeps equal texts equal.
+    pooled = model.vectors.pool(docs.select(key, "text"), lambda rows: network.probabilities(rows).round(9)[:, None])
+    scores = pooled.groupBy("key").agg(F.min(F.col("pooled")[0]).alias("score"))
+    wrapped = docs.drop("score").select(key, F.struct("*").alias("row"))
+    return wrapped.join(scores.hint("shuffle_hash"), "key", "left").select("row.*", "score")

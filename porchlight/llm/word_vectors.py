@@ -3,85 +3,162 @@
 Every word and every byte has a fixed random index vector: a few entries of +1 and -1 among zeros. A word's vector has
 two parts. Its context part sums the index vectors of the words beside it, wherever it occurs in the corpus. Its
 spelling part sums those of its own bytes, which tells something even of a word that is rare or new.
+
+The context parts are a stored table with a row for every word. Texts are pooled in blocks, each of which joins its
+distinct words to that table. Large inputs take several passes that free their shuffle files, which divides the disk
+space needed and changes no result.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.arrays import flat_bytes, scramble
-from porchlight.llm.batches import summarise
+from porchlight.llm.arrays import byte_strings, flat_bytes, scramble
+from porchlight.llm.batches import slices, without_nulls
+from porchlight.llm.packing import pack, unpack
 from porchlight.llm.words import NOT_SPACE, split_words
+from porchlight.session import private_session
+from porchlight.sources.scratch import scratch_folder, working_folder
+from porchlight.sources.shipping import ship_package
+
+BLOCK_BYTES = 14 * 2**20
+PASS_BYTES = 28 * 2**20
 
 _SIGNS = (1, -1, 1, -1)
 _WORDS_AT_ONCE = 4096
+_LEARNING_PASSES = 3
+_GROUPS_PER_BLOCK = 8
+_INTEGER_BYTES = (1, 2, 4, 8)
+_CONTEXTS = "word long, sums binary"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """Words share a fixed number of slots by hash, so the table does not grow with the corpus and may be broadcast.
+    """The context parts of a corpus. No process holds more of them than the words of one block need.
 
     Attributes:
-        contexts: A row of unit length for each slot, or zeros if no word of that slot was seen beside another.
+        path: A Parquet table that lasts until the session ends: each ``word`` as a 64-bit hash, and its ``sums``.
+            A word that was never seen beside another has no row, and a context part of zeros.
     """
 
-    contexts: np.ndarray
+    path: str
+    dimensions: int
 
     @property
     def pooled_width(self) -> int:
-        """How many numbers ``pool`` gives for a text."""
-        return 2 * self.contexts.shape[1] + 3
+        """How many numbers are pooled for a text."""
+        return 2 * self.dimensions + 3
 
-    def pool(self, texts: pa.Array) -> np.ndarray:
-        """One row per text, all zeros if it has no words.
+    def pool(
+        self, texts: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = np.asarray, most_passes: int = 6
+    ) -> DataFrame:
+        """For each row of ``key`` and ``text``, the key and an array ``pooled``, all zeros if the text has no words.
 
         It holds the mean context part, the spelling parts per byte, the mean cosine between neighbouring words, the
-        share of distinct vectors and the logarithm of the number of words.
+        share of distinct words and the logarithm of the number of words.
+
+        Args:
+            finish: Turns a matrix of those numbers, a row per text, into the matrix to be stored in its place.
+            most_passes: More passes need less disk space, but each reads the texts and the context parts again.
         """
-        slots, dimensions = self.contexts.shape
-        words = split_words(texts)
-        slot = _slots(words.vocabulary_hashes(), slots)[words.codes]
-        data, offsets = flat_bytes(texts)
-        pooled, letters = np.zeros((len(texts), self.pooled_width)), np.zeros((len(texts), 256))
-        for text in np.flatnonzero(words.per_text):
-            own = slot[words.offsets[text] : words.offsets[text + 1]]
+        spark, path = texts.sparkSession, scratch_folder(texts.sparkSession)
+        texts = _freeing_shuffles(texts.select("key", "text"))
+        size, passes = _measure(texts, most_passes)
+        key = texts.schema["key"].dataType.simpleString()
+        layout = f"keys array<{key}>, words array<long>, content binary"
+        contexts = texts.sparkSession.read.schema(_CONTEXTS).parquet(self.path)
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / passes / (2 * BLOCK_BYTES)))
+
+        def pool_block(block: pa.Table, found: pa.Table) -> pa.Table:
+            values = finish(self._pool_block(block["content"][0].as_py(), found))
+            pooled = pa.ListArray.from_arrays(np.arange(len(values) + 1) * values.shape[1], values.ravel())
+            return pa.table({"key": block["keys"][0].values, "pooled": pooled})
+
+        for turn in range(passes):
+            with working_folder(spark) as work:
+                due = texts.where(F.pmod(F.xxhash64("key"), passes) == turn).coalesce(tasks)
+                blocks = due.mapInArrow(partial(_text_blocks, self.dimensions, BLOCK_BYTES), layout)
+                blocks.withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{work}/blocks")
+                blocks = texts.sparkSession.read.schema(f"{layout}, block long").parquet(f"{work}/blocks")
+                wanted = blocks.selectExpr("block AS wanted_by", "posexplode(words) AS (code, word)")
+                found = wanted.join(contexts.hint("shuffle_hash"), "word").drop("word")
+                paired = blocks.drop("words").groupBy("block").cogroup(found.groupBy("wanted_by"))
+                result = paired.applyInArrow(pool_block, f"key {key}, pooled array<double>")
+                result.write.mode("append").parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    def _pool_block(self, content: bytes, found: pa.Table) -> np.ndarray:
+        codes, offsets, spellings = unpack(content)
+        dimensions, per_text = self.dimensions, np.diff(offsets)
+        sums = _decode(found["sums"].combine_chunks(), dimensions, np.float32)
+        sums /= np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1)[:, None]
+        contexts = np.zeros((codes.max(initial=0) + 1, dimensions), np.float32)
+        contexts[found["code"].to_numpy()] = sums
+        pooled = np.zeros((len(per_text), self.pooled_width))
+        for text in np.flatnonzero(per_text):
+            own = codes[offsets[text] : offsets[text + 1]]
             for start in range(0, len(own), _WORDS_AT_ONCE):
-                vectors = self.contexts.take(own[start : start + _WORDS_AT_ONCE + 1], axis=0)
+                vectors = contexts.take(own[start : start + _WORDS_AT_ONCE + 1], axis=0)
                 pooled[text, :dimensions] += vectors[:_WORDS_AT_ONCE].sum(axis=0)
                 pooled[text, -3] += np.vdot(vectors[:-1], vectors[1:])
             pooled[text, -2] = 1 + np.count_nonzero(np.diff(np.sort(own)))
-            letters[text] = np.bincount(data[offsets[text] : offsets[text + 1]], minlength=256)
-        pooled /= np.maximum(words.per_text, 1)[:, None]
-        letters *= NOT_SPACE(np.arange(256, dtype=np.uint8))
-        pooled[:, dimensions:-3] = letters @ _byte_vectors(dimensions) / np.maximum(letters.sum(axis=1), 1)[:, None]
-        pooled[:, -1] = np.log1p(words.per_text)
+        pooled /= np.maximum(per_text, 1)[:, None]
+        pooled[:, dimensions:-3] = spellings.reshape(-1, dimensions)
+        pooled[:, -1] = np.log1p(per_text)
         return pooled
 
 
-def learn_word_vectors(docs: DataFrame, slots: int = 2**15, dimensions: int = 48) -> WordVectors:
-    """Accumulate context vectors over every word of every document. Each task sums its own before the shuffle."""
-    partial_sums = summarise(docs, partial(_sum_contexts, slots, dimensions), "slot long, sums array<long>")
-    total = F.array(*(F.sum(F.col("sums")[index]) for index in range(dimensions))).cast("array<float>")
-    table = partial_sums.groupBy("slot").agg(total.alias("sums")).toArrow()
-    contexts = np.zeros((slots, dimensions), np.float32)
-    contexts[table["slot"].to_numpy()] = table["sums"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-    return WordVectors(contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1))
+def learn_word_vectors(docs: DataFrame, dimensions: int = 48) -> WordVectors:
+    """Accumulate a context vector for every word of every document. Each block sums its own before the shuffle."""
+    path, texts = scratch_folder(docs.sparkSession), _freeing_shuffles(docs.select("text"))
+    size, passes = _measure(texts, _LEARNING_PASSES)
+    groups = _GROUPS_PER_BLOCK * math.ceil(size / passes / BLOCK_BYTES)
+    texts = texts.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BLOCK_BYTES)))
+
+    def total(rows: pa.Table) -> pa.Table:
+        words, places = np.unique(rows["word"].to_numpy(), return_inverse=True)
+        sums = np.zeros(len(words) * dimensions, np.int64)
+        cells = (places * dimensions)[:, None] + np.arange(dimensions)
+        np.add.at(sums, cells.ravel(), _decode(rows["sums"].combine_chunks(), dimensions, np.int64).ravel())
+        return _encode(words, sums.reshape(-1, dimensions))
 
+    for turn in range(passes):
+        sums = texts.mapInArrow(partial(_sum_contexts, dimensions, BLOCK_BYTES, turn, passes), _CONTEXTS)
+        grouped = sums.withColumn("group", F.pmod(F.xxhash64("word"), groups)).groupBy("group")
+        grouped.applyInArrow(total, _CONTEXTS).write.parquet(path, mode="append", compression="zstd")
+    return WordVectors(path, dimensions)
 
-def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
-    return (hashes % np.uint64(slots)).astype(np.int64)
+
+def _freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, which frees the shuffle files of a query as soon as it ends."""
+    spark, name = rows.sparkSession, f"rows_{uuid4().hex}"
+    ship_package(spark)
+    rows.createGlobalTempView(name)
+    try:
+        return private_session(spark, _FREE_SHUFFLES).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
+def _measure(texts: DataFrame, most_passes: int) -> tuple[int, int]:
+    """About how many bytes the texts take up, and among how many passes to divide the work on them."""
+    size = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 1L)").first()[0] or 1
+    return size, min(most_passes, math.ceil(size / PASS_BYTES))
 
 
 def _index_entries(hashes: np.ndarray, dimensions: int) -> Iterator[tuple[int, np.ndarray]]:
     """The non-zero entries of the index vectors: each sign, with the dimension that it has in each vector."""
     for sign in _SIGNS:
         hashes = scramble(hashes)
-        yield sign, _slots(hashes, dimensions)
+        yield sign, (hashes % np.uint64(dimensions)).astype(np.int64)
 
 
 def _byte_vectors(dimensions: int) -> np.ndarray:
@@ -91,17 +168,55 @@ def _byte_vectors(dimensions: int) -> np.ndarray:
     return vectors
 
 
-def _sum_contexts(slots: int, dimensions: int, slices: Iterator[pa.Array]) -> dict[str, object]:
-    sums = np.zeros(slots * dimensions, np.int64)
-    for texts in slices:
-        words = split_words(texts)
+def _sum_contexts(
+    dimensions: int, block_bytes: int, turn: int, passes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each block's sums for the words whose ``turn`` it is."""
+    for block in slices(batches, ["text"], block_bytes):
+        words = split_words(without_nulls(block["text"]))
         hashes = words.vocabulary_hashes()
-        followed = np.flatnonzero(words.remaining > 1)
-        left, right = words.codes[followed], words.codes[followed + 1]
-        rows = (_slots(hashes, slots) * dimensions)[np.concatenate([left, right])]
-        neighbours = np.concatenate([right, left])
-        for sign, dimension in _index_entries(hashes, dimensions):
-            np.add.at(sums, rows + dimension[neighbours], sign)
-    sums = sums.reshape(slots, dimensions)
-    used = np.flatnonzero(sums.any(axis=1))
-    return {"slot": used, "sums": pa.ListArray.from_arrays(np.arange(len(used) + 1) * dimensions, sums[used].ravel())}
+        due = hashes % np.uint64(passes) == turn
+        followed = words.remaining[:-1] > 1
+        left, right = words.codes[:-1][followed], words.codes[1:][followed]
+        starts, sums = (np.cumsum(due) - 1) * dimensions, np.zeros(np.count_nonzero(due) * dimensions, np.int64)
+        for own, beside in ((left, right), (right, left)):
+            counted = np.flatnonzero(due[own])
+            rows, neighbours = starts[own[counted]], beside[counted]
+            for sign, dimension in _index_entries(hashes, dimensions):
+                np.add.at(sums, rows + dimension[neighbours], sign)
+        yield from _encode(hashes[due].view(np.int64), sums.reshape(-1, dimensions)).to_batches()
+
+
+def _text_blocks(dimensions: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per block: its keys, its distinct words, and its texts as codes of those words with their spelling parts."""
+    for block in slices(batches, ["text"], block_bytes):
+        texts = without_nulls(block["text"])
+        words, (data, offsets) = split_words(texts), flat_bytes(texts)
+        letters = np.zeros((len(texts), 256))
+        for text in np.flatnonzero(words.per_text):
+            letters[text] = np.bincount(data[offsets[text] : offsets[text + 1]], minlength=256)
+        letters *= NOT_SPACE(np.arange(256, dtype=np.uint8))
+        spellings = letters @ _byte_vectors(dimensions) / np.maximum(letters.sum(axis=1), 1)[:, None]
+        lists = {"keys": block["key"], "words": words.vocabulary_hashes().view(np.int64)}
+        row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+        yield pa.record_batch({**row, "content": [pack(words.codes, words.offsets, spellings.ravel())]})
+
+
+def _encode(words: np.ndarray, sums: np.ndarray) -> pa.Table:
+    """A row for each word whose sums are not all zero, with those in the narrowest integers that hold them exactly."""
+    largest, tables, covered = np.abs(sums).max(axis=1), [], 0
+    for width in _INTEGER_BYTES:
+        kind = np.dtype(f"<i{width}")
+        rows = np.flatnonzero((largest > covered) & (largest <= np.iinfo(kind).max))
+        data, offsets = sums[rows].astype(kind).ravel(), np.arange(len(rows) + 1) * width * sums.shape[1]
+        tables.append(pa.table({"word": words[rows], "sums": byte_strings(data, offsets).cast(pa.binary())}))
+        covered = np.iinfo(kind).max
+    return pa.concat_tables(tables).combine_chunks()
+
+
+def _decode(encoded: pa.Array, dimensions: int, kind: type) -> np.ndarray:
+    sums, lengths = np.zeros((len(encoded), dimensions), kind), np.diff(flat_bytes(encoded)[1])
+    for width in _INTEGER_BYTES:
+        if len(rows := np.flatnonzero(lengths == width * dimensions)):
+            sums[rows] = flat_bytes(encoded.take(rows))[0].view(f"<i{width}").reshape(-1, dimensions)
+    return sums

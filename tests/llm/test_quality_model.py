@@ -1,9 +1,8 @@
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from porchlight.llm import corpus, queries
+from porchlight.llm import corpus, queries, word_vectors
 from porchlight.llm.network import best_temperature, fit_network
 from porchlight.llm.quality_model import fit_quality_model, score_quality
 from porchlight.llm.word_vectors import learn_word_vectors
@@ -12,6 +11,11 @@ from tests.llm.support import ODD_TEXTS, TEXTS, by_id, prose, texts_frame
 LABELS = "doc_id long, label int"
 
 
+def pooled(spark, vectors, texts):
+    rows = vectors.pool(texts_frame(spark, texts).withColumnRenamed("doc_id", "key")).collect()
+    return np.array([row.pooled for row in sorted(rows)])
+
+
 def test_held_out_accuracy_and_calibration(spark, corpus_dir):
     labels = corpus.read_table(spark, corpus_dir, "labels")
     rows = queries.quality_scores(spark, corpus_dir).where("held_out").join(labels, "doc_id").collect()
@@ -31,11 +35,28 @@ def test_held_out_labels_and_partitioning_change_no_score(spark, corpus_dir):
 def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     texts = ["the red car", "the blue car", "a red door", "a blue door", "we run home", "they run fast"]
     vectors = learn_word_vectors(texts_frame(spark, texts))
-    red, blue, run = vectors.pool(pa.array(["red", "blue", "run"]))[:, : vectors.contexts.shape[1]]
+    red, blue, run = pooled(spark, vectors, ["red", "blue", "run"])[:, : vectors.dimensions]
     assert red @ blue == pytest.approx(1, abs=1e-6)
     assert abs(red @ run) < 0.6
 
 
+def test_no_word_of_a_large_vocabulary_takes_on_the_context_of_another(spark):
+    vectors = learn_word_vectors(texts_frame(spark, [f"w{number} beside{number % 2}" for number in range(50_000)]))
+    words = [*(f"w{number}" for number in range(0, 50_000, 100)), *(f"unseen{number}" for number in range(50))]
+    contexts = pooled(spark, vectors, words)[:, :48]
+    assert contexts[:500] @ contexts[0] == pytest.approx(1, abs=1e-6)
+    assert not contexts[500:].any()
+
+
+def test_blocks_and_passes_change_no_vector(spark, monkeypatch):
+    texts = [*(prose(seed, 200) for seed in range(30)), *["up down " * 10_000] * 3, "once down", *ODD_TEXTS]
+    at_once = pooled(spark, learn_word_vectors(texts_frame(spark, texts)), ["up", "once", *texts])
+    assert at_once[0, :48] @ at_once[1, :48] == pytest.approx(1, abs=1e-6)
+    monkeypatch.setattr(word_vectors, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(word_vectors, "PASS_BYTES", 100_000)
+    assert np.array_equal(pooled(spark, learn_word_vectors(texts_frame(spark, texts)), ["up", "once", *texts]), at_once)
+
+
 def test_the_network_learns_what_no_line_separates():
     features = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (features[:, 0] * features[:, 1] > 0).astype(float)
