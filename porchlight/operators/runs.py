@@ -9,13 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from porchlight.operators.joins import KeySpread
 from porchlight.sources.scratch import checkpoint
 
 _RUN = ("run", "value", "first", "last", "rows", "previous", "following")
 
 
 def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, carry: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    value: str,
+    carry: Sequence[str] = (),
+    spread: KeySpread | None = None,
 ) -> DataFrame:
     """One row per maximal run of consecutive rows with the same ``value``.
 
@@ -25,13 +31,23 @@ def collapse_runs(
     - ``first``, ``last``: the ``order_by`` and ``carry`` columns of its end rows, as structs;
     - ``previous``: the value of the run before, null for the first run;
     - ``following``: ``first`` of the run after, null for the last run.
+
+    Given the ``spread`` of the keys, only the hot ones are sliced. The others take a single window, which spares them
+    a shuffle and a checkpoint. A stale measurement costs balance, never rows.
     """
-    sliced = (
-        rows.select(*keys, *order_by, *carry, F.col(value).alias("value"))
-        .repartitionByRange(*keys, *order_by)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    pieces = checkpoint(_runs_within_slices(sliced, keys, order_by, F.struct(*order_by, *carry)))
+    rows = rows.select(*keys, *order_by, *carry, F.col(value).alias("value"))
+    place = F.struct(*order_by, *carry)
+    if spread is None:
+        return _runs_across_slices(rows, keys, order_by, place)
+    is_hot = spread.slices_for(keys) > 1 if spread.slices else F.lit(False)
+    whole = _runs_within_slices(rows.where(~is_hot).withColumn("_slice", F.lit(0)), keys, order_by, place)
+    runs = whole.withColumnRenamed("_piece", "run").select(*keys, *_RUN)
+    return runs.unionByName(_runs_across_slices(rows.where(is_hot), keys, order_by, place)) if spread.slices else runs
+
+
+def _runs_across_slices(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], place: Column) -> DataFrame:
+    sliced = rows.repartitionByRange(*keys, *order_by).withColumn("_slice", F.spark_partition_id())
+    pieces = checkpoint(_runs_within_slices(sliced, keys, order_by, place))
     edges = _linked_edges(pieces, keys)
 
     stitched = edges.groupBy(*keys, "run").agg(

@@ -1,22 +1,31 @@
 """The most similar text by the Jaccard index of three-character substrings, found exactly and without all pairs.
 
-Two texts that reach the threshold share most of their substrings, so the rarest one that they share is among the first
-few of either. A crowded bucket is therefore split by those few, and its parts again by the rarest that remain. Each
-pair follows its own shared substrings down to a small bucket, so it meets whatever the size of the crowd.
+Two texts that reach the threshold share most of their substrings, so in any fixed order the first one that they share
+is among the first few of either. Texts are put in buckets by those few, and a crowded bucket is split again by the
+substrings that remain. Each pair follows its own shared substrings down to a small bucket, so it meets whatever the
+size of the crowd. Taking rare substrings first keeps the buckets small; the order never changes a result.
+
+Pairs are screened, scored and reduced in the task where they meet, so none is ever shuffled.
 """
 
+import json
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators.groups import first_per_group
-from porchlight.operators.joins import salted_join
-from porchlight.session import shuffle_partitions
+from porchlight.operators.joins import directory_join, salted_join
 from porchlight.sources.scratch import checkpoint, stage
 
+# Screening a bucket with up to this many pairs costs less than copying its texts to sub-buckets.
+CHEAP_PAIRS = 1_000_000
+
 _GRAM = 3
-_MEMBER = ("bucket", "block", "text", "target_id", "size")
+_COUNTERS = 2**15
+_COMMON_SHARE = 0.1
+_MEMBER = ("bucket", "block", "text", "target_id", "size", "low_bits", "high_bits")
 
 
 def most_similar(probes: DataFrame, targets: DataFrame, threshold: float, capacity: int = 24) -> DataFrame:
@@ -26,82 +35,150 @@ def most_similar(probes: DataFrame, targets: DataFrame, threshold: float, capaci
         probes, targets: Rows of ``block`` and ``text``; targets also have ``target_id``. Only texts of the same block
             are compared.
         threshold: The least similarity that is reported; above 0.
-        capacity: How many targets a bucket may hold before it is split. It changes the work, never a similarity.
+        capacity: How many targets a bucket with more than ``CHEAP_PAIRS`` pairs may hold before it is split. It changes
+            the work, never a similarity.
     """
-    # Texts with the same substrings are interchangeable.
-    targets = checkpoint(first_per_group(_with_grams(targets), ["block", "grams"], ["target_id"]))
-    probes = checkpoint(_with_grams(probes.select("block", "text").distinct()))
-    probes = checkpoint(salted_join(probes, targets.drop("text"), ["block", "grams"], "left"))
-    equal = probes.where("target_id IS NOT NULL").selectExpr("block", "text", "target_id", "1D AS similarity")
-
-    texts = targets.unionByName(probes.where("target_id IS NULL")).withColumn("size", F.size("grams"))
-    pairs = (
-        _meetings(texts, threshold, capacity)
-        .where(F.least("size", "target.size") / F.greatest("size", "target.size") >= threshold)
-        .selectExpr("block", "text", "target.target_id", "target.text AS other", "size + target.size AS sizes")
-        .distinct()
-    )
-    scored = pairs.withColumn("shared", F.size(F.array_intersect(_grams("text"), _grams("other")))).selectExpr(
-        "block", "text", "target_id", "shared / (sizes - shared) AS similarity"
+    alike = stage(_by_substrings(probes, targets))
+    asked = alike.select("block", F.explode("asked").alias("text"), "target.target_id")
+    equal = asked.where("target_id IS NOT NULL").withColumn("similarity", F.lit(1.0))
+
+    texts = alike.where("target IS NOT NULL").select("block", "target.*").unionByName(asked.where("target_id IS NULL"))
+    buckets = _final_buckets(stage(_described(texts, threshold)), capacity)
+    members = reduce(DataFrame.union, (rows.select(*_MEMBER, "reach") for rows in buckets))
+    scored = (
+        _likely_pairs(members, threshold)
+        .withColumn("shared", F.size(F.array_intersect(_grams("text"), _grams("other_text"))))
+        .selectExpr("block", "text", "target_id", "shared / (size + other_size - shared) AS similarity")
     )
     best = first_per_group(scored, ["block", "text"], [-F.col("similarity"), "target_id"])
     return equal.unionByName(best.where(F.col("similarity") >= threshold))
 
 
 def _grams(text: str) -> Column:
-    """All substrings. The look-ahead lets matches overlap."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{_GRAM}}}))"), 1)
+    """The distinct substrings. The look-ahead lets matches overlap."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{_GRAM}}}))"), 1))
 
 
-def _with_grams(texts: DataFrame) -> DataFrame:
-    return texts.where(F.length("text") >= _GRAM).withColumn("grams", F.sort_array(F.array_distinct(_grams("text"))))
+def _by_substrings(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Texts with the same substrings are interchangeable. Per set: its first ``target`` and the texts ``asked`` for."""
+    texts = targets.select("block", "text", "target_id").unionByName(
+        probes.select("block", "text"), allowMissingColumns=True
+    )
+    is_target = F.isnotnull("target_id")
+    return (
+        texts.where(F.isnotnull("block") & (F.length("text") >= _GRAM))
+        .groupBy("block", F.array_join(F.sort_array(_grams("text")), "").alias("grams"))
+        .agg(
+            F.min(F.when(is_target, F.struct("target_id", "text"))).alias("target"),
+            F.collect_set(F.when(~is_target, F.col("text"))).alias("asked"),
+        )
+        .drop("grams")
+    )
 
 
-def _meetings(texts: DataFrame, threshold: float, capacity: int) -> DataFrame:
-    """Pair each text without a ``target_id`` with every ``target`` in its final buckets.
+def _described(texts: DataFrame, threshold: float) -> DataFrame:
+    """Put each text in the bucket of its block, with its substrings in order of rarity and hashed to 128 bits.
 
     In a bucket, ``grams`` are the substrings that a text may still share, and ``needed`` is how many of them it must.
+    ``reach`` is the most it can share, counting those that led to the bucket.
     """
-    needed = F.ceil(F.round(F.col("size") * threshold, 9)).cast("int")
-    level = _sift(texts.withColumns({"bucket": F.xxhash64("block"), "needed": needed}), capacity)
-    settled = [level.where("NOT crowded")]
-    while not (crowds := level.where("crowded")).isEmpty():
+
+    def counter(gram: Column) -> Column:
+        return F.pmod(F.hash(gram), F.lit(_COUNTERS))
+
+    def bits(half: int) -> Column:
+        bit = f"shiftleft(bigint(shiftright(hash(gram), 6) & 1 = {half}), hash(gram) & 63)"
+        return F.expr(f"aggregate(grams, 0L, (bits, gram) -> bits | {bit})")
+
+    # Counting by hash gives a histogram of fixed size, whatever the alphabet, which every task can hold.
+    held = texts.select(F.explode(_grams("text")).alias("gram"))
+    counts = dict(held.groupBy(counter(F.col("gram"))).count().collect())
+    histogram = F.from_json(F.lit(json.dumps([counts.get(index, 0) for index in range(_COUNTERS)])), "array<bigint>")
+    ranked = F.transform(_grams("text"), lambda gram: F.struct(F.get(histogram, counter(gram)), gram.alias("gram")))
+    size = F.size("grams")
+    return texts.withColumn("grams", F.sort_array(ranked)["gram"]).withColumns(
+        {
+            "bucket": F.xxhash64("block"),
+            "size": size,
+            "reach": size,
+            "needed": F.ceil(F.round(size * threshold, 9)).cast("int"),
+            "low_bits": bits(0),
+            "high_bits": bits(1),
+        }
+    )
+
+
+def _final_buckets(crowds: DataFrame, capacity: int) -> Iterator[DataFrame]:
+    """The texts of the buckets that are split no further, level by level. Only crowded buckets are ever stored."""
+    while True:
+        settled, crowds = _sift(_split(crowds), capacity)
+        yield settled
+        if crowds is None:
+            return
+        settled, crowds = _sift(stage(_thin(crowds)), capacity)
+        yield settled
+        if crowds is None:
+            return
+        crowds = stage(_common_last(crowds))
         # Of the targets that share nothing further with a text, the shortest is the most similar.
         sated = crowds.where("needed <= 0")
-        shortest = first_per_group(sated.where("target_id IS NOT NULL"), ["bucket"], ["size", "target_id"])
-        level = _sift(_split(crowds), capacity)
-        settled += [sated.where("target_id IS NULL"), shortest, level.where("NOT crowded")]
+        if not sated.isEmpty():
+            yield sated.where("target_id IS NULL")
+            yield first_per_group(sated.where("target_id IS NOT NULL"), ["bucket"], ["size", "target_id"])
 
-    rows = reduce(DataFrame.unionByName, settled)
-    place = ["bucket", "block"]
-    targets = rows.where("target_id IS NOT NULL").selectExpr(*place, "struct(target_id, text, size) AS target")
-    return salted_join(rows.where("target_id IS NULL").select(*place, "text", "size"), targets, place)
 
+def _split(crowds: DataFrame) -> DataFrame:
+    """Copy each text to a sub-bucket for every substring that can be the first one that it shares in its bucket."""
+    return (
+        crowds.selectExpr("*", "posexplode(slice(grams, 1, size(grams) - needed + 1)) AS (skipped, first)")
+        .withColumn("bucket", F.xxhash64("bucket", "first"))
+        .withColumn("grams", F.expr("slice(grams, skipped + 2, size(grams))"))
+        .selectExpr(*_MEMBER, "reach - skipped AS reach", "needed - 1 AS needed", "grams")
+    )
 
-def _sift(texts: DataFrame, capacity: int) -> DataFrame:
-    """The texts in buckets that hold both targets and others, with whether their bucket is ``crowded``."""
-    texts, targets = checkpoint(texts), F.count("target_id")
-    crowded = F.when(targets.between(1, F.count("*") - 1), targets > capacity)
-    mixed = texts.groupBy("bucket").agg(crowded.alias("crowded")).where("crowded IS NOT NULL")
-    return stage(salted_join(texts, mixed, ["bucket"]))
 
+def _sift(texts: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame | None]:
+    """The texts of the buckets that are not crowded, and those of the others, if there are any."""
+    targets = F.count("target_id")
+    is_crowded = (targets > capacity) & (targets.cast("double") * (F.count("*") - targets) > CHEAP_PAIRS)
+    crowded = checkpoint(texts.groupBy("bucket").agg(is_crowded.alias("crowded")).where("crowded").select("bucket"))
+    if crowded.isEmpty():
+        return texts, None
+    settled, crowds = (directory_join(texts, crowded, ["bucket"], how) for how in ("left_anti", "left_semi"))
+    return settled, crowds
 
-def _split(crowds: DataFrame) -> DataFrame:
-    """Copy each text to a sub-bucket for every substring that can be the rarest one that it shares in its bucket."""
-    # Each text is about to become many rows, which Spark cannot foresee when it sizes the partitions.
-    crowds = crowds.repartition(shuffle_partitions(crowds.sparkSession), "bucket", "text")
-    held = crowds.select(*_MEMBER, "needed", F.explode("grams").alias("gram"))
-    pairs = F.count("target_id").cast("double") * F.count_if(F.isnull("target_id"))
-    rarity = held.groupBy("bucket", "gram").agg(pairs.alias("pairs"))
-    parts = (
-        salted_join(held, rarity, ["bucket", "gram"])
-        .groupBy(*_MEMBER, "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("pairs", "gram"))).alias("ranked"))
-        .selectExpr("*", "posexplode(slice(ranked, 1, size(ranked) - needed + 1)) AS (skipped, first)")
-        .where("first.pairs > 0")
-        .withColumn("bucket", F.xxhash64("bucket", "first.gram"))
-        .selectExpr(*_MEMBER, "needed - 1 AS needed", "slice(ranked.gram, skipped + 2, size(ranked)) AS grams")
+
+def _thin(crowds: DataFrame) -> DataFrame:
+    """Of targets with the same substrings left, only the shortest can be the best. That thins out near-copies."""
+    targets = first_per_group(crowds.where("target_id IS NOT NULL"), ["bucket", "grams"], ["size", "target_id"])
+    return targets.unionByName(crowds.where("target_id IS NULL"))
+
+
+def _common_last(crowds: DataFrame) -> DataFrame:
+    """Move the substrings that are common in a bucket to the end, as splitting by them would part few texts."""
+    holders = crowds.select("bucket", F.explode("grams").alias("gram")).groupBy("bucket", "gram").count()
+    common = (
+        holders.join(crowds.groupBy("bucket").agg(F.count("*").alias("texts")), "bucket")
+        .where(F.col("count") > _COMMON_SHARE * F.col("texts"))
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("common"))
     )
-    # Of targets with the same substrings left, only the shortest can be the best. That thins out near-copies.
-    parts = parts.withColumn("probe", F.when(F.isnull("target_id"), F.col("text")))
-    return first_per_group(parts, ["bucket", "grams", "probe"], ["size", "target_id"]).drop("probe")
+    reordered = F.concat(F.array_except("grams", "common"), F.array_intersect("common", "grams"))
+    crowds = directory_join(crowds, checkpoint(common), ["bucket"], "left")
+    return crowds.withColumn("grams", F.coalesce(reordered, "grams")).drop("common")
+
+
+def _likely_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Pair each text without a ``target_id`` with the targets in its buckets, except those that cannot qualify.
+
+    Every bit in which two texts differ stands for at least one substring that only one of them has.
+    """
+    place, traits = ["bucket", "block"], ("text", "size", "reach", "low_bits", "high_bits")
+    others = (F.col(name).alias(f"other_{name}") for name in traits)
+    targets = members.where("target_id IS NOT NULL").select(*place, "target_id", *others)
+    sizes = F.col("size") + F.col("other_size")
+    unshared = F.expr("bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)")
+    most_shared = F.least("reach", "other_reach", F.shiftright(sizes - unshared, 1))
+    # Spark sizes the sides as they were before the texts were copied to buckets, and would broadcast too much.
+    pairs = salted_join(members.where("target_id IS NULL").select(*place, *traits), targets.hint("merge"), place)
+    return pairs.where(most_shared / (sizes - most_shared) >= threshold)

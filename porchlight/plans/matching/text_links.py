@@ -13,7 +13,7 @@ from porchlight.plans.addresses.cities import in_cities
 def link_by_text(addresses: DataFrame, accounts: DataFrame, threshold: float = 0.8, capacity: int = 24) -> DataFrame:
     """Each address with the premise of its city whose address is most similar; null below ``threshold``.
 
-    ``capacity`` is how many premises an address is compared with at once. It does not affect the similarities found.
+    ``capacity`` is that of ``most_similar``. It does not affect the similarities found.
     """
     block = fold("city").alias("block")
     premises = in_cities(cached_premises(accounts, "address", "city"))

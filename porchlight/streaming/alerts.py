@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.joins import salted_join
+from porchlight.operators.joins import measure_spread, salted_join
 from porchlight.operators.runs import collapse_runs
 from porchlight.plans.responses.bodies import IN_TIME
 from porchlight.plans.responses.statuses import readings
 from porchlight.schemas import DAY, LONG, TEXT, TIME, record
 from porchlight.sources.daily import DailyLog
-from porchlight.sources.scratch import checkpoint
+from porchlight.sources.scratch import stage, working_folder
 from porchlight.sources.store import Store
 from porchlight.sources.tables import Batch, StoredTable
 from porchlight.streaming.job import StreamJob
@@ -31,45 +31,45 @@ def alert_on_changes(status_stream: DataFrame, store: Store) -> StreamJob:
     changes = store.table("status_changes", CHANGES, "day", "response_id", partition_by=("day",))
 
     def apply(rows: DataFrame, _: Batch) -> None:
-        rows = checkpoint(rows)
-        arrivals = rows.where("days IS NULL").drop("days")
-        history.append(history.unseen(arrivals))
-        _revise(changes, history, _days_around(arrivals, rows.where("days IS NOT NULL").select("premise_id", "days")))
+        with working_folder(store.spark) as work:
+            rows = stage(rows, within=work)
+            history.append(history.unseen(rows.where("day IS NOT NULL").drop("days")))
+            _revise(changes, history, stage(_days_around(rows), within=work))
 
     def alerts() -> DataFrame:
         return changes.read().where("old_status IS NOT NULL").drop("day")
 
     dated = readings(status_stream).withColumn("day", F.to_date("fetched_at"))
+    # Both halves of the union need every column of this shuffle, so they share it and each body is parsed only once.
+    dated = dated.repartition(*dated.columns)
     calendars = dated.groupBy("premise_id").agg(F.sort_array(F.collect_set("day")).alias("days"))
     return StreamJob(store, "status_changes", dated.unionByName(calendars, allowMissingColumns=True), apply, alerts)
 
 
-def _days_around(arrivals: DataFrame, calendars: DataFrame) -> DataFrame:
-    """The days to read for each premise, and whether their alerts are to be ``revised``.
+def _days_around(rows: DataFrame) -> DataFrame:
+    """From a batch's arrivals and calendars: the days to read for each premise, and whether they are to be ``revised``.
 
     An arrival can change the alerts of its own day and of the premise's next. The day before tells what status stood.
     """
+    before, same, after = (F.expr(f"array_contains(arrived, get(days, pos + {step})) IS TRUE") for step in (-1, 0, 1))
     return (
-        arrivals.select(_PREMISE_DAY)
-        .distinct()
-        .join(calendars, "premise_id")
-        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .selectExpr("premise_id", "get(days, int(array_position(days, day)) - 1 + step) AS day", "step")
-        .where("day IS NOT NULL")
-        .groupBy(_PREMISE_DAY)
-        .agg((F.max("step") >= 0).alias("revised"))
+        rows.groupBy("premise_id")
+        .agg(F.collect_set("day").alias("arrived"), F.first("days", ignorenulls=True).alias("days"))
+        .select("*", F.posexplode("days").alias("pos", "day"))
+        .where(before | same | after)
+        .select(*_PREMISE_DAY, (before | same).alias("revised"))
     )
 
 
 def _revise(changes: StoredTable, history: DailyLog, touched: DataFrame) -> None:
     """Work out the changes of the touched days again. The folders of other days are not read."""
-    touched = checkpoint(touched)
     days = dict(touched.groupBy("day").agg(F.bool_or("revised")).collect())
     if not days:
         return
-    timeline = salted_join(history.read(lambda day: day in days), touched, _PREMISE_DAY)
+    nearby = history.read(lambda day: day in days)
+    timeline, spread = salted_join(nearby, touched, _PREMISE_DAY), measure_spread(nearby, ["premise_id"])
     current = (
-        collapse_runs(timeline, ["premise_id"], IN_TIME, "status", carry=["day", "revised"])
+        collapse_runs(timeline, ["premise_id"], IN_TIME, "status", carry=["day", "revised"], spread=spread)
         .selectExpr("first.*", "premise_id", "previous AS old_status", "value AS new_status")
         .where("revised")
     )

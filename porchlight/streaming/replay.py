@@ -41,7 +41,9 @@ class Replay:
         ends = self.rows.agg(F.percentile_approx(self.arrival, shares, 100)).first()[0] or []
         delivery = sum(((self.arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
         draft = f"{self.folder}/drafts/{uuid4().hex}"
-        self.rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
+        # A partitioned write would first sort all rows of a task, bodies included. These writes hold none of them.
+        for index in range(self.deliveries if ends else 0):
+            self.rows.where(delivery == index).write.parquet(f"{draft}/delivery={index}")
         return draft
 
 
