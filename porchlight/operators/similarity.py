@@ -25,6 +25,7 @@ CHEAP_PAIRS = 1_000_000
 _GRAM = 3
 _COUNTERS = 2**15
 _COMMON_SHARE = 0.1
+_SHORT_TEXT = 100
 _MEMBER = ("bucket", "block", "text", "target_id", "size", "low_bits", "high_bits")
 
 
@@ -47,7 +48,7 @@ def most_similar(probes: DataFrame, targets: DataFrame, threshold: float, capaci
     members = reduce(DataFrame.union, (rows.select(*_MEMBER, "reach") for rows in buckets))
     scored = (
         _likely_pairs(members, threshold)
-        .withColumn("shared", F.size(F.array_intersect(_grams("text"), _grams("other_text"))))
+        .withColumn("shared", _shared())
         .selectExpr("block", "text", "target_id", "shared / (size + other_size - shared) AS similarity")
     )
     best = first_per_group(scored, ["block", "text"], [-F.col("similarity"), "target_id"])
@@ -59,6 +60,14 @@ def _grams(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{_GRAM}}}))"), 1))
 
 
+def _shared() -> Column:
+    """How many substrings a pair shares. Searching a short text for them is quicker than cutting both into sets."""
+    cut = f"transform(sequence(1, length(text) - {_GRAM - 1}), start -> substring(text, start, {_GRAM}))"
+    found = F.expr(f"size - size(array_distinct(filter({cut}, gram -> NOT contains(other_text, gram))))")
+    in_both = F.size(F.array_intersect(_grams("text"), _grams("other_text")))
+    return F.when(F.length("text") <= _SHORT_TEXT, found).otherwise(in_both)
+
+
 def _by_substrings(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Texts with the same substrings are interchangeable. Per set: its first ``target`` and the texts ``asked`` for."""
     texts = targets.select("block", "text", "target_id").unionByName(

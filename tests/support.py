@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -91,6 +93,32 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, ignoring: tuple[str,
     assert (list(ours - theirs)[:5], list(theirs - ours)[:5]) == ([], [])
 
 
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Write Spark's event log to a new folder during a block. Afterwards the list holds the metrics of its tasks."""
+    context, java, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
+    folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
+def shuffled_rows(tasks: list[dict]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def _multiset(table: pa.Table) -> Counter:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return Counter(tuple(round(value, 7) if isinstance(value, float) else value for value in row) for row in rows)

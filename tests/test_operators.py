@@ -19,7 +19,7 @@ from porchlight.operators.similarity import most_similar
 from porchlight.operators.spelling import closest_entries
 from porchlight.sources.scratch import stage
 from tests import brute_force
-from tests.support import frame, values
+from tests.support import frame, shuffled_rows, task_metrics, values
 
 
 @pytest.fixture
@@ -220,3 +220,36 @@ def test_most_similar_finds_the_best_among_a_crowd_of_near_copies(spark, pattern
         assert block == "city" and similarity == scores[text][target] >= 0.8
     best = sum(similarity == max(scores[text]) for _, text, _, similarity in links)
     assert best == sum(max(row) >= 0.8 for row in scores.values())
+
+
+def street_lines(count: int) -> list[str]:
+    """Made-up addresses whose streets are built from a few syllables, so that hardly any substring is rare."""
+    draw = Random(7)
+    streets = ["".join(draw.choices(["RA", "RI", "LO", "NE", "TA"], k=6)) for _ in range(count // 10)]
+    return [f"{draw.randrange(1, 40)} {draw.choice(streets)} AVENUE APT {draw.randrange(9)}" for _ in range(count)]
+
+
+def best_similarities(spark, probes: list[str], targets: list[str]) -> Counter:
+    found = most_similar(
+        frame(spark, [("city", text) for text in probes], "block string, text string"),
+        frame(spark, [("city", text, n) for n, text in enumerate(targets)], "block string, text string, target_id int"),
+        threshold=0.8,
+    )
+    return values(found, "text", "similarity")
+
+
+def test_most_similar_shuffles_a_few_rows_per_text_and_no_pairs(spark, tmp_path):
+    lines = street_lines(4000)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        assert best_similarities(spark, lines[:2000], lines[2000:])
+    assert 0 < shuffled_rows(tasks) < 12 * len(lines)
+
+
+@pytest.mark.parametrize("cheap_pairs", [0, 2000])
+def test_splitting_crowded_buckets_loses_no_best_match(spark, monkeypatch, cheap_pairs):
+    monkeypatch.setattr("porchlight.operators.similarity.CHEAP_PAIRS", cheap_pairs)
+    lines = street_lines(900) + [f"12 LONG MEADOW ORCHARD BOULEVARD APT {number * 37}" for number in range(300)]
+    probes, targets = lines[::3], lines[1::3] + lines[2::3]
+    grams = {text: brute_force.trigrams(text) for text in lines}
+    best = {text: max(brute_force.jaccard(grams[text], grams[other]) for other in targets) for text in probes}
+    assert best_similarities(spark, probes, targets) == Counter(item for item in best.items() if item[1] >= 0.8)
