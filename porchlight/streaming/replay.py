@@ -44,6 +44,8 @@ class Replay:
         # A partitioned write would first sort all rows of a task, bodies included. These writes hold none of them.
         for index in range(self.deliveries if ends else 0):
             self.rows.where(delivery == index).write.parquet(f"{draft}/delivery={index}")
+        # The mark also makes the folder of a table that has no rows.
+        files.write_bytes(self.rows.sparkSession, f"{draft}/_SUCCESS", b"")
         return draft
 
 
