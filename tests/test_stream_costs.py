@@ -8,6 +8,7 @@ from tests.support import task_metrics, values
 BACKFILLS = [
     queries.stream_city_outage_board,
     queries.stream_failure_sessions,
+    queries.stream_premise_directory,
 ]
 
 
