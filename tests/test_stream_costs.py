@@ -9,6 +9,7 @@ BACKFILLS = [
     queries.stream_city_outage_board,
     queries.stream_failure_sessions,
     queries.stream_premise_directory,
+    queries.stream_status_refresh,
 ]
 
 
