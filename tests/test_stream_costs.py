@@ -10,6 +10,7 @@ BACKFILLS = [
     queries.stream_failure_sessions,
     queries.stream_premise_directory,
     queries.stream_status_refresh,
+    queries.stream_lookup_error_windows,
 ]
 
 
