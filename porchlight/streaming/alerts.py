@@ -1,13 +1,15 @@
 """Alerts on changed notices that stay right when readings arrive late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from porchlight.operators.joins import measure_spread, salted_join
+from porchlight.operators.joins import KeySpread, directory_join, measure_spread, salted_join
 from porchlight.operators.runs import collapse_runs
 from porchlight.plans.responses.bodies import IN_TIME
 from porchlight.plans.responses.statuses import readings
 from porchlight.schemas import DAY, LONG, TEXT, TIME, record
+from porchlight.session import together
 from porchlight.sources.daily import DailyLog
 from porchlight.sources.scratch import stage, working_folder
 from porchlight.sources.store import Store
@@ -15,63 +17,94 @@ from porchlight.sources.tables import Batch, StoredTable
 from porchlight.streaming.job import StreamJob
 
 READINGS = record(response_id=LONG, premise_id=TEXT, fetched_at=TIME, status=TEXT, day=DAY)
+CALENDARS = record(premise_id=TEXT, days=ArrayType(DAY))
 CHANGES = record(response_id=LONG, premise_id=TEXT, fetched_at=TIME, old_status=TEXT, new_status=TEXT, day=DAY)
 
-_PREMISE_DAY = ["premise_id", "day"]
+_PREMISE = ["premise_id"]
+_IS_REVISED = "array_contains(revised, day)"
 
 
 def alert_on_changes(status_stream: DataFrame, store: Store) -> StreamJob:
     """Keep one alert for each reading whose status differs from the premise's reading before it.
 
-    A late reading can fall between any two others, so readings and alerts are kept in daily folders, and the stream's
-    state holds only the days on which each premise has readings. A premise's first reading is stored as a change too,
-    without an old status, but is not an alert.
+    A late reading can fall between any two others, so readings and alerts are kept in daily folders, and a table of
+    calendars lists the days on which each premise has readings. A premise's first reading is stored as a change too,
+    without an old status, but is not an alert. Any step of a batch may be repeated without effect.
     """
     history = DailyLog(store.spark, f"{store.folder}/readings", READINGS, ["response_id"])
+    calendars = store.table("reading_days", CALENDARS, combine=_merge_calendars)
     changes = store.table("status_changes", CHANGES, "day", "response_id", partition_by=("day",))
 
-    def apply(rows: DataFrame, _: Batch) -> None:
+    def note_days(arrivals: DataFrame, batch: Batch, work: str) -> DataFrame:
+        arrived = stage(arrivals.groupBy(_PREMISE).agg(F.collect_set("day").alias("arrived")), within=work)
+        calendars.append(arrived.withColumnRenamed("arrived", "days"), batch)
+        # Spark moves this semi join below the merging of calendars if the batch is small, so that few are shuffled.
+        known = calendars.read().join(arrived, _PREMISE, "left_semi")
+        return stage(_days_around(known.join(arrived, _PREMISE)), within=work)
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
         with working_folder(store.spark) as work:
             rows = stage(rows, within=work)
-            history.append(history.unseen(rows.where("day IS NOT NULL").drop("days")))
-            _revise(changes, history, stage(_days_around(rows), within=work))
+            _, touched = together(
+                store.spark, lambda: history.append(history.unseen(rows)), lambda: note_days(rows, batch, work)
+            )
+            _revise(changes, history, touched)
 
     def alerts() -> DataFrame:
         return changes.read().where("old_status IS NOT NULL").drop("day")
 
     dated = readings(status_stream).withColumn("day", F.to_date("fetched_at"))
-    # Both halves of the union need every column of this shuffle, so they share it and each body is parsed only once.
-    dated = dated.repartition(*dated.columns)
-    calendars = dated.groupBy("premise_id").agg(F.sort_array(F.collect_set("day")).alias("days"))
-    return StreamJob(store, "status_changes", dated.unionByName(calendars, allowMissingColumns=True), apply, alerts)
+    return StreamJob(store, "status_changes", dated, apply, alerts)
+
+
+def _merge_calendars(calendars: DataFrame) -> DataFrame:
+    days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days"))))
+    return calendars.groupBy(_PREMISE).agg(days.alias("days"))
 
 
-def _days_around(rows: DataFrame) -> DataFrame:
-    """From a batch's arrivals and calendars: the days to read for each premise, and whether they are to be ``revised``.
+def _days_around(calendars: DataFrame) -> DataFrame:
+    """From a premise's ``days`` and those that ``arrived``: the days to be ``revised``, and those ``needed`` for that.
 
     An arrival can change the alerts of its own day and of the premise's next. The day before tells what status stood.
     """
-    before, same, after = (F.expr(f"array_contains(arrived, get(days, pos + {step})) IS TRUE") for step in (-1, 0, 1))
-    return (
-        rows.groupBy("premise_id")
-        .agg(F.collect_set("day").alias("arrived"), F.first("days", ignorenulls=True).alias("days"))
-        .select("*", F.posexplode("days").alias("pos", "day"))
-        .where(before | same | after)
-        .select(*_PREMISE_DAY, (before | same).alias("revised"))
+    before, after = (
+        F.expr(f"filter(days, (day, pos) -> array_contains(arrived, get(days, pos + {step})))") for step in (1, -1)
     )
+    revised = calendars.withColumn("revised", F.array_union("arrived", after))
+    return revised.select(*_PREMISE, "revised", F.array_union("revised", before).alias("needed"))
 
 
 def _revise(changes: StoredTable, history: DailyLog, touched: DataFrame) -> None:
     """Work out the changes of the touched days again. The folders of other days are not read."""
-    days = dict(touched.groupBy("day").agg(F.bool_or("revised")).collect())
+    needed = touched.select("revised", F.explode("needed").alias("day"))
+    days = dict(needed.groupBy("day").agg(F.bool_or(F.expr(_IS_REVISED))).collect())
     if not days:
         return
     nearby = history.read(lambda day: day in days)
-    timeline, spread = salted_join(nearby, touched, _PREMISE_DAY), measure_spread(nearby, ["premise_id"])
-    current = (
-        collapse_runs(timeline, ["premise_id"], IN_TIME, "status", carry=["day", "revised"], spread=spread)
-        .selectExpr("first.*", "premise_id", "previous AS old_status", "value AS new_status")
-        .where("revised")
-    )
+    spread = measure_spread(nearby, _PREMISE)
     stored = changes.read().where(F.col("day").isin([day for day, revised in days.items() if revised]))
-    changes.upsert(current, removed=stored.join(touched.where("revised"), _PREMISE_DAY, "left_semi"))
+    outdated = salted_join(stored.select(*_PREMISE, *changes.key), touched, _PREMISE, spread=spread)
+    changes.upsert(_changes(nearby, touched, spread).where("revised"), removed=outdated.where(_IS_REVISED))
+
+
+def _changes(nearby: DataFrame, touched: DataFrame, spread: KeySpread) -> DataFrame:
+    """The readings of the needed days whose status is new, and whether their day is ``revised``.
+
+    For most premises the join and the comparison share one shuffle. Only hot ones are cut into slices of time.
+    """
+
+    def timeline(joined: DataFrame) -> DataFrame:
+        return joined.where("array_contains(needed, day)").selectExpr(*READINGS.names, f"{_IS_REVISED} AS revised")
+
+    is_hot = spread.slices_for(_PREMISE) > 1 if spread.slices else F.lit(False)
+    usual = (
+        timeline(nearby.where(~is_hot).join(touched, _PREMISE))
+        .withColumnRenamed("status", "new_status")
+        .withColumn("old_status", F.lag("new_status").over(Window.partitionBy(_PREMISE).orderBy(*IN_TIME)))
+        .where("NOT old_status <=> new_status")
+    )
+    if not spread.slices:
+        return usual
+    hot = timeline(directory_join(nearby.where(is_hot), touched.where(is_hot), _PREMISE))
+    runs = collapse_runs(hot, _PREMISE, IN_TIME, "status", carry=["day", "revised"])
+    return usual.unionByName(runs.selectExpr("first.*", *_PREMISE, "previous AS old_status", "value AS new_status"))

@@ -2,8 +2,9 @@
 
 import pytest
 
-from porchlight.streaming import queries
-from tests.support import task_metrics, values
+from porchlight.streaming import alerts, queries
+from tests.support import call, notices_body, shuffled_rows, task_metrics, values
+from tests.test_streaming import Inbox
 
 BACKFILLS = [
     queries.stream_city_outage_board,
@@ -27,3 +28,15 @@ def test_a_backfill_delivers_every_row_without_holding_any(spark, awkward_dir, t
 
 def test_a_backfill_of_an_empty_log_gives_no_rows(spark, empty_dir):
     assert queries.stream_failure_sessions(spark, empty_dir).isEmpty()
+
+
+def test_alerts_shuffle_a_reading_twice_and_its_id_once(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("porchlight.operators.joins.MIN_SLICE_ROWS", 1000)
+    calls = [call(n, str(n % 50), notices_body("warned" if n < 2500 else "off"), n / 10) for n in range(5000)]
+    inbox = Inbox(spark, tmp_path)
+    job = alerts.alert_on_changes(inbox.statuses, store)
+    inbox.drop_calls(*calls)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        job.catch_up()
+    assert values(job.read(), "old_status", "new_status") == {("warned", "off"): 50}
+    assert 0 < shuffled_rows(tasks) < 3.2 * len(calls)
