@@ -1,5 +1,6 @@
 """A Spark session with the settings the jobs run best with. They also run in any session made elsewhere."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,7 +12,10 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # JSON allows an object to repeat a key, and the last value counts. Spark takes that choice from the session only.
 REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+ROWS_PER_TASK = 500_000
 
+# Hashing deals rows out a little unevenly, so tasks are not planned full.
+_TASK_FILL = 0.9
 _SETTINGS = {
     REPEATED_JSON_KEYS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -47,6 +51,25 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return private
 
 
+def sized_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A session whose scans, shuffles and stream state divide so many rows into tasks of under ``ROWS_PER_TASK``.
+
+    Spark aims at a task per core and goes by compressed bytes, so what a task sorts would grow with the table. A
+    session that runs enough tasks anyway is returned as it is.
+    """
+    tasks = math.ceil(rows / (_TASK_FILL * ROWS_PER_TASK))
+    cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    if tasks <= min(cores, partitions):
+        return spark
+    settings = {
+        SHUFFLE_PARTITIONS: str(max(tasks, partitions)),
+        "spark.sql.files.minPartitionNum": str(max(tasks, cores)),
+        # At the default of 64 MB, Spark would merge the partitions of a shuffle back into millions of rows.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    return private_session(spark, settings)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from porchlight.sources import files
 from porchlight.sources.tables import no_rows
 
+SMALL_BATCH_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class DailyLog:
@@ -39,11 +41,15 @@ class DailyLog:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One copy of each row that is not stored yet. ``rows`` is read twice, so it should be a checkpoint."""
-        days = {day for (day,) in rows.select("day").distinct().collect()}
-        key = list(self.key)
-        # Looking the rows up in this direction lets Spark broadcast a small batch rather than shuffle whole days.
-        repeats = self.read(lambda day: day in days).join(rows.select(key).distinct(), key, "left_semi")
-        return rows.dropDuplicates(key).join(repeats, key, "left_anti")
+        per_day, key = dict(rows.groupBy("day").count().collect()), list(self.key)
+        stored = self.read(lambda day: day in per_day).select(key)
+        if sum(per_day.values()) <= SMALL_BATCH_ROWS:
+            # Looking the rows up in this direction lets Spark broadcast a small batch rather than shuffle whole days.
+            stored = stored.join(rows.select(key).distinct(), key, "left_semi")
+        else:
+            # Keys take so little room in their files that Spark might otherwise broadcast millions of them.
+            stored = stored.hint("merge")
+        return rows.dropDuplicates(key).join(stored, key, "left_anti")
 
     def append(self, unseen: DataFrame) -> None:
         """Store the result of ``unseen``. If this stops halfway, ``unseen`` next returns exactly the missing rows."""

@@ -14,6 +14,7 @@ from porchlight.kinds import KINDS, PREMISE, STATUS, LookupKind
 from porchlight.plans.defaults import RUN_TIME
 from porchlight.plans.responses.premises import latest_answers
 from porchlight.plans.responses.statuses import latest_statuses
+from porchlight.session import sized_session
 from porchlight.sources.dataset import Dataset
 from porchlight.sources.store import Store
 from porchlight.streaming.accounts import discover_accounts, keep_directory, refresh_accounts
@@ -27,6 +28,13 @@ from porchlight.streaming.replay import Replay, backfill
 DELIVERIES = 3
 
 
+def _open(spark: SparkSession, data_dir: str, output: str | None, *tables: str) -> tuple[Dataset, Store]:
+    """The input and the store, in a session with enough tasks for the tables that the job reads."""
+    rows = sum(Dataset(spark, data_dir).table(name).count() for name in tables)
+    spark = sized_session(spark, rows)
+    return Dataset(spark, data_dir), Store.open(spark, output)
+
+
 def _replay_log(data: Dataset, kind: LookupKind, store: Store, deliveries: int) -> Replay:
     return Replay(data.log(kind), to_micros("logged_at"), f"{store.folder}/replays/{kind.log_table}", deliveries)
 
@@ -49,7 +57,7 @@ def stream_address_resume(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Resolve stored addresses as they arrive, each only once, across restarts."""
-    data, store = Dataset(spark, data_dir), Store.open(spark, output)
+    data, store = _open(spark, data_dir, output, "address_worklist", PREMISE.log_table, STATUS.log_table)
     worklist = Replay(data.worklist, F.col("object_id"), f"{store.folder}/replays/address_worklist", deliveries)
     answers, statuses = latest_answers(data.log(PREMISE)), latest_statuses(data.raw_log(STATUS))
     return backfill(resolve_arrivals(worklist.stream, answers, statuses, store, run_time), worklist)
@@ -59,7 +67,7 @@ def stream_account_discovery(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Grow a duplicate-free table of premises while search answers arrive during a long discovery run."""
-    data, store = Dataset(spark, data_dir), Store.open(spark, output)
+    data, store = _open(spark, data_dir, output, PREMISE.log_table, "addresses")
     searches = _replay_log(data, PREMISE, store, deliveries)
     return backfill(discover_accounts(searches.stream, data.addresses, store), searches)
 
@@ -77,7 +85,7 @@ def stream_status_changes(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Alert whenever a premise's notice changes, correcting earlier alerts when late responses arrive."""
-    data, store = Dataset(spark, data_dir), Store.open(spark, output)
+    data, store = _open(spark, data_dir, output, STATUS.log_table)
     statuses = _replay_log(data, STATUS, store, deliveries)
     return backfill(alert_on_changes(statuses.stream, store), statuses)
 
@@ -86,7 +94,7 @@ def stream_city_outage_board(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep a live count per city of premises without power, which falls again as supply returns."""
-    data, store = Dataset(spark, data_dir), Store.open(spark, output)
+    data, store = _open(spark, data_dir, output, STATUS.log_table, "account_cache")
     statuses = _replay_log(data, STATUS, store, deliveries)
     return backfill(keep_outage_board(statuses.stream, data.account_cache, store), statuses)
 
@@ -104,7 +112,7 @@ def stream_failure_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Spot lookups that are stuck in a retry loop: bursts of failed calls for the same premise."""
-    data, store = Dataset(spark, data_dir), Store.open(spark, output)
+    data, store = _open(spark, data_dir, output, STATUS.log_table)
     statuses = _replay_log(data, STATUS, store, deliveries)
     return backfill(watch_retry_loops(statuses.stream, store), statuses)
 
@@ -113,6 +121,6 @@ def stream_response_archive(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Land every raw answer exactly once in daily folders, with unusable bodies in quarantine."""
-    data, store = Dataset(spark, data_dir), Store.open(spark, output)
+    data, store = _open(spark, data_dir, output, PREMISE.log_table, STATUS.log_table)
     searches, statuses = (_replay_log(data, kind, store, deliveries) for kind in KINDS)
     return backfill(archive_responses(searches.stream, statuses.stream, store), searches, statuses)

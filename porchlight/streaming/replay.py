@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from porchlight.sources import files
 from porchlight.streaming.job import StreamJob
 
+# Bodies compress so well that a Parquet row group could hold millions, and one task must read all of a group.
+ROWS_PER_FILE = 250_000
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -43,7 +46,8 @@ class Replay:
         draft = f"{self.folder}/drafts/{uuid4().hex}"
         # A partitioned write would first sort all rows of a task, bodies included. These writes hold none of them.
         for index in range(self.deliveries if ends else 0):
-            self.rows.where(delivery == index).write.parquet(f"{draft}/delivery={index}")
+            writer = self.rows.where(delivery == index).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+            writer.parquet(f"{draft}/delivery={index}")
         # The mark also makes the folder of a table that has no rows.
         files.write_bytes(self.rows.sparkSession, f"{draft}/_SUCCESS", b"")
         return draft

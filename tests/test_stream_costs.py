@@ -1,9 +1,29 @@
 """What the streaming jobs hold in memory and shuffle, as Spark's event log tells it."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
+from porchlight.kinds import KINDS
+from porchlight.schemas import DAY, LONG, record
+from porchlight.session import shuffle_partitions
+from porchlight.sources.daily import DailyLog
 from porchlight.streaming import alerts, queries
-from tests.support import call, notices_body, shuffled_rows, task_metrics, values
+from tests.support import (
+    account,
+    assert_same_rows,
+    call,
+    notices_body,
+    premise,
+    premises_body,
+    read_table,
+    run_sql,
+    shuffled_rows,
+    task_metrics,
+    values,
+    write_tables,
+)
 from tests.test_streaming import Inbox
 
 BACKFILLS = [
@@ -26,6 +46,79 @@ def test_a_backfill_delivers_every_row_without_holding_any(spark, awkward_dir, t
         assert values(spark.read.parquet(f"{replay.folder}/delivered/*")) == values(replay.rows)
 
 
+@pytest.fixture(scope="module")
+def long_logs_dir(tmp_path_factory):
+    """Each of 6,000 premises is listed and cached. Its lookup fails three times and then succeeds three times."""
+    ids = [str(number) for number in range(6000)]
+    bodies = [None, None, None, *map(notices_body, ("warned", "off", "back"))]
+    return write_tables(
+        tmp_path_factory.mktemp("long_logs"),
+        account_cache=[account(n, key) for n, key in enumerate(ids)],
+        premise_responses=[call(n, key, premises_body(premise(key)), n / 1000) for n, key in enumerate(ids)],
+        status_responses=[call(n, key, bodies[n // len(ids)], n / len(ids)) for n, key in enumerate(ids * len(bodies))],
+    )
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Scale tasks and files down, so that test-sized logs are large ones."""
+    monkeypatch.setattr("porchlight.session.ROWS_PER_TASK", 1500)
+    monkeypatch.setattr("porchlight.streaming.replay.ROWS_PER_FILE", 750)
+    monkeypatch.setattr("porchlight.sources.daily.SMALL_BATCH_ROWS", 300)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield 1500
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (queries.stream_failure_sessions, "failure_sessions"),
+    ],
+)
+def test_a_long_log_makes_more_tasks_and_not_larger_ones(spark, long_logs_dir, small_tasks, tmp_path, query, expected):
+    partitions = shuffle_partitions(spark)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        result = query(spark, long_logs_dir).toArrow()
+    assert_same_rows(result, run_sql(long_logs_dir, expected))
+    held = [
+        task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+        for task in tasks
+        if task["Peak Execution Memory"] > 2**20
+    ]
+    assert 0 < max(held) <= small_tasks
+    assert shuffle_partitions(spark) == partitions
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (queries.stream_address_resume, "resolved_arrivals"),
+        (queries.stream_account_discovery, "sighted_premises"),
+        (queries.stream_status_changes, "status_changes"),
+        (queries.stream_city_outage_board, "outage_board"),
+        (queries.stream_response_archive, "response_archive"),
+    ],
+)
+def test_a_backfill_gives_the_same_rows_with_more_tasks(spark, awkward_dir, monkeypatch, query, expected):
+    shortest = min(len(read_table(awkward_dir, kind.log_table)) for kind in KINDS)
+    monkeypatch.setattr("porchlight.session.ROWS_PER_TASK", shortest // 4)
+    monkeypatch.setattr("porchlight.sources.daily.SMALL_BATCH_ROWS", 0)
+    result = query(spark, awkward_dir)
+    assert shuffle_partitions(result.sparkSession) > shuffle_partitions(spark)
+    assert_same_rows(result.toArrow(), run_sql(awkward_dir, expected))
+
+
+def test_a_large_batch_and_the_stored_keys_are_shuffled_once(spark, tmp_path):
+    log = DailyLog(spark, str(tmp_path / "seen"), record(id=LONG, day=DAY), ["id"])
+    rows = spark.range(120_000).withColumn("day", F.lit(date(2024, 1, 8)))
+    log.append(rows.where("id < 1000"))
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        unseen = values(log.unseen(rows.union(rows.where("id < 2000"))), "id")
+    assert unseen == {(number,): 1 for number in range(1000, 120_000)}
+    assert shuffled_rows(tasks) < 124_000
+
+
 def test_a_backfill_of_an_empty_log_gives_no_rows(spark, empty_dir):
     assert queries.stream_failure_sessions(spark, empty_dir).isEmpty()
 
