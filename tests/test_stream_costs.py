@@ -76,6 +76,7 @@ def small_tasks(spark, monkeypatch):
         (queries.stream_failure_sessions, "failure_sessions"),
         (queries.stream_premise_directory, "premise_directory"),
         (queries.stream_status_refresh, "refreshed_accounts"),
+        (queries.stream_lookup_error_windows, "failure_windows"),
     ],
 )
 def test_a_long_log_makes_more_tasks_and_not_larger_ones(spark, long_logs_dir, small_tasks, tmp_path, query, expected):
