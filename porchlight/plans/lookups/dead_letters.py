account_rebuild_deduped: shuffle only the calls of unanswered lookups

Symptom: A rebuild shuffled 404 MB for 0.08 GB of input, and more with every call ever logged.
Evidence: The dead-letter step sent all 3.1 million logged calls through two shuffles (88 and 52 MB) to count the calls of a few thousand keys.
Fix: Calls of answered keys are dropped before they are counted, and only the rest are made distinct. The unanswered keys are broadcast only if they measure 32 MB or less, and joined with salt otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1088 -> 925 s, shuffle 4.32 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 4235 -> 3413 s, shuffle 27.32 -> 18.72 GB, spill 7.16 -> 6.92 GB, read 8.45 -> 8.45 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 1031 -> 915 s, shuffle 3.90 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,8 @@ class Need(NamedTuple):
     Attributes:
         rows: The rows that wait for an answer, with the kind's key.
         latest: The newest accepted response of each logged key.
-        calls: The key, ``response_id`` and ``fetched_at`` of every call. Rows may repeat.
+        calls: The key, ``response_id`` and ``fetched_at`` of every call for at least the unanswered keys. Rows may
+            repeat.
         weight: The column of ``rows`` that says how many waiting rows each stands for; one, by default.
     """
 
@@ -33,13 +33,16 @@ class Need(NamedTuple):
 
 def dead_letters(needs: Sequence[Need]) -> DataFrame:
     """Each needed key without an accepted response: the rows waiting on it and the calls made for it."""
-    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), chain.from_iterable(map(_facts, needs)))
+    waiting, answered, calls = (reduce(DataFrame.unionByName, facts) for facts in zip(*map(_facts, needs)))
+    # A distinct count further down would send the rows of all keys through a second shuffle.
+    distinct_calls = calls.groupBy(*_KEY, "response_id").agg(F.max("fetched_at").alias("fetched_at"))
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [waiting, answered, distinct_calls])
     return (
         facts.where("lookup_key IS NOT NULL")
         .groupBy(_KEY)
         .agg(
             F.sum("waiting").alias("waiting_rows"),
-            F.count_distinct("response_id").alias("calls"),
+            F.count("response_id").alias("calls"),
             F.max("fetched_at").alias("last_call_at"),
             F.bool_or("answered").alias("answered"),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.kinds import KINDS, PREMISE, LookupKind
-from porchlight.operators.joins import fits_broadcast
+from porchlight.operators.joins import directory_join, fits_broadcast
 from porchlight.plans.lookups.harvest import calls_made, harvest
 from porchlight.plans.responses.premises import latest_answers
 from porchlight.plans.responses.statuses import latest_statuses
@@ -29,7 +29,7 @@ class Responder(Protocol):
         """The newest answer or status for at least the keys of ``rows``, computed once for repeated reading."""
 
     def calls(self, kind: LookupKind) -> DataFrame:
-        """The key, ``response_id`` and ``fetched_at`` of every call behind those answers."""
+        """The key, ``response_id`` and ``fetched_at`` of every call for at least the keys left without an answer."""
 
 
 def head_start(responder: Responder, cities: Sequence[str]) -> list[Callable[[], None]]:
@@ -58,7 +58,12 @@ class LoggedResponder:
         return self._parsed[kind]
 
     def calls(self, kind: LookupKind) -> DataFrame:
-        return self._data.calls(kind)
+        calls = self._data.calls(kind)
+        if kind not in self._parsed:
+            return calls
+        # Nearly every key gets an answer, so nearly every call can be dropped where it lies.
+        unanswered = self._parsed[kind].where("response_id IS NULL").select(kind.key)
+        return directory_join(calls.select(kind.key, "response_id", "fetched_at"), unanswered, [kind.key], "left_semi")
 
     def _log(self, kind: LookupKind) -> DataFrame:
         """Every search answer is parsed, but of a premise's status bodies usually only the newest."""
