address_status_city_groups: compute once what the launches reuse

Symptom: Three launches read 23.3 million rows from tables that hold 3.4 million.
Evidence: Each log was scanned six times, five of them for dead letters, which a resumed launch computed twice. Each launch also scanned the stored addresses five times.
Fix: The responder keeps the unanswered calls for later launches, earlier dead letters are merged in the same pass as the new ones, and a launch selects the keys of its pending addresses once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1935 -> 1020 s, shuffle 9.06 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 1.91 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 8414 -> 4094 s, shuffle 59.00 -> 27.57 GB, spill 7.16 -> 7.16 GB, read 21.10 -> 11.61 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1883 -> 1086 s, shuffle 8.36 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.84 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -11,6 +11,7 @@ from porchlight.kinds import LookupKind
 from porchlight.sources.tables import StoredTable
 
 _KEY = ["kind", "lookup_key"]
+_FIGURES = ["waiting_rows", "calls", "last_call_at"]
 
 
 class Need(NamedTuple):
@@ -31,13 +32,16 @@ class Need(NamedTuple):
     weight: str | None = None
 
 
-def dead_letters(needs: Sequence[Need]) -> DataFrame:
-    """Each needed key without an accepted response: the rows waiting on it and the calls made for it."""
+def dead_letters(needs: Sequence[Need], earlier: DataFrame | None = None) -> DataFrame:
+    """Each needed key without an accepted response: the rows waiting on it and the calls made for it.
+
+    Of the ``earlier`` dead letters, those that are neither answered nor needed again stay as they are.
+    """
     waiting, answered, calls = (reduce(DataFrame.unionByName, facts) for facts in zip(*map(_facts, needs)))
     # A distinct count further down would send the rows of all keys through a second shuffle.
     distinct_calls = calls.groupBy(*_KEY, "response_id").agg(F.max("fetched_at").alias("fetched_at"))
     facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [waiting, answered, distinct_calls])
-    return (
+    keys = (
         facts.where("lookup_key IS NOT NULL")
         .groupBy(_KEY)
         .agg(
@@ -46,9 +50,11 @@ def dead_letters(needs: Sequence[Need]) -> DataFrame:
             F.max("fetched_at").alias("last_call_at"),
             F.bool_or("answered").alias("answered"),
         )
-        .where("waiting_rows IS NOT NULL AND answered IS NULL")
-        .drop("answered")
     )
+    if earlier is not None:
+        figures = {name: F.nvl2("waiting_rows", name, f"earlier.{name}") for name in _FIGURES}
+        keys = keys.join(earlier.select(*_KEY, F.struct(*_FIGURES).alias("earlier")), _KEY, "full").withColumns(figures)
+    return keys.where("waiting_rows IS NOT NULL AND answered IS NULL").select(*_KEY, *_FIGURES)
 
 
 def _facts(need: Need) -> list[DataFrame]:
@@ -67,13 +73,6 @@ def _named(kind: LookupKind) -> list[str]:
 
 def record_dead_letters(table: StoredTable, needs: Sequence[Need], start_over: bool) -> StoredTable:
     """Store a run's dead letters. Unless it starts over, those of earlier runs stay until they are answered."""
-    fresh = dead_letters(needs)
     if start_over:
-        return table.overwrite(fresh)
-
-    def merged(earlier: DataFrame) -> DataFrame:
-        answered = (need.latest.where("response_id IS NOT NULL").selectExpr(*_named(need.kind)) for need in needs)
-        superseded = reduce(DataFrame.unionByName, answered, fresh.select(_KEY))
-        return fresh.unionByName(earlier.join(superseded, _KEY, "left_anti"))
-
-    return table.update(merged)
+        return table.overwrite(dead_letters(needs))
+    return table.update(lambda earlier: dead_letters(needs, earlier))

@@ -43,6 +43,7 @@ class LoggedResponder:
     def __init__(self, data: Dataset):
         self._data = data
         self._parsed: dict[LookupKind, DataFrame] = {}
+        self._unanswered_calls: dict[LookupKind, DataFrame] = {}
 
     def prepare(self, kind: LookupKind) -> None:
         if kind not in self._parsed:
@@ -58,12 +59,14 @@ class LoggedResponder:
         return self._parsed[kind]
 
     def calls(self, kind: LookupKind) -> DataFrame:
-        calls = self._data.calls(kind)
         if kind not in self._parsed:
-            return calls
-        # Nearly every key gets an answer, so nearly every call can be dropped where it lies.
-        unanswered = self._parsed[kind].where("response_id IS NULL").select(kind.key)
-        return directory_join(calls.select(kind.key, "response_id", "fetched_at"), unanswered, [kind.key], "left_semi")
+            return self._data.calls(kind)
+        if kind not in self._unanswered_calls:
+            # Nearly every key gets an answer, so nearly every call can be dropped where it lies.
+            unanswered = self._parsed[kind].where("response_id IS NULL").select(kind.key)
+            calls = self._data.calls(kind).select(kind.key, "response_id", "fetched_at")
+            self._unanswered_calls[kind] = checkpoint(directory_join(calls, unanswered, [kind.key], "left_semi"))
+        return self._unanswered_calls[kind]
 
     def _log(self, kind: LookupKind) -> DataFrame:
         """Every search answer is parsed, but of a premise's status bodies usually only the newest."""

@@ -49,15 +49,17 @@ def run_address_status(
 
     def resolved(seeds: DataFrame) -> DataFrame:
         chosen = resolve.pending(in_cities(seeds, cities), retry_errors)
-        answers = responder.latest(PREMISE, chosen)
-        matches = checkpoint(resolve.matches_of(chosen, answers))
+        # Each of the steps below would otherwise scan the stored table and merge its patches again.
+        waiting = checkpoint(chosen.select("object_id", "search_address", "city", "zip_code"))
+        answers = responder.latest(PREMISE, waiting)
+        matches = checkpoint(resolve.matches_of(waiting, answers))
         statuses = responder.latest(STATUS, matches)
         needs = [
-            Need(PREMISE, chosen, answers, responder.calls(PREMISE)),
+            Need(PREMISE, waiting, answers, responder.calls(PREMISE)),
             Need(STATUS, matches, statuses, responder.calls(STATUS), weight="seeds"),
         ]
         start(lambda: record_dead_letters(store.dead_letters, needs, start_over=rebuild))
-        updates = resolve.seed_statuses(chosen, resolve.place_statuses(matches, statuses))
+        updates = resolve.seed_statuses(waiting, resolve.place_statuses(matches, statuses))
         return resolve.update_seeds(seeds if rebuild else chosen, updates, run_time, keep_others=rebuild)
 
     with alongside(store.spark) as start:

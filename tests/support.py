@@ -119,6 +119,10 @@ def shuffled_rows(tasks: list[dict]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def rows_read(tasks: list[dict]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def _multiset(table: pa.Table) -> Counter:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return Counter(tuple(round(value, 7) if isinstance(value, float) else value for value in row) for row in rows)

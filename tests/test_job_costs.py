@@ -6,13 +6,21 @@ import pytest
 
 from porchlight.operators import joins
 from porchlight.plans.accounts import queries as accounts
+from porchlight.plans.worklist import queries as worklist
+from porchlight.plans.worklist.job import run_address_status
+from porchlight.schemas import DEAD_LETTERS
+from porchlight.sources.dataset import Dataset
 from tests.support import (
     START,
     address,
+    assert_same_rows,
     call,
+    frame,
     notices_body,
     premise,
     premises_body,
+    rows_read,
+    run_sql,
     shuffled_rows,
     task_metrics,
     values,
@@ -82,3 +90,38 @@ def test_a_rebuild_counts_each_call_of_an_unanswered_key_once(spark, busy_dir, s
 def test_a_rebuild_from_empty_tables_has_no_dead_letters(spark, empty_dir, store):
     assert accounts.account_rebuild_deduped(spark, empty_dir, store.folder).isEmpty()
     assert store.dead_letters.exists() and store.dead_letters.read().isEmpty()
+
+
+def test_launches_share_one_reading_of_the_bodies_and_one_of_the_calls(spark, busy_dir, tmp_path):
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        result = worklist.address_status_city_groups(spark, busy_dir).toArrow()
+    assert_same_rows(result, run_sql(busy_dir, "address_status_city_groups"))
+    # The cut-off body costs a third reading.
+    assert ANSWERED_CALLS < rows_read(tasks) < 3.1 * ANSWERED_CALLS
+
+
+def test_a_launch_reads_the_stored_addresses_twice(spark, store, tmp_path):
+    flats = [address(n) for n in range(1000)]
+    found, notice = call(1, "12 Oak ST", premises_body(premise("1"))), call(1, "1", notices_body("off"))
+    folder = write_tables(tmp_path / "data", addresses=flats, premise_responses=[found], status_responses=[notice])
+    run_address_status(Dataset(spark, folder), store, rebuild=True, cities=["Birch"])
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        resumed = run_address_status(Dataset(spark, folder), store, rebuild=False)
+    assert values(resumed, "status") == {("off",): len(flats)}
+    assert len(flats) < rows_read(tasks) < 2.1 * len(flats)
+
+
+def test_a_launch_keeps_renews_and_withdraws_earlier_dead_letters(spark, busy_dir, store):
+    data = Dataset(spark, busy_dir)
+    run_address_status(data, store, rebuild=True, cities=["Nowhere"])
+    kept = [("status", "unneeded", 9, 9, at(9)), ("status", "gone", 9, 0, None), ("premise", "busy", 9, 9, at(9))]
+    outdated = [("status", key, 9, 9, at(9)) for key in ("busy", "never", "unlogged")]
+    store.dead_letters.overwrite(frame(spark, kept + outdated, DEAD_LETTERS))
+    run_address_status(data, store, rebuild=False)
+    fresh = [
+        ("premise", "12 Down ST", 2, 2, at(3)),
+        ("premise", "12 Unasked ST", 1, 0, None),
+        ("status", "never", 3, 40, at(5)),
+        ("status", "unlogged", 2, 0, None),
+    ]
+    assert values(store.dead_letters.read()) == dict.fromkeys(kept + fresh, 1)
