@@ -1,7 +1,7 @@
 """Append-only storage of responses in daily folders."""
 
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -39,11 +39,17 @@ class DailyLog:
             return no_rows(self.spark, self.schema)
         return self.spark.read.load(wanted, "parquet", self.schema, basePath=self.path).select(self.schema.names)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """One copy of each row that is not stored yet. ``rows`` is read twice, so it should be a checkpoint."""
-        per_day, key = dict(rows.groupBy("day").count().collect()), list(self.key)
-        stored = self.read(lambda day: day in per_day).select(key)
-        if sum(per_day.values()) <= SMALL_BATCH_ROWS:
+    def unseen(self, rows: DataFrame, days: Collection[date] | None = None, count: int | None = None) -> DataFrame:
+        """One copy of each row that is not stored yet.
+
+        Unless its ``days`` and its ``count`` are given, ``rows`` is read twice, so it should be a checkpoint.
+        """
+        if days is None or count is None:
+            per_day = dict(rows.groupBy("day").count().collect())
+            days, count = per_day.keys(), sum(per_day.values())
+        key = list(self.key)
+        stored = self.read(lambda day: day in days).select(key)
+        if count <= SMALL_BATCH_ROWS:
             # Looking the rows up in this direction lets Spark broadcast a small batch rather than shuffle whole days.
             stored = stored.join(rows.select(key).distinct(), key, "left_semi")
         else:

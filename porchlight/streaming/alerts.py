@@ -1,6 +1,6 @@
 """Alerts on changed notices that stay right when readings arrive late."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -44,11 +44,12 @@ def alert_on_changes(status_stream: DataFrame, store: Store) -> StreamJob:
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         with working_folder(store.spark) as work:
+            extent = Observation()
+            rows = rows.observe(extent, F.collect_set("day").alias("days"), F.count("*").alias("count"))
             rows = stage(rows, within=work)
-            _, touched = together(
-                store.spark, lambda: history.append(history.unseen(rows)), lambda: note_days(rows, batch, work)
-            )
-            _revise(changes, history, touched)
+            unseen = history.unseen(rows, **extent.get)
+            _, touched = together(store.spark, lambda: history.append(unseen), lambda: note_days(rows, batch, work))
+            _revise(changes, history, touched, work)
 
     def alerts() -> DataFrame:
         return changes.read().where("old_status IS NOT NULL").drop("day")
@@ -74,7 +75,7 @@ def _days_around(calendars: DataFrame) -> DataFrame:
     return revised.select(*_PREMISE, "revised", F.array_union("revised", before).alias("needed"))
 
 
-def _revise(changes: StoredTable, history: DailyLog, touched: DataFrame) -> None:
+def _revise(changes: StoredTable, history: DailyLog, touched: DataFrame, work: str) -> None:
     """Work out the changes of the touched days again. The folders of other days are not read."""
     needed = touched.select("revised", F.explode("needed").alias("day"))
     days = dict(needed.groupBy("day").agg(F.bool_or(F.expr(_IS_REVISED))).collect())
@@ -84,10 +85,10 @@ def _revise(changes: StoredTable, history: DailyLog, touched: DataFrame) -> None
     spread = measure_spread(nearby, _PREMISE)
     stored = changes.read().where(F.col("day").isin([day for day, revised in days.items() if revised]))
     outdated = salted_join(stored.select(*_PREMISE, *changes.key), touched, _PREMISE, spread=spread)
-    changes.upsert(_changes(nearby, touched, spread).where("revised"), removed=outdated.where(_IS_REVISED))
+    changes.upsert(_changes(nearby, touched, spread, work).where("revised"), removed=outdated.where(_IS_REVISED))
 
 
-def _changes(nearby: DataFrame, touched: DataFrame, spread: KeySpread) -> DataFrame:
+def _changes(nearby: DataFrame, touched: DataFrame, spread: KeySpread, work: str) -> DataFrame:
     """The readings of the needed days whose status is new, and whether their day is ``revised``.
 
     For most premises the join and the comparison share one shuffle. Only hot ones are cut into slices of time.
@@ -106,5 +107,6 @@ def _changes(nearby: DataFrame, touched: DataFrame, spread: KeySpread) -> DataFr
     if not spread.slices:
         return usual
     hot = timeline(directory_join(nearby.where(is_hot), touched.where(is_hot), _PREMISE))
-    runs = collapse_runs(hot, _PREMISE, IN_TIME, "status", carry=["day", "revised"])
+    # Cutting slices reads its input twice, which should not mean the readings of all premises.
+    runs = collapse_runs(stage(hot, within=work), _PREMISE, IN_TIME, "status", carry=["day", "revised"])
     return usual.unionByName(runs.selectExpr("first.*", *_PREMISE, "previous AS old_status", "value AS new_status"))

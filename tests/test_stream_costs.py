@@ -18,6 +18,7 @@ from tests.support import (
     premise,
     premises_body,
     read_table,
+    rows_read,
     run_sql,
     shuffled_rows,
     task_metrics,
@@ -136,3 +137,30 @@ def test_alerts_shuffle_a_reading_twice_and_its_id_once(spark, store, tmp_path,
         job.catch_up()
     assert values(job.read(), "old_status", "new_status") == {("warned", "off"): 50}
     assert 0 < shuffled_rows(tasks) < 3.2 * len(calls)
+
+
+def test_alerts_scan_a_batch_three_times_and_the_stored_readings_three_times(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("porchlight.sources.daily.SMALL_BATCH_ROWS", 0)
+    keys = ["hot" if n % 10 == 0 else str(n % 50) for n in range(5000)]
+    calls = [call(n, key, notices_body("warned" if n < 2500 else "off"), n / 10) for n, key in enumerate(keys)]
+    inbox = Inbox(spark, tmp_path)
+    job = alerts.alert_on_changes(inbox.statuses, store)
+    inbox.drop_calls(*calls)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        job.catch_up()
+    assert values(job.read(), "old_status", "new_status") == {("warned", "off"): len(set(keys))}
+    assert 0 < rows_read(tasks) < 6.5 * len(calls)
+
+
+@pytest.mark.parametrize("small_batch_rows", [100, 0])
+def test_alerts_pass_over_repeats_and_batches_without_readings(spark, store, tmp_path, monkeypatch, small_batch_rows):
+    monkeypatch.setattr("porchlight.sources.daily.SMALL_BATCH_ROWS", small_batch_rows)
+    warned, off, back = (call(n, "1", notices_body(text), 1440 * n) for n, text in enumerate(["warned", "off", "back"]))
+    no_readings = [call(10, None, notices_body("off")), call(11, "1", None)]
+    inbox = Inbox(spark, tmp_path)
+    job = alerts.alert_on_changes(inbox.statuses, store)
+    for batch in (no_readings, [warned, back, back], [warned, off, back]):
+        inbox.drop_calls(*batch)
+        job.catch_up()
+    assert values(job.read(), "old_status", "new_status") == {("warned", "off"): 1, ("off", "back"): 1}
+    assert values(spark.read.parquet(f"{store.folder}/readings"), "response_id") == {(0,): 1, (1,): 1, (2,): 1}
